@@ -47,7 +47,7 @@ def unusual_runs(
 ) -> DataFrame:
     """Runs that look like ``mass_deletion``, ``mass_overwrite`` or ``tampering``, one row per ``finding``.
 
-    Each bag's ``usual_share`` of affected files is learned from its earlier runs, starting out from that of
+    Each bag's ``usual_share`` of affected files is learned from its other runs, starting out from that of
     its bucket. ``surprise`` is the binomial log-likelihood ratio of the run's share against the usual one:
     by chance, it reaches s with a probability of at most exp(-s). A mass finding must pass all three limits.
     Tampering is never usual, so one file is enough, and the surprise only ranks it.
@@ -61,14 +61,14 @@ def unusual_runs(
     bucket_shares = findings.groupBy("bucket", "finding").agg(
         F.expr("(sum(files_affected) + 0.5D) / (sum(files_before) + 1)").alias("bucket_share")
     )
-    earlier = Window.partitionBy(*BAG, "finding").orderBy("fixity_date").rowsBetween(Window.unboundedPreceding, -1)
-    with_past = findings.withColumns(
+    own_runs = Window.partitionBy(*BAG, "finding")
+    with_others = findings.withColumns(
         {
-            "past_affected": F.zeroifnull(F.sum("files_affected").over(earlier)),
-            "past_files": F.zeroifnull(F.sum("files_before").over(earlier)),
+            "others_affected": F.sum("files_affected").over(own_runs) - F.col("files_affected"),
+            "others_before": F.sum("files_before").over(own_runs) - F.col("files_before"),
         }
     )
-    usual_share = F.expr(f"(past_affected + {PRIOR_FILES} * bucket_share) / (past_files + {PRIOR_FILES})")
+    usual_share = F.expr(f"(others_affected + {PRIOR_FILES} * bucket_share) / (others_before + {PRIOR_FILES})")
     surprise = F.expr("""
         CASE WHEN share <= usual_share THEN 0
              WHEN share = 1 THEN -files_before * ln(usual_share)
@@ -79,7 +79,7 @@ def unusual_runs(
         (F.col("surprise") >= min_surprise) & (F.col("share") >= min_share) & (F.col("files_affected") >= min_files)
     )
     return (
-        lookup_join(with_past.where("files_affected > 0"), bucket_shares, ["bucket", "finding"])
+        lookup_join(with_others.where("files_affected > 0"), bucket_shares, ["bucket", "finding"])
         .withColumns({"share": F.expr("files_affected / files_before"), "usual_share": usual_share})
         .withColumn("surprise", surprise)
         .where(is_mass | (F.col("finding") == "tampering"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bagwarden.functions.times import cell_start
 from bagwarden.operators.skew import lookup_join
+from bagwarden.session import materialize
 
 CELL_WIDTH = timedelta(hours=1)
 
@@ -35,6 +36,7 @@ def _join_first_from(
     rows: DataFrame, matches: DataFrame, on: Sequence[str], position: Column, match_position: Column
 ) -> DataFrame:
     cell = [*on, "_cell"]
+    rows, matches = materialize(rows), materialize(matches)
     probes = rows.withColumns({"_at": position, "_cell": cell_start(position, CELL_WIDTH)})
     marks = matches.select(
         *on,

@@ -1,28 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bagwarden.operators.skew import lookup_join
-from bagwarden.session import materialize
+from bagwarden.session import materialize, write_work_table
+from bagwarden.tasks import Batches, ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def connected_components(edges: DataFrame) -> DataFrame:
+MAX_EDGES_IN_MEMORY = 250_000
+
+
+def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
     """Label the nodes of the edges ``(a, b)``, which are integers, as ``(node, component)``.
 
     Every node merges into a randomly preferred neighbour, and the graph of merged nodes is treated the same
-    way until no edge is left. Each pass removes a constant share of the nodes, so even a long chain needs
-    only logarithmically many passes, each over a smaller graph. Nodes with only self-loops are left out.
+    way. Each pass removes a constant share of the nodes, so even a long chain needs only logarithmically
+    many. Once at most ``max_edges`` remain, one task finishes them.
     """
-    edges = materialize(edges.where("a != b").distinct())
+    edges = materialize(edges.distinct())
     merges: list[DataFrame] = []
-    while not edges.isEmpty():
+    while not merges or edges.count() > max_edges:
         merges.append(materialize(_preferred_neighbours(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-    if not merges:
-        return edges.selectExpr("a AS node", "b AS component")
+        edges = write_work_table(_contract(edges, merges[-1]))
 
-    labels = merges.pop()
+    labels = edges.coalesce(1).mapInArrow(_label_in_memory, "node long, component long")
     for merge in reversed(merges):
         onward = labels.selectExpr("node AS component", "component AS final")
         labels = lookup_join(merge, onward, ["component"], "left").selectExpr(
@@ -53,3 +58,17 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
+
+
+def _label_in_memory(batches: Batches) -> Batches:
+    """Hook the greater root of each edge onto the lesser and flatten the trees, until no edge joins two."""
+    pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
+    if not pairs:
+        return
+    nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while not np.array_equal(*root[ends]):
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+    yield pa.RecordBatch.from_pydict({"node": nodes, "component": nodes[root]})

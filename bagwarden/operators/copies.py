@@ -10,8 +10,9 @@ from bagwarden.functions.checksums import to_hex
 from bagwarden.operators.bags import with_strict_bag
 from bagwarden.operators.listing import distinct_objects
 from bagwarden.operators.operations import file_changes
-from bagwarden.operators.skew import lookup_join
+from bagwarden.operators.skew import lookup_join, restrict_to
 from bagwarden.schemas import BAG, FILE, OBJECT
+from bagwarden.session import materialize
 
 CONTENT = ["md5_hex", "size"]
 
@@ -55,31 +56,29 @@ def restore_plan(records: DataFrame, listing: DataFrame, archived: DataFrame) ->
     Nearer copies win: under the same name, then in the same bucket, then anywhere. Among equally near ones,
     live beats archived and recent beats old. The best copy of each scope is chosen before the join.
     """
-    losses = file_changes(records).where("old_md5sum IS NOT NULL")
-    copies = _as_copies(listing, is_archived=False).union(_as_copies(archived, is_archived=True))
+    losses = materialize(
+        file_changes(records)
+        .where("old_md5sum IS NOT NULL")
+        .groupBy(*FILE, "old_md5sum")
+        .agg(F.max("fixity_date").alias("lost_at"))
+    )
+    copies = restrict_to(
+        _as_copies(listing, "live", rank=0).union(_as_copies(archived, "archived", rank=1)),
+        losses.select("old_md5sum").distinct(),
+    )
     scope = ["old_md5sum", "distance", "scope_bucket", "scope_name"]
     best = copies.select("old_md5sum", "copy", _scopes("name")).groupBy(*scope).agg(F.min("copy").alias("copy"))
     return (
         lookup_join(losses.select("*", _scopes("file_name")), best, scope, "left")
-        .groupBy(*FILE, "old_md5sum")
-        .agg(
-            F.max("fixity_date").alias("lost_at"),
-            F.expr("min_by(copy, distance) FILTER (WHERE copy IS NOT NULL)").alias("copy"),
-        )
-        .selectExpr(
-            *FILE,
-            "old_md5sum",
-            "lost_at",
-            "CASE WHEN copy IS NULL THEN 'none' WHEN copy.is_archived THEN 'archived' ELSE 'live' END"
-            " AS source_kind",
-            "copy.id AS source_id",
-        )
+        .groupBy(*losses.columns)
+        .agg(F.expr("min_by(copy, distance) FILTER (WHERE copy IS NOT NULL)").alias("copy"))
+        .selectExpr(*losses.columns, "coalesce(copy.kind, 'none') AS source_kind", "copy.id AS source_id")
     )
 
 
-def _as_copies(objects: DataFrame, is_archived: bool) -> DataFrame:
+def _as_copies(objects: DataFrame, kind: str, rank: int) -> DataFrame:
     """Objects with a struct ``copy`` that sorts the preferred one first."""
-    copy = F.struct(F.lit(is_archived).alias("is_archived"), (-F.unix_micros("updated")).alias("age"), "id")
+    copy = F.struct(F.lit(rank), -F.unix_micros("updated"), "id", F.lit(kind).alias("kind"))
     return objects.select(*OBJECT, to_hex("md5_hash").alias("old_md5sum"), copy.alias("copy"))
 
 

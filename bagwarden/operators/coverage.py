@@ -15,7 +15,6 @@ from bagwarden.operators.routing import payload_changes, strict_payload_changes
 from bagwarden.operators.runs import distinct_runs, in_sequence
 from bagwarden.operators.skew import number_rows
 from bagwarden.schemas import BAG, OBJECT
-from bagwarden.session import materialize
 
 SCHEDULED_HOUR = 8
 
@@ -34,7 +33,7 @@ def unrecorded_versions(archived: DataFrame, records: DataFrame) -> DataFrame:
     """Payload versions that no audit recorded, with the number of runs that passed while they were live."""
     version = ["id", *OBJECT, "updated", "archived_at"]
     recorded = records.selectExpr("bucket", "file_name AS name", "file_updated_date AS updated").distinct()
-    unrecorded = materialize(
+    unrecorded = (
         archived.where(F.col("name").contains(names.PAYLOAD_MARK))
         .join(recorded, [*OBJECT, "updated"], "left_anti")
         .select(*version)

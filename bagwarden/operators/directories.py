@@ -15,7 +15,7 @@ from bagwarden.operators.digests import MAX_LINES_IN_MEMORY, digest_groups, dige
 from bagwarden.operators.listing import distinct_objects
 from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import OBJECT
-from bagwarden.session import materialize, new_work_folder
+from bagwarden.session import materialize, write_work_table
 
 DIRECTORY = ["bucket", "prefix"]
 
@@ -60,7 +60,6 @@ def directory_digests(listing: DataFrame, max_lines: int = MAX_LINES_IN_MEMORY)
 
     Levels are computed from the deepest up. Objects are stored by depth first, so each is read only once.
     """
-    spark = listing.sparkSession
     value = F.coalesce(to_hex("md5_hash"), F.lit("-"))
     object_lines = distinct_objects(listing, "md5_hash").select(
         "bucket",
@@ -68,9 +67,7 @@ def directory_digests(listing: DataFrame, max_lines: int = MAX_LINES_IN_MEMORY)
         F.concat_ws("\t", names.last_segment("name"), value).alias("line"),
         names.depth_of("name").alias("depth"),
     )
-    folder = new_work_folder(spark, "directory-lines")
-    object_lines.write.partitionBy("depth").parquet(folder)
-    object_lines = spark.read.schema(object_lines.schema).parquet(folder)
+    object_lines = write_work_table(object_lines, "depth")
 
     parent = names.parent_directory("prefix")
     line_in_parent = F.concat_ws("\t", F.substr("prefix", F.length(parent) + 1), "digest")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bagwarden.operators.runs import distinct_runs, in_file_order, in_sequence, placed_records, sightings
+from bagwarden.operators.runs import distinct_runs, in_file_order, in_sequence, sightings
 from bagwarden.operators.skew import restrict_to
 from bagwarden.schemas import BAG, FILE
 from bagwarden.session import materialize
@@ -68,12 +68,17 @@ def incomplete_runs(records: DataFrame) -> DataFrame:
 
 
 def record_conflicts(records: DataFrame) -> DataFrame:
-    """Files recorded more than once in a run. ``differing`` names the columns that contradict each other."""
+    """Files recorded more than once in a run. ``differing`` names the columns that contradict each other.
+
+    A first pass shuffles only a hash of each record's key. The few whose hash repeats are compared in full.
+    """
+    key = [*FILE, "fixity_date"]
+    keyed = records.dropna(subset=key).withColumn("key_hash", F.xxhash64(*key))
+    repeated = keyed.groupBy("key_hash").count().where("count > 1").select("key_hash")
     differing = [F.when(F.size(F.array_distinct(f"seen.{name}")) > 1, name) for name in RECORDED_VALUES]
     return (
-        placed_records(records)
-        .where("file_name IS NOT NULL")
-        .groupBy(*FILE, "fixity_date")
+        restrict_to(keyed, materialize(repeated))
+        .groupBy(*key)
         .agg(F.count("*").alias("records"), F.collect_set(F.struct(*RECORDED_VALUES)).alias("seen"))
         .where("records > 1")
         .withColumns({"variants": F.size("seen").cast("long"), "differing": F.concat_ws(",", *differing)})

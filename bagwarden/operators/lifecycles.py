@@ -7,7 +7,7 @@ from bagwarden.functions.checksums import EMPTY_FILE_MD5
 from bagwarden.operators.runs import distinct_runs, file_states, gone_in_next_run, new_in_this_run, placed_records
 from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import BAG, FILE, RUN
-from bagwarden.session import materialize
+from bagwarden.session import materialize, write_work_table
 
 _CONTENT = [*BAG, "file_md5sum"]
 
@@ -94,7 +94,7 @@ def file_move_chains(moves: DataFrame) -> DataFrame:
     """
     chains = materialize(_with_successor(moves))
     while not chains.where("onward IS NOT NULL").isEmpty():
-        chains = materialize(_follow(chains))
+        chains = write_work_table(_follow(chains))
     return chains.select(*RUN, "file_md5sum", "old_name", "final_name", "final_date", "moves")
 
 

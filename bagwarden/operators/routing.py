@@ -89,11 +89,12 @@ def route_events(events: DataFrame, bags: DataFrame) -> DataFrame:
 
 def _with_contained_bag(events: DataFrame, bags: DataFrame) -> DataFrame:
     """For each event the longest bag of its bucket that occurs anywhere in its resource name, or null."""
-    known = bags.select(*BAG, F.struct(-F.length("bag"), "bag").alias("preference"))
+    preference = F.when(F.col("is_known"), F.struct(-F.length("bag"), "bag"))
     return (
-        lookup_join(_possible_bags(events, bags), known, BAG, "left")
+        lookup_join(_possible_bags(events, bags), bags.selectExpr(*BAG, "true AS is_known"), BAG, "left")
+        .where("is_known OR bag = ''")
         .groupBy(*EVENT)
-        .agg(F.min("preference")["bag"].alias("bag"))
+        .agg(F.min(preference)["bag"].alias("bag"))
     )
 
 

@@ -15,29 +15,29 @@ from bagwarden.operators.coverage import changed_bags
 from bagwarden.operators.records import BAD_CHECKSUMS, bad_checksums, manifest_line, to_records, without_bags_of
 from bagwarden.operators.routing import invalid_events, reached_bags, route_events
 from bagwarden.operators.skew import restrict_to
-from bagwarden.schemas import BAG, EVENTS, LONG, RECORDS, RUN, RUN_LOG, TEXT, schema_of
+from bagwarden.schemas import BAG, EVENTS, LONG, RECORDS, RUN, RUN_LOG, schema_of
 from bagwarden.session import materialize
 from bagwarden.sources.folders import scan_folder
 from bagwarden.sources.manifest_files import ManifestFolder
 from bagwarden.sources.stored import AppendTable
+from bagwarden.sources.tables import table_path
 
-RUN_REPORTS = schema_of(RUN_LOG, status=TEXT, records=LONG, bytes=LONG, null_checksums=LONG)
+FINISHED_RUNS = schema_of(RUN_LOG, records=LONG, bytes=LONG, null_checksums=LONG)
 
 
 class AuditStore:
-    """Where audits keep their results: four tables below ``root``, and the manifests."""
+    """Where audits keep their results: tables below ``root``, and the manifests.
+
+    The history and the run log lie where a data folder has them, so ``root`` can be queried as one.
+    """
 
     def __init__(self, spark: SparkSession, root: str, manifest_root: str | None = None) -> None:
-        self.history = AppendTable(spark, f"{root}/history", RECORDS)
-        self.run_reports = AppendTable(spark, f"{root}/run_reports", RUN_REPORTS)
-        self.bad_checksums = AppendTable(spark, f"{root}/bad_checksums", BAD_CHECKSUMS)
-        self.invalid_events = AppendTable(spark, f"{root}/invalid_events", EVENTS)
+        self.history = AppendTable(spark, table_path(root, "file_records"), RECORDS)
+        self.run_log = AppendTable(spark, table_path(root, "run_log"), FINISHED_RUNS)
+        self.bad_checksums = AppendTable(spark, table_path(root, "bad_checksums"), BAD_CHECKSUMS)
+        self.invalid_events = AppendTable(spark, table_path(root, "invalid_events"), EVENTS)
         self.manifests = ManifestFolder(spark, manifest_root or f"{root}/manifests")
 
-    def run_log(self) -> DataFrame:
-        """The finished runs, including those that found no file."""
-        return self.run_reports.read().where("status != 'failed'").select(*RUN)
-
 
 @dataclass(frozen=True)
 class Audit:
@@ -60,7 +60,7 @@ def audit_name(run_time: datetime) -> str:
 
 def audit_buckets(listing: DataFrame, store: AuditStore, run_time: datetime) -> Audit:
     """Audit every bag that discovery finds. A bag with a bad checksum fails alone and keeps its old manifest."""
-    return _audit(materialize(discover_bags(listing)), with_listed_bag(listing), store, run_time, False)
+    return _audit(materialize(discover_bags(listing)), with_listed_bag(listing), store, run_time)
 
 
 def audit_bags(
@@ -81,7 +81,7 @@ def audit_for_events(events: DataFrame, listing: DataFrame, store: AuditStore, r
     store.invalid_events.extend_series(invalid_events(events), "events", ["event_id"])
     discovered = materialize(discover_bags(listing))
     reached = materialize(reached_bags(materialize(route_events(events, discovered)), discovered))
-    audit = _audit(reached, with_given_bags(listing, reached), store, run_time, False)
+    audit = _audit(reached, with_given_bags(listing, reached), store, run_time)
     return Audit(audit.records, audit.runs.join(reached, BAG), audit.bad_checksums)
 
 
@@ -115,62 +115,64 @@ def append_audit(records: DataFrame, history: AppendTable, run_time: datetime) -
 
 
 def _other_runs(known_runs: DataFrame, store: AuditStore, run_time: datetime) -> DataFrame:
-    """The runs so far, less those of this audit, so that a restart chooses the same bags as the first start."""
-    runs = known_runs.select(*RUN).union(store.history.read().select(*RUN)).union(store.run_log()).distinct()
-    for table in (store.history, store.run_reports):
+    """The runs so far, less those of this audit, so that a restart chooses the same bags as the first start.
+
+    Of the store's runs only the logged ones count: the others may still lack their manifest.
+    """
+    runs = known_runs.select(*RUN).union(store.run_log.read().select(*RUN)).distinct()
+    for table in (store.history, store.run_log):
         runs = runs.join(table.read_series(audit_name(run_time)).select(*RUN).distinct(), RUN, "left_anti")
     return runs
 
 
-def _audit(bags: DataFrame, files: DataFrame, store: AuditStore, run_time: datetime, tolerant: bool) -> Audit:
+def _audit(bags: DataFrame, files: DataFrame, store: AuditStore, run_time: datetime, tolerant: bool = False) -> Audit:
     """Commit the audit in four steps, each built from what the steps before it stored.
 
-    So a manifest always agrees with the history, even if the listing changed before a restart. The run
-    report comes last and marks a bag as finished.
+    So a manifest always agrees with the history, even if the listing changed before a restart. The run log
+    comes last and marks a bag as finished.
     """
     name = audit_name(run_time)
-    bags = bags.select(*BAG)
+    bags = unfinished = bags.select(*BAG)
     begun_before = store.bad_checksums.has_series(name)
+    if begun_before:
+        unfinished = materialize(without_bags_of(bags, store.run_log.read_series(name)))
+        files = restrict_to(files, unfinished)
 
     def stored(table: AppendTable, of_bags: DataFrame) -> DataFrame:
         rows = table.read_series(name)
         return restrict_to(rows, of_bags) if begun_before else rows
 
-    unfinished = bags
-    if begun_before:
-        unfinished = materialize(without_bags_of(bags, store.run_reports.read_series(name)))
-        files = restrict_to(files, unfinished)
-
-    if not unfinished.isEmpty():
-        store.bad_checksums.extend_series(bad_checksums(files).withColumn("fixity_date", F.lit(run_time)), name, BAG)
-        bad = stored(store.bad_checksums, unfinished)
+    store.bad_checksums.extend_series(bad_checksums(files).withColumn("fixity_date", F.lit(run_time)), name, BAG)
+    bad = stored(store.bad_checksums, unfinished)
+    sound_bags = without_bags_of(unfinished, bad)
 
-        recordable = files if tolerant else without_bags_of(files, bad)
-        store.history.extend_series(to_records(recordable, run_time), name, BAG)
-        records = stored(store.history, unfinished)
+    store.history.extend_series(to_records(files if tolerant else without_bags_of(files, bad), run_time), name, BAG)
+    records = stored(store.history, unfinished)
 
-        line = manifest_line("file_name", "file_md5sum").alias("line")
-        entries = without_bags_of(records, bad).select(*BAG, F.col("file_name").alias("name"), line)
-        store.manifests.publish(entries, without_bags_of(unfinished, bad))
+    line = manifest_line("file_name", "file_md5sum").alias("line")
+    entries = records.select(*BAG, F.col("file_name").alias("name"), line)
+    store.manifests.publish(without_bags_of(entries, bad) if tolerant else entries, sound_bags)
 
-        store.run_reports.extend_series(_run_reports(unfinished, records, bad, run_time), name, BAG)
+    store.run_log.extend_series(_run_totals(unfinished if tolerant else sound_bags, records, run_time), name, BAG)
 
-    return Audit(*(stored(table, bags) for table in (store.history, store.run_reports, store.bad_checksums)))
+    bad = stored(store.bad_checksums, bags)
+    return Audit(stored(store.history, bags), _with_failed_runs(stored(store.run_log, bags), bad), bad)
 
 
-def _run_reports(bags: DataFrame, records: DataFrame, bad: DataFrame, run_time: datetime) -> DataFrame:
-    status = F.expr("CASE WHEN count(file_name) > 0 THEN 'written' WHEN any(is_bad) THEN 'failed' ELSE 'empty' END")
+def _run_totals(bags: DataFrame, records: DataFrame, run_time: datetime) -> DataFrame:
+    lacks_checksum = F.expr("file_name IS NOT NULL AND (file_crc32c IS NULL OR file_md5sum IS NULL)")
     return (
         records.unionByName(bags, allowMissingColumns=True)
-        .unionByName(bad.selectExpr(*BAG, "true AS is_bad"), allowMissingColumns=True)
         .groupBy(*BAG)
         .agg(
             F.lit(run_time).alias("fixity_date"),
-            status.alias("status"),
             F.count("file_name").alias("records"),
-            F.expr("coalesce(sum(file_size), 0)").alias("bytes"),
-            F.expr("count_if(file_name IS NOT NULL AND (file_crc32c IS NULL OR file_md5sum IS NULL))").alias(
-                "null_checksums"
-            ),
+            F.zeroifnull(F.sum("file_size")).alias("bytes"),
+            F.count_if(lacks_checksum).alias("null_checksums"),
         )
     )
+
+
+def _with_failed_runs(finished: DataFrame, bad: DataFrame) -> DataFrame:
+    status = F.expr("CASE WHEN records IS NULL THEN 'failed' WHEN records = 0 THEN 'empty' ELSE 'written' END")
+    return finished.join(bad.select(*RUN).distinct(), RUN, "full").withColumn("status", status).fillna(0)

@@ -14,6 +14,7 @@ from bagwarden.operators.skew import lookup_join, restrict_to
 from bagwarden.schemas import BAG, FILE, LONG, RECORDS, RUN, RUN_LOG, TEXT, TIME, schema_of
 from bagwarden.session import materialize
 from bagwarden.sources.stored import AppendTable, KeyedTable
+from bagwarden.sources.tables import table_path
 
 CURRENT_CHECKSUMS = schema_of(bucket=TEXT, bag=TEXT, file_name=TEXT, file_md5sum=TEXT, fixity_date=TIME)
 DROPPED_RUNS = schema_of(RUN_LOG, records=LONG, same_as=TIME)
@@ -58,7 +59,7 @@ class StoredOperations:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.history = AppendTable(spark, f"{root}/history", RECORDS)
+        self.history = AppendTable(spark, table_path(root, "file_records"), RECORDS)
         self.runs = AppendTable(spark, f"{root}/runs", schema_of(RUN_LOG, delivery=LONG))
         self.operations = KeyedTable(spark, f"{root}/operations", schema_of(OPERATIONS, delivery=LONG), RUN)
 
@@ -107,7 +108,7 @@ class CompactedHistory:
     _BATCH = "compacted"
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.history = AppendTable(spark, f"{root}/history", RECORDS)
+        self.history = AppendTable(spark, table_path(root, "file_records"), RECORDS)
         self.quarantine = AppendTable(spark, f"{root}/quarantine", RECORDS)
         self.dropped_runs = AppendTable(spark, f"{root}/dropped_runs", DROPPED_RUNS)
 

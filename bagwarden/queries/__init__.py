@@ -3,3 +3,20 @@
 Those that write tables or files do so in a new folder below ``spark.checkpoint.dir``. To keep results at a
 place of your own, call the jobs in ``plans`` and ``streaming`` directly, or use the command line.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from bagwarden.queries import auditing, discovery, history, insights, integrity, storage, streams, upkeep
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: member
+        for module in (auditing, discovery, history, integrity, storage, upkeep, streams, insights)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

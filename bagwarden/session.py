@@ -53,6 +53,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_work_table(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, whose true size the optimizer knows.
+
+    Loops with joins need this: a checkpoint inherits the size estimate of its plan, and estimates that are
+    multiplied pass after pass grow until planning takes longer than the work.
+    """
+    folder = new_work_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Distribute rows that each stand for much work, such as a file to read, over all cores.
 

@@ -1,4 +1,8 @@
-"""The archive's input tables, read under their declared schemas."""
+"""The archive's tables, read under their declared schemas.
+
+In a data folder, the table ``name`` is ``name.parquet``: one Parquet file, a folder of them, or a table
+that a job of this library appends to.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,9 +12,20 @@ from bagwarden.sources.paths import SharedPath
 MAX_BYTES_PER_BATCH = 16 << 30
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder has the table."""
+    return SharedPath(spark, table_path(data_dir, name)).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``data_dir/name.parquet``, which is a Parquet file or a folder of them."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table's rows as they are now."""
+    path, schema = table_path(data_dir, name), TABLES[name]
+    return spark.read.schema(schema).options(**_layout(spark, path)).parquet(path).to(schema)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -19,10 +34,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream. If it is a folder, files added later arrive as further rows."""
-    file_name = f"{name}.parquet"
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    if (SharedPath(spark, data_dir) / file_name).is_file():
+    """The table as a stream. If it is a folder, files added later arrive as further rows."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(TABLES[name]).options(**_layout(spark, path))
+    if SharedPath(spark, path).is_file():
         # A file stream must start from a folder or a pattern; these braces match only the one file.
-        return reader.parquet(f"{data_dir}/{{{file_name}}}")
-    return reader.parquet(f"{data_dir}/{file_name}")
+        folder, _, file_name = path.rpartition("/")
+        path = f"{folder}/{{{file_name}}}"
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+
+
+def _layout(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Spark can either take columns from partition folders or descend into other folders, but not both."""
+    return {"recursiveFileLookup": not SharedPath(spark, f"{path}/*=*").count_matches()}

@@ -13,7 +13,6 @@ from bagwarden.operators.as_of import join_previous
 from bagwarden.operators.routing import object_changes, payload_changes
 from bagwarden.operators.skew import lookup_join, restrict_to
 from bagwarden.schemas import BAG, LONG, OBJECT, RUN, RUN_LOG, TEXT, TIME, schema_of
-from bagwarden.session import materialize
 from bagwarden.sources.stored import AppendTable, KeyedTable
 from bagwarden.streaming.job import StreamJob
 
@@ -26,6 +25,8 @@ UNAUDITED_CHANGES = schema_of(event_id=LONG, bucket=TEXT, bag=TEXT, event_time=T
 class OverwriteAlerts(StreamJob):
     """One alert for each upload whose MD5 differs from what the last audit before it recorded for that name."""
 
+    name = "overwrite-alerts"
+
     def __init__(self, spark: SparkSession, folder: str, read_history: Callable[[], DataFrame]) -> None:
         """``read_history`` is called for each micro-batch, so that the baselines can follow new audits."""
         super().__init__(spark, folder)
@@ -43,7 +44,7 @@ class OverwriteAlerts(StreamJob):
         recorded = self.read_history().selectExpr(
             "bucket", "file_name AS name", "fixity_date AS recorded_at", "file_md5sum"
         )
-        baselines = materialize(
+        baselines = (
             restrict_to(recorded.dropna(), rows.select(*OBJECT).distinct())
             .groupBy(*OBJECT, "recorded_at")
             .agg(F.max("file_md5sum").alias("recorded_md5"))
@@ -62,6 +63,8 @@ class UnauditedChanges(StreamJob):
     run turns up. The flags whose ``deadline`` has passed are the overdue ones.
     """
 
+    name = "unaudited-changes"
+
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=1)) -> None:
         super().__init__(spark, folder)
         self.patience = patience

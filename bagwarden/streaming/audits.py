@@ -13,6 +13,8 @@ from bagwarden.streaming.job import StreamJob
 class EventAudits(StreamJob):
     """Audits the bags that each micro-batch of events reaches. Events that arrive together share one run."""
 
+    name = "audits"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -35,4 +37,4 @@ class EventAudits(StreamJob):
 
     def result(self) -> DataFrame:
         """The records of each bag's latest run."""
-        return latest_records(self.store.history.read(), self.store.run_log())
+        return latest_records(self.store.history.read(), self.store.run_log.read())

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,11 +29,12 @@ class StreamJob(ABC):
     the tables recognise what they already hold, so no row is lost or doubled.
     """
 
-    output_mode = "append"
+    name: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.progress = SharedPath(spark, folder) / "progress"
+        self.progress = SharedPath(spark, f"{folder}/progress/{self.name}")
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ class CurrentManifest(StreamJob):
     to them without the bag being rewritten, and older runs never show.
     """
 
+    name = "current-manifest"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.files = KeyedTable(spark, f"{folder}/files", CURRENT_FILES, BAG, newest_by="fixity_date")
@@ -46,6 +48,7 @@ class ObjectStates(StreamJob):
     removal of a generation outranks its upload. Events without a generation are set aside as ``unusable``.
     """
 
+    name = "object-states"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

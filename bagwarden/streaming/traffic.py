@@ -24,6 +24,7 @@ _HOUR = ["bucket", "event_type", "hour_start"]
 class EventCounts(StreamJob):
     """Hourly traffic per bucket and event type, showing redeliveries and the echo of manifest writes."""
 
+    name = "event-counts"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -65,6 +66,8 @@ class UploadBursts(StreamJob):
     Here new events are merged with the stored bursts of their bags, so a late one can still join two.
     """
 
+    name = "upload-bursts"
+
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=5)) -> None:
         super().__init__(spark, folder)
         self.gap = gap
