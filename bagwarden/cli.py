@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bagwarden.operators.runs import run_mentions
 from bagwarden.plans import audit, imports, maintenance, publishing
-from bagwarden.plans.summaries import log, log_totals
+from bagwarden.plans.summaries import log_totals
 from bagwarden.queries import all_queries
 from bagwarden.schemas import TABLES
 from bagwarden.session import build_session, no_rows
 from bagwarden.sources.catalog import set_up_catalog
 from bagwarden.sources.stored import AppendTable
-from bagwarden.sources.tables import has_table, read_table, read_tables, stream_table
+from bagwarden.sources.tables import has_table, read_table, read_tables, stream_table, table_path
 from bagwarden.streaming.alerts import OverwriteAlerts, UnauditedChanges
 from bagwarden.streaming.audits import EventAudits
 from bagwarden.streaming.state import CurrentManifest, ObjectStates
@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    log.setLevel(logging.INFO)
+    logging.getLogger(__package__).setLevel(logging.INFO)
     return args.command(build_session(), args) or 0
 
 
@@ -89,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     add("publish", _publish, "data", "manifests").add_argument("--rfc8493", action="store_true")
     add("setup", _setup, "store", "database")
     add("import-history", _import_history, "files", "store", "batch")
-    add("import-listing", _import_listing, "files", "store", "batch")
+    add("import-listing", _import_listing, "files", "data")
     add("compact", _compact, "data", "output")
 
     watch = add("watch", _watch, "data", "store")
@@ -109,10 +109,13 @@ def _describe_query(parser: argparse.ArgumentParser, query: Callable) -> None:
     parser.add_argument("--data", required=True)
     parser.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
     for parameter in parameters:
+        convert = {datetime: instant, timedelta: seconds}.get(parameter.annotation, parameter.annotation)
+        default = parameter.default.total_seconds() if convert is seconds else parameter.default
         parser.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            type={datetime: instant, timedelta: seconds}.get(parameter.annotation, parameter.annotation),
-            default=parameter.default,
+            type=convert,
+            metavar=convert.__name__.upper(),
+            default=str(default),
             help="default: %(default)s",
         )
 
@@ -163,15 +166,15 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _import_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append JSON-lines files to the store's history, once per batch name."""
-    quarantine = AppendTable(spark, f"{args.store}/quarantined_lines", imports.QUARANTINED_LINES)
+    quarantine = AppendTable(spark, table_path(args.store, "quarantined_lines"), imports.QUARANTINED_LINES)
     history = audit.AuditStore(spark, args.store).history
     log_totals("lines", imports.import_history(args.files, history, quarantine, args.batch), "verdict")
 
 
 def _import_listing(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load CSV inventories into STORE/listings, once per batch name."""
-    listings = AppendTable(spark, f"{args.store}/listings", imports.CHECKED_LISTING)
-    log_totals("objects", imports.import_listing(args.files, listings, args.batch), "verdict")
+    """Load CSV inventories as the listing of a data folder that has none yet."""
+    listing = AppendTable(spark, table_path(args.data, "bucket_objects"), imports.CHECKED_LISTING)
+    log_totals("objects", imports.import_listing(args.files, listing, "inventory"), "verdict")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -78,7 +78,14 @@ def ancestors(name: ColumnOrName) -> Column:
 
 def enclosing_bags(name: ColumnOrName) -> Column:
     """Every bag that could hold the object as payload. Exploded, it turns prefix matching into a join key."""
-    return F.filter(ancestors(name), lambda bag: is_payload_of(name, bag))
+    name = as_column(name)
+    # Nearly all names hold "data/" at most once, and are spared the walk through their ancestors.
+    is_nested = F.substring_index(name, PAYLOAD_DIRECTORY, 2) != name
+    return (
+        F.when(is_nested, F.filter(ancestors(name), lambda bag: is_payload_of(name, bag)))
+        .when(name.contains(PAYLOAD_MARK), F.array(F.substring_index(name, PAYLOAD_MARK, 1)))
+        .otherwise(F.array())
+    )
 
 
 def last_segment(name: ColumnOrName) -> Column:

@@ -5,15 +5,16 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bagwarden.functions import names
+from bagwarden.functions import messages, names
+from bagwarden.functions.checksums import checksum_status
 from bagwarden.functions.times import add_span
 from bagwarden.operators.as_of import join_next
-from bagwarden.operators.bags import with_strict_bag
+from bagwarden.operators.bags import with_listed_bag, with_strict_bag
 from bagwarden.operators.holdings import latest_runs
 from bagwarden.operators.listing import distinct_objects
-from bagwarden.operators.routing import payload_changes, strict_payload_changes
+from bagwarden.operators.routing import object_changes, payload_changes, strict_payload_changes
 from bagwarden.operators.runs import distinct_runs, in_sequence
-from bagwarden.operators.skew import number_rows
+from bagwarden.operators.skew import lookup_join, number_rows
 from bagwarden.schemas import BAG, OBJECT
 
 SCHEDULED_HOUR = 8
@@ -77,6 +78,53 @@ def event_audit_lag(events: DataFrame, records: DataFrame, run_log: DataFrame) -
     )
 
 
+def lost_events(
+    buckets: DataFrame, listing: DataFrame, archived: DataFrame, events: DataFrame, since: datetime
+) -> DataFrame:
+    """Uploads and removals from ``since`` on that should have raised an event, but for which none arrived.
+
+    Event-driven audits never hear of these changes. Events are matched by the object's generation; if one
+    without a generation might have been the missing one, the verdict is ``unconfirmed`` instead of ``lost``.
+    """
+
+    def changes(objects: DataFrame, event_type: str, time: str) -> DataFrame:
+        return objects.select("id", *OBJECT, F.lit(event_type).alias("event_type"), F.col(time).alias("happened_at"))
+
+    expected = (
+        changes(listing, messages.UPLOAD, "updated")
+        .union(changes(archived, messages.UPLOAD, "updated"))
+        .union(changes(archived, messages.REMOVAL, "archived_at"))
+        .where(F.col("happened_at") >= since)
+        .join(buckets.where("change_triggers"), "bucket", "left_semi")
+        .withColumn("generation", messages.whole_number(names.last_segment("id")))
+    )
+    change = [*OBJECT, "event_type"]
+    generation = messages.whole_number(F.col("attributes")["generation"]).alias("generation")
+    heard = object_changes(events).select(*change, generation).distinct()
+    vague = heard.where("generation IS NULL").selectExpr(*change, "'unconfirmed' AS verdict")
+    unheard = lookup_join(expected, heard, heard.columns, "left_anti").distinct()
+    return lookup_join(unheard, vague, change, "left").selectExpr(
+        "id", *change, "happened_at", "coalesce(verdict, 'lost') AS verdict"
+    )
+
+
+def blocked_bags(listing: DataFrame, records: DataFrame) -> DataFrame:
+    """The bags that every strict audit will fail, with what is at stake and when they were last audited."""
+    is_bad = checksum_status("crc32c", "md5_hash") != "ok"
+    return (
+        with_listed_bag(distinct_objects(listing, "size", "updated", is_bad.alias("is_bad")))
+        .groupBy(*BAG)
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("size").alias("bytes"),
+            F.count_if("is_bad").alias("bad_files"),
+            F.expr("min(updated) FILTER (WHERE is_bad)").alias("blocked_since"),
+        )
+        .where("bad_files > 0")
+        .join(latest_runs(records).withColumnRenamed("fixity_date", "last_run"), BAG, "left")
+    )
+
+
 def spot_check_sample(listing: DataFrame, campaign: str, one_in: int = 20) -> DataFrame:
     """A reproducible draw of one in ``one_in`` files, rounded up, from every bag.
 

@@ -29,7 +29,8 @@ _SHARED_TABLES = """
 FILE_OPERATIONS_VIEW = f"""
     WITH {_SHARED_TABLES},
     timelines AS (
-        SELECT file_name, collect_set(struct(run_no, file_md5sum)) AS sightings FROM states GROUP BY file_name),
+        SELECT file_name, sort_array(collect_set(struct(run_no, file_md5sum))) AS sightings
+        FROM states GROUP BY file_name),
     neighbours AS (
         SELECT file_name, run_no, file_md5sum,
                collect_list(struct(file_md5sum)) OVER (

@@ -28,17 +28,18 @@ def operation_label() -> Column:
     return F.expr(OPERATION_SQL)
 
 
-def operations_in_runs(records: DataFrame, runs: DataFrame) -> DataFrame:
+def operations_in_runs(records: DataFrame, runs: DataFrame, own_date: str = "fixity_date") -> DataFrame:
     """The operations that follow from the records of the given sequenced runs.
 
-    Each sighting is paired with the MD5s of the run before it. A sighting that the next run doesn't
-    repeat also yields the deletion, dated with that run.
+    Each sighting is paired with the MD5s of the run before it, and dated by the run's column ``own_date``.
+    A sighting that the next run doesn't repeat also yields the deletion, dated by ``next_date``. Where
+    one of these dates is null, those operations are left out.
     """
     order = in_file_order()
     # Wrapped in a struct, a null MD5 is collected like any other.
     before = F.collect_list(F.struct("file_md5sum")).over(order.rangeBetween(-1, -1))
-    steps = F.expr("""inline(array(
-        struct(fixity_date AS step_date, before.file_md5sum AS olds, file_md5sum AS new_md5sum),
+    steps = F.expr(f"""inline(array(
+        struct({own_date} AS step_date, before.file_md5sum AS olds, file_md5sum AS new_md5sum),
         struct(if(seen_next, NULL, next_date) AS step_date, array(file_md5sum) AS olds, NULL AS new_md5sum)))
     """)
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bagwarden.functions.checksums import checksum_status, is_decodable, to_hex
 from bagwarden.functions.manifest_text import escape_path
-from bagwarden.operators.bags import with_listed_bag, with_strict_bag
+from bagwarden.operators.bags import discover_bags, with_listed_bag, with_strict_bag
 from bagwarden.operators.skew import lookup_join, number_rows
 from bagwarden.schemas import BAG, RUN_LOG, TEXT, schema_of
 
@@ -42,6 +42,11 @@ def without_bags_of(rows: DataFrame, excluded: DataFrame) -> DataFrame:
     return lookup_join(rows, excluded.select(*BAG).distinct(), BAG, "left_anti")
 
 
+def sound_bags(listing: DataFrame) -> DataFrame:
+    """The discovered bags, empty ones included, that have no bad checksum."""
+    return without_bags_of(discover_bags(listing).select(*BAG), bad_checksums(with_listed_bag(listing)))
+
+
 def audit_records(listing: DataFrame, run_time: datetime) -> DataFrame:
     """The records that an audit of every discovered bag would append."""
     files = with_listed_bag(listing)

@@ -7,6 +7,7 @@ from bagwarden.functions import messages, names
 from bagwarden.operators.bags import with_strict_bag, with_surrounding_bag
 from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import BAG
+from bagwarden.session import materialize
 
 EVENT = ["event_id", "bucket", "event_time"]
 
@@ -133,11 +134,15 @@ def reached_bags(routes: DataFrame, bags: DataFrame) -> DataFrame:
 
     Whole-bucket events are counted per bucket before they meet the bags, never paired with each.
     """
-    totals = [F.count("*").alias("events"), F.max("event_time").alias("last_event_time")]
-    named = routes.where("bag IS NOT NULL").selectExpr(*BAG, "1L AS events", "event_time AS last_event_time")
-    whole_buckets = routes.where("route = 'all'").groupBy("bucket").agg(*totals)
+    targets = materialize(
+        routes.where("route NOT IN ('invalid', 'ignored')")
+        .groupBy(*BAG)
+        .agg(F.count("*").alias("events"), F.max("event_time").alias("last_event_time"))
+    )
+    whole_buckets = lookup_join(bags.select(*BAG), targets.where("bag IS NULL").drop("bag"), ["bucket"])
     return (
-        named.unionByName(lookup_join(bags.select(*BAG), whole_buckets, ["bucket"]))
+        targets.where("bag IS NOT NULL")
+        .unionByName(whole_buckets)
         .groupBy(*BAG)
         .agg(F.sum("events").alias("events"), F.max("last_event_time").alias("last_event_time"))
     )

@@ -80,14 +80,15 @@ def sightings(records: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of ``columns`` that each of the sequenced ``runs`` recorded for each file.
 
     Gathering them as a set removes repeated records before the shuffle, however many there are, and leaves
-    the result partitioned by file for the windows that follow. The set has about one entry per run.
+    the result partitioned and ordered for the windows that follow. The set has one entry per run of the bag,
+    plus any contradictions, so it doesn't grow with the archive.
     """
     named = records.where("file_name IS NOT NULL").select(*FILE, "fixity_date", *columns)
-    sighting = F.struct("run_no", "fixity_date", "next_date", *columns)
+    sighting = F.struct(*(name for name in runs.columns if name not in BAG), *columns)
     return (
         lookup_join(named, runs, RUN)
         .groupBy(*FILE)
-        .agg(F.collect_set(sighting).alias("sightings"))
+        .agg(F.sort_array(F.collect_set(sighting)).alias("sightings"))
         .select(*FILE, F.inline("sightings"))
     )
 

@@ -19,30 +19,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     on the key's hash as well matches the same rows, but makes both sides shuffle for the join itself.
     A small ``lookup`` is still broadcast by Spark's own size check.
     """
+    left_types, right_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(left_types[name] != right_types[name] for name in on):
+        raise TypeError(f"the keys {list(on)} need the same types on both sides, or their hashes would differ")
     key_hash = F.hash(*on)
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
-def restrict_to(rows: DataFrame, keys: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Keep the rows that match one of ``keys`` in all its columns.
+def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Measure ``lookup``, which must be cheap to compute twice, and mark it for broadcast if within the limit.
 
-    The keys are measured first. If they are few they are broadcast and the large side is only scanned;
-    otherwise both sides are shuffled. Pass distinct keys that are cheap to compute twice.
+    Adaptive execution would find that out too, but only after it has shuffled the large side.
     """
-    return _measured_join(rows, keys, "left_semi", limit_bytes)
+    row_bytes = F.octet_length(F.concat_ws("", *lookup.columns)) + _ROW_OVERHEAD_BYTES
+    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(lookup) if size <= limit_bytes else lookup
 
 
-def exclude(rows: DataFrame, keys: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Keep the rows that :func:`restrict_to` drops."""
-    return _measured_join(rows, keys, "left_anti", limit_bytes)
-
-
-def _measured_join(rows: DataFrame, keys: DataFrame, how: str, limit_bytes: int) -> DataFrame:
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
-    if (keys.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes:
-        return rows.join(F.broadcast(keys), keys.columns, how)
-    return lookup_join(rows, keys, keys.columns, how)
+def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the distinct ``keys`` in all its columns. Few keys cost only a scan."""
+    return lookup_join(rows, broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bagwarden.functions import names
-from bagwarden.functions.checksums import to_hex
+from bagwarden.functions.checksums import EMPTY_FILE_MD5, to_hex
 from bagwarden.functions.crc32c import crc32c_hex
 from bagwarden.functions.manifest_text import path_in_line, unescape_path
 from bagwarden.operators.bags import with_listed_bag
+from bagwarden.operators.digests import digest_groups
 from bagwarden.operators.holdings import current_checksums
 from bagwarden.operators.listing import distinct_objects
-from bagwarden.operators.skew import lookup_join
+from bagwarden.operators.records import manifest_entries, sound_bags
+from bagwarden.operators.skew import lookup_join, restrict_to
 from bagwarden.schemas import BAG, FILE, OBJECT
 from bagwarden.session import materialize
 
@@ -130,3 +132,52 @@ def compare_mirrors(buckets: DataFrame, listing: DataFrame) -> DataFrame:
         )
         .selectExpr(*pair, "source.md5 AS source_md5", "mirror.md5 AS mirror_md5", verdict)
     )
+
+
+def mirror_repairs(buckets: DataFrame, listing: DataFrame, records: DataFrame) -> DataFrame:
+    """What to do about each file that a mirror lacks or holds differently, without copying damage to it.
+
+    A source is damaged if its MD5 is no longer the first one that an audit recorded for the same upload. The
+    ``action`` is then ``restore_source`` if the mirror still has those bytes, and otherwise ``review``, as
+    for a source without a usable MD5. Any other source is trusted: ``copy_to_mirror``.
+    """
+    upload = [*OBJECT, "updated"]
+    gaps = compare_mirrors(buckets, listing).where("verdict IN ('not_mirrored', 'different')")
+    gaps = materialize(gaps.withColumnRenamed("source_bucket", "bucket"))
+    sources = materialize(distinct_objects(restrict_to(listing, gaps.select(*OBJECT).distinct()), "updated"))
+    audited = records.where("fixity_date IS NOT NULL AND file_md5sum IS NOT NULL").selectExpr(
+        "bucket", "file_name AS name", "file_updated_date AS updated", "struct(fixity_date, file_md5sum) AS sighting"
+    )
+    first_md5 = F.min("sighting")["file_md5sum"].alias("audited_md5")
+    action = """
+        CASE WHEN source_md5 != audited_md5 AND mirror_md5 = audited_md5 THEN 'restore_source'
+             WHEN source_md5 != audited_md5 OR source_md5 IS NULL THEN 'review'
+             ELSE 'copy_to_mirror' END AS action
+    """
+    return gaps.join(restrict_to(audited, sources).groupBy(*upload).agg(first_md5), OBJECT, "left").selectExpr(
+        "mirror_bucket", "name", "bucket AS source_bucket", "source_md5", "mirror_md5", "audited_md5", action
+    )
+
+
+def stale_manifests(listing: DataFrame) -> DataFrame:
+    """The bags whose manifest object is ``missing``, ``unverifiable`` or ``stale``, without reading any file.
+
+    The store reports each manifest's own MD5, which must be that of the manifest an audit would write now.
+    Bags that an audit would fail are left out.
+    """
+    digests = digest_groups(materialize(manifest_entries(listing)), BAG, "name")
+    expected = sound_bags(listing).join(digests, BAG, "left").select(
+        *BAG,
+        F.concat("bag", F.lit("/" + names.MANIFEST_NAME)).alias("name"),
+        F.coalesce("digest", F.lit(EMPTY_FILE_MD5)).alias("expected_md5"),
+    )
+    manifests = listing.where(F.col("name").endswith(names.MANIFEST_NAME))
+    stored = distinct_objects(manifests, to_hex("md5_hash").alias("stored_md5"), F.col("updated").alias("written_at"))
+    verdict = """
+        CASE WHEN written_at IS NULL THEN 'missing' WHEN stored_md5 IS NULL THEN 'unverifiable' ELSE 'stale' END
+    """
+    return (
+        expected.join(stored, OBJECT, "left")
+        .where("NOT expected_md5 <=> stored_md5")
+        .select(*BAG, "expected_md5", "stored_md5", "written_at", F.expr(verdict).alias("verdict"))
+    )

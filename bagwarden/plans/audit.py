@@ -80,7 +80,7 @@ def audit_for_events(events: DataFrame, listing: DataFrame, store: AuditStore, r
     """Audit each bag that the events reach, once. Its run also tells its ``events`` and ``last_event_time``."""
     store.invalid_events.extend_series(invalid_events(events), "events", ["event_id"])
     discovered = materialize(discover_bags(listing))
-    reached = materialize(reached_bags(materialize(route_events(events, discovered)), discovered))
+    reached = materialize(reached_bags(route_events(events, discovered), discovered))
     audit = _audit(reached, with_given_bags(listing, reached), store, run_time)
     return Audit(audit.records, audit.runs.join(reached, BAG), audit.bad_checksums)
 

@@ -17,7 +17,7 @@ from bagwarden.operators.runs import in_sequence
 from bagwarden.schemas import BAG, RUN
 from bagwarden.session import materialize
 
-log = logging.getLogger("bagwarden")
+log = logging.getLogger(__name__)
 
 FEATURES = ["change_rate", "recent_changes", "run_rate", "quiet_share", "size"]
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagwarden.functions.columns import set_fingerprint
@@ -10,7 +10,7 @@ from bagwarden.operators.history_checks import RECORDED_VALUES
 from bagwarden.operators.holdings import current_checksums
 from bagwarden.operators.operations import OPERATIONS, operations_in_runs
 from bagwarden.operators.runs import distinct_runs, in_bag_order, in_sequence, run_mentions
-from bagwarden.operators.skew import lookup_join, restrict_to
+from bagwarden.operators.skew import broadcast_if_small, lookup_join, restrict_to
 from bagwarden.schemas import BAG, FILE, LONG, RECORDS, RUN, RUN_LOG, TEXT, TIME, schema_of
 from bagwarden.session import materialize
 from bagwarden.sources.stored import AppendTable, KeyedTable
@@ -78,27 +78,34 @@ class StoredOperations:
         self.history.append(records, batch)
         self.runs.append(distinct_runs(self.history.read(batch)).withColumn("delivery", delivery), batch)
 
-        runs = materialize(self._runs_around(number))
-        affected = runs.where("affected").select(*RUN)
-        fresh = restrict_to(operations_in_runs(self.history.read(), runs), affected)
-        merged = (
-            fresh.withColumn("delivery", delivery)
-            .unionByName(self.operations.read(affected))
-            .groupBy(*OPERATIONS.names)
-            .agg(F.min("delivery").alias("delivery"), (F.max("delivery") == delivery).alias("still_holds"))
-            .where("still_holds")
-        )
-        self.operations.merge(merged, batch, clear=affected)
+        runs = materialize(self._runs_around(self.runs.read(batch).select(*BAG).distinct(), number))
+        affected = runs.where("affected_date IS NOT NULL").select(*RUN)
+        fresh = operations_in_runs(self.history.read(), broadcast_if_small(runs), own_date="affected_date")
+
+        # Only late or split runs have rows in the table already, so this side is usually tiny.
+        earlier = materialize(self.operations.read(affected)).alias("earlier")
+        same_row = [F.expr(f"fresh.{name} <=> earlier.{name}") for name in OPERATIONS.names]
+        since = F.coalesce("earlier.delivery", delivery).alias("delivery")
+        merged = fresh.alias("fresh").join(broadcast_if_small(earlier), same_row, "left").select("fresh.*", since)
+        self.operations.merge(merged, batch, clear=earlier.select(*RUN).distinct())
 
-    def _runs_around(self, number: int) -> DataFrame:
-        """The sequenced runs that a delivery has ``affected``, and the runs that those are compared with."""
+    def _runs_around(self, bags: DataFrame, number: int) -> DataFrame:
+        """The sequenced runs that a delivery affects, and those before them. Only the former keep their dates."""
         order = in_bag_order()
-        runs = self.runs.read().groupBy(*RUN).agg(F.bool_or(F.col("delivery") == number).alias("delivered"))
+
+        def delivered_between(first: int, last: int) -> Column:
+            return F.bool_or("delivered").over(order.rowsBetween(first, last))
+
+        runs = restrict_to(self.runs.read(), bags).groupBy(*RUN).agg((F.max("delivery") == number).alias("delivered"))
         return (
             in_sequence(runs)
-            .withColumn("affected", F.bool_or("delivered").over(order.rowsBetween(-1, 0)))
-            .withColumn("needed", F.bool_or("delivered").over(order.rowsBetween(-1, 1)))
-            .where("needed")
+            .select(
+                *RUN,
+                "run_no",
+                F.when(delivered_between(-1, 0), F.col("fixity_date")).alias("affected_date"),
+                F.when(delivered_between(0, 1), F.col("next_date")).alias("next_date"),
+            )
+            .where("affected_date IS NOT NULL OR next_date IS NOT NULL")
         )
 
 

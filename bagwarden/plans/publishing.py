@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bagwarden.functions.names import STANDARD_MANIFEST_NAME
-from bagwarden.operators.bags import discover_bags, with_listed_bag
-from bagwarden.operators.records import (
-    bad_checksums,
-    manifest_entries,
-    standard_manifest_entries,
-    unexportable_files,
-    without_bags_of,
-)
+from bagwarden.operators.records import manifest_entries, sound_bags, standard_manifest_entries, unexportable_files
 from bagwarden.schemas import BAG
 from bagwarden.session import materialize
 from bagwarden.sources.manifest_files import ManifestFolder
@@ -32,10 +25,8 @@ class StandardExport:
 def publish_manifests(listing: DataFrame, root: str) -> DataFrame:
     """Replace the manifest of every discovered bag whose checksums are sound, and describe each as read back."""
     entries = materialize(manifest_entries(listing))
-    sound_bags = without_bags_of(discover_bags(listing), bad_checksums(with_listed_bag(listing)))
-    bags = materialize(
-        entries.unionByName(sound_bags, allowMissingColumns=True).groupBy(*BAG).agg(F.count("name").alias("files"))
-    )
+    with_empty_bags = entries.unionByName(sound_bags(listing), allowMissingColumns=True)
+    bags = materialize(with_empty_bags.groupBy(*BAG).agg(F.count("name").alias("files")))
     folder = ManifestFolder(listing.sparkSession, root)
     folder.publish(entries, bags.where("files = 0"))
     manifest_name = F.concat("bag", F.lit("/" + folder.file_name)).alias("manifest_name")

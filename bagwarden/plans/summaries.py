@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger("bagwarden")
+log = logging.getLogger(__name__)
 
 
 def log_totals(title: str, rows: DataFrame, label: str | None = None, *measures: str) -> list[dict]:

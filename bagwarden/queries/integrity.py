@@ -1,6 +1,6 @@
 """Damage to files and records, and gaps in the audits."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +50,28 @@ def compare_mirrors(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.compare_mirrors(*read_tables(spark, data_dir, "archive_buckets", "bucket_objects"))
 
 
+def mirror_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which direction to copy each file that a mirror lacks or holds differently."""
+    buckets, listing, records = read_tables(spark, data_dir, "archive_buckets", "bucket_objects", "file_records")
+    return verification.mirror_repairs(buckets, listing, records)
+
+
+def stale_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bags whose stored manifest is missing or no longer describes their payload."""
+    return verification.stale_manifests(read_table(spark, data_dir, "bucket_objects"))
+
+
+def blocked_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bags that a bad checksum keeps from being audited, and since when."""
+    return coverage.blocked_bags(*read_tables(spark, data_dir, "bucket_objects", "file_records"))
+
+
+def lost_events(spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 7, 1, tzinfo=UTC)) -> DataFrame:
+    """The storage changes from ``since`` on whose event never arrived."""
+    tables = read_tables(spark, data_dir, "archive_buckets", "bucket_objects", "archived_objects", "object_events")
+    return coverage.lost_events(*tables, since)
+
+
 def unprotected_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that no scheduled audit covers, and why."""
     return bags.unprotected_objects(read_table(spark, data_dir, "bucket_objects"))

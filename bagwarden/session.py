@@ -64,12 +64,12 @@ def write_work_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, min_tasks: int = 1) -> DataFrame:
     """Distribute rows that each stand for much work, such as a file to read, over all cores.
 
     Left to itself, adaptive execution would see only their few bytes and give them to a single task.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, min_tasks), *key)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bagwarden.functions import names
 from bagwarden.functions.crc32c import Crc32c
-from bagwarden.operators.skew import exclude
+from bagwarden.operators.skew import broadcast_if_small
 from bagwarden.schemas import OBJECT
 from bagwarden.session import materialize, spread
 from bagwarden.sources.paths import SharedPath
@@ -22,6 +22,7 @@ from bagwarden.tasks import Batches, in_batches, rows_of, ship_with_tasks
 ship_with_tasks(__name__)
 
 DIRECTORIES_PER_TASK = 2000
+FILES_PER_TASK = 10_000
 
 
 def scan_folder(spark: SparkSession, root: str, directories_per_task: int = DIRECTORIES_PER_TASK) -> DataFrame:
@@ -31,7 +32,7 @@ def scan_folder(spark: SparkSession, root: str, directories_per_task: int = DIRE
     """
     uri = SharedPath(spark, root).uri
     paths = _list_files(spark, uri, directories_per_task).where("contains(path, '/')")
-    hashed = spread(paths, "path").mapInArrow(
+    hashed = spread(paths, "path", min_tasks=paths.count() // FILES_PER_TASK).mapInArrow(
         partial(_hash_files, root=uri), "path string, size long, modified long, md5 string, crc long"
     )
     return hashed.selectExpr(
@@ -116,7 +117,7 @@ def write_folder(contents: DataFrame, root: str) -> DataFrame:
 
     folder = SharedPath(contents.sparkSession, root)
     with folder.staging_folder() as staging:
-        files = exclude(fitting.select("path", "content"), in_the_way.select("path"))
+        files = fitting.select("path", "content").join(broadcast_if_small(in_the_way), "path", "left_anti")
         write = partial(_write_files, root=folder.uri, staging=staging.name)
         files.mapInArrow(write, "files long").write.format("noop").mode("append").save()
     skipped = rows.where("reason IS NOT NULL").select(*OBJECT, "reason")

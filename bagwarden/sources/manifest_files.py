@@ -32,7 +32,7 @@ ESCAPE_FOLDER = "%escaped"
 BLOCK_BYTES = 16 << 20
 
 _MAX_PATH_BYTES = 3000
-_RESERVED_SEGMENTS = {"", ".", "..", ESCAPE_FOLDER, MANIFEST_NAME, STANDARD_MANIFEST_NAME}
+_RESERVED_SEGMENTS = {"", ".", "..", MANIFEST_NAME, STANDARD_MANIFEST_NAME}
 
 _PIECES = schema_of(path=TEXT, range_no=LONG, piece=TEXT)
 _BLOCKS = schema_of(bucket=TEXT, bag=TEXT, start=LONG)
@@ -45,8 +45,13 @@ def manifest_path(bucket: str, bag: str, file_name: str = MANIFEST_NAME) -> str:
     """
     segments = [bucket, *bag.split("/")]
     path = "/".join([*segments, file_name])
-    fits = all(s not in _RESERVED_SEGMENTS and len(s.encode()) <= MAX_SEGMENT_BYTES for s in segments)
-    if fits and "/" not in bucket and "\0" not in path and len(path.encode()) <= _MAX_PATH_BYTES:
+    if (
+        all(s not in _RESERVED_SEGMENTS and len(s.encode()) <= MAX_SEGMENT_BYTES for s in segments)
+        and bucket != ESCAPE_FOLDER
+        and "/" not in bucket
+        and "\0" not in path
+        and len(path.encode()) <= _MAX_PATH_BYTES
+    ):
         return path
     identity = hashlib.sha256(f"{len(bucket)}:{bucket}{bag}".encode()).hexdigest()
     return f"{ESCAPE_FOLDER}/{identity[:2]}/{identity}/{file_name}"

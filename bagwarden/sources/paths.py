@@ -41,7 +41,8 @@ class SharedPath:
     def rename_to(self, target: "SharedPath") -> None:
         """Move to a path that must not exist yet."""
         self._fs.mkdirs(target._path.getParent())
-        if target.exists() or not self._fs.rename(self._path, target._path):
+        # If the target appears at the last moment, Hadoop moves the source into it and reports success.
+        if target.exists() or not self._fs.rename(self._path, target._path) or (target / self.name).exists():
             raise FileExistsError(f"could not create {target.uri}; another job may have written it")
 
     @contextmanager

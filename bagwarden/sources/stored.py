@@ -5,6 +5,7 @@ and a job that is repeated finds its batch there. Like Structured Streaming's ow
 file system that renames folders atomically. Committed files are never changed or removed.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -12,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bagwarden.operators.skew import lookup_join, restrict_to
+from bagwarden.operators.skew import broadcast_if_small, lookup_join, restrict_to
 from bagwarden.schemas import FLAG, LONG, schema_of
-from bagwarden.session import no_rows
+from bagwarden.session import materialize, no_rows
 from bagwarden.sources.paths import SharedPath
 
+log = logging.getLogger(__name__)
+
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _SNAPSHOT = "_snapshot"
 
@@ -35,12 +38,12 @@ class AppendTable:
         """The number of committed batches whose name matches the glob ``pattern``."""
         return (self.folder / f"batch-{pattern}").count_matches()
 
-    def read(self, pattern: str = "*") -> DataFrame:
-        """The rows of the batches committed so far whose name matches the glob ``pattern``."""
-        batches = self.folder / f"batch-{pattern}"
-        if not batches.count_matches():
+    def read(self, pattern: str | None = None) -> DataFrame:
+        """The rows committed so far, optionally only in the batches whose name matches the glob ``pattern``."""
+        if not self.count_batches(pattern or "*"):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(batches.uri)
+        paths = (self.folder / f"batch-{pattern}").matches() if pattern else [self.folder.uri]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, batch: str) -> bool:
         """Add all ``rows`` as ``batch``, or none if any fails. Return False if the table already has it."""
@@ -48,6 +51,7 @@ class AppendTable:
             raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
         target = self.folder / f"batch-{batch}"
         if target.exists():
+            log.info("%s already holds the batch %s", self.folder.uri, batch)
             return False
         with self.folder.staging_folder() as staging:
             draft = staging / "_rows"
@@ -72,8 +76,12 @@ class AppendTable:
         """
         parts = self.count_batches(f"{series}.part*")
         if parts:
-            rows = lookup_join(rows, self.read_series(series).select(*key).distinct(), key, "left_anti")
-        self.append(rows, f"{series}.part{parts}")
+            stored_keys = self.read_series(series).select(*key).distinct()
+            rows = materialize(lookup_join(rows, stored_keys, key, "left_anti"))
+            if rows.isEmpty():
+                return
+        if not self.append(rows, f"{series}.part{parts}"):
+            raise FileExistsError(f"another job extended {series} in {self.folder.uri} at the same time")
 
 
 class KeyedTable:
@@ -112,8 +120,7 @@ class KeyedTable:
         if batches and keys is not None:
             rows = restrict_to(rows, keys)
         if batches > 1:
-            newest = rows.groupBy(*self.key).agg(F.max(self.newest_by).alias(self.newest_by))
-            rows = lookup_join(rows, newest, newest.columns, "left_semi")
+            rows = self._without_outdated(rows)
         return rows.where("NOT _cleared").select(*self.schema.names)
 
     def merge(self, rows: DataFrame, batch: str, clear: DataFrame | None = None) -> bool:
@@ -130,6 +137,13 @@ class KeyedTable:
             rows = rows.unionByName(clear.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
         return changes.append(rows.withColumn("_merge_no", F.lit(changes.count_batches())), batch)
 
+    def _without_outdated(self, rows: DataFrame) -> DataFrame:
+        # The first batch holds most of the table. If later merges win, it outdates nothing and is only scanned.
+        challengers = rows.where("_merge_no > 0") if self.newest_by == "_merge_no" else rows
+        newest = materialize(challengers.groupBy(*self.key).agg(F.max(self.newest_by).alias("_newest")))
+        ranked = lookup_join(rows, broadcast_if_small(newest), self.key, "left")
+        return ranked.where(f"_newest IS NULL OR {self.newest_by} = _newest")
+
     def _generation_no(self) -> int:
         snapshots = (self.folder / f"generation-*/batch-{_SNAPSHOT}").matches()
         return max((int(path.split("/")[-2].removeprefix("generation-")) for path in snapshots), default=0)

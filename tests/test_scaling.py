@@ -10,7 +10,7 @@ from bagwarden.operators import directories, holdings, name_views, operations
 from bagwarden.operators.as_of import join_next, join_previous
 from bagwarden.operators.components import connected_components
 from bagwarden.operators.kinship import similar_bags
-from bagwarden.operators.skew import exclude, lookup_join, number_rows, restrict_to
+from bagwarden.operators.skew import broadcast_if_small, lookup_join, number_rows
 from bagwarden.queries.definitions import definition
 from bagwarden.schemas import LISTING, LONG, TEXT, TIME, schema_of
 from bagwarden.sources.tables import read_table
@@ -47,6 +47,11 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, as_if_large):
     assert "skew=true" in executed_plan(lookup_join(rows, sizes, ["key"]))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError):
+        lookup_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 @pytest.mark.parametrize(
     "view",
     [
@@ -77,12 +82,11 @@ def test_a_filter_on_the_scoped_views_reaches_every_scan(spark, sample_dir):
         assert scans and all("EqualTo(bucket,0071)" in scan and "file_crc32c" not in scan for scan in scans)
 
 
-def test_keys_are_broadcast_only_up_to_their_limit(spark, as_if_large):
-    rows, keys = spark.range(10), spark.range(4)
-    assert "BroadcastHashJoin" in executed_plan(restrict_to(rows, keys))
-    assert "BroadcastHashJoin" not in executed_plan(restrict_to(rows, keys, limit_bytes=100))
-    assert rows_of(restrict_to(rows, keys, limit_bytes=100)) == [(n,) for n in range(4)]
-    assert rows_of(exclude(rows, keys, limit_bytes=100)) == [(n,) for n in range(4, 10)]
+@pytest.mark.parametrize(("limit_bytes", "strategy"), [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_keys_are_broadcast_only_up_to_their_limit(spark, as_if_large, limit_bytes, strategy):
+    joined = lookup_join(spark.range(10), broadcast_if_small(spark.range(4), limit_bytes), ["id"])
+    assert strategy in executed_plan(joined)
+    assert rows_of(joined) == [(n,) for n in range(4)]
 
 
 def test_numbering_runs_on_across_ranges(spark, many_tasks):
