@@ -81,7 +81,7 @@ def unusual_runs(
     return (
         lookup_join(with_others.where("files_affected > 0"), bucket_shares, ["bucket", "finding"])
         .withColumns({"share": F.expr("files_affected / files_before"), "usual_share": usual_share})
-        .withColumn("surprise", surprise)
+        .withColumn("surprise", F.round(surprise, 4))
         .where(is_mass | (F.col("finding") == "tampering"))
         .select(*RUN, "finding", "files_before", "files_affected", "share", "usual_share", "surprise")
     )

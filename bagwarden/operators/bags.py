@@ -4,12 +4,12 @@ Where a descent through the directories would stop can be read from each name al
 scan with a map-side aggregation.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bagwarden.functions import names
 from bagwarden.operators.listing import distinct_objects
-from bagwarden.operators.skew import lookup_join, restrict_to
+from bagwarden.operators.skew import lookup_join, prefilter, restrict_to
 from bagwarden.schemas import BAG, OBJECT
 
 
@@ -19,13 +19,15 @@ def discover_bags(listing: DataFrame, start_prefix: str = "") -> DataFrame:
     Discovery stops at the first directory whose name ends in ``data``. If that isn't a bag's payload
     directory, it is reported as a ``pseudo`` bag and hides everything below it.
     """
-    stop = F.concat(F.lit(start_prefix), names.stop_prefix(F.substr("name", F.lit(len(start_prefix) + 1))))
+    if start_prefix:
+        rest = F.substr("name", F.lit(len(start_prefix) + 1))
+        listing = listing.where(F.col("name").startswith(start_prefix)).withColumn("name", rest)
+    stop = F.concat(F.lit(start_prefix), "stop")
     return (
-        listing.where(F.col("name").startswith(start_prefix))
-        .select("bucket", stop.alias("stop"))
-        .where("stop IS NOT NULL")
+        listing.where(F.col("name").contains(names.PAYLOAD_DIRECTORY))
+        .select("bucket", names.stop_prefix("name").alias("stop"))
         .distinct()
-        .select("bucket", names.bag_at("stop").alias("bag"), names.is_pseudo("stop").alias("pseudo"))
+        .select("bucket", names.bag_at(stop).alias("bag"), names.is_pseudo(stop).alias("pseudo"))
     )
 
 
@@ -58,8 +60,13 @@ def with_listed_bag(listing: DataFrame) -> DataFrame:
 
 def with_given_bags(listing: DataFrame, bags: DataFrame) -> DataFrame:
     """The rows that are payload of one of ``bags``, once for each ``bag`` that holds them."""
-    candidates = listing.withColumn("bag", F.explode(names.enclosing_bags("name")))
-    return restrict_to(candidates, bags.select(*BAG))
+
+    def lies_in(bag: Row) -> Column:
+        return (F.col("bucket") == bag["bucket"]) & F.col("name").startswith(bag["bag"] + names.PAYLOAD_MARK)
+
+    bags = bags.select(*BAG).dropna()
+    candidates = prefilter(listing, bags, lies_in).withColumn("bag", F.explode(names.enclosing_bags("name")))
+    return restrict_to(candidates, bags)
 
 
 def discover_bags_strict(listing: DataFrame) -> DataFrame:

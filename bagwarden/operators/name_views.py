@@ -26,6 +26,7 @@ _SHARED_TABLES = """
     states AS (SELECT * FROM owned JOIN runs USING (bucket, bag, fixity_date) WHERE file_name IS NOT NULL)"""
 
 # The steps of a name are worked out once, and then handed to each bag that holds the name and has that run.
+# A name includes its bag's path, so it has at most a few holders per bucket, however large the archive is.
 FILE_OPERATIONS_VIEW = f"""
     WITH {_SHARED_TABLES},
     timelines AS (

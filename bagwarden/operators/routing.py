@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bagwarden.functions import messages, names
-from bagwarden.operators.bags import with_strict_bag, with_surrounding_bag
-from bagwarden.operators.skew import lookup_join
+from bagwarden.operators.bags import discover_bags, with_strict_bag, with_surrounding_bag
+from bagwarden.operators.skew import lookup_join, prefilter
 from bagwarden.schemas import BAG
 from bagwarden.session import materialize
 
@@ -64,69 +64,76 @@ def payload_changes(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_name(events: DataFrame) -> DataFrame:
+    return with_decoded_message(events).withColumn("name", messages.embedded_object_name("resource_name", "bucket"))
+
+
+def _without_path(events: DataFrame) -> DataFrame:
+    """The deliveries that start a run but have no bag in their path. Only they need the discovered bags."""
+    has_path = F.col("name").contains(names.PAYLOAD_MARK).eqNullSafe(True)
+    return _with_name(events).where(F.col("starts_run") & ~has_path)
+
+
+def bags_for_routing(events: DataFrame, listing: DataFrame) -> DataFrame:
+    """Enough of the discovered bags to route the events; usually those of few buckets, or none."""
+    buckets = _without_path(events).select("bucket").distinct()
+    return discover_bags(prefilter(listing, buckets, lambda key: F.col("bucket") == key["bucket"]))
+
+
 def route_events(events: DataFrame, bags: DataFrame) -> DataFrame:
     """One row per event, with its ``route`` and ``bag``.
 
     An event that starts a run goes to the bag in its ``path``, else to the longest of the discovered
     ``bags`` that is ``contained`` in its resource name, else to ``all`` bags of its bucket.
     """
-    route = F.expr("""
+    route = """
         CASE WHEN payload_state = 'invalid' THEN 'invalid'
              WHEN NOT starts_run THEN 'ignored'
-             WHEN bag IS NOT NULL THEN 'path' END
-    """)
-    routed = (
-        with_decoded_message(events)
-        .withColumn("name", messages.embedded_object_name("resource_name", "bucket"))
-        .withColumn("bag", names.innermost_bag("name"))
-        .withColumn("route", route)
-    )
-    direct = routed.where("route IS NOT NULL").selectExpr(*EVENT, "route", "if(starts_run, bag, NULL) AS bag")
-    searched = _with_contained_bag(routed.where("route IS NULL"), bags).selectExpr(
-        *EVENT, "if(bag IS NULL, 'all', 'contained') AS route", "bag"
+             WHEN bag IS NOT NULL THEN 'path'
+             ELSE 'all' END AS route
+    """
+    by_path = (
+        _with_name(events)
+        .withColumn("bag", F.when(F.col("starts_run"), names.innermost_bag("name")))
+        .selectExpr(*EVENT, "bag", route)
     )
-    return direct.distinct().unionByName(searched)
-
-
-def _with_contained_bag(events: DataFrame, bags: DataFrame) -> DataFrame:
-    """For each event the longest bag of its bucket that occurs anywhere in its resource name, or null."""
-    preference = F.when(F.col("is_known"), F.struct(-F.length("bag"), "bag"))
+    contained = lookup_join(_possible_bags(_without_path(events), bags), bags.select(*BAG), BAG, "left_semi")
+    longest_first = F.expr("struct(coalesce(-length(bag), 1), bag, route)")
     return (
-        lookup_join(_possible_bags(events, bags), bags.selectExpr(*BAG, "true AS is_known"), BAG, "left")
-        .where("is_known OR bag = ''")
+        by_path.union(contained.selectExpr(*EVENT, "bag", "'contained'"))
         .groupBy(*EVENT)
-        .agg(F.min(preference)["bag"].alias("bag"))
+        .agg(F.min(longest_first).alias("best"))
+        .select(*EVENT, "best.route", "best.bag")
     )
 
 
 def _possible_bags(events: DataFrame, bags: DataFrame) -> DataFrame:
-    """The substrings of each resource name that begin like some bag and are as long as it, and the empty one.
+    """The substrings of each resource name that begin like some bag of its bucket and are as long as it.
 
     This makes substring search an equi-join. The index from first bytes to lengths is hashed into a fixed
     number of slots, each a set of name lengths, so it can be broadcast however many bags there are.
     """
 
-    def slot(head: Column) -> Column:
-        return F.pmod(F.hash("bucket", head), F.lit(_HEAD_SLOTS))
+    def slot(head: str) -> Column:
+        return F.expr(f"hash(bucket, {head}) & {_HEAD_SLOTS - 1}")
 
-    length = F.octet_length("bag")
-    head_width = F.when(length < _HEAD_BYTES, 1).otherwise(_HEAD_BYTES)
+    # Bags shorter than a full head are indexed by their first byte, and the empty bag by none.
     index = (
-        bags.where(length > 0)
-        .groupBy(slot(F.substring(F.col("bag").cast("binary"), 1, head_width)).alias("slot"))
-        .agg(F.collect_set(length).alias("lengths"))
+        bags.selectExpr("bucket", "binary(bag) AS text", "octet_length(bag) AS bytes")
+        .withColumn("slot", slot(f"substring(text, 1, if(bytes < {_HEAD_BYTES}, least(bytes, 1), {_HEAD_BYTES}))"))
+        .groupBy("slot")
+        .agg(F.collect_set("bytes").alias("lengths"))
     )
-    substrings = (
-        events.select(*EVENT, F.col("resource_name").cast("binary").alias("text"))
-        .withColumn("start", F.explode(F.expr("sequence(1, length(text) + 1)")))
-        .withColumn("width", F.explode(F.lit([1, _HEAD_BYTES])))
-        .withColumn("slot", slot(F.expr("substring(text, start, width)")))
+    return (
+        events.selectExpr(*EVENT, "binary(resource_name) AS text")
+        .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS start")
+        .selectExpr("*", f"explode(if(start > length(text), array(0), array(1, {_HEAD_BYTES}))) AS width")
+        .withColumn("slot", slot("substring(text, start, width)"))
         .join(F.broadcast(index), "slot")
         .withColumn("bytes", F.explode("lengths"))
         .where("start + bytes - 1 <= length(text)")
-        .selectExpr(*EVENT, "CAST(substring(text, start, bytes) AS string) AS bag")
+        .selectExpr(*EVENT, "string(substring(text, start, bytes)) AS bag")
     )
-    return substrings.unionByName(events.selectExpr(*EVENT, "'' AS bag"))
 
 
 def reached_bags(routes: DataFrame, bags: DataFrame) -> DataFrame:

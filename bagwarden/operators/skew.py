@@ -1,13 +1,16 @@
-"""Joins and numbering that stay parallel when one key holds much of the data."""
+"""Joins and numbering that stay parallel when one key holds much of the data, and cheap when keys are few."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bagwarden.session import materialize
 
 BROADCAST_LIMIT_BYTES = 64 << 20
+MAX_LITERAL_KEYS = 64
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -42,6 +45,15 @@ def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(rows, broadcast_if_small(keys), keys.columns, "left_semi")
 
 
+def prefilter(rows: DataFrame, keys: DataFrame, condition: Callable[[Row], Column]) -> DataFrame:
+    """If there is only a handful of ``keys``, keep the rows that meet the ``condition`` of one; else keep all.
+
+    Unlike a join, a literal filter reaches the scan, which then skips the files and pages of other keys.
+    """
+    few = keys.take(MAX_LITERAL_KEYS + 1)
+    return rows if len(few) > MAX_LITERAL_KEYS else rows.where(reduce(or_, map(condition, few), F.lit(False)))
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, counting from 1 in ``order`` within each group, and ``group_size``.
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from bagwarden.operators.bags import discover_bags, with_given_bags, with_listed_bag
 from bagwarden.operators.coverage import changed_bags
 from bagwarden.operators.records import BAD_CHECKSUMS, bad_checksums, manifest_line, to_records, without_bags_of
-from bagwarden.operators.routing import invalid_events, reached_bags, route_events
+from bagwarden.operators.routing import bags_for_routing, invalid_events, reached_bags, route_events
 from bagwarden.operators.skew import restrict_to
-from bagwarden.schemas import BAG, EVENTS, LONG, RECORDS, RUN, RUN_LOG, schema_of
+from bagwarden.schemas import BAG, EVENTS, FILE, LONG, RECORDS, RUN, RUN_LOG, schema_of
 from bagwarden.session import materialize
 from bagwarden.sources.folders import scan_folder
 from bagwarden.sources.manifest_files import ManifestFolder
@@ -79,7 +79,7 @@ def audit_folder(root: str, store: AuditStore, run_time: datetime) -> Audit:
 def audit_for_events(events: DataFrame, listing: DataFrame, store: AuditStore, run_time: datetime) -> Audit:
     """Audit each bag that the events reach, once. Its run also tells its ``events`` and ``last_event_time``."""
     store.invalid_events.extend_series(invalid_events(events), "events", ["event_id"])
-    discovered = materialize(discover_bags(listing))
+    discovered = materialize(bags_for_routing(events, listing))
     reached = materialize(reached_bags(route_events(events, discovered), discovered))
     audit = _audit(reached, with_given_bags(listing, reached), store, run_time)
     return Audit(audit.records, audit.runs.join(reached, BAG), audit.bad_checksums)
@@ -110,7 +110,9 @@ def resume_cycle(
 
 def append_audit(records: DataFrame, history: AppendTable, run_time: datetime) -> DataFrame:
     """Append the records of those bags that the history lacks for this audit. Return all that it then has."""
-    history.extend_series(records, audit_name(run_time), BAG)
+    # Stored side by side, a run's records compress well and collapse to one run before any later shuffle.
+    clustered = records.hint("rebalance", *BAG).sortWithinPartitions(*FILE)
+    history.extend_series(clustered, audit_name(run_time), BAG)
     return history.read_series(audit_name(run_time))
 
 
@@ -146,7 +148,7 @@ def _audit(bags: DataFrame, files: DataFrame, store: AuditStore, run_time: datet
     bad = stored(store.bad_checksums, unfinished)
     sound_bags = without_bags_of(unfinished, bad)
 
-    store.history.extend_series(to_records(files if tolerant else without_bags_of(files, bad), run_time), name, BAG)
+    append_audit(to_records(files if tolerant else without_bags_of(files, bad), run_time), store.history, run_time)
     records = stored(store.history, unfinished)
 
     line = manifest_line("file_name", "file_md5sum").alias("line")

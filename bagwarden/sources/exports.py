@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from bagwarden.functions.messages import STRICT_JSON
 from bagwarden.schemas import FLAG, LISTING, RECORDS, TEXT, schema_of
 
-_WRITTEN_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Neither a compressed file nor CSV with line breaks in its values can be split among readers, so files stay small.
+_WRITING = {"maxRecordsPerFile": 250_000, "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # RFC 4180, with no white space trimmed.
 _CSV = {
@@ -17,13 +18,10 @@ _CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Names may hold line breaks, so a CSV file can't be split among readers and has to stay small.
-ROWS_PER_CSV_FILE = 250_000
 
-
-def write_history_lines(records: DataFrame, path: str) -> None:
+def write_history_lines(records: DataFrame, path: str, compression: str | None = None) -> None:
     """Write the records to the new folder ``path``, one JSON object per line."""
-    records.select(*RECORDS.names).write.options(**_WRITTEN_TIMES).json(path)
+    records.select(*RECORDS.names).write.options(**_WRITING).json(path, compression=compression)
 
 
 def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -44,10 +42,9 @@ def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_inventory(listing: DataFrame, path: str) -> None:
+def write_inventory(listing: DataFrame, path: str, compression: str | None = None) -> None:
     """Write the listing to the new folder ``path`` as CSV files with a header line."""
-    options = {**_CSV, **_WRITTEN_TIMES, "quoteAll": "true", "maxRecordsPerFile": ROWS_PER_CSV_FILE}
-    listing.select(*LISTING.names).write.options(**options).csv(path)
+    listing.select(*LISTING.names).write.options(**_CSV, **_WRITING).csv(path, compression=compression, quoteAll=True)
 
 
 def read_inventory(spark: SparkSession, path: str) -> DataFrame:

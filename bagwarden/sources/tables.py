@@ -25,7 +25,7 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's rows as they are now."""
     path, schema = table_path(data_dir, name), TABLES[name]
-    return spark.read.schema(schema).options(**_layout(spark, path)).parquet(path).to(schema)
+    return spark.read.schema(schema).options(**_layout(spark, path)).parquet(path).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -99,7 +99,7 @@ def test_json_check_agrees_with_a_strict_parser(spark):
 
     tokens = [*'{}[],:" \t\n\\\'/\0', '"a"', '"end"', '"a":', "1", "01", "-", ".5", "e3", "true", "null", "NaN", "{}"]
     random = Random(0)
-    texts = {"".join(random.choices(tokens, k=random.randint(0, 6))) for _ in range(6000)}
+    texts = {"".join(random.choices(tokens, k=random.randint(0, 6))) for _ in range(20_000)}
     texts |= {'{"a":1,"a":2}', '1,"end":true}', '1],"end":true}', '[1],"end":true,"x":[2]', '"\\u12"', '"\\u00e9"'}
     expected = {text: is_strict_json(text) for text in texts}
     assert sum(expected.values()) > 50

@@ -20,7 +20,6 @@ def test_only_estimates_and_clock_times_lack_a_definition():
         "approx_size_quantiles",
         "predict_bag_changes",
         "stream_event_audit",
-        "unusual_runs",
     }
 
 

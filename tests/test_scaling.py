@@ -8,15 +8,18 @@ import pytest
 
 from bagwarden.operators import directories, holdings, name_views, operations
 from bagwarden.operators.as_of import join_next, join_previous
+from bagwarden.operators.bags import discover_bags, with_given_bags
 from bagwarden.operators.components import connected_components
 from bagwarden.operators.kinship import similar_bags
+from bagwarden.operators.routing import bags_for_routing
 from bagwarden.operators.skew import broadcast_if_small, lookup_join, number_rows
 from bagwarden.queries.definitions import definition
-from bagwarden.schemas import LISTING, LONG, TEXT, TIME, schema_of
+from bagwarden.schemas import EVENTS, LISTING, LONG, TEXT, TIME, schema_of
 from bagwarden.sources.tables import read_table
 from tests.support import (
     assert_same_rows,
     day,
+    event,
     executed_plan,
     frame,
     listed,
@@ -82,6 +85,15 @@ def test_a_filter_on_the_scoped_views_reaches_every_scan(spark, sample_dir):
         assert scans and all("EqualTo(bucket,0071)" in scan and "file_crc32c" not in scan for scan in scans)
 
 
+def test_an_event_for_one_bag_reads_only_that_part_of_the_listing(spark, sample_dir):
+    listing = read_table(spark, sample_dir, "bucket_objects")
+    events = frame(spark, EVENTS, [event(1, "a/data/f", day(1))])
+    assert "FileScan" not in executed_plan(bags_for_routing(events, listing))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        files = with_given_bags(listing, discover_bags(listing).where("bag = 'periodicals/morning-lantern'"))
+        assert "StringStartsWith(name,periodicals/morning-lantern/data/)" in executed_plan(files)
+
+
 @pytest.mark.parametrize(("limit_bytes", "strategy"), [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_keys_are_broadcast_only_up_to_their_limit(spark, as_if_large, limit_bytes, strategy):
     joined = lookup_join(spark.range(10), broadcast_if_small(spark.range(4), limit_bytes), ["id"])
