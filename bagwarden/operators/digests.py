@@ -27,7 +27,7 @@ def digest_small_groups(lines: DataFrame, group: Sequence[str], order: str) -> D
 def digest_groups(
     lines: DataFrame, group: Sequence[str], order: str, max_lines: int = MAX_LINES_IN_MEMORY
 ) -> DataFrame:
-    """Each group's number of ``entries``, and the ``digest`` of its column ``line`` sorted by ``order``.
+    """Each group's number of ``entries``, and the ``digest`` of its ``line``s, ends included, sorted by ``order``.
 
     MD5 reads its input from front to back, so that step can't be split. Everything before it can: groups
     of more than ``max_lines`` are sorted and joined into chunks by many tasks, and only the finished chunks
@@ -55,10 +55,8 @@ def digest_groups(
 
 def _text_in(order: str) -> Column:
     if order == "line":
-        ordered = F.sort_array(F.collect_list("line"))
-    else:
-        ordered = F.sort_array(F.collect_list(F.struct(order, "line")))["line"]
-    return F.concat(F.array_join(ordered, "\n"), F.lit("\n"))
+        return F.array_join(F.sort_array(F.collect_list("line")), "")
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "line")))["line"], "")
 
 
 def _hash_chunks(batches: Batches, group: Sequence[str]) -> Batches:

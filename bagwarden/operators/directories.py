@@ -5,7 +5,7 @@ Objects are first reduced to the directories they sit in; only those are expande
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bagwarden.functions import names
@@ -64,13 +64,13 @@ def directory_digests(listing: DataFrame, max_lines: int = MAX_LINES_IN_MEMORY)
     object_lines = distinct_objects(listing, "md5_hash").select(
         "bucket",
         names.directory_of("name").alias("prefix"),
-        F.concat_ws("\t", names.last_segment("name"), value).alias("line"),
+        _entry_line(names.last_segment("name"), value).alias("line"),
         names.depth_of("name").alias("depth"),
     )
     object_lines = write_work_table(object_lines, "depth")
 
     parent = names.parent_directory("prefix")
-    line_in_parent = F.concat_ws("\t", F.substr("prefix", F.length(parent) + 1), "digest")
+    line_in_parent = _entry_line(F.substr("prefix", F.length(parent) + 1), F.col("digest"))
     levels: list[DataFrame] = []
     for depth, most_entries in _largest_directories(object_lines):
         lines = object_lines.where(f"depth = {depth}").drop("depth")
@@ -83,6 +83,10 @@ def directory_digests(listing: DataFrame, max_lines: int = MAX_LINES_IN_MEMORY)
     return reduce(DataFrame.union, levels)
 
 
+def _entry_line(name: Column, value: Column) -> Column:
+    return F.concat(name, F.lit("\t"), value, F.lit("\n"))
+
+
 def _largest_directories(object_lines: DataFrame) -> list[tuple[int, int]]:
     """Each depth, from the greatest down to 0, with the number of entries in its largest directory."""
     parents = list_prefixes(object_lines.selectExpr("bucket", "prefix AS name")).select("bucket", "parent")

@@ -165,7 +165,8 @@ def stale_manifests(listing: DataFrame) -> DataFrame:
     The store reports each manifest's own MD5, which must be that of the manifest an audit would write now.
     Bags that an audit would fail are left out.
     """
-    digests = digest_groups(materialize(manifest_entries(listing)), BAG, "name")
+    lines = materialize(manifest_entries(listing).withColumn("line", F.concat("line", F.lit("\n"))))
+    digests = digest_groups(lines, BAG, "name")
     expected = sound_bags(listing).join(digests, BAG, "left").select(
         *BAG,
         F.concat("bag", F.lit("/" + names.MANIFEST_NAME)).alias("name"),

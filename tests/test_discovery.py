@@ -36,6 +36,12 @@ def test_equal_trees_have_equal_digests_wherever_they_lie(spark):
     assert digests["a/"] == digests["b/c/"] == md5_hex(f"d/\t{leaf}\n".encode())
 
 
+def test_digest_lines_are_sorted_with_their_ends(spark):
+    value = md5_hex(b"x")
+    digests = directories.directory_digests(listing_of(spark, "f", f"f\t{value}"))
+    assert rows_of(digests, "digest") == [(md5_hex(f"f\t{value}\t{value}\nf\t{value}\n".encode()),)]
+
+
 def test_routes_by_the_loose_and_by_the_strict_rules(spark):
     listing = listing_of(spark, "map/data/f", "maps/data/f", "zoom/data/f")
     ping = {"event_type": "topic.publish", "resource_name": "projects/p/topics/t"}
