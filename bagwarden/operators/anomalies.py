@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bagwarden.operators.runs import distinct_runs, file_states, in_file_order, in_sequence
+from bagwarden.operators.runs import file_states, with_neighbours
 from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import BAG, RUN
 from bagwarden.session import materialize
@@ -18,7 +18,6 @@ def run_damage(records: DataFrame, run_log: DataFrame | None = None) -> DataFram
     A file is ``overwritten`` if its MD5 changed with a new upload, and ``tampered`` if it changed without one.
     It doesn't count as ``deleted`` if the very same upload shows up again later: that run only lost records.
     """
-    later = F.lead(F.struct("run_no", "file_md5sum", "file_updated_date")).over(in_file_order())
     fate = F.expr("""
         CASE WHEN later.run_no = run_no + 1 THEN
                  CASE WHEN later.file_md5sum = file_md5sum THEN 'kept'
@@ -29,8 +28,7 @@ def run_damage(records: DataFrame, run_log: DataFrame | None = None) -> DataFram
     """)
     counts = [F.count_if(F.col("fate") == name).alias(name) for name in ("deleted", "overwritten", "tampered")]
     return (
-        file_states(records, in_sequence(distinct_runs(records, run_log)), "file_updated_date")
-        .withColumn("later", later)
+        with_neighbours(file_states(records, run_log, "file_updated_date"))
         .where("next_date IS NOT NULL")
         .withColumn("fate", fate)
         .groupBy(*BAG, F.col("next_date").alias("fixity_date"))

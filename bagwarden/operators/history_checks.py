@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bagwarden.operators.runs import distinct_runs, in_file_order, in_sequence, sightings
-from bagwarden.operators.skew import restrict_to
-from bagwarden.schemas import BAG, FILE
+from bagwarden.operators.runs import distinct_runs, in_sequence, timelines
+from bagwarden.operators.skew import broadcast_if_small, lookup_join, restrict_to
+from bagwarden.schemas import BAG, FILE, RUN
 from bagwarden.session import materialize
 
 RECORDED_VALUES = ["file_size", "file_updated_date", "file_crc32c", "file_md5sum"]
@@ -40,30 +40,25 @@ def silent_corruption(records: DataFrame) -> DataFrame:
 
 def incomplete_runs(records: DataFrame) -> DataFrame:
     """Runs that lost records: they lack files which the runs before and after them saw unchanged."""
-    order = in_file_order()
-    upload = F.expr("""
-        if(file_md5sum IS NULL OR file_updated_date IS NULL, NULL, struct(file_md5sum, file_updated_date))
-    """)
+    order = Window.partitionBy(*FILE).orderBy("run_no")
+    run_nos = F.array_distinct("sightings.run_no")
+    has_gap = F.array_max(run_nos) - F.array_min(run_nos) >= F.size(run_nos)
+    upload = F.expr("if(file_md5sum IS NULL OR file_updated_date IS NULL, NULL, (file_md5sum, file_updated_date))")
     absent_next = F.count("*").over(order.rangeBetween(1, 1)) == 0
     returns_unchanged = F.array_contains(F.collect_list(upload).over(order.rangeBetween(2, 2)), upload)
-    evidence = F.expr("""
-        stack(2, fixity_date, 1, NULL, if(skipped_next, next_date, NULL), 0, file_name)
-        AS (run_date, recorded, skipped)
-    """)
-    return (
-        sightings(records, in_sequence(distinct_runs(records)), "file_md5sum", "file_updated_date")
+    incomplete = materialize(
+        timelines(records, in_sequence(distinct_runs(records)), "file_md5sum", "file_updated_date")
+        .where(has_gap)
+        .select(*FILE, F.inline("sightings"))
         .withColumn("skipped_next", absent_next & returns_unchanged)
-        .groupBy(*FILE, "fixity_date", "next_date")
-        .agg(F.bool_or("skipped_next").alias("skipped_next"))
-        .select(*BAG, evidence)
-        .where("run_date IS NOT NULL")
-        .groupBy(*BAG, F.col("run_date").alias("fixity_date"))
-        .agg(
-            F.count("skipped").alias("skipped_files"),
-            F.min("skipped").alias("first_skipped"),
-            F.sum("recorded").alias("recorded_files"),
-        )
-        .where("skipped_files > 0")
+        .where("skipped_next")
+        .groupBy(*BAG, F.col("next_date").alias("fixity_date"))
+        .agg(F.count_distinct("file_name").alias("skipped_files"), F.min("file_name").alias("first_skipped"))
+    )
+    return (
+        lookup_join(records, broadcast_if_small(incomplete), RUN)
+        .groupBy(*incomplete.columns)
+        .agg(F.count_distinct("file_name").alias("recorded_files"))
     )
 
 

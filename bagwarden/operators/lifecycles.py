@@ -1,10 +1,10 @@
 """The life of each file across the runs of its bag: presence, versions and renames."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bagwarden.functions.checksums import EMPTY_FILE_MD5
-from bagwarden.operators.runs import distinct_runs, file_states, gone_in_next_run, new_in_this_run, placed_records
+from bagwarden.operators.runs import distinct_runs, file_states, placed_records, with_neighbours
 from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import BAG, FILE, RUN
 from bagwarden.session import materialize, write_work_table
@@ -29,37 +29,38 @@ def file_presence(records: DataFrame) -> DataFrame:
 
 def file_lifecycles(records: DataFrame) -> DataFrame:
     """A register of every file ever audited: when it was seen, how often it changed, whether it remains."""
-    return (
-        file_states(records)
-        .withColumn("gone", gone_in_next_run())
-        .groupBy(*FILE)
-        .agg(
-            F.min("fixity_date").alias("first_seen"),
-            F.max("fixity_date").alias("last_seen"),
-            F.count("*").alias("runs_seen"),
-            F.count_distinct("file_md5sum").alias("contents"),
-            F.max_by("file_md5sum", "fixity_date").alias("last_md5sum"),
-            F.count_if("gone").alias("disappearances"),
-            F.bool_or(F.isnull("next_date")).alias("is_current"),
-        )
+    return file_states(records).selectExpr(
+        *FILE,
+        "states[0].fixity_date AS first_seen",
+        "element_at(states, -1).fixity_date AS last_seen",
+        "bigint(size(states)) AS runs_seen",
+        "bigint(size(array_distinct(states.file_md5sum))) AS contents",
+        "element_at(states, -1).file_md5sum AS last_md5sum",
+        "bigint(size(filter(states, (s, i) -> NOT s.next_date <=> get(states, i + 1).fixity_date))) AS disappearances",
+        "element_at(states, -1).next_date IS NULL AS is_current",
     )
 
 
 def file_version_intervals(records: DataFrame) -> DataFrame:
     """One row per unbroken sequence of runs in which a file kept its MD5. ``valid_to`` is null while it lasts."""
-    # Within such a sequence, the run number and the count of sightings rise in step.
-    same_content = Window.partitionBy(*FILE, "file_md5sum").orderBy("run_no")
+
+    def states_without_equal(step: int) -> Column:
+        neighbour = f"get(states, i + {step})"
+        goes_on = f"{neighbour}.run_no <=> s.run_no + {step} AND {neighbour}.file_md5sum = s.file_md5sum"
+        return F.expr(f"filter(states, (s, i) -> NOT ({goes_on}))")
+
+    intervals = F.arrays_zip(states_without_equal(-1).alias("first"), states_without_equal(1).alias("last"))
     return (
         file_states(records)
-        .withColumn("sequence", F.col("run_no") - F.row_number().over(same_content))
-        .groupBy(*FILE, "file_md5sum", "sequence")
-        .agg(
-            F.min("fixity_date").alias("valid_from"),
-            F.max("fixity_date").alias("last_confirmed"),
-            F.max_by("next_date", "run_no").alias("valid_to"),
-            F.count("*").alias("runs"),
+        .select(*FILE, F.inline(intervals))
+        .selectExpr(
+            *FILE,
+            "first.fixity_date AS valid_from",
+            "first.file_md5sum",
+            "last.fixity_date AS last_confirmed",
+            "last.next_date AS valid_to",
+            "last.run_no - first.run_no + 1L AS runs",
         )
-        .select(*FILE, "valid_from", "file_md5sum", "last_confirmed", "valid_to", "runs")
     )
 
 
@@ -70,8 +71,7 @@ def file_moves(records: DataFrame) -> DataFrame:
         if(arrived, fixity_date, NULL), NULL, file_name) AS (move_date, old_name, new_name)
     """)
     return (
-        file_states(records)
-        .withColumns({"gone": gone_in_next_run(), "arrived": new_in_this_run()})
+        with_neighbours(file_states(records))
         .where(F.expr("gone OR arrived") & (F.col("file_md5sum") != EMPTY_FILE_MD5))
         .select(*_CONTENT, ends)
         .where("move_date IS NOT NULL")

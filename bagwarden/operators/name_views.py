@@ -11,7 +11,7 @@ the history.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bagwarden.operators.operations import OPERATION_SQL
+from bagwarden.operators.operations import OLD_MD5S_SQL, OPERATION_SQL, SEEN_NEXT_SQL
 from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import BAG, FILE, RUN
 
@@ -32,18 +32,15 @@ FILE_OPERATIONS_VIEW = f"""
     timelines AS (
         SELECT file_name, sort_array(collect_set(struct(run_no, file_md5sum))) AS sightings
         FROM states GROUP BY file_name),
-    neighbours AS (
-        SELECT file_name, run_no, file_md5sum,
-               collect_list(struct(file_md5sum)) OVER (
-                   PARTITION BY file_name ORDER BY run_no RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS before,
-               count(*) OVER (
-                   PARTITION BY file_name ORDER BY run_no RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS after
-        FROM timelines LATERAL VIEW inline(sightings) sighting),
+    sightings AS (
+        SELECT file_name, run_nos, md5s, i, sighting.*
+        FROM (SELECT *, sightings.run_no AS run_nos, sightings.file_md5sum AS md5s FROM timelines)
+        LATERAL VIEW posexplode(sightings) AS i, sighting),
     steps AS (
         SELECT file_name, inline(array(
-            struct(run_no, before.file_md5sum AS olds, file_md5sum AS new_md5sum),
-            struct(if(after = 0, run_no + 1, NULL) AS run_no, array(file_md5sum) AS olds, NULL AS new_md5sum)))
-        FROM neighbours)
+            struct(run_no, {OLD_MD5S_SQL} AS olds, file_md5sum AS new_md5sum),
+            struct(if({SEEN_NEXT_SQL}, NULL, run_no + 1) AS run_no, array(file_md5sum) AS olds, NULL AS new_md5sum)))
+        FROM sightings)
     SELECT bucket, bag, file_name, fixity_date, old_md5sum, new_md5sum, {OPERATION_SQL} AS operation
     FROM steps JOIN holders USING (file_name) JOIN runs USING (bucket, bag, run_no)
     LATERAL VIEW OUTER explode(olds) AS old_md5sum

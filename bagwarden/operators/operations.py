@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bagwarden.operators.runs import distinct_runs, in_file_order, in_sequence, sightings
+from bagwarden.operators.runs import distinct_runs, in_sequence, timelines
 from bagwarden.schemas import FILE, RUN, TEXT, TIME, schema_of
 
 # The labels of the operation column.
@@ -18,6 +18,17 @@ OPERATION_SQL = f"""
          WHEN old_md5sum != new_md5sum THEN '{NEW_VERSION}'
          ELSE '{UNCHANGED}' END"""
 
+# For the sighting at position i of a file's sorted run_nos and md5s: the MD5s of the run before it, and whether
+# the run after it has the file. Its neighbours tell at once; only contradicting records need a search.
+OLD_MD5S_SQL = """
+    CASE WHEN i = 0 OR get(run_nos, i - 1) < run_no - 1 THEN NULL
+         WHEN get(run_nos, i - 1) < run_no AND NOT get(run_nos, i - 2) <=> run_no - 1 THEN array(get(md5s, i - 1))
+         WHEN array_contains(run_nos, run_no - 1) THEN slice(
+             md5s, array_position(run_nos, run_no - 1),
+             array_position(run_nos, run_no) - array_position(run_nos, run_no - 1)) END"""
+SEEN_NEXT_SQL = """
+    if(get(run_nos, i + 1) = run_no, array_contains(run_nos, run_no + 1), get(run_nos, i + 1) <=> run_no + 1)"""
+
 OPERATIONS = schema_of(
     bucket=TEXT, bag=TEXT, file_name=TEXT, fixity_date=TIME, old_md5sum=TEXT, new_md5sum=TEXT, operation=TEXT
 )
@@ -35,16 +46,15 @@ def operations_in_runs(records: DataFrame, runs: DataFrame, own_date: str = "fix
     A sighting that the next run doesn't repeat also yields the deletion, dated by ``next_date``. Where
     one of these dates is null, those operations are left out.
     """
-    order = in_file_order()
-    # Wrapped in a struct, a null MD5 is collected like any other.
-    before = F.collect_list(F.struct("file_md5sum")).over(order.rangeBetween(-1, -1))
     steps = F.expr(f"""inline(array(
-        struct({own_date} AS step_date, before.file_md5sum AS olds, file_md5sum AS new_md5sum),
-        struct(if(seen_next, NULL, next_date) AS step_date, array(file_md5sum) AS olds, NULL AS new_md5sum)))
+        struct({own_date} AS step_date, {OLD_MD5S_SQL} AS olds, file_md5sum AS new_md5sum),
+        struct(if({SEEN_NEXT_SQL}, NULL, next_date) AS step_date, array(file_md5sum) AS olds, NULL AS new_md5sum)))
     """)
     return (
-        sightings(records, runs, "file_md5sum")
-        .withColumns({"before": before, "seen_next": F.count("*").over(order.rangeBetween(1, 1)) > 0})
+        timelines(records, runs, "file_md5sum")
+        .selectExpr("*", "sightings.run_no AS run_nos", "sightings.file_md5sum AS md5s")
+        .selectExpr(*FILE, "run_nos", "md5s", "posexplode(sightings) AS (i, sighting)")
+        .select("*", "sighting.*")
         .select(*FILE, steps)
         .where("step_date IS NOT NULL")
         .selectExpr(*FILE, "step_date AS fixity_date", "explode_outer(olds) AS old_md5sum", "new_md5sum")

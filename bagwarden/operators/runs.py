@@ -7,7 +7,7 @@ Windows over a bag see only its distinct runs, never its files. Work on records
 a bag that holds much of the archive spreads over all tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bagwarden.operators.skew import lookup_join
@@ -19,11 +19,6 @@ def in_bag_order() -> WindowSpec:
     return Window.partitionBy(*BAG).orderBy("fixity_date")
 
 
-def in_file_order() -> WindowSpec:
-    """A file's sightings by run."""
-    return Window.partitionBy(*FILE).orderBy("run_no")
-
-
 def placed_records(records: DataFrame) -> DataFrame:
     """The records that belong to a run: those with a bucket, a bag and a date."""
     return records.where("bucket IS NOT NULL AND bag IS NOT NULL AND fixity_date IS NOT NULL")
@@ -76,41 +71,37 @@ def run_totals(records: DataFrame, appended: DataFrame) -> DataFrame:
     )
 
 
-def sightings(records: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of ``columns`` that each of the sequenced ``runs`` recorded for each file.
+def timelines(records: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
+    """Each file with its ``sightings``: the distinct values of ``columns`` in each of the sequenced ``runs``.
 
-    Gathering them as a set removes repeated records before the shuffle, however many there are, and leaves
-    the result partitioned and ordered for the windows that follow. The set has one entry per run of the bag,
-    plus any contradictions, so it doesn't grow with the archive.
+    Gathering them as a set removes repeated records before the shuffle, however many there are. The set has
+    one entry per run of the bag, plus any contradictions, so it doesn't grow with the archive.
     """
     named = records.where("file_name IS NOT NULL").select(*FILE, "fixity_date", *columns)
-    sighting = F.struct(*(name for name in runs.columns if name not in BAG), *columns)
-    return (
-        lookup_join(named, runs, RUN)
-        .groupBy(*FILE)
-        .agg(F.sort_array(F.collect_set(sighting)).alias("sightings"))
-        .select(*FILE, F.inline("sightings"))
-    )
+    sighting = F.struct("fixity_date", *(name for name in runs.columns if name not in RUN), *columns)
+    return lookup_join(named, runs, RUN).groupBy(*FILE).agg(F.sort_array(F.collect_set(sighting)).alias("sightings"))
 
 
-def file_states(records: DataFrame, runs: DataFrame | None = None, *columns: str) -> DataFrame:
-    """One row per file and run that has an MD5 for it. Of contradicting records, the greatest MD5 counts."""
-    runs = in_sequence(distinct_runs(records)) if runs is None else runs
-    values = ["file_md5sum", *columns]
-    greatest_last = Window.partitionBy(*FILE).orderBy("run_no", *values)
-    return (
-        sightings(records.where("file_md5sum IS NOT NULL"), runs, *values)
-        .withColumn("_outranked", F.lead("run_no").over(greatest_last).eqNullSafe(F.col("run_no")))
-        .where("NOT _outranked")
-        .drop("_outranked")
-    )
+def file_states(records: DataFrame, run_log: DataFrame | None = None, *columns: str) -> DataFrame:
+    """Each file with its ``states`` in order: one for each run that has an MD5 for it, the greatest of several.
 
+    A state has the run's ``run_no``, ``fixity_date`` and ``next_date``, the ``file_md5sum`` and ``columns``.
+    """
+    runs = in_sequence(distinct_runs(records, run_log))
+    return timelines(records.where("file_md5sum IS NOT NULL"), runs, "file_md5sum", *columns).selectExpr(
+        *FILE, "filter(sightings, (s, i) -> NOT s.run_no <=> get(sightings, i + 1).run_no) AS states"
+    )
 
-def gone_in_next_run() -> Column:
-    """Over :func:`file_states`: whether the bag has a next run, and it lacks the file."""
-    return ~F.lead("fixity_date").over(in_file_order()).eqNullSafe(F.col("next_date"))
 
+def with_neighbours(states: DataFrame) -> DataFrame:
+    """The :func:`file_states` as rows, each with the file's ``later`` state, or null.
 
-def new_in_this_run() -> Column:
-    """Over :func:`file_states`: whether the bag has a previous run, and it lacks the file."""
-    return F.lag("run_no", default=0).over(in_file_order()) != F.col("run_no") - 1
+    ``arrived`` and ``gone`` tell whether the bag's previous and next run exist and lack the file.
+    """
+    return states.selectExpr("*", "posexplode(states) AS (i, state)").selectExpr(
+        *FILE,
+        "state.*",
+        "get(states, i + 1) AS later",
+        "coalesce(get(states, i - 1).run_no, 0) < state.run_no - 1 AS arrived",
+        "NOT get(states, i + 1).fixity_date <=> state.next_date AS gone",
+    )

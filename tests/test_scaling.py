@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from bagwarden.operators import directories, holdings, name_views, operations
+from bagwarden.operators import directories, holdings, lifecycles, name_views, operations
 from bagwarden.operators.as_of import join_next, join_previous
 from bagwarden.operators.bags import discover_bags, with_given_bags
 from bagwarden.operators.components import connected_components
@@ -77,6 +77,19 @@ def test_a_bag_with_a_third_of_the_history_is_split(spark, as_if_large, view):
     assert "skew=true" in executed_plan(view(history))
 
 
+def test_repeats_of_one_record_and_long_histories_stay_cheap(spark):
+    runs = 50_000
+    history = spark.range(20 * runs, numPartitions=8).selectExpr(
+        "'B' AS bucket",
+        "'x' AS bag",
+        "'f' AS file_name",
+        f"timestamp_seconds(if(id < {runs}, id, 0)) AS fixity_date",
+        f"string(if(id < {runs}, id DIV 10, 0)) AS file_md5sum",
+    )
+    assert operations.file_changes(history).count() == runs // 10
+    assert lifecycles.file_version_intervals(history).where("runs = 10").count() == runs // 10
+
+
 def test_a_filter_on_the_scoped_views_reaches_every_scan(spark, sample_dir):
     for view in (operations.file_operations, holdings.current_manifest):
         with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
