@@ -70,14 +70,21 @@ def record_conflicts(records: DataFrame) -> DataFrame:
     key = [*FILE, "fixity_date"]
     keyed = records.dropna(subset=key).withColumn("key_hash", F.xxhash64(*key))
     repeated = keyed.groupBy("key_hash").count().where("count > 1").select("key_hash")
-    differing = [F.when(F.size(F.array_distinct(f"seen.{name}")) > 1, name) for name in RECORDED_VALUES]
+    differing = [
+        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
+        for name in RECORDED_VALUES
+    ]
     return (
         restrict_to(keyed, materialize(repeated))
+        .groupBy(*key, *RECORDED_VALUES)
+        .count()
         .groupBy(*key)
-        .agg(F.count("*").alias("records"), F.collect_set(F.struct(*RECORDED_VALUES)).alias("seen"))
+        .agg(
+            F.sum("count").alias("records"),
+            F.count("*").alias("variants"),
+            F.concat_ws(",", *differing).alias("differing"),
+        )
         .where("records > 1")
-        .withColumns({"variants": F.size("seen").cast("long"), "differing": F.concat_ws(",", *differing)})
-        .drop("seen")
     )
 
 

@@ -7,11 +7,15 @@ Windows over a bag see only its distinct runs, never its files. Work on records
 a bag that holds much of the archive spreads over all tasks.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from bagwarden.functions.times import floor_time
 from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import BAG, FILE, RUN
+from bagwarden.session import materialize
 
 
 def in_bag_order() -> WindowSpec:
@@ -42,19 +46,33 @@ def in_sequence(runs: DataFrame) -> DataFrame:
 
 
 def run_versions(records: DataFrame) -> DataFrame:
-    """Each bag's runs numbered by date, with what they recorded. Null keys count as values."""
-    order = in_bag_order()
-    return (
-        records.groupBy(*RUN)
-        .agg(F.count("*").alias("records"), F.count_distinct("file_name").alias("files"))
+    """Each bag's runs numbered by date, with what they recorded.
+
+    Null counts as a value here, and the null bag gathers dates from all bags. So runs are numbered within
+    their day, and a bag's window sees only its days.
+    """
+    day = F.struct(*BAG, floor_time("fixity_date", timedelta(days=1)).alias("start"))
+    runs = materialize(
+        records.groupBy(*RUN).agg(F.count("*").alias("records"), F.count_distinct("file_name").alias("files"))
+    ).withColumn("day", day)
+    by_day = Window.partitionBy("day.bucket", "day.bag").orderBy("day.start")
+    earlier_days = (
+        runs.groupBy("day")
+        .agg(F.count("*").alias("runs"), F.max("fixity_date").alias("last"))
         .select(
-            *RUN,
-            F.row_number().over(order).cast("long").alias("version"),
-            F.lag("fixity_date").over(order).alias("previous_date"),
-            "records",
-            "files",
+            "day",
+            (F.sum("runs").over(by_day) - F.col("runs")).alias("runs_before"),
+            F.lag("last").over(by_day).alias("last_before"),
         )
     )
+    within_day = Window.partitionBy("day").orderBy("fixity_date")
+    return runs.join(earlier_days, "day").select(
+        *RUN,
+        (F.col("runs_before") + F.row_number().over(within_day)).alias("version"),
+        F.coalesce(F.lag("fixity_date").over(within_day), "last_before").alias("previous_date"),
+        "records",
+        "files",
+    )
 
 
 def run_totals(records: DataFrame, appended: DataFrame) -> DataFrame:

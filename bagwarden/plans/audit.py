@@ -152,8 +152,13 @@ def _audit(bags: DataFrame, files: DataFrame, store: AuditStore, run_time: datet
     records = stored(store.history, unfinished)
 
     line = manifest_line("file_name", "file_md5sum").alias("line")
-    entries = records.select(*BAG, F.col("file_name").alias("name"), line)
-    store.manifests.publish(without_bags_of(entries, bad) if tolerant else entries, sound_bags)
+    listable = without_bags_of(records, bad) if tolerant else records
+    entries, listed_bags = listable.select(*BAG, F.col("file_name").alias("name"), line), sound_bags
+    if begun_before:
+        # Finishing an old audit must not replace the manifest of a newer one.
+        newer = store.run_log.read().where(F.col("fixity_date") > run_time)
+        entries, listed_bags = without_bags_of(entries, newer), without_bags_of(sound_bags, newer)
+    store.manifests.publish(entries, listed_bags)
 
     store.run_log.extend_series(_run_totals(unfinished if tolerant else sound_bags, records, run_time), name, BAG)
 

@@ -79,32 +79,36 @@ def _walk(batches: Batches, root: str, budget: int) -> Batches:
 
 
 def _hash_files(batches: Batches, root: str) -> Batches:
-    """Read each file once, in chunks. The last chunks of many files are checksummed together."""
+    """Hash the files. Their last chunks, for most files the only ones, are gathered and checksummed together."""
     folder, crc = TaskFolder(root), Crc32c()
-    files: list[dict] = []
-    tails: list[bytes] = []
 
-    def finish() -> pa.RecordBatch:
+    def finish(pending: list[tuple[dict, bytes]]) -> pa.RecordBatch:
+        files, tails = zip(*pending, strict=True)
         sums = crc.checksums(tails, [file["crc"] for file in files])
         return pa.RecordBatch.from_pylist([{**file, "crc": s} for file, s in zip(files, sums, strict=True)])
 
-    held = 0
+    pending, held_bytes = [], 0
     for row in rows_of(batches):
-        md5, size, so_far, tail = hashlib.md5(usedforsecurity=False), 0, 0, b""
-        for chunk in folder.chunks(row["path"]):
-            if tail:
-                [so_far] = crc.checksums([tail], [so_far])
-            md5.update(chunk)
-            size, tail = size + len(chunk), chunk
-        modified = folder.info(row["path"]).mtime_ns // 1000
-        files.append({**row, "size": size, "modified": modified, "md5": md5.hexdigest(), "crc": so_far})
-        tails.append(tail)
-        held += len(tail) + len(row["path"])
-        if held >= CHUNK_BYTES:
-            yield finish()
-            files, tails, held = [], [], 0
-    if files:
-        yield finish()
+        file, tail = _read_file(folder, row["path"], crc)
+        pending.append((file, tail))
+        held_bytes += len(tail) + len(row["path"])
+        if held_bytes >= CHUNK_BYTES:
+            yield finish(pending)
+            pending, held_bytes = [], 0
+    if pending:
+        yield finish(pending)
+
+
+def _read_file(folder: TaskFolder, path: str, crc: Crc32c) -> tuple[dict, bytes]:
+    """Read a file once, in chunks. Return its row, whose CRC still lacks the last chunk, and that chunk."""
+    md5, size, crc_so_far, tail = hashlib.md5(usedforsecurity=False), 0, 0, b""
+    for chunk in folder.chunks(path):
+        if tail:
+            [crc_so_far] = crc.checksums([tail], [crc_so_far])
+        md5.update(chunk)
+        size, tail = size + len(chunk), chunk
+    modified = folder.info(path).mtime_ns // 1000
+    return {"path": path, "size": size, "modified": modified, "md5": md5.hexdigest(), "crc": crc_so_far}, tail
 
 
 def write_folder(contents: DataFrame, root: str) -> DataFrame:

@@ -22,12 +22,15 @@ class SharedPath:
         return SharedPath(self.spark, f"{self.uri}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file at the path."""
         return self._fs.isFile(self._path)
 
     def make_folder(self) -> None:
+        """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
     def matches(self) -> list[str]:

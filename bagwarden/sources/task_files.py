@@ -36,6 +36,7 @@ class TaskFolder:
         self._fs.move(f"{self._root}/{path}", self._with_parents(target))
 
     def info(self, path: str) -> fs.FileInfo:
+        """A file's size and modification time."""
         return self._fs.get_file_info(f"{self._root}/{path}")
 
     def chunks(self, path: str, start: int = 0) -> Iterator[bytes]:
@@ -48,9 +49,11 @@ class TaskFolder:
     def entries(self, directory: str) -> Iterator[str]:
         """The paths in ``directory``, which is empty or ends in a slash. Subdirectories end in one too."""
         if self._is_mounted:
-            # Unlike Arrow's listing, this one streams, and it doesn't hide broken links.
+            # Unlike Arrow's listing, this one streams, and it doesn't hide broken links. Links to folders are
+            # followed only at the top, where they can't loop; deeper ones count as files, and fail to be read.
             with os.scandir(f"{self._root}/{directory}") as found:
-                yield from (directory + e.name + ("/" if e.is_dir(follow_symlinks=False) else "") for e in found)
+                for entry in found:
+                    yield directory + entry.name + ("/" if entry.is_dir(follow_symlinks=not directory) else "")
         else:
             for info in self._fs.get_file_info(fs.FileSelector(f"{self._root}/{directory}")):
                 yield directory + info.base_name + ("" if info.is_file else "/")

@@ -11,7 +11,7 @@ from bagwarden.functions.checksums import to_hex
 from bagwarden.functions.times import add_span, floor_time
 from bagwarden.operators.as_of import join_previous
 from bagwarden.operators.routing import object_changes, payload_changes
-from bagwarden.operators.skew import lookup_join, restrict_to
+from bagwarden.operators.skew import lookup_join, prefilter, restrict_to
 from bagwarden.schemas import BAG, LONG, OBJECT, RUN, RUN_LOG, TEXT, TIME, schema_of
 from bagwarden.sources.stored import AppendTable, KeyedTable
 from bagwarden.streaming.job import StreamJob
@@ -44,8 +44,10 @@ class OverwriteAlerts(StreamJob):
         recorded = self.read_history().selectExpr(
             "bucket", "file_name AS name", "fixity_date AS recorded_at", "file_md5sum"
         )
+        uploaded = rows.select(*OBJECT).distinct()
+        recorded = prefilter(recorded.dropna(), uploaded, lambda key: F.col("name") == key["name"])
         baselines = (
-            restrict_to(recorded.dropna(), rows.select(*OBJECT).distinct())
+            restrict_to(recorded, uploaded)
             .groupBy(*OBJECT, "recorded_at")
             .agg(F.max("file_md5sum").alias("recorded_md5"))
         )
@@ -80,7 +82,10 @@ class UnauditedChanges(StreamJob):
         new_changes = rows.where("event_id IS NOT NULL").select(*UNAUDITED_CHANGES.names)
         self.runs.append(new_runs, batch)
 
-        known_runs = restrict_to(self.runs.read(), new_changes.select(*BAG).distinct())
+        # Literal bounds let the scan skip the stored runs of all other times.
+        bounds = new_changes.agg(F.min(F.unix_micros("event_time")), F.max(F.unix_micros("deadline"))).first()
+        in_reach = F.col("fixity_date").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in bounds))
+        known_runs = self.runs.read().where(in_reach)
         waiting = self.flagged.read(new_runs.select(*BAG).distinct())
         self.flagged.merge(
             self._with_cover(new_changes.distinct(), known_runs).where("NOT covered"),

@@ -1,5 +1,6 @@
 """What audits leave in their store, also when they are stopped, repeated or overlap."""
 
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
@@ -98,11 +99,19 @@ def test_buckets_audited_apart_can_share_a_store_and_a_run_time(spark, store):
     assert rows_of(store.history.read(), "bucket") == [("B",), ("C",)]
 
 
-def test_retrying_an_old_audit_keeps_the_newer_manifest(spark, store, tmp_path):
-    for content, run in [(b"old", 1), (b"new", 2), (b"old", 1)]:
-        audit.audit_buckets(frame(spark, LISTING, [listed("a/data/f", content)]), store, day(run))
+@pytest.mark.parametrize("was_stopped", [False, True])
+def test_retrying_an_old_audit_keeps_the_newer_manifest(spark, store, tmp_path, monkeypatch, was_stopped):
+    def run(content, number):
+        audit.audit_buckets(frame(spark, LISTING, [listed("a/data/f", content)]), store, day(number))
+
+    with monkeypatch.context() as patch, suppress(Stopped):
+        if was_stopped:
+            patch.setattr(store.manifests, "publish", stop)
+        run(b"old", 1)
+    run(b"new", 2)
+    run(b"old", 1)
     assert (tmp_path / "manifests/B/a/manifest-md5sum.txt").read_text() == f"a/data/f\t{md5_hex(b'new')}\n"
-    assert store.history.read().count() == 2
+    assert store.history.read().count() == store.run_log.read().count() == 2
 
 
 def test_events_reach_only_their_bags_and_invalid_ones_are_set_aside(spark, listing, store, tmp_path):

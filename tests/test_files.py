@@ -13,7 +13,7 @@ from bagwarden.sources.folders import scan_folder, write_folder
 from bagwarden.sources.manifest_files import ManifestFolder, manifest_path
 from bagwarden.sources.stored import AppendTable
 from bagwarden.sources.tables import read_table
-from bagwarden.sources.task_files import CHUNK_BYTES
+from bagwarden.sources.task_files import CHUNK_BYTES, TaskFolder
 from tests.odd_archive import BAGS
 from tests.support import assert_same_rows, day, encoded, files_below, frame, listed, md5_hex, rows_of
 
@@ -74,6 +74,23 @@ def test_a_file_larger_than_a_chunk_is_hashed_whole(spark, tmp_path):
     ]
 
 
+def test_a_bucket_may_be_a_link_to_its_folder(spark, tmp_path):
+    for folder in ("volume", "root"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "volume/f").write_bytes(b"x")
+    (tmp_path / "root/B").symlink_to(tmp_path / "volume")
+    assert rows_of(scan_folder(spark, f"{tmp_path}/root"), "bucket", "name") == [("B", "f")]
+
+
+def test_task_files_work_on_a_file_system_that_is_not_mounted():
+    folder = TaskFolder("mock:///root")
+    with folder.create("drafts/f") as file:
+        file.write(b"content")
+    folder.move("drafts/f", "B/bag/f")
+    assert [list(folder.entries(directory)) for directory in ("B/", "B/bag/")] == [["B/bag/"], ["B/bag/f"]]
+    assert list(folder.chunks("B/bag/f", start=3)) == [b"tent"]
+
+
 def test_an_unreadable_file_fails_the_scan(spark, tmp_path):
     (tmp_path / "B").mkdir()
     (tmp_path / "B/broken-link").symlink_to(tmp_path / "nowhere")
