@@ -11,7 +11,7 @@ the history.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bagwarden.operators.operations import OLD_MD5S_SQL, OPERATION_SQL, SEEN_NEXT_SQL
+from bagwarden.operators.operations import MD5S_SQL, OLD_MD5S_SQL, OPERATION_SQL, RUN_STARTS_SQL, SEEN_NEXT_SQL
 from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import BAG, FILE, RUN
 
@@ -32,18 +32,20 @@ FILE_OPERATIONS_VIEW = f"""
     timelines AS (
         SELECT file_name, sort_array(collect_set(struct(run_no, file_md5sum))) AS sightings
         FROM states GROUP BY file_name),
-    sightings AS (
-        SELECT file_name, run_nos, md5s, i, sighting.*
-        FROM (SELECT *, sightings.run_no AS run_nos, sightings.file_md5sum AS md5s FROM timelines)
-        LATERAL VIEW posexplode(sightings) AS i, sighting),
+    visits AS (
+        SELECT file_name, get(sightings, start).run_no AS run_no, {MD5S_SQL} AS md5s, {OLD_MD5S_SQL} AS olds,
+               {SEEN_NEXT_SQL} AS seen_next
+        FROM (SELECT *, {RUN_STARTS_SQL} AS starts FROM timelines)
+        LATERAL VIEW posexplode(starts) AS n, start),
     steps AS (
         SELECT file_name, inline(array(
-            struct(run_no, {OLD_MD5S_SQL} AS olds, file_md5sum AS new_md5sum),
-            struct(if({SEEN_NEXT_SQL}, NULL, run_no + 1) AS run_no, array(file_md5sum) AS olds, NULL AS new_md5sum)))
-        FROM sightings)
+            struct(run_no, olds, md5s AS news),
+            struct(if(seen_next, NULL, run_no + 1) AS run_no, md5s AS olds, NULL AS news)))
+        FROM visits)
     SELECT bucket, bag, file_name, fixity_date, old_md5sum, new_md5sum, {OPERATION_SQL} AS operation
     FROM steps JOIN holders USING (file_name) JOIN runs USING (bucket, bag, run_no)
     LATERAL VIEW OUTER explode(olds) AS old_md5sum
+    LATERAL VIEW OUTER explode(news) AS new_md5sum
     WHERE coalesce(old_md5sum, new_md5sum) IS NOT NULL
 """
 

@@ -18,16 +18,18 @@ OPERATION_SQL = f"""
          WHEN old_md5sum != new_md5sum THEN '{NEW_VERSION}'
          ELSE '{UNCHANGED}' END"""
 
-# For the sighting at position i of a file's sorted run_nos and md5s: the MD5s of the run before it, and whether
-# the run after it has the file. Its neighbours tell at once; only contradicting records need a search.
+# A run has several sightings of a file if its records contradict each other. These are the positions in a
+# timeline at which a run starts, followed by the timeline's end.
+RUN_STARTS_SQL = """
+    filter(sequence(0, size(sightings)), i -> NOT get(sightings, i).run_no <=> get(sightings, i - 1).run_no)"""
+
+# For the nth of these runs, which begins at position "start": its MD5s, those of the bag's run before it, and
+# whether the bag's run after it has the file.
+MD5S_SQL = "slice(sightings, start + 1, get(starts, n + 1) - start).file_md5sum"
 OLD_MD5S_SQL = """
-    CASE WHEN i = 0 OR get(run_nos, i - 1) < run_no - 1 THEN NULL
-         WHEN get(run_nos, i - 1) < run_no AND NOT get(run_nos, i - 2) <=> run_no - 1 THEN array(get(md5s, i - 1))
-         WHEN array_contains(run_nos, run_no - 1) THEN slice(
-             md5s, array_position(run_nos, run_no - 1),
-             array_position(run_nos, run_no) - array_position(run_nos, run_no - 1)) END"""
-SEEN_NEXT_SQL = """
-    if(get(run_nos, i + 1) = run_no, array_contains(run_nos, run_no + 1), get(run_nos, i + 1) <=> run_no + 1)"""
+    if(get(sightings, start - 1).run_no = get(sightings, start).run_no - 1,
+       slice(sightings, get(starts, n - 1) + 1, start - get(starts, n - 1)).file_md5sum, NULL)"""
+SEEN_NEXT_SQL = "get(sightings, get(starts, n + 1)).run_no <=> get(sightings, start).run_no + 1"
 
 OPERATIONS = schema_of(
     bucket=TEXT, bag=TEXT, file_name=TEXT, fixity_date=TIME, old_md5sum=TEXT, new_md5sum=TEXT, operation=TEXT
@@ -42,22 +44,23 @@ def operation_label() -> Column:
 def operations_in_runs(records: DataFrame, runs: DataFrame, own_date: str = "fixity_date") -> DataFrame:
     """The operations that follow from the records of the given sequenced runs.
 
-    Each sighting is paired with the MD5s of the run before it, and dated by the run's column ``own_date``.
-    A sighting that the next run doesn't repeat also yields the deletion, dated by ``next_date``. Where
+    A file's MD5s in each run are paired with those in the run before, and dated by the run's column
+    ``own_date``. If the next run lacks the file, they also yield its deletion, dated by ``next_date``. Where
     one of these dates is null, those operations are left out.
     """
     steps = F.expr(f"""inline(array(
-        struct({own_date} AS step_date, {OLD_MD5S_SQL} AS olds, file_md5sum AS new_md5sum),
-        struct(if({SEEN_NEXT_SQL}, NULL, next_date) AS step_date, array(file_md5sum) AS olds, NULL AS new_md5sum)))
+        struct(run.{own_date} AS fixity_date, {OLD_MD5S_SQL} AS olds, md5s AS news),
+        struct(if({SEEN_NEXT_SQL}, NULL, run.next_date) AS fixity_date, md5s AS olds, NULL AS news)))
     """)
     return (
         timelines(records, runs, "file_md5sum")
-        .selectExpr("*", "sightings.run_no AS run_nos", "sightings.file_md5sum AS md5s")
-        .selectExpr(*FILE, "run_nos", "md5s", "posexplode(sightings) AS (i, sighting)")
-        .select("*", "sighting.*")
+        .selectExpr("*", f"{RUN_STARTS_SQL} AS starts")
+        .selectExpr("*", "posexplode(starts) AS (n, start)")
+        .selectExpr("*", "get(sightings, start) AS run", f"{MD5S_SQL} AS md5s")
         .select(*FILE, steps)
-        .where("step_date IS NOT NULL")
-        .selectExpr(*FILE, "step_date AS fixity_date", "explode_outer(olds) AS old_md5sum", "new_md5sum")
+        .where("fixity_date IS NOT NULL")
+        .selectExpr("*", "explode_outer(olds) AS old_md5sum")
+        .selectExpr(*FILE, "fixity_date", "old_md5sum", "explode_outer(news) AS new_md5sum")
         .where("old_md5sum IS NOT NULL OR new_md5sum IS NOT NULL")
         .withColumn("operation", operation_label())
     )

@@ -88,6 +88,8 @@ def test_repeats_of_one_record_and_long_histories_stay_cheap(spark):
     )
     assert operations.file_changes(history).count() == runs // 10
     assert lifecycles.file_version_intervals(history).where("runs = 10").count() == runs // 10
+    contradicted = history.union(history.withColumn("file_md5sum", history["bag"]))
+    assert operations.file_operations(contradicted).count() == 2 + 4 * (runs - 1)
 
 
 def test_a_filter_on_the_scoped_views_reaches_every_scan(spark, sample_dir):
