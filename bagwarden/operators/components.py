@@ -36,6 +36,21 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_IN_MEMORY)
     return labels
 
 
+def least_reachable(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the least one that each reaches by the edges in the columns of ``ends``.
+
+    The greater root of each edge is hooked onto the lesser and the trees are flattened, until no edge joins two.
+    """
+    root = np.arange(n_nodes, dtype=ends.dtype)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root[root], root):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
 def _preferred_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the least hash among itself and its neighbours."""
     rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
@@ -61,14 +76,9 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _label_in_memory(batches: Batches) -> Batches:
-    """Hook the greater root of each edge onto the lesser and flatten the trees, until no edge joins two."""
     pairs = [np.stack([batch["a"], batch["b"]]) for batch in batches]
     if not pairs:
         return
     nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-    root, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while not np.array_equal(*root[ends]):
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while not np.array_equal(root[root], root):
-            root = root[root]
+    root = least_reachable(len(nodes), ends.reshape(2, -1))
     yield pa.RecordBatch.from_pydict({"node": nodes, "component": nodes[root]})

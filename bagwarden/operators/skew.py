@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bagwarden.session import materialize
@@ -76,3 +76,25 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     within_piece = F.row_number().over(Window.partitionBy(*piece).orderBy(*order))
     numbered = ranged.withColumn(name, within_piece).join(offsets, piece)
     return numbered.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name), "group_size")
+
+
+def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``value`` over the rows that come earlier in ``order`` within the group.
+
+    It is spread over ranges like :func:`number_rows`. Without ``group`` all rows form one, and nulls are keys
+    like any other.
+    """
+    keyed = rows.withColumns({"_group": F.struct(F.lit(0), *group), "_value": value})
+    ranged = materialize(keyed.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    piece = ["_group", "_range"]
+
+    def earlier(window: WindowSpec) -> Column:
+        return F.sum("_value").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_value")
+
+    offsets = (
+        ranged.groupBy(*piece)
+        .agg(F.sum("_value").alias("_value"))
+        .select(*piece, earlier(Window.partitionBy("_group").orderBy("_range")).alias("_offset"))
+    )
+    summed = ranged.withColumn(name, earlier(Window.partitionBy(*piece).orderBy(*order))).join(offsets, piece)
+    return summed.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
