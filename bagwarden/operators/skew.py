@@ -81,20 +81,25 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
 def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the column ``name``: the sum of ``value`` over the rows that come earlier in ``order`` within the group.
 
-    It is spread over ranges like :func:`number_rows`. Without ``group`` all rows form one, and nulls are keys
-    like any other.
+    It is spread over ranges like :func:`number_rows`, even where many rows tie; those are taken in any order.
+    Without ``group`` all rows form one, and nulls are keys like any other.
     """
-    keyed = rows.withColumns({"_group": F.struct(F.lit(0), *group), "_value": value})
-    ranged = materialize(keyed.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    piece = ["_group", "_range"]
+    keyed = rows.select(
+        F.struct("*").alias("row"),
+        F.struct(F.lit(0), *group).alias("group"),
+        F.struct(*order, F.monotonically_increasing_id()).alias("place"),
+        value.alias("value"),
+    )
+    ranged = materialize(keyed.repartitionByRange("group", "place").withColumn("range", F.spark_partition_id()))
+    piece = ["group", "range"]
 
     def earlier(window: WindowSpec) -> Column:
-        return F.sum("_value").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_value")
+        return F.sum("value").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("value")
 
     offsets = (
         ranged.groupBy(*piece)
-        .agg(F.sum("_value").alias("_value"))
-        .select(*piece, earlier(Window.partitionBy("_group").orderBy("_range")).alias("_offset"))
+        .agg(F.sum("value").alias("value"))
+        .select(*piece, earlier(Window.partitionBy("group").orderBy("range")).alias("offset"))
     )
-    summed = ranged.withColumn(name, earlier(Window.partitionBy(*piece).orderBy(*order))).join(offsets, piece)
-    return summed.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
+    summed = ranged.withColumn("within", earlier(Window.partitionBy(*piece).orderBy("place"))).join(offsets, piece)
+    return summed.select("row.*", (F.col("offset") + F.col("within")).alias(name))
