@@ -7,15 +7,22 @@ so in a new folder below ``spark.checkpoint.dir``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bagwarden.llm.embeddings import embedding_classes
 from bagwarden.llm.jaccard import jaccard_classes
+from bagwarden.llm.licenses import with_licenses
 from bagwarden.llm.mixing import cyclic_weights, plan_mix, with_repetitions, word_sizes
-from bagwarden.llm.packing import pack_documents, pieces_of
+from bagwarden.llm.packing import ID_BYTES, pack_documents, pieces_of
 from bagwarden.llm.quality import MIN_SCORE, fit_quality_model, with_quality_score
-from bagwarden.llm.token_ids import tokenizer_file
+from bagwarden.llm.sharding import document_bytes, write_shards
+from bagwarden.llm.token_counts import load_unigram_model, with_token_count
+from bagwarden.llm.token_ids import TextEncoder, tokenizer_file
+from bagwarden.llm.training_order import read_training_set, write_training_set
+from bagwarden.session import new_work_folder
 from bagwarden.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +67,40 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = with_quality_score(documents, fit_quality_model(documents, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= MIN_SCORE).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class of near copies, linked by a cosine of 0.95, and whether it is the one to keep."""
+    return embedding_classes(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def training_shards(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, key: str = "epoch-0"
+) -> DataFrame:
+    """Write the packed corpus as token shards in training order. One row per slot, with a checksum as read back."""
+    path, folder = tokenizer_path or tokenizer_file(BYTE_PAIR_TOKENIZER), new_work_folder(spark, "training-set")
+    packed = pack_documents(read_corpus_table(spark, data_dir, "documents"), path)
+    sequences = packed.select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "ids")
+    index = write_training_set(sequences, folder, key, TextEncoder(path).vocabulary_size)
+    stored = read_training_set(spark, folder)
+    return index.join(stored.selectExpr("slot", f"length(ids) DIV {ID_BYTES} AS n_tokens", "crc32(ids) AS ids_crc32"), "slot")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's best matching licence with its passage, null if it has none, and all that it names."""
+    scanned = with_licenses(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    best = scanned.select("doc_id", F.get("licenses", 0).alias("best"), F.col("licenses.license").alias("licenses"))
+    return best.select("doc_id", "best.*", "licenses")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as shards of at most 32 MiB. One row per document as read back, with shard and size."""
+    stored = write_shards(read_corpus_table(spark, data_dir, "documents"), new_work_folder(spark, "shards"))
+    digest = F.sha2(F.col("text").cast("string"), 256)
+    return stored.select("doc_id", "shard", document_bytes().alias("bytes"), digest.alias("text_sha256"))
+
+
+def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The number of tokens in each document, under a unigram model over a vocabulary of 32,000 pieces."""
+    model = load_unigram_model(model_path or tokenizer_file(PIECE_TOKENIZER))
+    return with_token_count(read_corpus_table(spark, data_dir, "documents"), model).select("doc_id", "n_tokens")
