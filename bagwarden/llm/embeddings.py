@@ -48,8 +48,8 @@ def embedding_classes(
     of different lengths. Equal vectors always link, repeated rows too. A null id never names a component, unless
     all its ids are null. Other columns are ignored; no rows give no rows.
     """
-    if not 0 < min_cosine <= 1:
-        raise ValueError("the least cosine must be above 0 and up to 1")
+    if not 0 < min_cosine <= 1 or sample_vectors < 2:
+        raise ValueError("the least cosine must be above 0 and up to 1, and the sample at least two vectors")
     vector = F.col("embedding")
     if embeddings.select(vector).dtypes[0][1] != "array<float>":
         vector = vector.cast("array<double>")
@@ -63,8 +63,10 @@ def embedding_classes(
         links = spark.createDataFrame([], LINKS)
         if (n_nodes := nodes.count()) > 1:
             sample = _sample(nodes, n_nodes, sample_vectors, seed)
-            quantiser = fit_quantiser(sample, n_nodes / list_vectors, seed)
-            probes = sufficient_probes(quantiser, sample, min_cosine, recall, seed)
+            # Vectors that shaped the lists lie deeper inside them than others, and would need too few probes.
+            unseen, seen = np.split(sample, [math.ceil(len(sample) / 8)])
+            quantiser = fit_quantiser(seen, n_nodes / list_vectors, seed)
+            probes = sufficient_probes(quantiser, unseen, min_cosine, recall, seed)
             shortlisted = store(_shortlist(nodes, quantiser, probes, min_cosine, store))
             links = store(_rerank(shortlisted, min_cosine, store))
         classes = with_classes(rows.drop("vector"), nodes, links)
