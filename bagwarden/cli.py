@@ -12,31 +12,38 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bagwarden.operators.runs import run_mentions
-from bagwarden.plans import audit, imports, maintenance, publishing
+from bagwarden.plans import audit, imports, maintenance, publishing, repairs
 from bagwarden.plans.summaries import log_totals
 from bagwarden.queries import all_queries
-from bagwarden.schemas import TABLES
+from bagwarden.queries.defaults import GRACE
+from bagwarden.schemas import EVENTS, TABLES
 from bagwarden.session import build_session, no_rows
 from bagwarden.sources.catalog import set_up_catalog
 from bagwarden.sources.stored import AppendTable
 from bagwarden.sources.tables import has_table, read_table, read_tables, stream_table, table_path
 from bagwarden.streaming.alerts import OverwriteAlerts, UnauditedChanges
-from bagwarden.streaming.audits import EventAudits
+from bagwarden.streaming.audits import EventAudits, EventFileAudits
 from bagwarden.streaming.state import CurrentManifest, ObjectStates
 from bagwarden.streaming.traffic import EventCounts, UploadBursts
 
 EXIT_BAGS_FAILED = 3
 
-# Each streaming job, the tables that it reads as streams, and those that it looks things up in.
+
+def _listing_reader(spark: SparkSession, data_dir: str) -> Callable[[], DataFrame]:
+    return partial(read_table, spark, data_dir, "bucket_objects")
+
+
+# Each streaming job, the tables that it reads as streams, and how to open those that it looks things up in.
 STREAM_JOBS = {
-    job.name: (job, streamed, looked_up)
-    for job, streamed, looked_up in [
-        (EventAudits, ["object_events"], ["bucket_objects"]),
+    job.name: (job, streamed, lookups)
+    for job, streamed, lookups in [
+        (EventAudits, ["object_events"], [_listing_reader]),
         (CurrentManifest, ["file_records"], []),
         (ObjectStates, ["object_events"], []),
-        (OverwriteAlerts, ["object_events"], ["file_records"]),
+        (OverwriteAlerts, ["object_events"], [partial(stream_table, name="file_records")]),
         (UploadBursts, ["object_events"], []),
         (EventCounts, ["object_events"], []),
         (UnauditedChanges, ["object_events", "run_log"], []),
@@ -46,7 +53,10 @@ STREAM_JOBS = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
-    args = _parser().parse_args(arguments)
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if args.command is _watch and args.job != EventAudits.name and (args.manifests or args.event_files):
+        parser.error("--manifests and --event-files apply only to 'watch audits'")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     return args.command(build_session(), args) or 0
@@ -76,8 +86,11 @@ def _parser() -> argparse.ArgumentParser:
 
     resume = add("resume", _resume, "data", "store")
     resume.add_argument("--cycle-start", type=instant, required=True)
+    chosen = add("audit", _audit, "data", "store")
+    chosen.add_argument("--bucket", action="append", help="audit only this bucket; may be repeated")
+    chosen.add_argument("--start-prefix", action="append", help="find bags from this prefix on; may be repeated")
     for subparser in (
-        add("audit", _audit, "data", "store"),
+        chosen,
         add("audit-events", _audit_events, "data", "store"),
         add("audit-changed", _audit_changed, "data", "store"),
         add("audit-folder", _audit_folder, "folder", "store"),
@@ -90,11 +103,18 @@ def _parser() -> argparse.ArgumentParser:
     add("setup", _setup, "store", "database")
     add("import-history", _import_history, "files", "store", "batch")
     add("import-listing", _import_listing, "files", "data")
+    add("import-events", _import_events, "files", "data", "batch")
+    add("reconcile", _reconcile, "data", "store", "batch")
+    backfill = add("backfill", _backfill, "data", "store")
+    backfill.add_argument("--year", type=int, required=True)
+    backfill.add_argument("--grace", type=seconds, default=GRACE, help="seconds that an audit may be late")
     add("compact", _compact, "data", "output")
 
     watch = add("watch", _watch, "data", "store")
     watch.add_argument("job", choices=STREAM_JOBS)
     watch.add_argument("--every", type=seconds, help="seconds between micro-batches (default: catch up and stop)")
+    watch.add_argument("--manifests", help="for audits: root of the manifest files (default: STORE/manifests)")
+    watch.add_argument("--event-files", help="for audits: a folder of JSON-lines files to read the events from")
 
     queries = add("query", _query).add_subparsers(required=True, metavar="NAME")
     for name, query in all_queries().items():
@@ -121,9 +141,15 @@ def _describe_query(parser: argparse.ArgumentParser, query: Callable) -> None:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Audit every bag of the listing."""
+    """Audit every bag of the listing, or those of some buckets and subtrees."""
     listing = read_table(spark, args.data, "bucket_objects")
-    return _report(audit.audit_buckets(listing, _store(spark, args), args.run_time).runs)
+    if args.bucket:
+        listing = listing.where(listing["bucket"].isin(args.bucket))
+    if not args.start_prefix:
+        return _report(audit.audit_buckets(listing, _store(spark, args), args.run_time).runs)
+    requests = listing.select("bucket").distinct().withColumn("start_prefix", F.explode(F.lit(args.start_prefix)))
+    runs = audit.audit_subtrees(requests, listing, _store(spark, args), args.run_time).runs
+    return _report(runs.drop("start_prefix").distinct())
 
 
 def _audit_events(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -154,7 +180,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the bags' manifests without recording a run."""
     listing = read_table(spark, args.data, "bucket_objects")
     if args.rfc8493:
-        log_totals("skipped bags", publishing.export_standard_manifests(listing, args.manifests).skipped)
+        export = publishing.export_standard_manifests(listing, args.manifests)
+        log_totals(f"skipped bags, listed in {export.report_path}", export.skipped)
     else:
         log_totals("manifests", publishing.publish_manifests(listing, args.manifests), None, "files", "bytes")
 
@@ -177,6 +204,29 @@ def _import_listing(spark: SparkSession, args: argparse.Namespace) -> None:
     log_totals("objects", imports.import_listing(args.files, listing, "inventory"), "verdict")
 
 
+def _import_events(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the events in JSON-lines files to a data folder, each once."""
+    events = AppendTable(spark, table_path(args.data, "object_events"), EVENTS, sort_by=["event_id"])
+    quarantine = AppendTable(spark, table_path(args.data, "bad_event_lines"), imports.BAD_EVENT_LINES)
+    log_totals("lines", imports.import_events(args.files, events, quarantine, args.batch), "verdict")
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the stored manifests against the history, and keep the findings in the store."""
+    tables = read_tables(spark, args.data, "stored_manifests", "file_records", "run_log")
+    job = repairs.ManifestReconciliation(spark, args.store)
+    log_totals("files", job.run(*tables, args.batch), "finding")
+    log_totals("manifests set aside", job.set_aside.read(args.batch), "reason")
+    log_totals("malformed lines", job.malformed_lines.read(args.batch))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Reconstruct the records of a year's missed scheduled audits, into a table of their own in the store."""
+    names = "archive_buckets", "file_records", "run_log", "bucket_objects", "archived_objects"
+    records = repairs.Backfill(spark, args.store).run(*read_tables(spark, args.data, *names), args.year, args.grace)
+    log_totals("reconstructed records", records, "source_kind")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a copy of the history without repeated rows and unchanged runs."""
     compacted = maintenance.CompactedHistory(spark, args.output)
@@ -186,10 +236,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job, resuming from the progress saved in its store."""
-    job, streamed, looked_up = STREAM_JOBS[args.job]
-    readers = [partial(read_table, spark, args.data, name) for name in looked_up]
-    streams = [stream_table(spark, args.data, name) for name in streamed]
-    job(spark, args.store, *readers).start(*streams, every=args.every).awaitTermination()
+    job, streamed, lookups = STREAM_JOBS[args.job]
+    inputs = [lookup(spark, args.data) for lookup in lookups] + ([_store(spark, args)] if job is EventAudits else [])
+    if args.event_files:
+        query = EventFileAudits(spark, args.store, *inputs).watch(args.event_files, args.every)
+    else:
+        streams = [stream_table(spark, args.data, name) for name in streamed]
+        query = job(spark, args.store, *inputs).start(*streams, every=args.every)
+    query.awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

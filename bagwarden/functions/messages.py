@@ -15,8 +15,14 @@ _BEFORE_NAME = "/objects/"
 _STANDARD_BASE64 = r"\A(?:[A-Za-z0-9+/]+={0,2})?\z"
 _EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 _WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
+_JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"'
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The grammar of RFC 8259, with no limits on size.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
 
 
 def _object_path(bucket: ColumnOrName) -> Column:
@@ -52,8 +58,10 @@ def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one strict JSON value.
 
     Spark's parser ignores whatever follows the first value. A lone value is the only text that parses both
-    as an object's member and as an array's element, so the text is tried in both places.
+    as an object's member and as an array's element, so the text is tried in both places. Sound strings are
+    emptied first, since the parser has a fixed limit on the length of a member's name.
     """
+    text = F.regexp_replace(text, _JSON_STRING, '""')
 
     def parses_between(opening: str, closing: str) -> Column:
         wrapped = F.concat(F.lit('{"value":' + opening), text, F.lit(closing + ',"end":true}'))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bagwarden.operators.runs import file_states, with_neighbours
+from bagwarden.operators.runs import distinct_runs, in_sequence, timelines
 from bagwarden.operators.skew import lookup_join
-from bagwarden.schemas import BAG, RUN
+from bagwarden.schemas import BAG, FILE, RUN
 from bagwarden.session import materialize
 
 # The bucket's rate counts like this many files of the bag's own, which gives young bags a baseline too.
@@ -13,26 +13,50 @@ PRIOR_FILES = 50
 
 
 def run_damage(records: DataFrame, run_log: DataFrame | None = None) -> DataFrame:
-    """For each run, what became of the ``files_before`` that the run before it had seen.
+    """For each run, what became of the ``files_before`` that the bag is known to have held until then.
 
     A file is ``overwritten`` if its MD5 changed with a new upload, and ``tampered`` if it changed without one.
-    It doesn't count as ``deleted`` if the very same upload shows up again later: that run only lost records.
+    It doesn't count as ``deleted`` if the same upload shows up again later: the runs between only lost records,
+    and the run that sees it again compares its MD5. Records of one run that contradict each other show that the
+    file was there, but nothing about its content.
+    """
+    runs = in_sequence(distinct_runs(records, run_log))
+    order = Window.partitionBy(*FILE).orderBy("run_no")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    states = (
+        timelines(records.where("file_md5sum IS NOT NULL"), runs, "file_md5sum", "file_updated_date")
+        .select(*FILE, F.inline("sightings"))
+        .groupBy(*FILE, "run_no", "fixity_date", "next_date")
+        .agg(
+            F.expr("if(min(file_md5sum) = max(file_md5sum), max(file_md5sum), NULL) AS md5"),
+            F.max("file_updated_date").alias("updated"),
+        )
+        .withColumns(
+            {
+                "known": F.last(F.expr("if(md5 IS NULL, NULL, struct(md5, updated))"), ignorenulls=True).over(earlier),
+                "stayed": F.lag("run_no").over(order) == F.col("run_no") - 1,
+                "later": F.lead(F.struct("run_no", "updated")).over(order),
+            }
+        )
+    )
+    # Each state tells something about its own run, and about the bag's next one.
+    fates = """
+        stack(2,
+            fixity_date,
+            NOT stayed AND updated <= known.updated,
+            CASE WHEN md5 != known.md5 AND updated <= known.updated THEN 'tampered'
+                 WHEN md5 != known.md5 AND stayed THEN 'overwritten' END,
+            next_date,
+            true,
+            if(later.run_no = run_no + 1 OR later.updated = updated, NULL, 'deleted')
+        ) AS (fixity_date, was_held, fate)
     """
-    fate = F.expr("""
-        CASE WHEN later.run_no = run_no + 1 THEN
-                 CASE WHEN later.file_md5sum = file_md5sum THEN 'kept'
-                      WHEN later.file_updated_date <= file_updated_date THEN 'tampered'
-                      ELSE 'overwritten' END
-             WHEN later.file_updated_date = file_updated_date THEN 'kept'
-             ELSE 'deleted' END
-    """)
     counts = [F.count_if(F.col("fate") == name).alias(name) for name in ("deleted", "overwritten", "tampered")]
     return (
-        with_neighbours(file_states(records, run_log, "file_updated_date"))
-        .where("next_date IS NOT NULL")
-        .withColumn("fate", fate)
-        .groupBy(*BAG, F.col("next_date").alias("fixity_date"))
-        .agg(F.count("*").alias("files_before"), *counts)
+        states.selectExpr(*BAG, fates)
+        .where("fixity_date IS NOT NULL AND (was_held OR fate IS NOT NULL)")
+        .groupBy(*RUN)
+        .agg(F.count_if("was_held").alias("files_before"), *counts)
     )
 
 

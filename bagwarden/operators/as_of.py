@@ -1,62 +1,37 @@
 """As-of joins: give each row the nearest match in time among those with the same key.
 
-Time is cut into cells. A row is compared only with the matches of its own cell and with the first match of
-the cells after it, so a key with many rows and many matches is neither paired up nor sorted in one task.
+Rows and matches are sorted together, in ranges of equal size, and each row takes the last match before it. No row
+is ever paired with a match, so the work is that of a sort however many of them share a key or a moment.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bagwarden.functions.times import cell_start
-from bagwarden.operators.skew import lookup_join
-from bagwarden.session import materialize
-
-CELL_WIDTH = timedelta(hours=1)
+from bagwarden.operators.skew import last_before
 
 
 def join_next(rows: DataFrame, matches: DataFrame, on: Sequence[str], time: str, match_time: str) -> DataFrame:
     """Add the columns of the earliest match at or after each row's time, or nulls.
 
-    Times must not be null, and ``matches`` must have one row per key and time.
+    Keys and times must not be null, and ``matches`` must have one row per key and time.
     """
-    return _join_first_from(rows, matches, on, F.unix_micros(time), F.unix_micros(match_time))
+    return _join_last_up_to(rows, matches, on, -F.unix_micros(time), -F.unix_micros(match_time))
 
 
 def join_previous(
-    rows: DataFrame, matches: DataFrame, on: Sequence[str], time: str, match_time: str
+    rows: DataFrame, matches: DataFrame, on: Sequence[str], time: str, match_time: str, inclusive: bool = False
 ) -> DataFrame:
-    """Like :func:`join_next`, with the latest match strictly before each row's time."""
-    return _join_first_from(rows, matches, on, 1 - F.unix_micros(time), -F.unix_micros(match_time))
+    """Like :func:`join_next`, with the latest match before each row's time or, if ``inclusive``, at it."""
+    return _join_last_up_to(rows, matches, on, F.unix_micros(time) - int(not inclusive), F.unix_micros(match_time))
 
 
-def _join_first_from(
+def _join_last_up_to(
     rows: DataFrame, matches: DataFrame, on: Sequence[str], position: Column, match_position: Column
 ) -> DataFrame:
-    cell = [*on, "_cell"]
-    rows, matches = materialize(rows), materialize(matches)
-    probes = rows.withColumns({"_at": position, "_cell": cell_start(position, CELL_WIDTH)})
-    marks = matches.select(
-        *on,
-        cell_start(match_position, CELL_WIDTH).alias("_cell"),
-        match_position.alias("_up_to"),
-        F.struct(*(column for column in matches.columns if column not in on)).alias("_match"),
-    )
-
-    # Each cell is tiled with spans (_after, _up_to], so that every row falls into exactly one.
-    inner_spans = marks.withColumn("_after", F.lag("_up_to").over(Window.partitionBy(*cell).orderBy("_up_to")))
-    later_cells = Window.partitionBy(*on).orderBy(F.desc("_cell")).rowsBetween(Window.unboundedPreceding, -1)
-    closing_spans = (
-        marks.unionByName(probes.select(*cell), allowMissingColumns=True)
-        .groupBy(*cell)
-        .agg(F.max("_up_to").alias("_after"), F.min_by("_match", "_up_to").alias("_first"))
-        .select(*cell, "_after", F.last("_first", ignorenulls=True).over(later_cells).alias("_match"))
-    )
-    spans = inner_spans.unionByName(closing_spans, allowMissingColumns=True)
-    return (
-        lookup_join(probes, spans, cell)
-        .where("(_after IS NULL OR _at > _after) AND (_up_to IS NULL OR _at <= _up_to)")
-        .select(*rows.columns, "_match.*")
-    )
+    offer = F.struct(*(column for column in matches.columns if column not in on))
+    offers = matches.select(*on, match_position.alias("_at"), F.lit(False).alias("_is_row"), offer.alias("_offer"))
+    both = rows.withColumns({"_at": position, "_is_row": F.lit(True)}).unionByName(offers, allowMissingColumns=True)
+    matched = last_before(both, on, ["_at", "_is_row"], F.col("_offer"), "_match")
+    return matched.where("_is_row").select(*rows.columns, "_match.*")

@@ -4,12 +4,13 @@ Where a descent through the directories would stop can be read from each name al
 scan with a map-side aggregation.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bagwarden.functions import names
 from bagwarden.operators.listing import distinct_objects
-from bagwarden.operators.skew import lookup_join, prefilter, restrict_to
+from bagwarden.operators.pruning import prefilter, starting_with
+from bagwarden.operators.skew import lookup_join, restrict_to
 from bagwarden.schemas import BAG, OBJECT
 
 
@@ -45,6 +46,30 @@ def discover_hidden_bags(listing: DataFrame) -> DataFrame:
     )
 
 
+def discover_requested_bags(listing: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request ``(bucket, start_prefix)``, every ``bag`` at which discovery from that prefix stops.
+
+    The prefix may end anywhere in a name, and the empty one means the whole bucket. Names are first reduced to
+    their last possible stop, which leaves about one row per bag to be matched with the requests.
+    """
+    starts = requests.select("bucket", "start_prefix", names.directory_of("start_prefix").alias("directory")).distinct()
+    name, mark = F.col("name"), names.PAYLOAD_DIRECTORY
+    paths = (
+        prefilter(listing, starts, "bucket", name=starting_with(F.col("start_prefix")))
+        .where(name.contains(mark))
+        .select("bucket", F.left(name, F.length(name) - F.length(F.substring_index(name, mark, -1))).alias("path"))
+        .distinct()
+        .withColumn("directory", F.explode(names.directories_above("path")))
+    )
+    mark_start = F.position(F.lit(mark), "path", F.greatest(F.length("start_prefix") - len(mark) + 2, F.lit(1)))
+    return (
+        lookup_join(paths, starts, ["bucket", "directory"])
+        .where("startswith(path, start_prefix) AND path != start_prefix")
+        .select("bucket", "start_prefix", names.bag_at(F.left("path", mark_start + len(mark) - 1)).alias("bag"))
+        .distinct()
+    )
+
+
 def with_strict_bag(listing: DataFrame) -> DataFrame:
     """The rows that lie in a directory named exactly ``data``, with their outermost ``bag``."""
     return listing.withColumn("bag", names.strict_bag("name")).where("bag IS NOT NULL")
@@ -60,13 +85,9 @@ def with_listed_bag(listing: DataFrame) -> DataFrame:
 
 def with_given_bags(listing: DataFrame, bags: DataFrame) -> DataFrame:
     """The rows that are payload of one of ``bags``, once for each ``bag`` that holds them."""
-
-    def lies_in(bag: Row) -> Column:
-        return (F.col("bucket") == bag["bucket"]) & F.col("name").startswith(bag["bag"] + names.PAYLOAD_MARK)
-
     bags = bags.select(*BAG).dropna()
-    candidates = prefilter(listing, bags, lies_in).withColumn("bag", F.explode(names.enclosing_bags("name")))
-    return restrict_to(candidates, bags)
+    nearby = prefilter(listing, bags, "bucket", name=starting_with(F.concat("bag", F.lit(names.PAYLOAD_MARK))))
+    return restrict_to(nearby.withColumn("bag", F.explode(names.enclosing_bags("name"))), bags)
 
 
 def discover_bags_strict(listing: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bagwarden.functions import messages, names
-from bagwarden.functions.checksums import checksum_status
+from bagwarden.functions.checksums import checksum_status, to_hex
 from bagwarden.functions.times import add_span
 from bagwarden.operators.as_of import join_next
 from bagwarden.operators.bags import with_listed_bag, with_strict_bag
 from bagwarden.operators.holdings import latest_runs
 from bagwarden.operators.listing import distinct_objects
 from bagwarden.operators.routing import object_changes, payload_changes, strict_payload_changes
-from bagwarden.operators.runs import distinct_runs, in_sequence
+from bagwarden.operators.runs import distinct_runs, in_sequence, placed_records
 from bagwarden.operators.skew import lookup_join, number_rows
-from bagwarden.schemas import BAG, OBJECT
+from bagwarden.schemas import BAG, OBJECT, RUN
 
 SCHEDULED_HOUR = 8
 
@@ -68,6 +68,34 @@ def missed_scheduled_audits(
     )
 
 
+def reconstruct_audits(missed: DataFrame, listing: DataFrame, archived: DataFrame) -> DataFrame:
+    """The records of each bag in ``missed`` as it was at ``due_at``, each with the ``source_kind`` of its version.
+
+    Of several versions of a name that existed then, the latest upload counts; then a live one, then the least id.
+    """
+    version = ["id", "size", "updated", "crc32c", "md5_hash"]
+    due_times = missed.groupBy(*BAG).agg(F.collect_set("due_at").alias("due_times"))
+    versions = listing.unionByName(archived, allowMissingColumns=True)
+    existed = "explode(filter(due_times, due -> updated <= due AND coalesce(due < archived_at, true)))"
+    preferred = F.struct(-F.unix_micros("updated"), F.isnotnull("archived_at").alias("is_archived"), *version)
+    return (
+        lookup_join(versions.withColumn("bag", F.explode(names.enclosing_bags("name"))), due_times, BAG)
+        .withColumn("fixity_date", F.expr(existed))
+        .groupBy(*BAG, "name", "fixity_date")
+        .agg(F.min(preferred).alias("version"))
+        .select(
+            *BAG,
+            F.col("name").alias("file_name"),
+            F.col("version.size").alias("file_size"),
+            F.col("version.updated").alias("file_updated_date"),
+            to_hex("version.crc32c").alias("file_crc32c"),
+            to_hex("version.md5_hash").alias("file_md5sum"),
+            "fixity_date",
+            F.expr("if(version.is_archived, 'archived', 'live')").alias("source_kind"),
+        )
+    )
+
+
 def event_audit_lag(events: DataFrame, records: DataFrame, run_log: DataFrame) -> DataFrame:
     """For each payload change, the next run of its bag and how long the change waited for it."""
     changes = payload_changes(events).drop("event_type").distinct()
@@ -109,7 +137,19 @@ def lost_events(
 
 
 def blocked_bags(listing: DataFrame, records: DataFrame) -> DataFrame:
-    """The bags that every strict audit will fail, with what is at stake and when they were last audited."""
+    """The bags that every strict audit will fail, with what is at stake and since when.
+
+    A bag has been ``blocked_since`` its ``first_bad_upload``, or since its ``last_hashed_run`` if that came later:
+    a run with both checksums in all its records shows that the bag could still be audited then.
+    """
+    is_hashed = F.expr("bool_and(file_crc32c IS NOT NULL AND file_md5sum IS NOT NULL) AS is_hashed")
+    audits = (
+        placed_records(records)
+        .groupBy(*RUN)
+        .agg(is_hashed)
+        .groupBy(*BAG)
+        .agg(F.expr("max(fixity_date) AS last_run"), F.expr("max(if(is_hashed, fixity_date, NULL)) AS last_hashed_run"))
+    )
     is_bad = checksum_status("crc32c", "md5_hash") != "ok"
     return (
         with_listed_bag(distinct_objects(listing, "size", "updated", is_bad.alias("is_bad")))
@@ -118,10 +158,11 @@ def blocked_bags(listing: DataFrame, records: DataFrame) -> DataFrame:
             F.count("*").alias("files"),
             F.sum("size").alias("bytes"),
             F.count_if("is_bad").alias("bad_files"),
-            F.expr("min(updated) FILTER (WHERE is_bad)").alias("blocked_since"),
+            F.expr("min(updated) FILTER (WHERE is_bad)").alias("first_bad_upload"),
         )
         .where("bad_files > 0")
-        .join(latest_runs(records).withColumnRenamed("fixity_date", "last_run"), BAG, "left")
+        .join(audits, BAG, "left")
+        .withColumn("blocked_since", F.greatest("first_bad_upload", "last_hashed_run"))
     )
 
 

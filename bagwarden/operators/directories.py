@@ -100,7 +100,7 @@ def name_collisions(listing: DataFrame) -> DataFrame:
     objects = distinct_objects(listing)
     # ASCII names are already normal and never leave the JVM.
     is_ascii = F.expr("length(name) = octet_length(name)")
-    folded = (
+    folded = materialize(
         objects.where(is_ascii)
         .selectExpr(*OBJECT, "name AS composed", "lower(name) AS folded_name")
         .union(objects.where(~is_ascii).withColumn("forms", normal_forms("name")).select(*OBJECT, "forms.*"))

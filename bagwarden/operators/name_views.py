@@ -15,53 +15,60 @@ from bagwarden.operators.operations import MD5S_SQL, OLD_MD5S_SQL, OPERATION_SQL
 from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import BAG, FILE, RUN
 
-# An undated run takes the first number of its bag, although no record ever matches it.
-_SHARED_TABLES = """
-    owned AS (SELECT * FROM {records} WHERE bucket IS NOT NULL AND bag IS NOT NULL),
+_OWNED = "owned AS (SELECT * FROM {records} WHERE bucket IS NOT NULL AND bag IS NOT NULL)"
+
+# An undated record is no state of its name, but it makes its bag a holder. A name includes its bag's path, so it
+# has at most a few holders per bucket, however large the archive is.
+_BY_NAME = """
+    FROM owned o JOIN runs r ON o.bucket = r.bucket AND o.bag = r.bag AND o.fixity_date <=> r.fixity_date
+    WHERE file_name IS NOT NULL GROUP BY file_name"""
+
+# The steps of a name are worked out once, and then handed to each bag that holds the name and has that run.
+# An undated run takes the first number of its bag.
+FILE_OPERATIONS_VIEW = f"""
+    WITH {_OWNED},
     runs AS (
         SELECT bucket, bag, fixity_date,
                count(*) OVER (PARTITION BY bucket, bag ORDER BY fixity_date NULLS FIRST) AS run_no
         FROM owned GROUP BY bucket, bag, fixity_date),
-    holders AS (SELECT bucket, bag, file_name FROM owned WHERE file_name IS NOT NULL GROUP BY ALL),
-    states AS (SELECT * FROM owned JOIN runs USING (bucket, bag, fixity_date) WHERE file_name IS NOT NULL)"""
-
-# The steps of a name are worked out once, and then handed to each bag that holds the name and has that run.
-# A name includes its bag's path, so it has at most a few holders per bucket, however large the archive is.
-FILE_OPERATIONS_VIEW = f"""
-    WITH {_SHARED_TABLES},
     timelines AS (
-        SELECT file_name, sort_array(collect_set(struct(run_no, file_md5sum))) AS sightings
-        FROM states GROUP BY file_name),
+        SELECT file_name, collect_set(struct(o.bucket, o.bag)) AS holders,
+               sort_array(collect_set(if(o.fixity_date IS NULL, NULL, struct(run_no, file_md5sum)))) AS sightings
+        {_BY_NAME}),
     visits AS (
-        SELECT file_name, get(sightings, start).run_no AS run_no, {MD5S_SQL} AS md5s, {OLD_MD5S_SQL} AS olds,
-               {SEEN_NEXT_SQL} AS seen_next
+        SELECT file_name, holders, get(sightings, start).run_no AS run_no, {MD5S_SQL} AS md5s,
+               {OLD_MD5S_SQL} AS olds, {SEEN_NEXT_SQL} AS seen_next
         FROM (SELECT *, {RUN_STARTS_SQL} AS starts FROM timelines)
         LATERAL VIEW posexplode(starts) AS n, start),
     steps AS (
-        SELECT file_name, inline(array(
+        SELECT file_name, step.*, holder.* FROM visits
+        LATERAL VIEW inline(array(
             struct(run_no, olds, md5s AS news),
-            struct(if(seen_next, NULL, run_no + 1) AS run_no, md5s AS olds, NULL AS news)))
-        FROM visits)
+            struct(if(seen_next, NULL, run_no + 1) AS run_no, md5s AS olds, NULL AS news))) step
+        LATERAL VIEW inline(holders) holder)
     SELECT bucket, bag, file_name, fixity_date, old_md5sum, new_md5sum, {OPERATION_SQL} AS operation
-    FROM steps JOIN holders USING (file_name) JOIN runs USING (bucket, bag, run_no)
+    FROM steps JOIN runs USING (bucket, bag, run_no)
     LATERAL VIEW OUTER explode(olds) AS old_md5sum
     LATERAL VIEW OUTER explode(news) AS new_md5sum
     WHERE coalesce(old_md5sum, new_md5sum) IS NOT NULL
 """
 
-# A name belongs to its holders with the most runs, and shows its states at that run number.
+# A name belongs to its holders with the most runs, and shows its states at that run number. No holder has a
+# higher one, so only states from a bag's last run can count.
 CURRENT_MANIFEST_VIEW = f"""
-    WITH {_SHARED_TABLES},
-    last_runs AS (
-        SELECT /*+ REBALANCE */ bucket, bag, max(run_no) AS run_no, max(fixity_date) AS fixity_date
-        FROM runs GROUP BY bucket, bag),
+    WITH {_OWNED},
+    runs AS (
+        SELECT bucket, bag, fixity_date, count(*) OVER (PARTITION BY bucket, bag) AS n_runs,
+               max(fixity_date) OVER (PARTITION BY bucket, bag) AS last_date
+        FROM owned GROUP BY bucket, bag, fixity_date),
     claims AS (
-        SELECT *, max(run_no) OVER (PARTITION BY file_name) AS most_runs
-        FROM holders JOIN last_runs USING (bucket, bag))
-    SELECT DISTINCT claims.bucket, claims.bag, file_name, file_size, file_updated_date, claims.fixity_date,
-                    file_md5sum
-    FROM claims JOIN states USING (file_name, run_no)
-    WHERE run_no = most_runs AND file_md5sum IS NOT NULL
+        SELECT file_name, max(n_runs) AS most_runs, collect_set(struct(n_runs, o.bucket, o.bag, last_date)) AS holders,
+               collect_set(if(o.fixity_date = last_date AND file_md5sum IS NOT NULL,
+                              struct(n_runs, file_size, file_updated_date, file_md5sum), NULL)) AS states
+        {_BY_NAME})
+    SELECT bucket, bag, file_name, file_size, file_updated_date, last_date AS fixity_date, file_md5sum
+    FROM claims LATERAL VIEW inline(holders) holder LATERAL VIEW inline(states) state
+    WHERE holder.n_runs = most_runs AND state.n_runs = most_runs
 """
 
 

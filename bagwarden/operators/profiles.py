@@ -25,7 +25,7 @@ def approx_distinct_content(records: DataFrame) -> DataFrame:
         # Sketches ignore the empty string, but not its hash.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
 
-    return (
+    estimates = (
         records.where("bucket IS NOT NULL AND fixity_date IS NOT NULL")
         .groupBy("bucket", utc_month("fixity_date").alias("month_start"))
         .agg(F.count("*").alias("records"), sketch("file_name").alias("names"), sketch("file_md5sum").alias("md5s"))
@@ -36,6 +36,11 @@ def approx_distinct_content(records: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("md5s")).alias("contents"),
         )
     )
+    # A cube over no rows has no grand total.
+    measures = ["records", "names", "contents"]
+    nothing = records.sparkSession.range(1, numPartitions=1).selectExpr(*(f"0L AS {name}" for name in measures))
+    with_total = estimates.unionByName(nothing, allowMissingColumns=True).groupBy("bucket", "month_start")
+    return with_total.agg(*(F.max(name).alias(name) for name in measures))
 
 
 def approx_size_quantiles(listing: DataFrame) -> DataFrame:

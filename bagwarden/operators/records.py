@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bagwarden.functions import names
 from bagwarden.functions.checksums import checksum_status, is_decodable, to_hex
 from bagwarden.functions.manifest_text import escape_path
-from bagwarden.operators.bags import discover_bags, with_listed_bag, with_strict_bag
+from bagwarden.operators.bags import with_listed_bag, with_strict_bag
 from bagwarden.operators.skew import lookup_join, number_rows
 from bagwarden.schemas import BAG, RUN_LOG, TEXT, schema_of
+from bagwarden.session import materialize
 
 BAD_CHECKSUMS = schema_of(RUN_LOG, name=TEXT, crc32c=TEXT, md5_hash=TEXT, status=TEXT)
 
@@ -42,9 +44,17 @@ def without_bags_of(rows: DataFrame, excluded: DataFrame) -> DataFrame:
     return lookup_join(rows, excluded.select(*BAG).distinct(), BAG, "left_anti")
 
 
-def sound_bags(listing: DataFrame) -> DataFrame:
-    """The discovered bags, empty ones included, that have no bad checksum."""
-    return without_bags_of(discover_bags(listing).select(*BAG), bad_checksums(with_listed_bag(listing)))
+def bags_and_bad_checksums(listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The discovered bags, empty ones included, and the :func:`bad_checksums` of their files, from one scan."""
+    status = checksum_status("crc32c", "md5_hash")
+    is_bad = names.is_payload_of("name", "bag") & (status != "ok")
+    found = materialize(
+        listing.where(F.col("name").contains(names.PAYLOAD_DIRECTORY))
+        .withColumn("bag", names.listed_bag("name"))
+        .select(*BAG, F.when(is_bad, F.struct("name", "crc32c", "md5_hash", status.alias("status"))).alias("bad"))
+        .distinct()
+    )
+    return found.select(*BAG).distinct(), found.where("bad IS NOT NULL").select(*BAG, "bad.*")
 
 
 def audit_records(listing: DataFrame, run_time: datetime) -> DataFrame:
@@ -58,10 +68,14 @@ def manifest_line(name: Column | str, md5: Column | str) -> Column:
     return F.concat(name, F.lit("\t"), md5)
 
 
-def manifest_entries(listing: DataFrame) -> DataFrame:
-    """The ``name`` and manifest ``line`` of each file in the discovered bags whose checksums are all sound."""
+def manifest_entries(listing: DataFrame, failed: DataFrame | None = None) -> DataFrame:
+    """The ``name`` and manifest ``line`` of each file in the discovered bags whose checksums are all sound.
+
+    Passing the ``failed`` bags, if they are known, saves a scan.
+    """
     files = with_listed_bag(listing)
-    sound = without_bags_of(files, bad_checksums(files)).select(*BAG, "name", "md5_hash").distinct()
+    failed = bad_checksums(files) if failed is None else failed
+    sound = without_bags_of(files, failed).select(*BAG, "name", "md5_hash").distinct()
     return sound.select(*BAG, "name", manifest_line("name", to_hex("md5_hash")).alias("line"))
 
 

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from bagwarden.functions import messages, names
 from bagwarden.operators.bags import discover_bags, with_strict_bag, with_surrounding_bag
-from bagwarden.operators.skew import lookup_join, prefilter
-from bagwarden.schemas import BAG
+from bagwarden.operators.pruning import prefilter
+from bagwarden.operators.skew import lookup_join
+from bagwarden.schemas import BAG, EVENTS
 from bagwarden.session import materialize
 
 EVENT = ["event_id", "bucket", "event_time"]
 
-_HEAD_BYTES = 4
-_HEAD_SLOTS = 1 << 14
+_SEARCH = ["bucket", "searched"]
+_HEAD_WIDTHS = "array(0, 1, 2, 4, 8, 16, 32, 64)"
+_FILTER_WORDS = 1 << 21
+_FILTER_BITS_PER_HEAD = 5
 
 
 def with_decoded_message(events: DataFrame) -> DataFrame:
@@ -43,12 +46,6 @@ def decode_events(events: DataFrame) -> DataFrame:
     return decoded.select(*EVENT, "payload", "payload_state", "is_manifest", "starts_run").distinct()
 
 
-def invalid_events(events: DataFrame) -> DataFrame:
-    """The events whose message can't be read, once each and unchanged."""
-    decoded = with_decoded_message(events.where("data IS NOT NULL"))
-    return decoded.where("payload_state = 'invalid'").select(*events.columns).dropDuplicates(["event_id"])
-
-
 def object_changes(events: DataFrame) -> DataFrame:
     """The deliveries that are about an object of their own bucket, with its ``name``."""
     return events.withColumn("name", messages.object_name("resource_name", "bucket")).where("name IS NOT NULL")
@@ -64,75 +61,93 @@ def payload_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_name(events: DataFrame) -> DataFrame:
-    return with_decoded_message(events).withColumn("name", messages.embedded_object_name("resource_name", "bucket"))
+def triage_events(events: DataFrame) -> DataFrame:
+    """Read and decode the events once, and keep only what routing needs of each, without repeats.
+
+    That is its ``route`` and ``bag`` as far as the event alone tells them; the resource name to be ``searched``
+    for bags if it starts a run but has none in its path; and the whole event if it is ``invalid``.
+    """
+    route = """
+        CASE WHEN payload_state = 'invalid' THEN 'invalid'
+             WHEN NOT starts_run THEN 'ignored'
+             WHEN bag IS NOT NULL THEN 'path'
+             ELSE 'all' END
+    """
+    # Maps can't be compared, so repeats are recognised by the sorted entries.
+    entries = F.sort_array(F.map_entries("attributes")).alias("attributes")
+    whole = (entries if name == "attributes" else name for name in EVENTS.names)
+    return materialize(
+        with_decoded_message(events)
+        .withColumn("name", messages.embedded_object_name("resource_name", "bucket"))
+        .withColumn("bag", F.when(F.col("starts_run"), names.innermost_bag("name")))
+        .withColumn("route", F.expr(route))
+        .withColumn("invalid", F.when(F.col("route") == "invalid", F.struct(*whole)))
+        .selectExpr(*EVENT, "route", "bag", "if(route = 'all', resource_name, NULL) AS searched", "invalid")
+        .distinct()
+    )
 
 
-def _without_path(events: DataFrame) -> DataFrame:
-    """The deliveries that start a run but have no bag in their path. Only they need the discovered bags."""
-    has_path = F.col("name").contains(names.PAYLOAD_MARK).eqNullSafe(True)
-    return _with_name(events).where(F.col("starts_run") & ~has_path)
+def invalid_events(triaged: DataFrame) -> DataFrame:
+    """The events whose message can't be read, once each and unchanged."""
+    invalid = triaged.where("route = 'invalid'").select("invalid.*")
+    return invalid.withColumn("attributes", F.map_from_entries("attributes"))
 
 
-def bags_for_routing(events: DataFrame, listing: DataFrame) -> DataFrame:
+def bags_for_routing(triaged: DataFrame, listing: DataFrame) -> DataFrame:
     """Enough of the discovered bags to route the events; usually those of few buckets, or none."""
-    buckets = _without_path(events).select("bucket").distinct()
-    return discover_bags(prefilter(listing, buckets, lambda key: F.col("bucket") == key["bucket"]))
+    return discover_bags(prefilter(listing, triaged.where("route = 'all'").select("bucket").distinct(), "bucket"))
 
 
-def route_events(events: DataFrame, bags: DataFrame) -> DataFrame:
+def route_events(triaged: DataFrame, bags: DataFrame) -> DataFrame:
     """One row per event, with its ``route`` and ``bag``.
 
     An event that starts a run goes to the bag in its ``path``, else to the longest of the discovered
     ``bags`` that is ``contained`` in its resource name, else to ``all`` bags of its bucket.
     """
-    route = """
-        CASE WHEN payload_state = 'invalid' THEN 'invalid'
-             WHEN NOT starts_run THEN 'ignored'
-             WHEN bag IS NOT NULL THEN 'path'
-             ELSE 'all' END AS route
-    """
-    by_path = (
-        _with_name(events)
-        .withColumn("bag", F.when(F.col("starts_run"), names.innermost_bag("name")))
-        .selectExpr(*EVENT, "bag", route)
+    undecided = triaged.where("route = 'all'").select(*EVENT, "searched")
+    longest = (
+        lookup_join(possible_bags(undecided.select(*_SEARCH).distinct(), bags), bags.select(*BAG), BAG, "left_semi")
+        .groupBy(*_SEARCH)
+        .agg(F.expr("min(struct(-length(bag), bag)).bag AS bag"))
     )
-    contained = lookup_join(_possible_bags(_without_path(events), bags), bags.select(*BAG), BAG, "left_semi")
-    longest_first = F.expr("struct(coalesce(-length(bag), 1), bag, route)")
-    return (
-        by_path.union(contained.selectExpr(*EVENT, "bag", "'contained'"))
-        .groupBy(*EVENT)
-        .agg(F.min(longest_first).alias("best"))
-        .select(*EVENT, "best.route", "best.bag")
+    searched = lookup_join(undecided, longest, _SEARCH, "left").selectExpr(
+        *EVENT, "if(bag IS NULL, 'all', 'contained') AS route", "bag"
     )
+    return triaged.where("route != 'all'").select(*searched.columns).union(searched)
 
 
-def _possible_bags(events: DataFrame, bags: DataFrame) -> DataFrame:
-    """The substrings of each resource name that begin like some bag of its bucket and are as long as it.
+def possible_bags(texts: DataFrame, bags: DataFrame) -> DataFrame:
+    """The substrings of each ``searched`` text that begin like some bag of its bucket and are as long as it.
 
-    This makes substring search an equi-join. The index from first bytes to lengths is hashed into a fixed
-    number of slots, each a set of name lengths, so it can be broadcast however many bags there are.
+    This makes substring search an equi-join. A bag's head is the longest of a few widths that it fills, so a
+    longer bag has a more telling one. Each substring of those widths is hashed and tried against a Bloom filter of
+    the heads, in the task that holds the text; only those that pass are shuffled. The filter grows with the bags
+    up to a fixed number of 64-bit words, so it can be broadcast however many there are.
     """
 
-    def slot(head: str) -> Column:
-        return F.expr(f"hash(bucket, {head}) & {_HEAD_SLOTS - 1}")
+    def hashed(start: str, width: str) -> Column:
+        return F.expr(f"xxhash64(bucket, substring(text, {start}, {width}))")
 
-    # Bags shorter than a full head are indexed by their first byte, and the empty bag by none.
-    index = (
-        bags.selectExpr("bucket", "binary(bag) AS text", "octet_length(bag) AS bytes")
-        .withColumn("slot", slot(f"substring(text, 1, if(bytes < {_HEAD_BYTES}, least(bytes, 1), {_HEAD_BYTES}))"))
-        .groupBy("slot")
-        .agg(F.collect_set("bytes").alias("lengths"))
+    word = F.shiftrightunsigned("head", 32) % _FILTER_WORDS
+    bits = F.expr(" | ".join(f"(1L << int((head >> {6 * n}) & 63))" for n in range(_FILTER_BITS_PER_HEAD)))
+
+    heads = bags.selectExpr("bucket", "binary(bag) AS text", "octet_length(bag) AS bytes").select(
+        hashed("1", f"array_max(filter({_HEAD_WIDTHS}, width -> width <= bytes))").alias("head"), "bytes"
+    )
+    bloom_filter = heads.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("set_bits"))
+    passing = (
+        texts.selectExpr(*_SEARCH, "binary(searched) AS text", f"explode({_HEAD_WIDTHS}) AS width")
+        .where("width <= length(text)")
+        .selectExpr("*", "explode(sequence(1, if(width = 0, 1, length(text) - width + 1))) AS start")
+        .select(*_SEARCH, "start", hashed("start", "width").alias("head"))
+        .withColumn("word", word)
+        .join(F.broadcast(bloom_filter), "word")
+        .where(F.col("set_bits").bitwiseAND(bits) == bits)
     )
     return (
-        events.selectExpr(*EVENT, "binary(resource_name) AS text")
-        .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS start")
-        .selectExpr("*", f"explode(if(start > length(text), array(0), array(1, {_HEAD_BYTES}))) AS width")
-        .withColumn("slot", slot("substring(text, start, width)"))
-        .join(F.broadcast(index), "slot")
-        .withColumn("bytes", F.explode("lengths"))
-        .where("start + bytes - 1 <= length(text)")
-        .selectExpr(*EVENT, "string(substring(text, start, bytes)) AS bag")
+        lookup_join(passing, heads.distinct(), ["head"])
+        .where("start + bytes - 1 <= octet_length(searched)")
+        .selectExpr(*_SEARCH, "string(substring(binary(searched), start, bytes)) AS bag")
     )
 
 

@@ -1,16 +1,14 @@
-"""Joins and numbering that stay parallel when one key holds much of the data, and cheap when keys are few."""
+"""Joins, numbering and running values that stay parallel when one key holds much of the data."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bagwarden.session import materialize
 
 BROADCAST_LIMIT_BYTES = 64 << 20
-MAX_LITERAL_KEYS = 64
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -45,15 +43,6 @@ def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(rows, broadcast_if_small(keys), keys.columns, "left_semi")
 
 
-def prefilter(rows: DataFrame, keys: DataFrame, condition: Callable[[Row], Column]) -> DataFrame:
-    """If there is only a handful of ``keys``, keep the rows that meet the ``condition`` of one; else keep all.
-
-    Unlike a join, a literal filter reaches the scan, which then skips the files and pages of other keys.
-    """
-    few = keys.take(MAX_LITERAL_KEYS + 1)
-    return rows if len(few) > MAX_LITERAL_KEYS else rows.where(reduce(or_, map(condition, few), F.lit(False)))
-
-
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, counting from 1 in ``order`` within each group, and ``group_size``.
 
@@ -84,6 +73,23 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
     It is spread over ranges like :func:`number_rows`, even where many rows tie; those are taken in any order.
     Without ``group`` all rows form one, and nulls are keys like any other.
     """
+    summed = _over_earlier_rows(rows, group, order, value, F.sum)
+    return summed.select("row.*", (F.zeroifnull("in_earlier_ranges") + F.zeroifnull("in_own_range")).alias(name))
+
+
+def last_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Like :func:`running_total`, with the last ``value`` of the earlier rows that isn't null."""
+    carried = _over_earlier_rows(rows, group, order, value, partial(F.last, ignorenulls=True))
+    return carried.select("row.*", F.coalesce("in_own_range", "in_earlier_ranges").alias(name))
+
+
+def _over_earlier_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, aggregate: Callable[[str], Column]
+) -> DataFrame:
+    """Each ``row`` with the aggregate of the group's earlier rows ``in_own_range``, and ``in_earlier_ranges``.
+
+    Only one value per range and group passes between the ranges.
+    """
     keyed = rows.select(
         F.struct("*").alias("row"),
         F.struct(F.lit(0), *group).alias("group"),
@@ -92,14 +98,14 @@ def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], v
     )
     ranged = materialize(keyed.repartitionByRange("group", "place").withColumn("range", F.spark_partition_id()))
     piece = ["group", "range"]
+    in_piece = Window.partitionBy(*piece).orderBy("place")
 
-    def earlier(window: WindowSpec) -> Column:
-        return F.sum("value").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("value")
+    def up_to(window: WindowSpec, last: int) -> Column:
+        return aggregate("value").over(window.rowsBetween(Window.unboundedPreceding, last))
 
-    offsets = (
-        ranged.groupBy(*piece)
-        .agg(F.sum("value").alias("value"))
-        .select(*piece, earlier(Window.partitionBy("group").orderBy("range")).alias("offset"))
+    handed_on = (
+        ranged.select(*piece, up_to(in_piece, 0).alias("value"), F.lead("range").over(in_piece).alias("following"))
+        .where("following IS NULL")
+        .select(*piece, up_to(Window.partitionBy("group").orderBy("range"), -1).alias("in_earlier_ranges"))
     )
-    summed = ranged.withColumn("within", earlier(Window.partitionBy(*piece).orderBy("place"))).join(offsets, piece)
-    return summed.select("row.*", (F.col("offset") + F.col("within")).alias(name))
+    return ranged.withColumn("in_own_range", up_to(in_piece, -1)).join(handed_on, piece)

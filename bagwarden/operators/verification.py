@@ -11,7 +11,7 @@ from bagwarden.operators.bags import with_listed_bag
 from bagwarden.operators.digests import digest_groups
 from bagwarden.operators.holdings import current_checksums
 from bagwarden.operators.listing import distinct_objects
-from bagwarden.operators.records import manifest_entries, sound_bags
+from bagwarden.operators.records import bags_and_bad_checksums, manifest_entries, without_bags_of
 from bagwarden.operators.skew import lookup_join, restrict_to
 from bagwarden.schemas import BAG, FILE, OBJECT
 from bagwarden.session import materialize
@@ -137,26 +137,30 @@ def compare_mirrors(buckets: DataFrame, listing: DataFrame) -> DataFrame:
 def mirror_repairs(buckets: DataFrame, listing: DataFrame, records: DataFrame) -> DataFrame:
     """What to do about each file that a mirror lacks or holds differently, without copying damage to it.
 
-    A source is damaged if its MD5 is no longer the first one that an audit recorded for the same upload. The
-    ``action`` is then ``restore_source`` if the mirror still has those bytes, and otherwise ``review``, as
-    for a source without a usable MD5. Any other source is trusted: ``copy_to_mirror``.
+    Each side is held against the first MD5 that an audit recorded for its present upload: ``audited_md5`` and
+    ``mirror_audited_md5``. The ``action`` is ``copy_to_mirror`` if an audit confirms the source, or if the mirror
+    has nothing to lose and no audit contradicts the source. It is ``restore_source`` if the source has changed
+    since its audit and the mirror still has those bytes. Everything else is for ``review``.
     """
     upload = [*OBJECT, "updated"]
-    gaps = compare_mirrors(buckets, listing).where("verdict IN ('not_mirrored', 'different')")
-    gaps = materialize(gaps.withColumnRenamed("source_bucket", "bucket"))
-    sources = materialize(distinct_objects(restrict_to(listing, gaps.select(*OBJECT).distinct()), "updated"))
-    audited = records.where("fixity_date IS NOT NULL AND file_md5sum IS NOT NULL").selectExpr(
+    gaps = materialize(compare_mirrors(buckets, listing).where("verdict IN ('not_mirrored', 'different')"))
+    sides = gaps.selectExpr("explode(array(source_bucket, mirror_bucket)) AS bucket", "name").distinct()
+    uploads = materialize(distinct_objects(restrict_to(listing, sides), "updated"))
+    sightings = records.where("fixity_date IS NOT NULL AND file_md5sum IS NOT NULL").selectExpr(
         "bucket", "file_name AS name", "file_updated_date AS updated", "struct(fixity_date, file_md5sum) AS sighting"
     )
-    first_md5 = F.min("sighting")["file_md5sum"].alias("audited_md5")
+    first_md5 = F.min("sighting")["file_md5sum"].alias("md5")
+    audited = materialize(restrict_to(sightings, uploads).groupBy(*upload).agg(first_md5))
+    for bucket, md5 in (("source_bucket", "audited_md5"), ("mirror_bucket", "mirror_audited_md5")):
+        gaps = gaps.join(audited.selectExpr(f"bucket AS {bucket}", "name", f"md5 AS {md5}"), [bucket, "name"], "left")
     action = """
-        CASE WHEN source_md5 != audited_md5 AND mirror_md5 = audited_md5 THEN 'restore_source'
-             WHEN source_md5 != audited_md5 OR source_md5 IS NULL THEN 'review'
-             ELSE 'copy_to_mirror' END AS action
+        CASE WHEN source_md5 = audited_md5 THEN 'copy_to_mirror'
+             WHEN source_md5 != audited_md5 AND mirror_md5 = audited_md5 THEN 'restore_source'
+             WHEN verdict = 'not_mirrored' AND source_md5 IS NOT NULL AND audited_md5 IS NULL THEN 'copy_to_mirror'
+             ELSE 'review' END AS action
     """
-    return gaps.join(restrict_to(audited, sources).groupBy(*upload).agg(first_md5), OBJECT, "left").selectExpr(
-        "mirror_bucket", "name", "bucket AS source_bucket", "source_md5", "mirror_md5", "audited_md5", action
-    )
+    checksums = ["source_md5", "mirror_md5", "audited_md5", "mirror_audited_md5"]
+    return gaps.selectExpr("mirror_bucket", "name", "source_bucket", *checksums, action)
 
 
 def stale_manifests(listing: DataFrame) -> DataFrame:
@@ -165,9 +169,10 @@ def stale_manifests(listing: DataFrame) -> DataFrame:
     The store reports each manifest's own MD5, which must be that of the manifest an audit would write now.
     Bags that an audit would fail are left out.
     """
-    lines = materialize(manifest_entries(listing).withColumn("line", F.concat("line", F.lit("\n"))))
+    discovered, failed = bags_and_bad_checksums(listing)
+    lines = materialize(manifest_entries(listing, failed).withColumn("line", F.concat("line", F.lit("\n"))))
     digests = digest_groups(lines, BAG, "name")
-    expected = sound_bags(listing).join(digests, BAG, "left").select(
+    expected = without_bags_of(discovered, failed).join(digests, BAG, "left").select(
         *BAG,
         F.concat("bag", F.lit("/" + names.MANIFEST_NAME)).alias("name"),
         F.coalesce("digest", F.lit(EMPTY_FILE_MD5)).alias("expected_md5"),

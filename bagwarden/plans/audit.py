@@ -10,10 +10,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bagwarden.operators.bags import discover_bags, with_given_bags, with_listed_bag
+from bagwarden.operators import routing
+from bagwarden.operators.bags import discover_bags, discover_requested_bags, with_given_bags, with_listed_bag
 from bagwarden.operators.coverage import changed_bags
-from bagwarden.operators.records import BAD_CHECKSUMS, bad_checksums, manifest_line, to_records, without_bags_of
-from bagwarden.operators.routing import bags_for_routing, invalid_events, reached_bags, route_events
+from bagwarden.operators.records import (
+    BAD_CHECKSUMS,
+    bad_checksums,
+    bags_and_bad_checksums,
+    manifest_line,
+    to_records,
+    without_bags_of,
+)
 from bagwarden.operators.skew import restrict_to
 from bagwarden.schemas import BAG, EVENTS, FILE, LONG, RECORDS, RUN, RUN_LOG, schema_of
 from bagwarden.session import materialize
@@ -32,7 +39,7 @@ class AuditStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, manifest_root: str | None = None) -> None:
-        self.history = AppendTable(spark, table_path(root, "file_records"), RECORDS)
+        self.history = AppendTable(spark, table_path(root, "file_records"), RECORDS, sort_by=FILE)
         self.run_log = AppendTable(spark, table_path(root, "run_log"), FINISHED_RUNS)
         self.bad_checksums = AppendTable(spark, table_path(root, "bad_checksums"), BAD_CHECKSUMS)
         self.invalid_events = AppendTable(spark, table_path(root, "invalid_events"), EVENTS)
@@ -60,28 +67,39 @@ def audit_name(run_time: datetime) -> str:
 
 def audit_buckets(listing: DataFrame, store: AuditStore, run_time: datetime) -> Audit:
     """Audit every bag that discovery finds. A bag with a bad checksum fails alone and keeps its old manifest."""
-    return _audit(materialize(discover_bags(listing)), with_listed_bag(listing), store, run_time)
+    bags, bad = bags_and_bad_checksums(listing)
+    return _audit(materialize(bags), with_listed_bag(listing), bad, store, run_time)
+
+
+def audit_subtrees(requests: DataFrame, listing: DataFrame, store: AuditStore, run_time: datetime) -> Audit:
+    """Audit the bags found from each ``(bucket, start_prefix)``, each once; the empty prefix is the whole bucket.
+
+    Starting below a payload or pseudo bag reaches the bags that it hides. There is a run for each request and bag.
+    """
+    found = materialize(discover_requested_bags(listing, materialize(requests)))
+    audit = audit_bags(found, listing, store, run_time)
+    return Audit(audit.records, found.join(audit.runs, BAG), audit.bad_checksums)
 
 
 def audit_bags(
     bags: DataFrame, listing: DataFrame, store: AuditStore, run_time: datetime, tolerant: bool = False
 ) -> Audit:
     """Audit the given bags, discovered or not. If ``tolerant``, bad checksums are recorded as null."""
-    bags = materialize(bags.select(*BAG).distinct())
-    return _audit(bags, with_given_bags(listing, bags), store, run_time, tolerant)
+    return _audit_given(materialize(bags.select(*BAG).distinct()), listing, store, run_time, tolerant)
 
 
 def audit_folder(root: str, store: AuditStore, run_time: datetime) -> Audit:
     """Audit the bags of a folder tree from the bytes of its files. Each top folder is a bucket."""
-    return audit_buckets(materialize(scan_folder(store.history.spark, root)), store, run_time)
+    return audit_buckets(materialize(scan_folder(store.history.spark, root, hash_all=False)), store, run_time)
 
 
 def audit_for_events(events: DataFrame, listing: DataFrame, store: AuditStore, run_time: datetime) -> Audit:
     """Audit each bag that the events reach, once. Its run also tells its ``events`` and ``last_event_time``."""
-    store.invalid_events.extend_series(invalid_events(events), "events", ["event_id"])
-    discovered = materialize(bags_for_routing(events, listing))
-    reached = materialize(reached_bags(route_events(events, discovered), discovered))
-    audit = _audit(reached, with_given_bags(listing, reached), store, run_time)
+    triaged = routing.triage_events(events)
+    store.invalid_events.extend_series(routing.invalid_events(triaged), "events", ["event_id"])
+    discovered = materialize(routing.bags_for_routing(triaged, listing))
+    reached = materialize(routing.reached_bags(routing.route_events(triaged, discovered), discovered))
+    audit = _audit_given(reached, listing, store, run_time)
     return Audit(audit.records, audit.runs.join(reached, BAG), audit.bad_checksums)
 
 
@@ -127,7 +145,17 @@ def _other_runs(known_runs: DataFrame, store: AuditStore, run_time: datetime) ->
     return runs
 
 
-def _audit(bags: DataFrame, files: DataFrame, store: AuditStore, run_time: datetime, tolerant: bool = False) -> Audit:
+def _audit_given(
+    bags: DataFrame, listing: DataFrame, store: AuditStore, run_time: datetime, tolerant: bool = False
+) -> Audit:
+    """Select the files of the distinct ``bags`` once, and audit those."""
+    files = materialize(with_given_bags(listing.drop("id"), bags))
+    return _audit(bags, files, bad_checksums(files), store, run_time, tolerant)
+
+
+def _audit(
+    bags: DataFrame, files: DataFrame, bad: DataFrame, store: AuditStore, run_time: datetime, tolerant: bool = False
+) -> Audit:
     """Commit the audit in four steps, each built from what the steps before it stored.
 
     So a manifest always agrees with the history, even if the listing changed before a restart. The run log
@@ -138,13 +166,13 @@ def _audit(bags: DataFrame, files: DataFrame, store: AuditStore, run_time: datet
     begun_before = store.bad_checksums.has_series(name)
     if begun_before:
         unfinished = materialize(without_bags_of(bags, store.run_log.read_series(name)))
-        files = restrict_to(files, unfinished)
+        files, bad = restrict_to(files, unfinished), restrict_to(bad, unfinished)
 
     def stored(table: AppendTable, of_bags: DataFrame) -> DataFrame:
         rows = table.read_series(name)
         return restrict_to(rows, of_bags) if begun_before else rows
 
-    store.bad_checksums.extend_series(bad_checksums(files).withColumn("fixity_date", F.lit(run_time)), name, BAG)
+    store.bad_checksums.extend_series(bad.withColumn("fixity_date", F.lit(run_time)), name, BAG)
     bad = stored(store.bad_checksums, unfinished)
     sound_bags = without_bags_of(unfinished, bad)
 

@@ -100,7 +100,10 @@ def score_bags(model: PipelineModel, activity: DataFrame, cut: datetime, horizon
 
 
 def backtest(records: DataFrame, cut: datetime, end: datetime, model_path: str) -> Backtest:
-    """Train on the records before ``cut``, save the model to a new path, and test it from ``cut`` to ``end``."""
+    """Train on the records before ``cut``, save the model to a new path, and test it from ``cut`` to ``end``.
+
+    The outcome is stored with the model, as JSON in its folder ``quality``.
+    """
     activity = materialize(run_activity(records))
     model = train_model(activity, cut, end - cut)
     model.save(model_path)
@@ -111,5 +114,14 @@ def backtest(records: DataFrame, cut: datetime, end: datetime, model_path: str)
         return BinaryClassificationEvaluator().evaluate(ranked)
 
     result = Backtest(predictions, area_under_roc("probability"), area_under_roc("past_changes"))
+    quality = predictions.agg(
+        F.lit(cut).alias("cut"),
+        F.lit(end).alias("end"),
+        F.count("*").alias("bags"),
+        F.count_if("changed").alias("changed_bags"),
+        F.lit(result.area_under_roc).alias("area_under_roc"),
+        F.lit(result.baseline_area_under_roc).alias("baseline_area_under_roc"),
+    )
+    quality.write.option("timeZone", "UTC").json(f"{model_path}/quality")
     log.info("area under ROC: %.3f, past changes alone: %.3f", result.area_under_roc, result.baseline_area_under_roc)
     return result

@@ -1,15 +1,18 @@
-"""Loading exported histories and inventories into tables, without losing a row on the way."""
+"""Loading exported histories, events and inventories into tables, without losing a row on the way."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bagwarden.functions.checksums import CRC32C_BYTES, MD5_BYTES, to_hex
-from bagwarden.schemas import LISTING, LONG, RECORDS, TEXT, schema_of
+from bagwarden.operators.skew import lookup_join
+from bagwarden.schemas import EVENTS, LISTING, LONG, RECORDS, TEXT, schema_of
 from bagwarden.session import materialize
-from bagwarden.sources.exports import read_history_lines, read_inventory
+from bagwarden.sources.exports import parse_event_lines, read_history_lines, read_inventory
 from bagwarden.sources.stored import AppendTable
+from bagwarden.sources.text_files import read_lines
 
 QUARANTINED_LINES = schema_of(RECORDS, verdict=TEXT, line=TEXT)
+BAD_EVENT_LINES = schema_of(verdict=TEXT, line=TEXT)
 CHECKED_LISTING = schema_of(LISTING, copies=LONG, verdict=TEXT)
 
 
@@ -38,6 +41,27 @@ def import_history(path: str, history: AppendTable, quarantine: AppendTable, bat
     return accepted.unionByName(quarantine.read(batch).drop("line"))
 
 
+def import_events(path: str, events: AppendTable, quarantine: AppendTable, batch: str) -> DataFrame:
+    """Add the events in the JSON lines at ``path`` to ``events``, each once, even across imports.
+
+    Return every line's event with its ``verdict``. One line of each event is ``accepted`` and its others are
+    ``redelivered``. Those that are ``unreadable`` or ``incomplete`` go to ``quarantine`` with their text, once
+    per ``batch`` name.
+    """
+    lines = materialize(
+        parse_event_lines(read_lines(events.spark, path)).withColumns(
+            {"line": F.expr("if(fault IS NULL, NULL, line)"), "line_id": F.monotonically_increasing_id()}
+        )
+    )
+    sound, faulty = lines.where("fault IS NULL"), lines.where("fault IS NOT NULL").withColumnRenamed("fault", "verdict")
+    first_lines = sound.groupBy("event_id").agg(F.min("line_id").alias("first_id"))
+    verdict = F.expr("if(line_id = first_id, 'accepted', 'redelivered')").alias("verdict")
+    judged = lookup_join(sound, first_lines, ["event_id"]).select(*EVENTS.names, verdict)
+    quarantine.append(faulty, batch)
+    events.extend_series(judged.where("verdict = 'accepted'"), "events", ["event_id"])
+    return judged.union(faulty.select(*judged.columns))
+
+
 def import_listing(path: str, listings: AppendTable, batch: str) -> DataFrame:
     """Store the CSV inventory at ``path`` as ``batch``: each object once, with its ``copies`` and ``verdict``."""
 

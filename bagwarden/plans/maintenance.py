@@ -9,6 +9,7 @@ from bagwarden.functions.columns import set_fingerprint
 from bagwarden.operators.history_checks import RECORDED_VALUES
 from bagwarden.operators.holdings import current_checksums
 from bagwarden.operators.operations import OPERATIONS, operations_in_runs
+from bagwarden.operators.pruning import prefilter
 from bagwarden.operators.runs import distinct_runs, in_bag_order, in_sequence, run_mentions
 from bagwarden.operators.skew import broadcast_if_small, lookup_join, restrict_to
 from bagwarden.schemas import BAG, FILE, LONG, RECORDS, RUN, RUN_LOG, TEXT, TIME, schema_of
@@ -54,13 +55,14 @@ class CurrentFiles:
 class StoredOperations:
     """A history that grows in deliveries, and a table that always holds its file operations.
 
-    A delivery can change only its own runs and the run after each of them. Only those are recomputed and
-    rewritten, whether the delivery is on time or late. ``delivery`` tells since when a row has been there.
+    A delivery can change only its own runs and the run after each of them. Only those are read, recomputed and
+    rewritten, whether the delivery is on time or late; all three tables are sorted by run to that end.
+    ``delivery`` tells since when a row has been there.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.history = AppendTable(spark, table_path(root, "file_records"), RECORDS)
-        self.runs = AppendTable(spark, f"{root}/runs", schema_of(RUN_LOG, delivery=LONG))
+        self.history = AppendTable(spark, table_path(root, "file_records"), RECORDS, sort_by=RUN)
+        self.runs = AppendTable(spark, f"{root}/runs", schema_of(RUN_LOG, delivery=LONG), sort_by=RUN)
         self.operations = KeyedTable(spark, f"{root}/operations", schema_of(OPERATIONS, delivery=LONG), RUN)
 
     def apply_all(self, deliveries: Iterable[DataFrame]) -> DataFrame:
@@ -80,7 +82,8 @@ class StoredOperations:
 
         runs = materialize(self._runs_around(self.runs.read(batch).select(*BAG).distinct(), number))
         affected = runs.where("affected_date IS NOT NULL").select(*RUN)
-        fresh = operations_in_runs(self.history.read(), broadcast_if_small(runs), own_date="affected_date")
+        nearby = prefilter(self.history.read(), runs, *RUN)
+        fresh = operations_in_runs(nearby, broadcast_if_small(runs), own_date="affected_date")
 
         # Only late or split runs have rows in the table already, so this side is usually tiny.
         earlier = materialize(self.operations.read(affected)).alias("earlier")
@@ -96,7 +99,8 @@ class StoredOperations:
         def delivered_between(first: int, last: int) -> Column:
             return F.bool_or("delivered").over(order.rowsBetween(first, last))
 
-        runs = restrict_to(self.runs.read(), bags).groupBy(*RUN).agg((F.max("delivery") == number).alias("delivered"))
+        mentions = restrict_to(prefilter(self.runs.read(), bags, *BAG), bags)
+        runs = mentions.groupBy(*RUN).agg((F.max("delivery") == number).alias("delivered"))
         return (
             in_sequence(runs)
             .select(

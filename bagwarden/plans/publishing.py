@@ -1,12 +1,13 @@
 """Writing manifests without recording a run."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bagwarden.functions.names import STANDARD_MANIFEST_NAME
-from bagwarden.operators.records import manifest_entries, sound_bags, standard_manifest_entries, unexportable_files
+from bagwarden.operators import records
 from bagwarden.schemas import BAG
 from bagwarden.session import materialize
 from bagwarden.sources.manifest_files import ManifestFolder
@@ -20,12 +21,15 @@ class StandardExport:
     """The numbered lines of the exported manifests, as read back."""
     skipped: DataFrame
     """The bags that got no manifest, with their number of ``unusable_files`` and the first of these."""
+    report_path: str
+    """The Parquet folder in which ``skipped`` is stored."""
 
 
 def publish_manifests(listing: DataFrame, root: str) -> DataFrame:
     """Replace the manifest of every discovered bag whose checksums are sound, and describe each as read back."""
-    entries = materialize(manifest_entries(listing))
-    with_empty_bags = entries.unionByName(sound_bags(listing), allowMissingColumns=True)
+    discovered, failed = records.bags_and_bad_checksums(listing)
+    entries = materialize(records.manifest_entries(listing, failed))
+    with_empty_bags = entries.unionByName(records.without_bags_of(discovered, failed), allowMissingColumns=True)
     bags = materialize(with_empty_bags.groupBy(*BAG).agg(F.count("name").alias("files")))
     folder = ManifestFolder(listing.sparkSession, root)
     folder.publish(entries, bags.where("files = 0"))
@@ -34,13 +38,19 @@ def publish_manifests(listing: DataFrame, root: str) -> DataFrame:
 
 
 def export_standard_manifests(listing: DataFrame, root: str) -> StandardExport:
-    """Write each true bag's manifest in the RFC 8493 layout, which other archives' tools can validate."""
-    entries = materialize(standard_manifest_entries(listing))
+    """Write each true bag's manifest in the RFC 8493 layout, which other archives' tools can validate.
+
+    Each export stores the bags that it skipped in a new folder below ``root/_reports``.
+    """
+    entries = materialize(records.standard_manifest_entries(listing))
     folder = ManifestFolder(listing.sparkSession, root, STANDARD_MANIFEST_NAME)
     folder.publish(entries)
     skipped = (
-        unexportable_files(listing)
+        records.unexportable_files(listing)
         .groupBy(*BAG)
         .agg(F.count("*").alias("unusable_files"), F.min("name").alias("first_unusable"))
     )
-    return StandardExport(folder.read_lines(entries.select(*BAG).distinct()), skipped)
+    report_path = f"{folder.root.uri}/_reports/skipped-bags-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    skipped.write.parquet(report_path)
+    stored = listing.sparkSession.read.schema(skipped.schema).parquet(report_path)
+    return StandardExport(folder.read_lines(entries.select(*BAG).distinct()), stored, report_path)

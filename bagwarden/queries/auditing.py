@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bagwarden.operators import records, runs
+from bagwarden.operators import bags, records, runs
 from bagwarden.plans import audit, publishing
 from bagwarden.plans.summaries import log_totals
 from bagwarden.queries.defaults import RUN_TIME
@@ -23,6 +23,15 @@ def scheduled_bucket_audit(spark: SparkSession, data_dir: str, run_time: datetim
     return audit.audit_buckets(listing, _new_store(spark), run_time).records
 
 
+def subtree_audit(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Audit every bucket and every subtree that hides bags, and return how each request's bags fared."""
+    listing = read_table(spark, data_dir, "bucket_objects")
+    whole_buckets = listing.selectExpr("bucket", "'' AS start_prefix")
+    requests = whole_buckets.union(bags.discover_hidden_bags(listing).select("bucket", "start_prefix")).distinct()
+    reports = audit.audit_subtrees(requests, listing, _new_store(spark), run_time).runs
+    return reports.select("bucket", "start_prefix", "bag", "status", "records", "bytes", "fixity_date")
+
+
 def event_triggered_audit(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Audit each bag that the events reach, once, and return how each fared."""
     events, listing = read_tables(spark, data_dir, "object_events", "bucket_objects")
@@ -58,7 +67,7 @@ def export_standard_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each bag's manifest in the RFC 8493 layout, and return their lines as read back."""
     listing = read_table(spark, data_dir, "bucket_objects")
     export = publishing.export_standard_manifests(listing, new_work_folder(spark, "manifests"))
-    log_totals("skipped bags", export.skipped, None, "unusable_files")
+    log_totals(f"skipped bags, listed in {export.report_path}", export.skipped, None, "unusable_files")
     return export.lines
 
 

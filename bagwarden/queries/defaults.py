@@ -1,6 +1,7 @@
 """The reporting period and audit time that the ready-made queries use unless told otherwise."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 YEAR = 2024
 RUN_TIME = datetime(2025, 1, 1, 8, tzinfo=UTC)
+GRACE = timedelta(hours=24)

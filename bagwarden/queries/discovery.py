@@ -44,7 +44,7 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bag to audit for each event: by its path, else a contained bag name, else all bags."""
     events, objects = read_tables(spark, data_dir, "object_events", "bucket_objects")
-    return routing.route_events(events, bags.discover_bags(objects)).drop("event_time")
+    return routing.route_events(routing.triage_events(events), bags.discover_bags(objects)).drop("event_time")
 
 
 def route_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:

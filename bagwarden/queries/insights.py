@@ -38,5 +38,5 @@ def predict_bag_changes(
 
 
 def unusual_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that look like mass deletion, mass overwriting or tampering, given their bag's past."""
+    """Runs that look like mass deletion, mass overwriting or tampering, against their bag's other runs."""
     return anomalies.unusual_runs(*read_tables(spark, data_dir, "file_records", "run_log"))

@@ -5,7 +5,9 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from bagwarden.operators import bags, coverage, history_checks, verification
-from bagwarden.queries.defaults import YEAR
+from bagwarden.plans.repairs import Backfill, ManifestReconciliation
+from bagwarden.queries.defaults import GRACE, YEAR
+from bagwarden.session import new_work_folder
 from bagwarden.sources.tables import read_table, read_tables
 
 
@@ -83,13 +85,25 @@ def unrecorded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_scheduled_audits(
-    spark: SparkSession, data_dir: str, year: int = YEAR, grace: timedelta = timedelta(hours=24)
+    spark: SparkSession, data_dir: str, year: int = YEAR, grace: timedelta = GRACE
 ) -> DataFrame:
     """The monthly audits that each bag should have had and didn't."""
     buckets, records, run_log = read_tables(spark, data_dir, "archive_buckets", "file_records", "run_log")
     return coverage.missed_scheduled_audits(buckets, records, run_log, year, grace)
 
 
+def backfill_missed_audits(spark: SparkSession, data_dir: str, year: int = YEAR, grace: timedelta = GRACE) -> DataFrame:
+    """Reconstruct the records of each missed scheduled audit from the store's versions, and return them."""
+    tables = "archive_buckets", "file_records", "run_log", "bucket_objects", "archived_objects"
+    return Backfill(spark, new_work_folder(spark, "backfill")).run(*read_tables(spark, data_dir, *tables), year, grace)
+
+
+def reconcile_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each stored manifest disagrees with the records of the run that wrote it."""
+    tables = read_tables(spark, data_dir, "stored_manifests", "file_records", "run_log")
+    return ManifestReconciliation(spark, new_work_folder(spark, "reconciliation")).run(*tables, "check")
+
+
 def event_audit_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each change waited until its bag was audited."""
     return coverage.event_audit_lag(*read_tables(spark, data_dir, "object_events", "file_records", "run_log"))

@@ -2,25 +2,29 @@
 WITH runs AS (
     SELECT *, lead(fixity_date) OVER (PARTITION BY bucket, bag ORDER BY fixity_date) AS next_date FROM known_runs),
 states AS (
-    SELECT DISTINCT ON (bucket, bag, file_name, fixity_date) *
+    SELECT bucket, bag, file_name, fixity_date, next_date, max(file_updated_date) AS updated,
+           if(count(DISTINCT file_md5sum) = 1, max(file_md5sum), NULL) AS md5
     FROM file_records JOIN runs USING (bucket, bag, fixity_date)
     WHERE file_name IS NOT NULL AND file_md5sum IS NOT NULL
-    ORDER BY file_md5sum DESC, file_updated_date DESC NULLS LAST),
+    GROUP BY ALL),
+neighbours AS (
+    SELECT s.*,
+           arg_min(o, o.fixity_date) FILTER (o.fixity_date > s.fixity_date) AS later,
+           arg_max(o, o.fixity_date) FILTER (o.fixity_date < s.fixity_date AND o.md5 IS NOT NULL) AS known,
+           count(*) FILTER (o.next_date = s.fixity_date) > 0 AS stayed
+    FROM states s JOIN states o ON o.bucket = s.bucket AND o.bag = s.bag AND o.file_name = s.file_name
+    GROUP BY ALL),
 fates AS (
-    SELECT s.bucket, s.bag, s.next_date AS fixity_date,
-           CASE WHEN later.fixity_date IS DISTINCT FROM s.next_date
-                    THEN if(later.file_updated_date = s.file_updated_date, NULL, 'mass_deletion')
-                WHEN later.file_md5sum != s.file_md5sum
-                    THEN if(later.file_updated_date <= s.file_updated_date, 'tampering', 'mass_overwrite') END AS fate,
-           unnest(['mass_deletion', 'mass_overwrite', 'tampering']) AS finding
-    FROM states s
-    ASOF LEFT JOIN states later
-        ON later.bucket = s.bucket AND later.bag = s.bag AND later.file_name = s.file_name
-        AND s.fixity_date < later.fixity_date
-    WHERE s.next_date IS NOT NULL),
+    SELECT bucket, bag, next_date AS fixity_date, true AS held,
+           if(later.fixity_date = next_date OR later.updated = updated, NULL, 'mass_deletion') AS fate
+    FROM neighbours WHERE next_date IS NOT NULL
+    UNION ALL
+    SELECT bucket, bag, fixity_date, NOT stayed,
+           if(md5 != known.md5, if(updated <= known.updated, 'tampering', 'mass_overwrite'), NULL)
+    FROM neighbours WHERE stayed OR updated <= known.updated),
 counts AS (
-    SELECT bucket, bag, fixity_date, finding, count(*) AS n, count(*) FILTER (fate = finding) AS k
-    FROM fates GROUP BY ALL),
+    SELECT bucket, bag, fixity_date, finding, count(*) FILTER (held) AS n, count(*) FILTER (fate = finding) AS k
+    FROM (SELECT *, unnest(['mass_deletion', 'mass_overwrite', 'tampering']) AS finding FROM fates) GROUP BY ALL),
 shares AS (
     SELECT *, k / n AS share,
            (sum(k) OVER of_bag - k + 50 * ((sum(k) OVER of_bucket + 0.5::DOUBLE) / (sum(n) OVER of_bucket + 1)))

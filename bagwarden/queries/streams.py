@@ -28,7 +28,7 @@ def stream_current_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_overwrite_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that put different bytes under an audited file's name."""
-    history = partial(read_table, spark, data_dir, "file_records")
+    history = stream_table(spark, data_dir, "file_records")
     job = OverwriteAlerts(spark, new_work_folder(spark, "overwrite-alerts"), history)
     return job.catch_up(stream_table(spark, data_dir, "object_events"))
 

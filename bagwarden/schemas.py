@@ -61,6 +61,8 @@ CONTENTS = schema_of(bucket=TEXT, name=TEXT, updated=TIME, content=BinaryType())
 
 DEPOSITS = schema_of(deposit_id=LONG, bucket=TEXT, bag=TEXT, received_at=TIME, body=TEXT)
 
+STORED_MANIFESTS = schema_of(bucket=TEXT, name=TEXT, size=LONG, updated=TIME, md5_hash=TEXT, body=TEXT)
+
 BUCKETS = schema_of(bucket=TEXT, topic=TEXT, audit_schedule=TEXT, change_triggers=FLAG, mirror_of=TEXT)
 
 TABLES = {
@@ -71,5 +73,6 @@ TABLES = {
     "archived_objects": ARCHIVED_OBJECTS,
     "object_contents": CONTENTS,
     "deposit_manifests": DEPOSITS,
+    "stored_manifests": STORED_MANIFESTS,
     "archive_buckets": BUCKETS,
 }

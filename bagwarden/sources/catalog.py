@@ -18,12 +18,15 @@ def set_up_catalog(spark: SparkSession, database: str, history_path: str, table:
     """Create the database, the history table at ``history_path`` and both views, each unless it exists.
 
     Rows appended through the returned table show in the views at once. Other sessions that have already
-    read the table see them after ``REFRESH TABLE``.
+    read the table see them after ``REFRESH TABLE``. The catalog reads whatever files are in place, so on object
+    storage it may show the first rows of a batch before the last.
     """
     records = qualified_name(database, table)
     history = AppendTable(spark, history_path, RECORDS, catalog_name=records)
     history.folder.make_folder()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified_name(database)}")
+    # Left to itself, the database would get a folder in the warehouse, which by default only this machine has.
+    location = (history.folder / "_database").uri.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {qualified_name(database)} LOCATION '{location}'")
     if not spark.catalog.tableExists(records):
         spark.catalog.createTable(records, history.folder.uri, "parquet", RECORDS, recursiveFileLookup="true")
     for view, text in VIEWS.items():

@@ -1,10 +1,15 @@
-"""The text formats in which histories and listings are exchanged: JSON lines and CSV."""
+"""The text formats in which histories, events and listings are exchanged: JSON lines and CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from bagwarden.functions.messages import STRICT_JSON
-from bagwarden.schemas import FLAG, LISTING, RECORDS, TEXT, schema_of
+from bagwarden.functions.messages import STRICT_JSON, is_json
+from bagwarden.schemas import EVENTS, LISTING, LONG, RECORDS, TEXT, TIME, schema_of
+from bagwarden.sources.text_files import hidden_files, read_lines
+
+_CONTEXT = schema_of(event_id=LONG, event_time=TIME, bucket=TEXT, event_type=TEXT, resource=schema_of(name=TEXT))
+_EVENT_LINE = schema_of(event=schema_of(data=TEXT, attributes=EVENTS["attributes"].dataType), context=_CONTEXT)
 
 # Neither a compressed file nor CSV with line breaks in its values can be split among readers, so files stay small.
 _WRITING = {"maxRecordsPerFile": 250_000, "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -26,20 +31,41 @@ def write_history_lines(records: DataFrame, path: str, compression: str | None =
 
 def read_history_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: the record's columns, whether it was ``readable``, and the ``line`` itself."""
-    # Inside an envelope, a line with anything after its first value fails instead of losing the rest.
+    parsed = _parse(read_lines(spark, path), RECORDS)
+    return parsed.select("value.*", F.isnotnull("value").alias("readable"), "line")
+
+
+def write_event_lines(events: DataFrame, path: str) -> None:
+    """Write the events to the new folder ``path``, each as a JSON object with its ``event`` and its ``context``."""
+    resource = F.struct(F.col("resource_name").alias("name")).alias("resource")
+    context = F.struct("event_id", "event_time", "bucket", "event_type", resource).alias("context")
+    events.select(F.struct("data", "attributes").alias("event"), context).write.options(**_WRITING).json(path)
+
+
+def parse_event_lines(lines: DataFrame) -> DataFrame:
+    """Add to each ``line`` the columns of its event, and its ``fault`` if any. Works on streams too.
+
+    A line is ``unreadable`` unless it is one JSON object of the declared types, and ``incomplete`` if it lacks a
+    value of its context. Either leaves the event's columns null.
+    """
+    fields = ["event_id", "event_time", "bucket", "event_type", "resource.name"]
+    context = [F.col(f"value.context.{field}") for field in fields]
+    fault = F.when(F.isnull("value"), "unreadable").when(F.greatest(*map(F.isnull, context)), "incomplete")
+    values = zip([*context, F.col("value.event.data"), F.col("value.event.attributes")], EVENTS.names, strict=True)
+    columns = (F.when(F.isnull("fault"), value).alias(name) for value, name in values)
+    return _parse(lines, _EVENT_LINE).withColumn("fault", fault).select(*columns, "fault", "line")
+
+
+def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Each ``line`` with its ``value``, which is null unless the line is exactly one JSON object that fits."""
+    # At the top level, the parser would accept an array of objects too.
     envelope = F.from_json(
-        F.concat(F.lit('{"record":'), "line", F.lit(',"end":true}')),
-        schema_of(record=RECORDS, end=FLAG, error=TEXT),
+        F.when(F.is_valid_utf8("line") & is_json("line"), F.concat(F.lit('{"value":'), "line", F.lit("}"))),
+        schema_of(value=schema, error=TEXT),
         {**STRICT_JSON, "timeZone": "UTC", "columnNameOfCorruptRecord": "error"},
     )
-    return (
-        spark.read.text(path)
-        .toDF("line")
-        .select("line", F.inline(F.array(envelope)))
-        .withColumn("readable", F.expr("error IS NULL AND end IS NOT NULL AND record IS NOT NULL"))
-        .withColumn("record", F.expr("if(readable, record, NULL)"))
-        .select("record.*", "readable", "line")
-    )
+    parsed = lines.select("line", F.inline(F.array(envelope)))
+    return parsed.selectExpr("line", "if(error IS NULL, value, NULL) AS value")
 
 
 def write_inventory(listing: DataFrame, path: str, compression: str | None = None) -> None:
@@ -48,8 +74,13 @@ def write_inventory(listing: DataFrame, path: str, compression: str | None = Non
 
 
 def read_inventory(spark: SparkSession, path: str) -> DataFrame:
-    """A listing from CSV files. Empty checksums become null; a wrong header or a malformed row fails the job."""
+    """A listing from CSV files. Empty checksums become null.
+
+    A wrong header or a malformed row fails the job, and so does a file that Spark would skip for its name.
+    """
+    if hidden := hidden_files(spark, path):
+        raise ValueError(f"inventory files and folders must not start with '_' or '.': {', '.join(hidden)}")
     reader = spark.read.schema(LISTING).options(
         **_CSV, multiLine="true", timeZone="UTC", enforceSchema="false", mode="FAILFAST"
     )
-    return reader.csv(path).fillna("", ["bucket", "name", "id"])
+    return reader.csv(path, recursiveFileLookup=True).fillna("", ["bucket", "name", "id"])

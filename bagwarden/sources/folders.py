@@ -25,15 +25,22 @@ DIRECTORIES_PER_TASK = 2000
 FILES_PER_TASK = 10_000
 
 
-def scan_folder(spark: SparkSession, root: str, directories_per_task: int = DIRECTORIES_PER_TASK) -> DataFrame:
+def scan_folder(
+    spark: SparkSession, root: str, directories_per_task: int = DIRECTORIES_PER_TASK, hash_all: bool = True
+) -> DataFrame:
     """A listing of all files in the top folders of ``root``, with checksums computed from their bytes.
 
-    Hidden files count. A file or folder that can't be read fails the job: an audit must not omit it.
+    Hidden files count. A file or folder that can't be read fails the job: an audit must not omit it. Without
+    ``hash_all``, files that are no discovered bag's payload are only read, and their checksums are null.
     """
     uri = SharedPath(spark, root).uri
+    name = F.expr("substr(path, instr(path, '/') + 1)")
+    is_hashed = F.lit(hash_all) | names.is_payload_of(name, names.listed_bag(name)).eqNullSafe(True)
     paths = _list_files(spark, uri, directories_per_task).where("contains(path, '/')")
-    hashed = spread(paths, "path", min_tasks=paths.count() // FILES_PER_TASK).mapInArrow(
-        partial(_hash_files, root=uri), "path string, size long, modified long, md5 string, crc long"
+    hashed = (
+        spread(paths, "path", min_tasks=paths.count() // FILES_PER_TASK)
+        .withColumn("is_hashed", is_hashed)
+        .mapInArrow(partial(_hash_files, root=uri), "path string, size long, modified long, md5 string, crc long")
     )
     return hashed.selectExpr(
         "substring_index(path, '/', 1) AS bucket",
@@ -41,8 +48,8 @@ def scan_folder(spark: SparkSession, root: str, directories_per_task: int = DIRE
         "concat(path, '/', string(modified)) AS id",
         "size",
         "timestamp_micros(modified) AS updated",
-        "base64(unhex(lpad(hex(crc), 8, '0'))) AS crc32c",
-        "base64(unhex(md5)) AS md5_hash",
+        "if(md5 = '', NULL, base64(unhex(lpad(hex(crc), 8, '0')))) AS crc32c",
+        "if(md5 = '', NULL, base64(unhex(md5))) AS md5_hash",
     )
 
 
@@ -89,7 +96,7 @@ def _hash_files(batches: Batches, root: str) -> Batches:
 
     pending, held_bytes = [], 0
     for row in rows_of(batches):
-        file, tail = _read_file(folder, row["path"], crc)
+        file, tail = _read_file(folder, row["path"], crc if row["is_hashed"] else None)
         pending.append((file, tail))
         held_bytes += len(tail) + len(row["path"])
         if held_bytes >= CHUNK_BYTES:
@@ -99,16 +106,21 @@ def _hash_files(batches: Batches, root: str) -> Batches:
         yield finish(pending)
 
 
-def _read_file(folder: TaskFolder, path: str, crc: Crc32c) -> tuple[dict, bytes]:
-    """Read a file once, in chunks. Return its row, whose CRC still lacks the last chunk, and that chunk."""
+def _read_file(folder: TaskFolder, path: str, crc: Crc32c | None) -> tuple[dict, bytes]:
+    """Read a file once, in chunks. Return its row, whose CRC still lacks the last chunk, and that chunk.
+
+    Without ``crc`` nothing is hashed, and the row's MD5 is empty.
+    """
     md5, size, crc_so_far, tail = hashlib.md5(usedforsecurity=False), 0, 0, b""
     for chunk in folder.chunks(path):
-        if tail:
-            [crc_so_far] = crc.checksums([tail], [crc_so_far])
-        md5.update(chunk)
-        size, tail = size + len(chunk), chunk
-    modified = folder.info(path).mtime_ns // 1000
-    return {"path": path, "size": size, "modified": modified, "md5": md5.hexdigest(), "crc": crc_so_far}, tail
+        size += len(chunk)
+        if crc is not None:
+            if tail:
+                [crc_so_far] = crc.checksums([tail], [crc_so_far])
+            md5.update(chunk)
+            tail = chunk
+    modified, digest = folder.info(path).mtime_ns // 1000, "" if crc is None else md5.hexdigest()
+    return {"path": path, "size": size, "modified": modified, "md5": digest, "crc": crc_so_far}, tail
 
 
 def write_folder(contents: DataFrame, root: str) -> DataFrame:

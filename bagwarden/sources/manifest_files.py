@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bagwarden.functions.names import MANIFEST_NAME, MAX_SEGMENT_BYTES, STANDARD_MANIFEST_NAME
+from bagwarden.functions.names import MANIFEST_NAME, MAX_SEGMENT_BYTES
 from bagwarden.schemas import BAG, LONG, TEXT, schema_of
 from bagwarden.session import materialize, spread
 from bagwarden.sources.paths import SharedPath
@@ -31,26 +31,23 @@ ship_with_tasks(__name__)
 ESCAPE_FOLDER = "%escaped"
 BLOCK_BYTES = 16 << 20
 
-_MAX_PATH_BYTES = 3000
-_RESERVED_SEGMENTS = {"", ".", "..", MANIFEST_NAME, STANDARD_MANIFEST_NAME}
-
 _PIECES = schema_of(path=TEXT, range_no=LONG, piece=TEXT)
 _BLOCKS = schema_of(bucket=TEXT, bag=TEXT, start=LONG)
 
 
-def manifest_path(bucket: str, bag: str, file_name: str = MANIFEST_NAME) -> str:
-    """Where a bag's manifest lies below the manifests' root: ``bucket/bag/file_name``.
+def manifest_path(root: TaskFolder, bucket: str, bag: str, file_name: str = MANIFEST_NAME) -> str:
+    """Where a bag's manifest lies below ``root``: ``bucket/bag/file_name``.
 
-    If folders can't hold that name, or it could clash with another bag's, a hash of it is used instead.
+    If that file system can't hold the name, or it could clash with another bag's, a hash of it is used instead.
     """
     segments = [bucket, *bag.split("/")]
     path = "/".join([*segments, file_name])
     if (
-        all(s not in _RESERVED_SEGMENTS and len(s.encode()) <= MAX_SEGMENT_BYTES for s in segments)
+        all(s not in ("", ".", "..", file_name) and len(s.encode()) <= MAX_SEGMENT_BYTES for s in segments)
         and bucket != ESCAPE_FOLDER
         and "/" not in bucket
         and "\0" not in path
-        and len(path.encode()) <= _MAX_PATH_BYTES
+        and len(path.encode()) <= root.path_room
     ):
         return path
     identity = hashlib.sha256(f"{len(bucket)}:{bucket}{bag}".encode()).hexdigest()
@@ -128,7 +125,8 @@ def _write_range(batches: Batches, root: str, staging: str, file_name: str) -> B
         if len(edges) == 2:
             inner = edges.pop()
             folder.move(inner["piece"], inner["path"])
-        edges.append({"path": manifest_path(*bag, file_name), "range_no": range_no, "piece": f"{attempt}/{number}"})
+        path = manifest_path(folder, *bag, file_name)
+        edges.append({"path": path, "range_no": range_no, "piece": f"{attempt}/{number}"})
         with folder.create(edges[-1]["piece"]) as file:
             for _, text in parts:
                 file.write(text)
@@ -154,7 +152,7 @@ def _describe(batches: Batches, root: str, file_name: str) -> Batches:
         sizes, digests = [], []
         for row in batch.select(BAG).to_pylist():
             md5, size = hashlib.md5(usedforsecurity=False), 0
-            for chunk in folder.chunks(manifest_path(**row, file_name=file_name)):
+            for chunk in folder.chunks(manifest_path(folder, **row, file_name=file_name)):
                 md5.update(chunk)
                 size += len(chunk)
             sizes.append(size)
@@ -166,7 +164,7 @@ def _block_starts(batches: Batches, root: str, file_name: str, block_bytes: int)
     folder = TaskFolder(root)
 
     def starts(bag: dict) -> range:
-        info = folder.info(manifest_path(**bag, file_name=file_name))
+        info = folder.info(manifest_path(folder, **bag, file_name=file_name))
         if not info.is_file:
             raise FileNotFoundError(info.path)
         return range(0, info.size, block_bytes)
@@ -179,7 +177,7 @@ def _read_blocks(batches: Batches, root: str, file_name: str, block_bytes: int)
 
     def blocks() -> Iterator[dict]:
         for block in rows_of(batches):
-            path = manifest_path(block["bucket"], block["bag"], file_name)
+            path = manifest_path(folder, block["bucket"], block["bag"], file_name)
             if text := _lines_starting_in(folder, path, block["start"], block_bytes):
                 yield {**block, "lines": text.count("\n"), "text": text.removesuffix("\n")}
 

@@ -1,5 +1,6 @@
 """Paths on the file systems that Spark reads and writes, for the bookkeeping between its jobs."""
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,14 +13,22 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        unqualified = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
+        unqualified = self._new_path(str(path))
         self._fs = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(unqualified)
         self.uri: str = self._path.toString()
-        self.name = self.uri.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self.uri}/{name}")
+        child = copy.copy(self)
+        child.uri = f"{self.uri.removesuffix('/')}/{name}"
+        child._path = self._new_path(child.uri)
+        return child
+
+    @property
+    def name(self) -> str:
+        """What follows the last slash."""
+        return self.uri.rpartition("/")[2]
 
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
@@ -33,16 +42,39 @@ class SharedPath:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
+    def make_empty_file(self) -> None:
+        """Make a file without content, which can't be seen half written."""
+        self._fs.create(self._path).close()
+
     def matches(self) -> list[str]:
         """The files and folders that the path matches as a glob pattern."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
+        found = self._fs.globStatus(self._path)
+        if not found:
+            return []
+        # One call for all names, instead of three for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return self._java("scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
     def count_matches(self) -> int:
         """The number of :meth:`matches`, without fetching them."""
         return len(self._fs.globStatus(self._path) or [])
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each entry of the folder, by name; nothing if there is no such folder."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+    def total_bytes(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def copy_to(self, target: "SharedPath") -> None:
+        """Copy this file, overwriting ``target``."""
+        copy_file = self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy_file(self._fs, self._path, target._fs, target._path, False, True, self._fs.getConf())
+
     def rename_to(self, target: "SharedPath") -> None:
-        """Move to a path that must not exist yet."""
+        """Move to a path that must not exist yet. On object storage, a folder moves file by file."""
         self._fs.mkdirs(target._path.getParent())
         # If the target appears at the last moment, Hadoop moves the source into it and reports success.
         if target.exists() or not self._fs.rename(self._path, target._path) or (target / self.name).exists():
@@ -60,16 +92,26 @@ class SharedPath:
 
     def remember(self, name: str, value: str) -> str:
         """Store ``value`` in the file ``name`` of this folder, unless it has one. Return what it holds."""
-        target = self / name
-        if not target.exists():
-            with self.staging_folder() as staging:
-                draft = staging / name
-                writer = self._fs.create(draft._path)
-                writer.writeUTF(value)
-                writer.close()
-                draft.rename_to(target)
-        reader = self._fs.open(target._path)
+        if (stored := self.recall(name)) is not None:
+            return stored
+        with self.staging_folder() as staging:
+            draft = staging / name
+            writer = self._fs.create(draft._path)
+            writer.writeUTF(value)
+            writer.close()
+            draft.rename_to(self / name)
+        return value
+
+    def recall(self, name: str) -> str | None:
+        """The value that :meth:`remember` has stored under ``name``, if any."""
+        file = self / name
+        if not file.exists():
+            return None
+        reader = self._fs.open(file._path)
         try:
             return reader.readUTF()
         finally:
             reader.close()
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)

@@ -1,18 +1,26 @@
 """Parquet tables that jobs change in named batches, each applied whole and at most once.
 
-A batch is written to a hidden folder and then renamed into place. A job that stops leaves nothing visible,
-and a job that is repeated finds its batch there. Like Structured Streaming's own checkpoints, this needs a
-file system that renames folders atomically. Committed files are never changed or removed.
+No step needs an atomic rename of a folder, so the tables can lie in object storage:
+
+1. The rows are written to a hidden draft.
+2. One small file names that draft as the batch's content. From here on, a retry writes no rows.
+3. The draft's files are moved into place, by a retry those that are still missing.
+4. A marker is written last. Only batches with their marker are read.
+
+Files in place are never changed or removed, and all stem from the one chosen draft. So even a reader that knows
+nothing of markers, such as a file stream, never sees a row twice.
 """
 
 import logging
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bagwarden.operators.pruning import Span, prefilter
 from bagwarden.operators.skew import broadcast_if_small, lookup_join, restrict_to
 from bagwarden.schemas import FLAG, LONG, schema_of
 from bagwarden.session import materialize, no_rows
@@ -20,50 +28,92 @@ from bagwarden.sources.paths import SharedPath
 
 log = logging.getLogger(__name__)
 
+MARKER = "_SUCCESS"
+PAGE_ROWS = 512
+
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _SNAPSHOT = "_snapshot"
+_CHANGES = "_changes"
+_NO_EARLY_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# A page is the least that a filtered scan reads, and long names need long bounds to tell pages apart.
+_FINE_INDEX = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.columnindex.truncate.length": 256}
+
+
+def finished_batches(table: SharedPath, pattern: str = "*") -> list[str]:
+    """The folders of the batches that have their marker and whose name matches the glob ``pattern``."""
+    return [marker.removesuffix(f"/{MARKER}") for marker in (table / f"batch-{pattern}/{MARKER}").matches()]
 
 
 class AppendTable:
-    """An append-only table with one subfolder per batch. Any Parquet reader can read ``path/batch-*``."""
+    """An append-only table with one subfolder per batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, catalog_name: str | None = None):
-        """With ``catalog_name``, that catalog table is refreshed after each append."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        catalog_name: str | None = None,
+        sort_by: Sequence[str] = (),
+    ):
+        """With ``catalog_name``, that catalog table is refreshed after each append. With ``sort_by``, files are
+        sorted and finely indexed, so that a filter on those columns reads little more than it finds.
+        """
         self.spark = spark
         self.folder = SharedPath(spark, path)
         self.schema = schema
         self.catalog_name = catalog_name
+        self.sort_by = list(sort_by)
 
     def count_batches(self, pattern: str = "*") -> int:
-        """The number of committed batches whose name matches the glob ``pattern``."""
-        return (self.folder / f"batch-{pattern}").count_matches()
+        """The number of finished batches whose name matches the glob ``pattern``."""
+        return (self.folder / f"batch-{pattern}/{MARKER}").count_matches()
 
-    def read(self, pattern: str | None = None) -> DataFrame:
-        """The rows committed so far, optionally only in the batches whose name matches the glob ``pattern``."""
-        if not self.count_batches(pattern or "*"):
+    def read(self, pattern: str = "*") -> DataFrame:
+        """The rows of the finished batches, optionally only of those whose name matches the glob ``pattern``."""
+        folders = finished_batches(self.folder, pattern)
+        if not folders:
             return no_rows(self.spark, self.schema)
-        paths = (self.folder / f"batch-{pattern}").matches() if pattern else [self.folder.uri]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, batch: str) -> bool:
-        """Add all ``rows`` as ``batch``, or none if any fails. Return False if the table already has it."""
+        """Add all ``rows`` as ``batch``, or none if any fails.
+
+        Return False if an earlier attempt has decided the batch's rows. That one is finished, if it stopped.
+        """
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-': {batch!r}")
-        target = self.folder / f"batch-{batch}"
-        if target.exists():
+        if self.finish(batch):
             log.info("%s already holds the batch %s", self.folder.uri, batch)
             return False
-        with self.folder.staging_folder() as staging:
-            draft = staging / "_rows"
-            rows.select(*self.schema.names).to(self.schema).write.parquet(draft.uri)
-            draft.rename_to(target)
+        draft = self._drafts(batch) / uuid.uuid4().hex
+        rows = rows.select(*self.schema.names).to(self.schema)
+        writer = rows.sortWithinPartitions(*self.sort_by).write.options(**_FINE_INDEX) if self.sort_by else rows.write
+        writer.options(**_NO_EARLY_MARKER).parquet(draft.uri)
+        own = f"{draft.name} {sum(draft.file_sizes().values())}"
+        is_chosen = self._drafts(batch).remember("chosen", own) == own
+        self.finish(batch)
+        return is_chosen
+
+    def finish(self, batch: str) -> bool:
+        """Complete the batch from what is stored, if its rows have been decided. Return whether the table has it."""
+        target = self.folder / f"batch-{batch}"
+        if (target / MARKER).exists():
+            return True
+        chosen = self._drafts(batch).recall("chosen")
+        if chosen is None:
+            return False
+        draft, size = chosen.split()
+        self._move_into_place(self._drafts(batch) / draft, target)
+        if sum(target.file_sizes().values()) != int(size):
+            raise OSError(f"{target.uri} doesn't hold the files that were written for it")
+        (target / MARKER).make_empty_file()
         if self.catalog_name:
             self.spark.catalog.refreshTable(self.catalog_name)
         return True
 
     def has_series(self, series: str) -> bool:
         """Whether :meth:`extend_series` has been called for ``series``."""
-        return self.count_batches(f"{series}.part0") > 0
+        return self.finish(f"{series}.part0")
 
     def read_series(self, series: str) -> DataFrame:
         """The rows that :meth:`extend_series` has added to ``series``."""
@@ -75,21 +125,40 @@ class AppendTable:
         A repeat adds nothing, while jobs that cover different or overlapping keys complete each other.
         """
         parts = self.count_batches(f"{series}.part*")
+        parts += self.finish(f"{series}.part{parts}")
         if parts:
-            stored_keys = self.read_series(series).select(*key).distinct()
-            rows = materialize(lookup_join(rows, stored_keys, key, "left_anti"))
+            rows = materialize(rows)
+            if rows.isEmpty():
+                return
+            stored = prefilter(self.read_series(series), rows.select(*key).distinct(), *key)
+            rows = materialize(lookup_join(rows, stored.select(*key).distinct(), key, "left_anti"))
             if rows.isEmpty():
                 return
         if not self.append(rows, f"{series}.part{parts}"):
             raise FileExistsError(f"another job extended {series} in {self.folder.uri} at the same time")
 
+    def _drafts(self, batch: str) -> SharedPath:
+        return self.folder / f"_drafts/batch-{batch}"
+
+    def _move_into_place(self, draft: SharedPath, target: SharedPath) -> None:
+        if not target.exists():
+            draft.rename_to(target)
+            return
+        in_place = target.file_sizes()
+        for name, size in draft.file_sizes().items():
+            if name not in in_place:
+                (draft / name).rename_to(target / name)
+            elif in_place[name] != size:
+                (draft / name).copy_to(target / name)
+
 
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it brings. It has one writer at a time.
 
-    A merge writes only its own rows, so its cost doesn't grow with the table; reading keeps each key's
-    newest rows. After ``max_batches`` merges, the live rows are rewritten as the start of a new generation
-    folder. Older generations only serve to recognise repeated batches, and may be expired from outside.
+    A merge writes only its own rows, sorted by key, so neither it nor reading some keys costs more as the table
+    grows; reading keeps each key's newest rows. After ``max_batches`` merges, they are folded into the first batch
+    of a new generation folder. The last snapshot is rewritten with them only once they amount to a quarter of it.
+    Generations before that snapshot only serve to recognise repeated batches, and may be expired from outside.
     """
 
     def __init__(
@@ -111,14 +180,22 @@ class KeyedTable:
 
     def has(self, batch: str) -> bool:
         """Whether the batch has been merged."""
-        return (self.folder / f"generation-*/batch-{batch}").count_matches() > 0
+        return (self.folder / f"generation-*/batch-{batch}/{MARKER}").count_matches() > 0
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The live rows as of now, optionally only those matching ``keys``, which has some key columns."""
-        changes = self._generation(self._generation_no())
+    def read(self, keys: DataFrame | None = None, **spans: Span) -> DataFrame:
+        """The live rows as of now, optionally only those that match ``keys`` in the key columns that it has.
+
+        ``spans`` over the columns of ``keys`` tell which values of further key columns are needed; rows with other
+        values may or may not be read.
+        """
+        generation_no, snapshot_no = self._latest_with(_SNAPSHOT, _CHANGES), self._latest_with(_SNAPSHOT)
+        changes = self._generation(generation_no)
         rows, batches = changes.read(), changes.count_batches()
+        if snapshot_no != generation_no:
+            rows, batches = rows.union(self._generation(snapshot_no).read(_SNAPSHOT)), batches + 1
         if batches and keys is not None:
-            rows = restrict_to(rows, keys)
+            equal = [name for name in self.key if name in keys.columns]
+            rows = restrict_to(prefilter(rows, keys, *equal, **spans), keys.select(*equal))
         if batches > 1:
             rows = self._without_outdated(rows)
         return rows.where("NOT _cleared").select(*self.schema.names)
@@ -127,15 +204,31 @@ class KeyedTable:
         """Replace the rows of every key in ``rows`` or ``clear``. Return False if the batch was merged before."""
         if self.has(batch):
             return False
-        generation_no = self._generation_no()
+        generation_no = self._latest_with(_SNAPSHOT, _CHANGES)
         changes = self._generation(generation_no)
         if changes.count_batches() >= self.max_batches:
-            changes = self._generation(generation_no + 1)
-            changes.append(self.read().selectExpr("*", "0L AS _merge_no", "false AS _cleared"), _SNAPSHOT)
+            changes = self._fold(generation_no)
         rows = rows.withColumn("_cleared", F.lit(False))
         if clear is not None:
             rows = rows.unionByName(clear.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
-        return changes.append(rows.withColumn("_merge_no", F.lit(changes.count_batches())), batch)
+        merge_no = changes.count_batches() + changes.count_batches(_CHANGES)
+        return self._write(changes, rows, merge_no, batch)
+
+    def _write(self, generation: AppendTable, rows: DataFrame, merge_no: int, batch: str) -> bool:
+        """Rows that agree in the first two key columns, such as those of a bag, share a file unless they are many."""
+        return generation.append(rows.hint("rebalance", *self.key[:2]).withColumn("_merge_no", F.lit(merge_no)), batch)
+
+    def _fold(self, generation_no: int) -> AppendTable:
+        """Start the next generation, with a new snapshot or with the net changes since the last one."""
+        changes, following = self._generation(generation_no), self._generation(generation_no + 1)
+        snapshot_no = self._latest_with(_SNAPSHOT)
+        snapshot_bytes = (self._generation(snapshot_no).folder / f"batch-{_SNAPSHOT}").total_bytes()
+        changed_bytes = changes.folder.total_bytes() - (snapshot_bytes if snapshot_no == generation_no else 0)
+        if 4 * changed_bytes >= snapshot_bytes:
+            self._write(following, self.read().withColumn("_cleared", F.lit(False)), 0, _SNAPSHOT)
+        else:
+            self._write(following, self._without_outdated(changes.read().where("_merge_no > 0")), 1, _CHANGES)
+        return following
 
     def _without_outdated(self, rows: DataFrame) -> DataFrame:
         # The first batch holds most of the table. If later merges win, it outdates nothing and is only scanned.
@@ -144,10 +237,11 @@ class KeyedTable:
         ranked = lookup_join(rows, broadcast_if_small(newest), self.key, "left")
         return ranked.where(f"_newest IS NULL OR {self.newest_by} = _newest")
 
-    def _generation_no(self) -> int:
-        snapshots = (self.folder / f"generation-*/batch-{_SNAPSHOT}").matches()
-        return max((int(path.split("/")[-2].removeprefix("generation-")) for path in snapshots), default=0)
+    def _latest_with(self, *first_batches: str) -> int:
+        """The number of the last generation that begins with one of these batches, or 0."""
+        folders = finished_batches(self.folder / "generation-*", "{" + ",".join(first_batches) + "}")
+        return max((int(folder.split("/")[-2].removeprefix("generation-")) for folder in folders), default=0)
 
     def _generation(self, number: int) -> AppendTable:
         schema = schema_of(self.schema, _merge_no=LONG, _cleared=FLAG)
-        return AppendTable(self.spark, f"{self.folder.uri}/generation-{number}", schema)
+        return AppendTable(self.spark, f"{self.folder.uri}/generation-{number}", schema, sort_by=self.key)

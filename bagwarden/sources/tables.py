@@ -7,9 +7,12 @@ that a job of this library appends to.
 from pyspark.sql import DataFrame, SparkSession
 
 from bagwarden.schemas import TABLES
+from bagwarden.session import no_rows
 from bagwarden.sources.paths import SharedPath
+from bagwarden.sources.stored import finished_batches
 
-MAX_BYTES_PER_BATCH = 16 << 30
+# By default, a stream passes over a new file whose modification time is a week behind the newest it has seen.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": 16 << 30, "maxFileAge": "100000d"}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,9 +26,12 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table's rows as they are now."""
+    """The table's rows as they are now, less those of any batch that is still being written."""
     path, schema = table_path(data_dir, name), TABLES[name]
-    return spark.read.schema(schema).options(**_layout(spark, path)).parquet(path).select(*schema.names)
+    parts = _readable_parts(SharedPath(spark, path))
+    if not parts:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).options(**_layout(spark, path)).parquet(*parts).select(*schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -41,7 +47,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         # A file stream must start from a folder or a pattern; these braces match only the one file.
         folder, _, file_name = path.rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(path)
+    return reader.options(**FILE_STREAM_OPTIONS).parquet(path)
+
+
+def _readable_parts(table: SharedPath) -> list[str]:
+    if not (table / "batch-*/*").count_matches():
+        return [table.uri]
+    others = (uri for uri in (table / "*").matches() if not uri.rpartition("/")[2].startswith(("batch-", "_", ".")))
+    return [*finished_batches(table), *others]
 
 
 def _layout(spark: SparkSession, path: str) -> dict[str, bool]:

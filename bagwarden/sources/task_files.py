@@ -4,6 +4,7 @@ Those sources skip names that start with ``_`` or ``.``, expand ``*`` and stumbl
 writers choose file names themselves. Arrow's file systems take every name literally.
 """
 
+import codecs
 import os
 from collections.abc import Iterator
 
@@ -16,6 +17,10 @@ ship_with_tasks(__name__)
 
 CHUNK_BYTES = 4 << 20
 
+# The bytes of the longest path: on Linux, in HDFS, and as the key of an object.
+_MAX_PATH_BYTES = {"local": 4095, "hdfs": 8000}
+_MAX_KEY_BYTES = 1024
+
 
 class TaskFolder:
     """The files below a qualified URI that all executors reach. Paths are relative to it."""
@@ -27,6 +32,13 @@ class TaskFolder:
         else:
             self._fs, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
+    @property
+    def path_room(self) -> int:
+        """The bytes of the longest relative path that the file system can hold here."""
+        if self._fs.type_name in _MAX_PATH_BYTES:
+            return _MAX_PATH_BYTES[self._fs.type_name] - len(f"{self._root}/".encode())
+        return _MAX_KEY_BYTES - len(f"{self._root}/".partition("/")[2].encode())
+
     def create(self, path: str) -> pa.NativeFile:
         """Open a file for writing, making its folders as needed."""
         return self._fs.open_output_stream(self._with_parents(path), compression=None)
@@ -46,6 +58,16 @@ class TaskFolder:
             for offset in range(start, size, CHUNK_BYTES):
                 yield file.read_at(min(CHUNK_BYTES, size - offset), offset)
 
+    def lines(self, path: str) -> Iterator[list[bytes]]:
+        """A text file's lines as Spark would cut them, some at a time. Its name tells whether it is compressed."""
+        with self._fs.open_input_stream(f"{self._root}/{path}") as file:
+            unread = file.read(CHUNK_BYTES).removeprefix(codecs.BOM_UTF8)
+            while chunk := file.read(CHUNK_BYTES):
+                end = unread.rfind(b"\n") + 1
+                yield unread[:end].splitlines()
+                unread = unread[end:] + chunk
+            yield unread.splitlines()
+
     def entries(self, directory: str) -> Iterator[str]:
         """The paths in ``directory``, which is empty or ends in a slash. Subdirectories end in one too."""
         if self._is_mounted:

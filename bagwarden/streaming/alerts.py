@@ -1,6 +1,5 @@
 """Alerts on changes that threaten audited files or escape the audits."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,28 +9,50 @@ from bagwarden.functions import messages
 from bagwarden.functions.checksums import to_hex
 from bagwarden.functions.times import add_span, floor_time
 from bagwarden.operators.as_of import join_previous
+from bagwarden.operators.pruning import prefilter
 from bagwarden.operators.routing import object_changes, payload_changes
-from bagwarden.operators.skew import lookup_join, prefilter, restrict_to
+from bagwarden.operators.skew import lookup_join, restrict_to
 from bagwarden.schemas import BAG, LONG, OBJECT, RUN, RUN_LOG, TEXT, TIME, schema_of
 from bagwarden.sources.stored import AppendTable, KeyedTable
 from bagwarden.streaming.job import StreamJob
 
+BASELINES = schema_of(bucket=TEXT, name=TEXT, recorded_at=TIME, recorded_md5=TEXT)
 OVERWRITE_ALERTS = schema_of(
     event_id=LONG, bucket=TEXT, name=TEXT, event_time=TIME, uploaded_md5=TEXT, recorded_md5=TEXT, recorded_at=TIME
 )
 UNAUDITED_CHANGES = schema_of(event_id=LONG, bucket=TEXT, bag=TEXT, event_time=TIME, deadline=TIME)
 
 
+class Baselines(StreamJob):
+    """The recorded MD5s sorted by name, so that looking up some names doesn't mean reading the history."""
+
+    name = "baselines"
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.table = AppendTable(spark, f"{folder}/baselines", BASELINES, sort_by=OBJECT)
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return records.select("bucket", "file_name", "fixity_date", "file_md5sum").toDF(*BASELINES.names).dropna()
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        self.table.append(rows.distinct().repartitionByRange(*OBJECT, "recorded_at"), batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
 class OverwriteAlerts(StreamJob):
     """One alert for each upload whose MD5 differs from what the last audit before it recorded for that name."""
 
     name = "overwrite-alerts"
 
-    def __init__(self, spark: SparkSession, folder: str, read_history: Callable[[], DataFrame]) -> None:
-        """``read_history`` is called for each micro-batch, so that the baselines can follow new audits."""
+    def __init__(self, spark: SparkSession, folder: str, history: DataFrame) -> None:
+        """``history`` is a stream of records. Whatever is new in it is taken in before each micro-batch."""
         super().__init__(spark, folder)
-        self.read_history = read_history
-        self.alerts = AppendTable(spark, f"{folder}/alerts", OVERWRITE_ALERTS)
+        self.history = history
+        self.baselines = Baselines(spark, folder)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", OVERWRITE_ALERTS, ["event_id"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return (
@@ -41,18 +62,11 @@ class OverwriteAlerts(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        recorded = self.read_history().selectExpr(
-            "bucket", "file_name AS name", "fixity_date AS recorded_at", "file_md5sum"
-        )
         uploaded = rows.select(*OBJECT).distinct()
-        recorded = prefilter(recorded.dropna(), uploaded, lambda key: F.col("name") == key["name"])
-        baselines = (
-            restrict_to(recorded, uploaded)
-            .groupBy(*OBJECT, "recorded_at")
-            .agg(F.max("file_md5sum").alias("recorded_md5"))
-        )
-        compared = join_previous(rows, baselines, OBJECT, "event_time", "recorded_at")
-        self.alerts.extend_series(compared.where("uploaded_md5 != recorded_md5").distinct(), "alerts", ["event_id"])
+        recorded = restrict_to(prefilter(self.baselines.catch_up(self.history), uploaded, *OBJECT), uploaded)
+        baselines = recorded.groupBy(*OBJECT, "recorded_at").agg(F.max("recorded_md5").alias("recorded_md5"))
+        compared = join_previous(rows.distinct(), baselines, OBJECT, "event_time", "recorded_at")
+        self.alerts.merge(compared.where("uploaded_md5 != recorded_md5"), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -70,8 +84,8 @@ class UnauditedChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=1)) -> None:
         super().__init__(spark, folder)
         self.patience = patience
-        self.runs = AppendTable(spark, f"{folder}/runs", RUN_LOG)
-        self.flagged = KeyedTable(spark, f"{folder}/flagged", UNAUDITED_CHANGES, [*BAG, "event_id"])
+        self.runs = KeyedTable(spark, f"{folder}/runs", RUN_LOG, RUN)
+        self.flagged = KeyedTable(spark, f"{folder}/flagged", UNAUDITED_CHANGES, [*BAG, "event_time", "event_id"])
 
     def prepare(self, events: DataFrame, run_log: DataFrame) -> DataFrame:
         changes = payload_changes(events).withColumn("deadline", add_span("event_time", self.patience))
@@ -80,13 +94,14 @@ class UnauditedChanges(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         new_runs = rows.where("event_id IS NULL").select(*RUN)
         new_changes = rows.where("event_id IS NOT NULL").select(*UNAUDITED_CHANGES.names)
-        self.runs.append(new_runs, batch)
-
-        # Literal bounds let the scan skip the stored runs of all other times.
-        bounds = new_changes.agg(F.min(F.unix_micros("event_time")), F.max(F.unix_micros("deadline"))).first()
-        in_reach = F.col("fixity_date").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in bounds))
-        known_runs = self.runs.read().where(in_reach)
-        waiting = self.flagged.read(new_runs.select(*BAG).distinct())
+        self.runs.merge(new_runs.distinct(), batch)
+
+        # Of each bag, only the stored rows within the batch's own stretch of time are read.
+        first, last = F.col("first"), F.col("last")
+        changed = new_changes.groupBy(*BAG).agg(F.min("event_time").alias("first"), F.max("deadline").alias("last"))
+        audited = new_runs.groupBy(*BAG).agg(F.min("fixity_date").alias("first"), F.max("fixity_date").alias("last"))
+        known_runs = self.runs.read(changed, fixity_date=(first, last))
+        waiting = self.flagged.read(audited, event_time=(add_span(first, -self.patience), last))
         self.flagged.merge(
             self._with_cover(new_changes.distinct(), known_runs).where("NOT covered"),
             batch,

@@ -1,14 +1,27 @@
 """Auditing bags as their change events arrive."""
 
+import hashlib
 from collections.abc import Callable
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from bagwarden.operators.holdings import latest_records
-from bagwarden.plans.audit import AuditStore, audit_for_events
+from bagwarden.plans.audit import Audit, AuditStore, audit_for_events
+from bagwarden.plans.imports import BAD_EVENT_LINES
+from bagwarden.schemas import BAG, EVENTS, TEXT, TIME, schema_of
+from bagwarden.session import materialize
+from bagwarden.sources.exports import parse_event_lines
+from bagwarden.sources.paths import SharedPath
+from bagwarden.sources.stored import AppendTable, KeyedTable
+from bagwarden.sources.tables import FILE_STREAM_OPTIONS
+from bagwarden.sources.text_files import hidden_files, read_named_files
 from bagwarden.streaming.job import StreamJob
 
+PUBLISHED_BAGS = schema_of(bucket=TEXT, bag=TEXT, last_event_time=TIME)
+
 
 class EventAudits(StreamJob):
     """Audits the bags that each micro-batch of events reaches. Events that arrive together share one run."""
@@ -31,10 +44,61 @@ class EventAudits(StreamJob):
         return events
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        # The run time is saved before anything is written, so a replay continues the same audit.
+        self.audit(rows, batch)
+
+    def audit(self, events: DataFrame, batch: str) -> Audit:
+        """Audit for one micro-batch. Its run time is saved first, so a replay continues the same audit."""
         run_time = (self.progress / "run-times").remember(batch, datetime.now(UTC).isoformat())
-        audit_for_events(rows, self.read_listing(), self.store, datetime.fromisoformat(run_time))
+        return audit_for_events(events, self.read_listing(), self.store, datetime.fromisoformat(run_time))
 
     def result(self) -> DataFrame:
         """The records of each bag's latest run."""
         return latest_records(self.store.history.read(), self.store.run_log.read())
+
+
+class EventFileAudits(EventAudits):
+    """Like :class:`EventAudits`, for events that arrive as JSON-lines files. Bad lines start nothing."""
+
+    name = "file-audits"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        read_listing: Callable[[], DataFrame],
+        store: AuditStore | None = None,
+    ) -> None:
+        super().__init__(spark, folder, read_listing, store)
+        self.bad_lines = AppendTable(spark, f"{folder}/bad_event_lines.parquet", BAD_EVENT_LINES)
+        self.published = KeyedTable(spark, f"{folder}/published", PUBLISHED_BAGS, BAG, newest_by="last_event_time")
+
+    def watch(self, path: str, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the files below ``path``, as :meth:`start` follows a stream.
+
+        Streams take a file whose name starts with ``_`` or ``.`` for one that is still being written. So that none
+        is lost if it stays that way, such files are read at each start, unless they are the same as before.
+        """
+        if hidden := hidden_files(self.spark, path):
+            sizes = [(uri, SharedPath(self.spark, uri).total_bytes()) for uri in hidden]
+            batch = f"hidden-{hashlib.sha256(repr(sizes).encode()).hexdigest()}"
+            self.apply(materialize(self.prepare(read_named_files(self.spark, hidden))), batch)
+        lines = self.spark.readStream.options(**FILE_STREAM_OPTIONS).text(path, recursiveFileLookup=True)
+        return self.start(lines.toDF("line"), every=every)
+
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return parse_event_lines(lines)
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        if self.published.has(batch):
+            return
+        faulty = rows.where("fault IS NOT NULL").withColumnRenamed("fault", "verdict")
+        if not faulty.isEmpty():
+            self.bad_lines.append(faulty, batch)
+        runs = self.audit(rows.where("fault IS NULL").select(*EVENTS.names), batch).runs
+        self.published.merge(runs.where("status != 'failed'"), batch)
+
+    def result(self) -> DataFrame:
+        """The size and MD5 of each written manifest as read back, and the time of the last event for its bag."""
+        name = F.concat("bag", F.lit("/" + self.store.manifests.file_name)).alias("manifest_name")
+        described = self.store.manifests.describe(self.published.read().distinct())
+        return described.select(*BAG, name, "bytes", "manifest_md5", "last_event_time")

@@ -9,7 +9,9 @@ from bagwarden.functions import messages
 from bagwarden.functions.names import MANIFEST_NAME
 from bagwarden.functions.times import add_span, floor_time
 from bagwarden.operators.routing import payload_changes
+from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import BAG, LONG, TEXT, TIME, schema_of
+from bagwarden.session import materialize
 from bagwarden.sources.stored import KeyedTable
 from bagwarden.streaming.job import StreamJob
 
@@ -63,7 +65,8 @@ class UploadBursts(StreamJob):
     """Each bag's changes grouped into bursts, which pauses of more than ``gap`` separate.
 
     Spark's session windows need a watermark, which would drop late events and hold back open bursts.
-    Here new events are merged with the stored bursts of their bags, so a late one can still join two.
+    Here new events are merged with the stored bursts of their bags, so a late one can still join two. Only the
+    bursts within reach of a batch's events are read and rewritten.
     """
 
     name = "upload-bursts"
@@ -71,7 +74,7 @@ class UploadBursts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=5)) -> None:
         super().__init__(spark, folder)
         self.gap = gap
-        self.bursts = KeyedTable(spark, f"{folder}/bursts", BURSTS, BAG)
+        self.bursts = KeyedTable(spark, f"{folder}/bursts", BURSTS, [*BAG, "burst_start", "burst_end"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         is_upload = (F.col("event_type") == messages.UPLOAD).cast("long")
@@ -79,8 +82,12 @@ class UploadBursts(StreamJob):
         return changes.select(*BAG, "event_time", "event_time", F.expr("1L"), is_upload).toDF(*BURSTS.names)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        stored = self.bursts.read(rows.select(*BAG).distinct())
-        self.bursts.merge(merge_bursts(rows.union(stored), self.gap), batch)
+        earliest, latest = add_span(F.min("burst_start"), -self.gap), add_span(F.max("burst_end"), self.gap)
+        reach = rows.groupBy(*BAG).agg(earliest.alias("earliest"), latest.alias("latest"))
+        stored = self.bursts.read(reach, burst_start=(None, F.col("latest")), burst_end=(F.col("earliest"), None))
+        nearby = lookup_join(stored, reach, BAG).where("burst_start <= latest AND burst_end >= earliest")
+        nearby = materialize(nearby.select(*BURSTS.names))
+        self.bursts.merge(merge_bursts(rows.union(nearby), self.gap), batch, clear=nearby)
 
     def result(self) -> DataFrame:
         return self.bursts.read()

@@ -57,6 +57,7 @@ def odd_archive(seed: int) -> dict[str, list[dict]]:
         "archived_objects": _archived(random, listing),
         "object_contents": _contents(random, listing),
         "deposit_manifests": _deposits(random, bags),
+        "stored_manifests": _manifests(random, bags, records),
         "archive_buckets": [
             {"bucket": bucket, "topic": "t", "audit_schedule": schedule, "change_triggers": True, "mirror_of": source}
             for bucket, schedule, source in [
@@ -172,3 +173,16 @@ def _deposits(random: Random, bags: dict) -> list[dict]:
         body = random.choice(["\n", "\r\n"]).join(lines) if random.random() < 0.9 else random.choice([None, ""])
         rows.append({"deposit_id": deposit_id, "bucket": bucket, "bag": bag, "received_at": day(1), "body": body})
     return rows
+
+
+def _manifests(random: Random, bags: dict, records: list[dict]) -> list[dict]:
+    rows = []
+    for (bucket, bag), files in bags.items():
+        runs = [row["fixity_date"] for row in records if (row["bucket"], row["bag"]) == (bucket, bag)]
+        updated = (random.choice([*runs, None]) or MOMENTS[0]) + random.choice([-1, 0, 1]) * TICK
+        lines = [f"{name}\t{md5_hex(_content(random, name))}" for name in random.choices(files, k=len(files) + 1)]
+        lines += random.sample(["", "\t" + "0" * 32, "f\t" + "A" * 32, "f\t" + "0" * 32 + "\r", "\t\t" + "0" * 32], 2)
+        body = "\n".join(lines) if random.random() < 0.85 else random.choice([None, ""])
+        name = bag + random.choice(["/manifest-md5sum.txt"] * 9 + ["manifest-md5sum.txt"])
+        rows.append({"bucket": bucket, "name": name, "size": 0, "updated": updated, "md5_hash": None, "body": body})
+    return list({(row["bucket"], row["name"]): row for row in rows}.values())

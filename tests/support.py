@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -88,6 +89,14 @@ def event(event_id: int, name: str, time: datetime, bucket: str = "B", **changes
     }
 
 
+def event_line(event_id: int, name: str, time: datetime, **changes: object) -> str:
+    """The same event as a line of JSON."""
+    context = event(event_id, name, time, **changes)
+    body = {member: context.pop(member) for member in ("data", "attributes")}
+    context["resource"] = {"name": context.pop("resource_name")}
+    return json.dumps({"event": body, "context": context}, default=datetime.isoformat)
+
+
 def arrow_table(schema: StructType, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

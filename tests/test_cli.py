@@ -8,7 +8,7 @@ import pytest
 
 from bagwarden.cli import EXIT_BAGS_FAILED, main
 from bagwarden.schemas import LISTING
-from tests.support import arrow_table, day, event, listed, md5_hex, rows_of, write_tables
+from tests.support import arrow_table, day, event, event_line, files_below, listed, md5_hex, rows_of, write_tables
 
 
 @pytest.fixture
@@ -55,3 +55,48 @@ def test_manifests_go_where_they_are_told_to(run, tmp_path):
     run(f"audit-events {places} --store {tmp_path}/store --run-time 2024-01-02")
     assert (tmp_path / "out/B/a/manifest-md5.txt").read_text() == f"{md5_hex(b'x')}  data/100%25\n"
     assert (tmp_path / "out/B/a/manifest-md5sum.txt").read_text() == f"a/data/100%\t{md5_hex(b'x')}\n"
+
+
+def test_an_audit_can_be_limited_to_buckets_and_subtrees(run, tmp_path):
+    names = ["a/data/f", "a/data/inner/data/g", "rawdata/hidden/data/h"]
+    data = write_tables(tmp_path / "data", {"bucket_objects": [listed(n, bucket=b) for n in names for b in "BC"]})
+    run(f"audit --data {data} --store {tmp_path}/one --run-time 2024-01-02 --bucket C")
+    assert set(rows_of(pq.read_table(tmp_path / "one/file_records.parquet"), "bucket", "bag")) == {("C", "a")}
+    prefixes = "--start-prefix rawdata/ --start-prefix a/data/in"
+    run(f"audit --data {data} --store {tmp_path}/two --run-time 2024-01-02 --bucket B {prefixes}")
+    manifests = sorted(files_below(tmp_path / "two/manifests"))
+    assert manifests == [f"B/{bag}/manifest-md5sum.txt" for bag in ("a/data/inner", "rawdata/hidden")]
+
+
+def test_watched_json_events_put_manifests_into_their_bags_once(run, tmp_path):
+    data = write_tables(tmp_path / "data", {"bucket_objects": [listed(f"{bag}/data/f") for bag in "abcd"]})
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    inbox.mkdir()
+    (inbox / "_hidden.json").write_text(event_line(1, "a/data/f", day(1)))
+    for number, bag in enumerate("bc", start=2):
+        # The second line is broken on purpose.
+        (inbox / f"{number}.json").write_text(event_line(number, f"{bag}/data/f", day(1)) + "\n{broken")
+        run(f"watch audits --data {data} --store {store} --event-files {inbox} --manifests {tmp_path}/archive")
+    assert files_below(tmp_path / "archive") == {
+        f"B/{bag}/manifest-md5sum.txt": f"{bag}/data/f\t{md5_hex(b'x')}\n".encode() for bag in "abc"
+    }
+    assert rows_of(pq.read_table(store / "file_records.parquet"), "bag") == [("a",), ("b",), ("c",)]
+    assert rows_of(pq.read_table(store / "bad_event_lines.parquet")) == [("unreadable", "{broken")] * 2
+
+
+def test_imported_events_can_be_watched(run, tmp_path):
+    data = tmp_path / "data"
+    (tmp_path / "events.json").write_text(event_line(1, "a/data/f", day(1)))
+    run(f"import-events --files {tmp_path}/events.json --data {data} --batch first")
+    pq.write_table(arrow_table(LISTING, [listed("a/data/f"), listed("b/data/f")]), data / "bucket_objects.parquet")
+    run(f"watch audits --data {data} --store {tmp_path}/store --manifests {tmp_path}/archive")
+    assert list(files_below(tmp_path / "archive")) == ["B/a/manifest-md5sum.txt"]
+
+
+def test_repairs_write_their_own_tables_into_the_store(run, odd_dir, tmp_path):
+    run(f"reconcile --data {odd_dir} --store {tmp_path} --batch january")
+    for _ in range(2):
+        run(f"backfill --data {odd_dir} --store {tmp_path} --year 2024")
+    tables = {path.stem: rows_of(pq.read_table(path)) for path in tmp_path.iterdir()}
+    assert sorted(tables) == ["malformed_lines", "manifest_findings", "reconstructed_records", "set_aside_manifests"]
+    assert all(0 < len(rows) == len(set(rows)) for rows in tables.values())

@@ -55,7 +55,7 @@ def test_routes_by_the_loose_and_by_the_strict_rules(spark):
         event(7, "", day(3), data=encoded(b"run now"), **ping),
     ]
     events, discovered = frame(spark, EVENTS, events * 2), bags.discover_bags(listing)
-    routes = routing.route_events(events, discovered)
+    routes = routing.route_events(routing.triage_events(events), discovered)
     assert rows_of(routes, "event_id", "route", "bag") == [
         (1, "path", "maps/data/in"),
         (2, "ignored", None),

@@ -1,21 +1,30 @@
 """Manifest files, folder trees and text exports."""
 
+import gzip
 import hashlib
+import json
 from random import Random
 
 import pytest
 
 from bagwarden.functions.crc32c import Crc32c
-from bagwarden.plans.imports import CHECKED_LISTING, QUARANTINED_LINES, import_history, import_listing
-from bagwarden.schemas import CONTENTS, LISTING, RECORDS, TEXT, schema_of
-from bagwarden.sources.exports import read_inventory, write_history_lines, write_inventory
+from bagwarden.plans.imports import (
+    BAD_EVENT_LINES,
+    CHECKED_LISTING,
+    QUARANTINED_LINES,
+    import_events,
+    import_history,
+    import_listing,
+)
+from bagwarden.schemas import CONTENTS, EVENTS, LISTING, RECORDS, TEXT, schema_of
+from bagwarden.sources.exports import read_history_lines, read_inventory, write_history_lines, write_inventory
 from bagwarden.sources.folders import scan_folder, write_folder
 from bagwarden.sources.manifest_files import ManifestFolder, manifest_path
 from bagwarden.sources.stored import AppendTable
 from bagwarden.sources.tables import read_table
 from bagwarden.sources.task_files import CHUNK_BYTES, TaskFolder
 from tests.odd_archive import BAGS
-from tests.support import assert_same_rows, day, encoded, files_below, frame, listed, md5_hex, rows_of
+from tests.support import assert_same_rows, day, encoded, event_line, files_below, frame, listed, md5_hex, rows_of
 
 BAG_KEYS = schema_of(bucket=TEXT, bag=TEXT)
 ENTRIES = schema_of(BAG_KEYS, name=TEXT, line=TEXT)
@@ -47,10 +56,20 @@ def test_publishing_replaces_whole_files_and_touches_no_others(spark, tmp_path):
 def test_odd_bags_never_share_a_manifest_or_leave_the_root(spark, tmp_path):
     bags = [(bucket, bag) for bucket in ("B", "B/a", "..", "%escaped") for bag in [*BAGS, "b", "../../out", "a/"]]
     ManifestFolder(spark, f"{tmp_path}/root").publish(frame(spark, ENTRIES, [(*bag, "", repr(bag)) for bag in bags]))
-    assert files_below(tmp_path) == {f"root/{manifest_path(*bag)}": f"{bag!r}\n".encode() for bag in bags}
+    root = TaskFolder(f"file:{tmp_path}/root")
+    assert files_below(tmp_path) == {f"root/{manifest_path(root, *bag)}": f"{bag!r}\n".encode() for bag in bags}
     assert len(files_below(tmp_path)) == len(bags)
 
 
+def test_a_manifest_is_diverted_only_if_the_file_system_cannot_hold_its_path(spark, tmp_path):
+    longest = (("d" * 199 + "/") * 21)[: 4094 - len(f"{tmp_path}/B//manifest-md5sum.txt")] + "e"
+    in_place = [longest[:3190], longest, "a/manifest-md5.txt/b"]
+    entries = [("B", bag, "", "line") for bag in [*in_place, longest + "e"]]
+    ManifestFolder(spark, str(tmp_path)).publish(frame(spark, ENTRIES, entries))
+    [diverted] = files_below(tmp_path).keys() - {f"B/{bag}/manifest-md5sum.txt" for bag in in_place}
+    assert diverted.startswith("%escaped/") and len(files_below(tmp_path)) == 4
+
+
 def test_a_tree_survives_writing_and_scanning(spark, tmp_path):
     names = ["_hidden", ".dot/.f", "a:b/*[x]{y}%41", "new\nline", "f.gz", "𝒜/é", *(f"d{n}/e/f/g" for n in range(20))]
     written = {name: name.encode() * (number % 3) for number, name in enumerate(names)}
@@ -103,6 +122,7 @@ def test_a_history_survives_export_and_is_imported_once(spark, odd_dir, tmp_path
     write_history_lines(records, f"{tmp_path}/export")
     # These lines are broken on purpose.
     broken = ["{broken", "", "null", "[]", '{"bucket":"a"}{"bucket":"b"}', '{"bucket":"a","file_size":"big"}']
+    broken += ['{"bucket":"a"},"junk":1', '{"bucket":"a"},"end":true} trailing', '{"bucket":"a"}} x', '[{"bag":"a"}]']
     (tmp_path / "export/more.json").write_text("\n".join(broken) + "\n")
     history = AppendTable(spark, f"{tmp_path}/history", RECORDS)
     quarantine = AppendTable(spark, f"{tmp_path}/quarantine", QUARANTINED_LINES)
@@ -128,3 +148,53 @@ def test_a_malformed_inventory_fails(spark, tmp_path, text):
     (tmp_path / "inventory.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_inventory(spark, str(tmp_path)).collect()
+
+
+def test_hidden_files_are_read_and_only_sparks_bookkeeping_is_passed_over(spark, tmp_path):
+    data = ["a.json", "_b.json", ".c.json", "_d.json.gz", "sub/e.json", "_sub/f.json", "sub/_g=1.json"]
+    data += ["_metadata.json", "_metadata/h.json"]
+    for name in [*data, "_SUCCESS", ".x.json.crc", "_temporary/0/part-0"]:
+        text = b"\xef\xbb\xbf" + f"{json.dumps({'file_name': name})}\r\n".encode() * 2
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+    assert rows_of(read_history_lines(spark, str(tmp_path)), "file_name") == sorted((name,) for name in data * 2)
+    assert rows_of(read_history_lines(spark, f"{tmp_path}/_b.json"), "file_name") == [("_b.json",)] * 2
+    assert rows_of(read_history_lines(spark, f"{tmp_path}/_sub"), "file_name") == [("_sub/f.json",)] * 2
+
+
+def test_a_hidden_inventory_fails_the_job_by_name(spark, tmp_path):
+    (tmp_path / ".x.csv").write_text(",".join(LISTING.names))
+    with pytest.raises(ValueError, match=r"\.x\.csv"):
+        read_inventory(spark, str(tmp_path))
+
+
+def test_each_event_is_stored_once_across_lines_and_imports(spark, tmp_path):
+    # These lines are broken on purpose.
+    bad = {"{broken": "unreadable", "{} {}": "unreadable", "[]": "unreadable", "{}": "incomplete"}
+    bad[event_line(9, "f", day(1), event_type=None)] = "incomplete"
+    first, second = event_line(1, "f", day(1), attributes={"a": None, "b": "007"}), event_line(2, "g", day(2), data="")
+    (tmp_path / "_first.json").write_text("\n".join([first, first, *bad]))
+    (tmp_path / "second.json").write_text("\n".join([first, second]))
+    events = AppendTable(spark, f"{tmp_path}/data/object_events.parquet", EVENTS)
+    quarantine = AppendTable(spark, f"{tmp_path}/quarantine", BAD_EVENT_LINES)
+
+    lines = import_events(f"{tmp_path}/_first.json", events, quarantine, "first")
+    unusable = [(None, verdict) for verdict in sorted(bad.values())]
+    assert rows_of(lines, "event_id", "verdict") == [*unusable, (1, "accepted"), (1, "redelivered")]
+    import_events(f"{tmp_path}/second.json", events, quarantine, "second")
+    assert rows_of(read_table(spark, f"{tmp_path}/data", "object_events"), "event_time", "data", "attributes") == [
+        (day(1), None, [("a", None), ("b", "007")]),
+        (day(2), "", [("generation", "1")]),
+    ]
+    assert dict(rows_of(quarantine.read(), "line", "verdict")) == bad
+
+
+def test_files_outside_any_payload_are_read_but_not_hashed(spark, tmp_path):
+    (tmp_path / "B/a/data").mkdir(parents=True)
+    for name in ("a/data/f", "a/notes"):
+        (tmp_path / "B" / name).write_bytes(b"x")
+    scanned = scan_folder(spark, str(tmp_path), hash_all=False)
+    assert rows_of(scanned, "name", "size", "crc32c") == [("a/data/f", 1, listed("f")["crc32c"]), ("a/notes", 1, None)]
+    (tmp_path / "B/broken-link").symlink_to(tmp_path / "nowhere")
+    with pytest.raises(Exception, match="broken-link"):
+        scan_folder(spark, str(tmp_path), hash_all=False).collect()

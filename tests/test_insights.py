@@ -33,7 +33,7 @@ def area_under_roc(scored: list[tuple[float, bool]]) -> float:
 
 
 def test_distinct_estimates_are_within_five_percent(spark, any_dir):
-    exact = rows_of(run_sql(any_dir, f"FROM ({definition('exact_distinct_content')}) WHERE records > 0"))
+    exact = rows_of(run_sql(any_dir, definition("exact_distinct_content")))
     estimated = rows_of(insights.approx_distinct_content(spark, any_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     for estimate, truth in zip(estimated, exact, strict=True):
@@ -74,6 +74,7 @@ def test_the_model_holds_up_on_the_next_quarter_without_having_seen_it(spark, sa
     quality = area_under_roc(rows_of(test.predictions, "probability", "changed"))
     assert quality > area_under_roc(rows_of(test.predictions, "past_changes", "changed"))
     assert test.area_under_roc == pytest.approx(quality, abs=0.005)
+    assert spark.read.json(f"{tmp_path}/model/quality").first()["area_under_roc"] == test.area_under_roc
 
     past = materialize(change_model.run_activity(records.where(F.col("fixity_date") < CUT)))
     for model in (PipelineModel.load(f"{tmp_path}/model"), change_model.train_model(past, CUT, END - CUT)):
@@ -108,3 +109,25 @@ def test_planted_incidents_are_flagged_and_habits_are_not(spark):
         ("purged", day(6), "mass_deletion", 12),
         ("rotting", day(6), "tampering", 1),
     ]
+
+
+def test_contradicting_records_are_neither_tampering_nor_deletion(spark):
+    rows = [record(f"f{file}", "m", run) for file in range(20) for run in range(1, 9)]
+    rows += [record(f"f{file}", "z", 4) for file in range(20)]
+    rows += [record("f", md5, run, bag="y") for run, md5 in [(1, "a"), (2, "a"), (2, "b"), (3, "b")]]
+    assert rows_of(unusual_runs(frame(spark, RECORDS, rows)), "bag", "fixity_date", "finding") == [
+        ("y", day(3), "tampering")
+    ]
+
+
+def test_files_that_return_with_other_bytes_were_tampered_with_when_they_are_seen(spark):
+    rows = [
+        record(f"f{file}", "flipped" if file and run > 4 else "first", run)
+        for file in range(20)
+        for run in range(1, 9)
+        if not (file and run == 4)
+    ]
+    findings = unusual_runs(frame(spark, RECORDS, rows))
+    assert rows_of(findings, "fixity_date", "finding", "files_before", "files_affected") == [
+        (day(5), "tampering", 20, 19)
+    ]

@@ -11,8 +11,8 @@ from bagwarden.operators.as_of import join_next, join_previous
 from bagwarden.operators.bags import discover_bags, with_given_bags
 from bagwarden.operators.components import connected_components
 from bagwarden.operators.kinship import similar_bags
-from bagwarden.operators.routing import bags_for_routing
-from bagwarden.operators.skew import broadcast_if_small, lookup_join, number_rows
+from bagwarden.operators.routing import bags_for_routing, possible_bags, triage_events
+from bagwarden.operators.skew import broadcast_if_small, lookup_join, number_rows, running_total
 from bagwarden.queries.definitions import definition
 from bagwarden.schemas import EVENTS, LISTING, LONG, TEXT, TIME, schema_of
 from bagwarden.sources.tables import read_table
@@ -103,10 +103,19 @@ def test_a_filter_on_the_scoped_views_reaches_every_scan(spark, sample_dir):
 def test_an_event_for_one_bag_reads_only_that_part_of_the_listing(spark, sample_dir):
     listing = read_table(spark, sample_dir, "bucket_objects")
     events = frame(spark, EVENTS, [event(1, "a/data/f", day(1))])
-    assert "FileScan" not in executed_plan(bags_for_routing(events, listing))
+    assert "FileScan" not in executed_plan(bags_for_routing(triage_events(events), listing))
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         files = with_given_bags(listing, discover_bags(listing).where("bag = 'periodicals/morning-lantern'"))
-        assert "StringStartsWith(name,periodicals/morning-lantern/data/)" in executed_plan(files)
+        plan = executed_plan(files)
+    assert "GreaterThanOrEqual(name,periodicals/morning-lantern/data/)" in plan
+    assert "LessThanOrEqual(name,periodicals/morning-lantern/data0)" in plan
+
+
+@pytest.mark.parametrize("n_bags", [2_000, 200_000])
+def test_candidates_for_contained_bags_do_not_grow_with_the_bags(spark, n_bags):
+    bags = spark.range(n_bags).selectExpr("'B' AS bucket", "left(sha2(string(id), 256), int(12 + id % 50)) AS bag")
+    texts = bags.limit(500).selectExpr("bucket", "concat('projects/_/buckets/B/objects/', bag, '/info') AS searched")
+    assert 500 <= possible_bags(texts, bags).count() < 550
 
 
 @pytest.mark.parametrize(("limit_bytes", "strategy"), [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
@@ -142,6 +151,23 @@ def test_as_of_joins_agree_with_a_binary_search(spark, many_tasks):
     ]
 
 
+def test_an_as_of_join_of_one_busy_hour_is_spread_over_all_tasks(spark, many_tasks):
+    moments = spark.range(200_000).selectExpr("'bag' AS key", "id * 10000 AS micros")
+    rows = moments.selectExpr("key", "timestamp_micros(micros - 7) AS at")
+    joined = join_next(rows, moments.selectExpr("key", "timestamp_micros(micros) AS found"), ["key"], "at", "found")
+    right = joined.selectExpr("*", "spark_partition_id() AS task").where("unix_micros(found) - unix_micros(at) = 7")
+    per_task = [count for _, count in rows_of(right.groupBy("task").count())]
+    assert sum(per_task) == 200_000
+    assert max(per_task) < 100_000
+
+
+def test_running_totals_cross_ranges_and_treat_null_as_a_group(spark, many_tasks):
+    rows = [(group, n) for group, size in [(None, 40), ("hot", 300), ("z", 1)] for n in range(size)]
+    shuffled = frame(spark, schema_of(g=TEXT, v=LONG), Random(0).sample(rows, len(rows)))
+    totals = running_total(shuffled, ["g"], ["v"], shuffled["v"], "before")
+    assert rows_of(totals) == [(group, n, n * (n - 1) // 2) for group, n in rows]
+
+
 @pytest.mark.parametrize("max_edges", [0, 10_000])
 def test_long_chains_and_large_stars_become_one_component_each(spark, max_edges):
     nodes = Random(0).sample(range(1 << 40), 700)

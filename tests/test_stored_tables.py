@@ -1,5 +1,7 @@
 """Batches are applied whole and once; the catalog shows them."""
 
+from pathlib import Path
+
 import pytest
 
 from bagwarden.schemas import LONG, RECORDS, TEXT, schema_of
@@ -8,7 +10,7 @@ from bagwarden.sources.catalog import set_up_catalog
 from bagwarden.sources.paths import SharedPath
 from bagwarden.sources.stored import AppendTable, KeyedTable
 from bagwarden.sources.tables import read_table
-from tests.support import files_below, frame, record, rows_of, session_settings
+from tests.support import Stopped, files_below, frame, record, rows_of, session_settings
 
 PAIRS = schema_of(key=TEXT, value=LONG)
 
@@ -35,6 +37,47 @@ def test_one_unwritable_row_fails_its_whole_batch(spark, tmp_path):
     assert table.append(rows.where("value < 7"), "first")
 
 
+@pytest.mark.parametrize("moved_files", [0, 2, 4])
+def test_a_rename_that_stops_midway_is_invisible_and_its_retry_completes_it(spark, tmp_path, monkeypatch, moved_files):
+    rename = SharedPath.rename_to
+
+    def rename_file_by_file(source, target):
+        if source.is_file():
+            return rename(source, target)
+        names = sorted(source.file_sizes())
+        for name in names[:moved_files]:
+            rename(source / name, target / name)
+        for name in names[moved_files:][:1]:
+            target.make_folder()
+            Path(f"{target.uri.removeprefix('file:')}/{name}").write_bytes(b"PAR1 and no more")
+        raise Stopped
+
+    history = AppendTable(spark, f"{tmp_path}/file_records.parquet", RECORDS)
+    history.append(frame(spark, RECORDS, [record("old", "a", 1)]), "first")
+    second = frame(spark, RECORDS, [record(f"f{n % 10}", "a", 2) for n in range(20)]).repartition(4)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SharedPath, "rename_to", rename_file_by_file)
+        history.append(second, "second")
+    assert history.read().count() == read_table(spark, str(tmp_path), "file_records").count() == 1
+
+    for _ in range(2):
+        assert not history.append(second.limit(3), "second")
+    assert rows_of(history.read("second")) == rows_of(second)
+    assert spark.read.parquet(history.folder.uri, recursiveFileLookup=True).count() == 21
+
+
+def test_a_series_finishes_its_stopped_part_before_it_adds_another(spark, tmp_path, pairs, monkeypatch):
+    def stop(_):
+        raise Stopped
+
+    table = AppendTable(spark, str(tmp_path), PAIRS)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(SharedPath, "make_empty_file", stop)
+        table.extend_series(pairs(("a", 1)), "s", ["key"])
+    table.extend_series(pairs(("a", 2), ("b", 3)), "s", ["key"])
+    assert rows_of(table.read()) == [("a", 1), ("b", 3)]
+
+
 def test_batch_names_cannot_leave_the_table(spark, tmp_path, pairs):
     with pytest.raises(ValueError):
         AppendTable(spark, str(tmp_path), PAIRS).append(pairs(), "x/../../y")
@@ -63,6 +106,16 @@ def test_merges_replace_whole_keys_across_generations(spark, tmp_path, pairs, ma
     assert committed.items() <= files_below(tmp_path).items()
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path, pairs):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_batches=2)
+    table.merge(spark.range(50_000).selectExpr("string(id) AS key", "xxhash64(id) | 1024 AS value"), "load")
+    for number in range(5):
+        table.merge(pairs(("7", number), (f"new{number}", 0)), str(number), clear=pairs((str(number), 0)))
+    assert len(list(tmp_path.glob("generation-*/batch-_snapshot"))) == 1
+    assert table.read().count() == 50_000
+    assert rows_of(table.read(pairs(("7", 0), ("2", 0), ("new1", 0)).select("key"))) == [("7", 4), ("new1", 0)]
+
+
 def test_rows_can_be_ranked_by_their_own_value(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], newest_by="value", max_batches=2)
     for batch, value in enumerate([2, 1, 2]):
@@ -90,6 +143,7 @@ def test_partitioned_input_keeps_its_partition_column(spark, tmp_path):
 def test_views_show_rows_loaded_after_they_were_created_and_read(spark, tmp_path):
     history = set_up_catalog(spark, "fresh_archive", str(tmp_path), table="audit_rows")
     assert spark.table("fresh_archive.current_manifest").count() == 0
+    assert spark.catalog.getDatabase("fresh_archive").locationUri.startswith(history.folder.uri)
     history.append(frame(spark, RECORDS, [record("f", "a", 1)]), "first")
     assert rows_of(spark.table("fresh_archive.current_manifest"), "file_md5sum") == [("a",)]
 

@@ -1,7 +1,6 @@
 """Streams give the result of a batch query, however their rows are cut into batches, and despite stops."""
 
 from datetime import timedelta
-from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +11,7 @@ from bagwarden.cli import STREAM_JOBS
 from bagwarden.queries import streams
 from bagwarden.queries.definitions import definition
 from bagwarden.schemas import BAG, EVENTS, RUN
-from bagwarden.sources.tables import read_table, stream_table
+from bagwarden.sources.tables import stream_table
 from bagwarden.streaming.state import ObjectStates
 from bagwarden.streaming.traffic import UploadBursts
 from tests.support import Stopped, arrow_table, assert_same_rows, day, event, rows_of, run_sql
@@ -29,7 +28,7 @@ def deliver(inbox: Path, table: str, number: int, rows) -> None:
 
 def run_in_deliveries(spark, name: str, data_dir: str, folder: Path):
     """Start the job anew for each third of the rows. Once, it stops after storing a batch and must replay it."""
-    job_class, streamed, looked_up = STREAM_JOBS[name]
+    job_class, streamed, lookups = STREAM_JOBS[name]
 
     class StoppingJob(job_class):
         def apply(self, rows, batch):
@@ -37,7 +36,7 @@ def run_in_deliveries(spark, name: str, data_dir: str, folder: Path):
             raise Stopped
 
     def catch_up(kind):
-        job = kind(spark, f"{folder}/store", *(partial(read_table, spark, data_dir, table) for table in looked_up))
+        job = kind(spark, f"{folder}/store", *(lookup(spark, data_dir) for lookup in lookups))
         job.catch_up(*(stream_table(spark, f"{folder}/inbox", table) for table in streamed))
         return job
 

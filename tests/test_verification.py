@@ -31,6 +31,31 @@ def test_damage_in_the_source_is_never_copied_to_the_mirror(spark):
     ]
 
 
+def test_a_source_that_no_audit_confirms_never_overwrites_a_mirror(spark):
+    listing = [listed("a/data/both", b"unknown"), listed("a/data/both", b"good", "M"), listed("a/data/new", b"new")]
+    records = [record("a/data/both", md5_hex(b"good"), 2, bucket="M", file_updated_date=day(1))]
+    repairs = verification.mirror_repairs(
+        frame(spark, BUCKETS, BUCKET_ROWS), frame(spark, LISTING, listing), frame(spark, RECORDS, records)
+    )
+    assert rows_of(repairs, "name", "audited_md5", "mirror_audited_md5", "action") == [
+        ("a/data/both", None, md5_hex(b"good"), "review"),
+        ("a/data/new", None, None, "copy_to_mirror"),
+    ]
+
+
+def test_a_bag_is_blocked_only_since_its_last_fully_hashed_run(spark):
+    listing = [listed(f"{bag}/data/bad", md5_hash=None, updated=day(5)) for bag in ("earlier", "later", "never")]
+    listing += [listed("later/data/fine", b"123"), listed("sound/data/f")]
+    runs = [("earlier", 3, "m"), ("later", 7, "m"), ("later", 9, "m"), ("later", 9, None), ("sound", 9, "m")]
+    records = [record("f", md5, run, bag=bag, file_crc32c="c") for bag, run, md5 in runs]
+    blocked = coverage.blocked_bags(frame(spark, LISTING, listing * 2), frame(spark, RECORDS, records))
+    assert rows_of(blocked, "bag", "files", "bytes", "bad_files", "first_bad_upload", "last_run", "blocked_since") == [
+        ("earlier", 1, 1, 1, day(5), day(3), day(5)),
+        ("later", 2, 4, 1, day(5), day(9), day(7)),
+        ("never", 1, 1, 1, day(5), None, day(5)),
+    ]
+
+
 def test_only_a_manifest_of_the_present_payload_is_current(spark):
     listing = [
         *(listed(f"{bag}/data/f", b"now") for bag in ("current", "old", "none")),
