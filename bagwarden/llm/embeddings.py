@@ -70,7 +70,8 @@ def embedding_classes(
             shortlisted = store(_shortlist(nodes, quantiser, probes, min_cosine, store))
             links = store(_rerank(shortlisted, min_cosine, store))
         classes = with_classes(rows.drop("vector"), nodes, links)
-        return write_work_table(classes.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"))
+        result = classes.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
+        return write_work_table(result)
 
 
 def _sample(nodes: DataFrame, n_nodes: int, size: int, seed: int) -> np.ndarray:
@@ -110,7 +111,8 @@ def _shortlist(nodes: DataFrame, quantiser: Quantiser, probes: int, min_cosine:
         "true AS left",
         "group = home AS right",
     )
-    hits = in_tiles(visits, store).groupBy(*TILE).applyInArrow(lambda tile: _scan(tile, quantiser), "node long, group long")
+    tiles = in_tiles(visits, store).groupBy(*TILE)
+    hits = tiles.applyInArrow(lambda tile: _scan(tile, quantiser), "node long, group long")
     lists = hits.groupBy("node").agg(F.collect_set("group").alias("lists"))
     return index.select("node", "copies", "vector", "home").join(lists, "node")
 

@@ -115,7 +115,8 @@ def _with_joined_fingerprint(rows: DataFrame, known: DataFrame, text: str, name:
     texts = write_work_table(rows.select(digest.alias(key), terms.alias("terms")).dropDuplicates([key]))
     found = lookup_join(texts.select(key, F.explode("terms").alias("term")), known, ["term"], "left_semi")
     enough = found.groupBy(key).agg(F.collect_list("term").alias("known")).where(F.size("known") >= MIN_TERMS)
-    signed = texts.join(enough, key, "left").select(key, F.arrow_udf(sign, "string")(F.coalesce("known", "terms")).alias(name))
+    fingerprint = F.arrow_udf(sign, "string")(F.coalesce("known", "terms"))
+    signed = texts.join(enough, key, "left").select(key, fingerprint.alias(name))
     return lookup_join(rows.withColumn(key, digest).drop(name), signed, [key]).drop(key)
 
 
@@ -123,7 +124,8 @@ def _distinct_terms(texts: pa.Array) -> Lists:
     words, vocabulary = split_words(texts)
     terms = pc.utf8_lower(vocabulary)
     is_mixed = pc.invert(pc.ascii_is_alnum(terms))
-    terms = pc.replace_with_mask(terms, is_mixed, pc.replace_substring_regex(terms.filter(is_mixed), r"[^\pL\pM\pN]+", ""))
+    stripped = pc.replace_substring_regex(terms.filter(is_mixed), r"[^\pL\pM\pN]+", "")
+    terms = pc.replace_with_mask(terms, is_mixed, stripped)
     words = words.where(pc.binary_length(terms).to_numpy()[words.values] > 0)
     return Lists(hash_strings(terms).view(np.int64)[words.values], words.bounds).distinct()
 
@@ -134,6 +136,7 @@ def _sign(terms: Lists, seed: int) -> pa.Array:
     signatures = []
     for number, factor in enumerate(factors):
         members = terms.where(terms.values.view(np.uint64) * factor <= int(SUBSET_DECAY**number * 2**64) - 1)
-        raw, digest = members.values.astype("<i8").tobytes(), xxhash.xxh32_hexdigest if number else xxhash.xxh128_hexdigest
+        raw = members.values.astype("<i8").tobytes()
+        digest = xxhash.xxh32_hexdigest if number else xxhash.xxh128_hexdigest
         signatures.append([digest(raw[a:b]) if a < b else "" for a, b in pairwise((8 * members.bounds).tolist())])
     return pa.array(map(_SEPARATOR.join, zip(*signatures, strict=True)), pa.string())

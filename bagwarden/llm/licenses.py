@@ -6,9 +6,11 @@ only if it has one of a template's *anchors*, the words that are part of too man
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,16 @@ _LINE_BREAK = r"\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])[ \t]"
 # A line without words, be it blank or only a comment sign, ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+_PREPARED_TYPE = "array<struct<license string, bigrams array<string>, fewest long, most long>>"
+
+
+class _Prepared(NamedTuple):
+    """A template's bigrams, and the ``fewest`` and ``most`` that a matching passage can have."""
+
+    license: str
+    bigrams: list[str]
+    fewest: int
+    most: int
 
 
 def with_licenses(
@@ -44,18 +56,19 @@ def with_licenses(
     # The smaller of two sets that are alike enough has at least this share of the other's size, and as much in common.
     least_share = threshold / (2 - threshold)
     prepared = [
-        {"license": license, "bigrams": bigrams, "fewest": -(len(bigrams) * -least_share // 1), "most": len(bigrams) // least_share}
+        _Prepared(license, bigrams, math.ceil(len(bigrams) * least_share), math.floor(len(bigrams) / least_share))
         for license, bigrams in _bigrams_of_templates(documents.sparkSession, templates)
     ]
-    anchors = _anchors([(template["bigrams"], template["fewest"]) for template in prepared])
-    known = F.from_json(F.lit(json.dumps(prepared)), "array<struct<license string, bigrams array<string>, fewest long, most long>>")
+    anchors = _anchors(prepared)
+    known = F.from_json(F.lit(json.dumps([template._asdict() for template in prepared])), _PREPARED_TYPE)
 
     def has_anchor(text: Column) -> Column:
         return F.exists(_words(text), lambda word: word.isin(anchors))
 
     def best_match(passage: Column, bigrams: Column) -> Column:
         def match(template: Column) -> Column:
-            dice = 2 * F.size(F.array_intersect(bigrams, template.bigrams)) / (F.size(bigrams) + F.size(template.bigrams))
+            common = F.size(F.array_intersect(bigrams, template.bigrams))
+            dice = 2 * common / (F.size(bigrams) + F.size(template.bigrams))
             return F.struct((-dice).alias("rank"), template.license.alias("license"), passage.alias("passage"))
 
         return F.array_min(F.transform(F.filter(known, lambda t: F.size(bigrams).between(t.fewest, t.most)), match))
@@ -68,7 +81,7 @@ def with_licenses(
     passages = F.filter(F.array(text_of()), has_anchor)
     for separator in (_PARAGRAPH_BREAK, _LINE_BREAK, _SENTENCE_BREAK):
         passages = _with_parts(passages, separator, has_anchor)
-    matches = F.transform(passages, lambda passage: _let(_bigrams(passage), lambda bigrams: best_match(passage, bigrams)))
+    matches = F.transform(passages, lambda text: _let(_bigrams(text), lambda bigrams: best_match(text, bigrams)))
     none_yet = F.array().cast("array<struct<license string, dice double, passage string>>")
     return documents.withColumn(name, F.aggregate(F.sort_array(matches), none_yet, add_if_new))
 
@@ -95,7 +108,8 @@ def _with_parts(passages: Column, separator: str, keep: Callable[[Column], Colum
     """The distinct ``passages``, and those of their parts between separators that are worth keeping."""
 
     def and_parts(passage: Column) -> Column:
-        return F.array_append(F.filter(F.split(passage, separator), lambda part: (part != passage) & keep(part)), passage)
+        parts = F.filter(F.split(passage, separator), lambda part: (part != passage) & keep(part))
+        return F.array_append(parts, passage)
 
     return F.array_distinct(F.flatten(F.transform(passages, and_parts)))
 
@@ -107,13 +121,13 @@ def _bigrams_of_templates(spark: SparkSession, templates: Sequence[Template]) ->
     return [(license, own) for (license, _), own in zip(templates, bigrams, strict=True) if own]
 
 
-def _anchors(templates: Sequence[tuple[list[str], int]]) -> list[str]:
-    """Words without which a passage can't share the given number of bigrams with any of the templates.
+def _anchors(templates: Sequence[_Prepared]) -> list[str]:
+    """Words without which a passage can't share enough bigrams with any of the templates.
 
     They are picked greedily, preferring long words, which are rare, and words that are in many bigrams.
     """
     anchors: set[str] = set()
-    for bigrams, fewest in sorted(templates, key=lambda template: template[1]):
+    for _, bigrams, fewest, _ in sorted(templates, key=lambda template: template.fewest):
         while len(free := [pair for pair in map(str.split, bigrams) if anchors.isdisjoint(pair)]) >= fewest:
             uses = Counter(word for pair in free for word in pair)
             anchors.add(max((count * len(word) ** 2, word) for word, count in uses.items())[1])

@@ -49,16 +49,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, in at most three epochs."""
     sizes = word_sizes(read_corpus_table(spark, data_dir, "documents"))
     mixed = with_repetitions(sizes, plan_mix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS)))
-    return mixed.selectExpr(
-        "doc_id", "size", "mix.source_size", "mix.target", "size * mix.repetitions AS taken", "mix.repetitions", "source"
-    )
+    taken = (F.col("size") * F.col("mix.repetitions")).alias("taken")
+    return mixed.select("doc_id", "size", "mix.source_size", "mix.target", taken, "mix.repetitions", "source")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     documents = read_corpus_table(spark, data_dir, "documents")
     pieces = pieces_of(pack_documents(documents, tokenizer_path or tokenizer_file(BYTE_PAIR_TOKENIZER)))
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def training_shards(
     packed = pack_documents(read_corpus_table(spark, data_dir, "documents"), path)
     sequences = packed.select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "ids")
     index = write_training_set(sequences, folder, key, TextEncoder(path).vocabulary_size)
-    stored = read_training_set(spark, folder)
-    return index.join(stored.selectExpr("slot", f"length(ids) DIV {ID_BYTES} AS n_tokens", "crc32(ids) AS ids_crc32"), "slot")
+    digests = "slot", f"length(ids) DIV {ID_BYTES} AS n_tokens", "crc32(ids) AS ids_crc32"
+    return index.join(read_training_set(spark, folder).selectExpr(*digests), "slot")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

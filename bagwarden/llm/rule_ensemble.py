@@ -100,7 +100,8 @@ def _boosted_paths(
         pending: list[tuple[Rule, np.ndarray]] = [((), np.arange(len(labels)))]
         while pending:
             path, rows = pending.pop()
-            split = _best_split(statistics, bins, names, residuals, rows[is_sampled[rows]]) if len(path) < depth else None
+            sampled = rows[is_sampled[rows]]
+            split = _best_split(statistics, bins, names, residuals, sampled) if len(path) < depth else None
             if split is None:
                 log_odds[rows] += _LEARNING_RATE * residuals[rows].sum() / (curvature[rows].sum() + 1)
                 continue

@@ -72,7 +72,8 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "repeated_trigram_share": (n_trigrams - trigrams.sizes, n_trigrams),
         "repeated_line_share": (lines.sizes - lines.distinct().sizes, lines.sizes),
     }
-    return pa.StructArray.from_arrays([ratios[name][0] / np.maximum(ratios[name][1], 1) for name in STATISTICS], STATISTICS)
+    values = [part / np.maximum(whole, 1) for part, whole in map(ratios.__getitem__, STATISTICS)]
+    return pa.StructArray.from_arrays(values, STATISTICS)
 
 
 def _count_characters(strings: pa.Array, ascii_characters: str) -> np.ndarray:

@@ -46,7 +46,8 @@ def test_pruning_loses_no_match(spark, min_dice):
     rng, texts = random.Random(0), []
     for _, template in [*TEMPLATES, *TEMPLATES[:16] * 3]:
         notice = corpus.edited(rng, template, rng.randint(0, 2 + len(template) // 60))
-        texts.append(rng.choice(["\n", "\n\n", ". ", " "]).join([prose(rng, rng.randint(0, 12)), notice, prose(rng, 3)]))
+        separator = rng.choice(["\n", "\n\n", ". ", " "])
+        texts.append(separator.join([prose(rng, rng.randint(0, 12)), notice, prose(rng, 3)]))
     rows = [*enumerate(texts), *corpus.odd_rows()]
     scanned = with_licenses(corpus.with_clashing_columns(documents(spark, rows)), min_dice=min_dice)
     found = scanned.collect()

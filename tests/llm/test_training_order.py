@@ -96,7 +96,8 @@ def test_no_rows_give_a_set_without_shards(spark, tmp_path):
 
 
 def test_query_stores_every_token_of_every_document(spark, sample_dir):
-    slots, pieces = queries.training_shards(spark, sample_dir).collect(), queries.packed_pieces(spark, sample_dir).collect()
+    slots = queries.training_shards(spark, sample_dir).collect()
+    pieces = queries.packed_pieces(spark, sample_dir).collect()
     assert sorted(row.slot for row in slots) == list(range(len(slots)))
     assert sum(row.n_tokens for row in slots) == sum(piece.length for piece in pieces)
     assert {doc_id for row in slots for doc_id in row.doc_ids} == {piece.doc_id for piece in pieces}
