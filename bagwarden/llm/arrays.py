@@ -1,6 +1,6 @@
 """Words, hashes and sets of a batch of texts, as flat arrays for use inside tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,6 +23,11 @@ class Lists(NamedTuple):
         """The ``values`` cut into rows of the given ``sizes``."""
         return Lists(values, np.cumulative_sum(sizes, dtype=np.int64, include_initial=True))
 
+    @staticmethod
+    def joined(parts: Sequence["Lists"]) -> "Lists":
+        """The rows of all ``parts``, one after the other."""
+        return Lists.of_sizes(np.concatenate([p.values for p in parts]), np.concatenate([p.sizes for p in parts]))
+
     @staticmethod
     def from_arrow(column: pa.Array | pa.ChunkedArray) -> "Lists":
         """The lists of an Arrow column of numbers; null lists are empty."""
@@ -73,7 +78,9 @@ class Lists(NamedTuple):
 
 def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """The runs ``start, start + 1, ...`` of the given sizes, end to end."""
-    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    runs = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    runs += np.arange(len(runs))
+    return runs
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -98,7 +105,9 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
-def slice_by_slice(compute: Callable[[pa.Array], pa.Array], texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> pa.Array:
+def slice_by_slice(
+    compute: Callable[[pa.Array], pa.Array], texts: pa.Array, slice_bytes: int = SLICE_BYTES
+) -> pa.Array:
     """Apply ``compute``, which gives one value per text, to each of the :func:`text_slices`."""
     return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts, slice_bytes)])
 

@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bagwarden.llm.arrays import Lists, ranges, text_slices
+from bagwarden.llm.arrays import Lists
 from bagwarden.llm.frames import ids_and_texts
 from bagwarden.llm.token_ids import TextEncoder
 from bagwarden.tasks import Batches
@@ -23,6 +24,7 @@ SEQUENCE_TOKENS = 1024
 ID_BYTES = 4
 POOL_BYTES = 8 << 20
 
+_DOCUMENT_OVERHEAD_BYTES = 256
 _PIECE_FIELDS = ["doc_id", "start", "length", "doc_tokens", "offset"]
 
 
@@ -60,11 +62,10 @@ def pack_documents(
     encoder = TextEncoder(tokenizer_path)
 
     def pack(batches: Batches) -> Batches:
-        for batch in batches:
-            for pool in text_slices(batch["text"], POOL_BYTES):
-                ids = encoder.encode(batch["text"][pool])
-                ended = Lists.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
-                yield _sequences(batch["doc_id"][pool], ended, fill_windows(ended.sizes.tolist(), capacity))
+        for pool in _pools(batches):
+            ids = encoder.encode(pool["text"])
+            ended = Lists.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
+            yield _sequences(pool["doc_id"], ended, fill_windows(ended.sizes.tolist(), capacity))
 
     piece_type = ", ".join(f"{name} long" for name in _PIECE_FIELDS)
     return (
@@ -130,6 +131,22 @@ def balance(pieces: Sequence[Piece], count: int) -> list[Filling]:
     return partitions[0][2]
 
 
+def _pools(batches: Batches) -> Batches:
+    """Regroup the rows into pools of about ``POOL_BYTES``, however the session's settings have batched them."""
+    pending, room = [], POOL_BYTES
+    for batch in batches:
+        while len(batch):
+            filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _DOCUMENT_OVERHEAD_BYTES)
+            count = min(np.searchsorted(filled, room) + 1, len(batch))
+            pending.append(batch[:count])
+            batch, room = batch[count:], room - filled[count - 1]
+            if room <= 0:
+                yield pa.concat_batches(pending)
+                pending, room = [], POOL_BYTES
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def _cut_excess(window: Filling, lengths: Sequence[int], capacity: int) -> Sequence[Piece]:
     excess = window.load - capacity
     for piece in window.pieces:
@@ -143,8 +160,10 @@ def _cut_excess(window: Filling, lengths: Sequence[int], capacity: int) -> Seque
 def _sequences(doc_ids: pa.Array, ids: Lists, windows: list[Filling]) -> pa.RecordBatch:
     length, document, start = np.array([piece for window in windows for piece in window.pieces]).T
     layout = Lists.of_sizes(length, np.array([len(window.pieces) for window in windows]))
-    tokens = Lists.of_sizes(ids.values[ranges(ids.bounds[document] + start, length)], layout.total(length))
-    offset = np.cumsum(length) - length - tokens.bounds[layout.rows]
-    fields = [doc_ids.take(document), start, length, ids.sizes[document], offset]
+    before = np.cumsum(length) - length
+    fields = [doc_ids.take(document), start, length, ids.sizes[document], before - before[layout.bounds[layout.rows]]]
     pieces = pa.ListArray.from_arrays(layout.bounds.astype(np.int32), pa.StructArray.from_arrays(fields, _PIECE_FIELDS))
-    return pa.record_batch({"n_tokens": tokens.sizes, "ids": [row.tobytes() for row in tokens.each()], "pieces": pieces})
+    whole = list(ids.each())
+    raw = (b"".join(whole[p.document][p.start : p.start + p.length] for p in window.pieces) for window in windows)
+    packed = pa.array(raw, pa.binary(), size=len(windows))
+    return pa.record_batch({"n_tokens": layout.total(length), "ids": packed, "pieces": pieces})

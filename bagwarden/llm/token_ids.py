@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from bagwarden.llm.arrays import Lists, text_slices, with_vocabulary
 
 _ENCODED_AT_ONCE_BYTES = 16 << 10
+_MAX_KNOWN_WORD_BYTES = 8 << 20
 
 
 def tokenizer_file(name: str) -> str:
@@ -33,20 +34,40 @@ class TextEncoder:
         self._token_bytes = _token_bytes_if_words_are_independent(json.loads(self._definition))
         self.vocabulary_size: int = Tokenizer.from_str(self._definition).get_vocab_size()
         self._tokenizer: Tokenizer | None = None
+        self._forget_words()
 
     def encode(self, texts: pa.Array) -> Lists:
-        """The ids of each text. Where the tokenizer allows it, each distinct word is encoded only once."""
+        """The ids of each text. Where the tokenizer allows it, words are encoded once and then remembered."""
         if self._token_bytes is None:
             ids = [self._ids(text) for text in texts.to_pylist()]
             return Lists.of_sizes(np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64))
-        words, vocabulary = with_vocabulary(_cut_before_spaces(texts))
-        runs = (vocabulary[rows].to_numpy(zero_copy_only=False) for rows in text_slices(vocabulary, _ENCODED_AT_ONCE_BYTES))
-        ids = np.fromiter(chain.from_iterable(self._ids(run.tolist()) for run in runs), "<u4")
-        token_ends = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
-        word_ends = np.cumulative_sum(pc.binary_length(vocabulary).to_numpy(), include_initial=True)
-        spelled = Lists(ids, np.searchsorted(token_ends, word_ends)).take(words.values)
+        return Lists.joined([self._encode_by_words(texts[rows]) for rows in text_slices(texts)])
+
+    def _encode_by_words(self, texts: pa.Array) -> Lists:
+        if self._words.nbytes > _MAX_KNOWN_WORD_BYTES:
+            self._forget_words()
+        words, vocabulary = with_vocabulary(_cut_into_words(texts))
+        places = pc.index_in(self._words, vocabulary)
+        numbers = np.full(len(vocabulary), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._learn_words(vocabulary.take(new))
+        spelled = self._word_ids.take(numbers).take(words.values)
         return Lists(spelled.values, spelled.bounds[words.bounds])
 
+    def _learn_words(self, words: pa.Array) -> None:
+        runs = (_join_words(words[rows]) for rows in text_slices(words, _ENCODED_AT_ONCE_BYTES))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), "<u4")
+        token_ends = np.cumulative_sum(self._token_bytes[ids], include_initial=True)
+        self._words = pa.concat_arrays([self._words, words])
+        learned = Lists(ids, np.searchsorted(token_ends, _bytes_of(words).bounds))
+        self._word_ids = Lists.joined([self._word_ids, learned])
+
+    def _forget_words(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._word_ids = Lists(np.zeros(0, "<u4"), np.zeros(1, np.int64))
+
     def _ids(self, text_or_words: str | list[str]) -> list[int]:
         if self._tokenizer is None:
             # Spark already runs one task per core.
@@ -59,15 +80,15 @@ class TextEncoder:
 
 
 def _token_bytes_if_words_are_independent(definition: dict) -> np.ndarray | None:
-    """The bytes that each id stands for, if the tokenizer is a byte-level BPE that never looks across a space."""
+    """The bytes that each id stands for, if the tokenizer is a byte-level BPE that never looks across our cuts."""
     model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
     is_plain = (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
         and model.get("type") == "BPE"
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(set(" \n.,") & set(token["content"]) or token["lstrip"] or token["rstrip"] for token in added)
     )
     if not is_plain:
         return None
@@ -76,15 +97,38 @@ def _token_bytes_if_words_are_independent(definition: dict) -> np.ndarray | None
     return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
 
-def _cut_before_spaces(texts: pa.Array) -> pa.ListArray:
-    """Cut texts before each space that follows a visible ASCII character, where a pre-token is sure to end."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    raw = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+def _bytes_of(strings: pa.Array) -> Lists:
+    strings = strings.cast(pa.large_string())
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return Lists(np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+
+def _sure_cuts(raw: np.ndarray) -> np.ndarray:
+    """Mark the positions, the end included, at which a pre-token starts whatever the wider context.
+
+    Those are a space or line feed after a visible ASCII character, and a full stop or comma after a small letter.
+    """
+    before, after = raw[:-1], raw[1:]
     is_cut = np.zeros(len(raw) + 1, bool)
-    is_cut[1:-1] = (raw[1:] == ord(" ")) & (raw[:-1] >= ord("!")) & (raw[:-1] <= ord("~"))
-    is_cut[bounds - bounds[0]] = True
-    cuts = np.flatnonzero(is_cut) + bounds[0]
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), words)
+    is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before >= ord("!")) & (before <= ord("~"))
+    is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    return is_cut
+
+
+def _strings_between(raw: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(raw))
+
+
+def _cut_into_words(texts: pa.Array) -> pa.ListArray:
+    raw, bounds = _bytes_of(texts)
+    is_cut = _sure_cuts(raw)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), _strings_between(raw, cuts))
+
+
+def _join_words(words: pa.Array) -> list[str]:
+    """Join neighbours that the tokenizer will part again by itself, as it spends much time on each string."""
+    raw, bounds = _bytes_of(words)
+    return _strings_between(raw, bounds[~_sure_cuts(raw)[bounds]]).to_numpy(zero_copy_only=False).tolist()

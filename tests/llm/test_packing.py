@@ -9,12 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from bagwarden.llm import queries
+from bagwarden.llm import packing, queries, token_ids
 from bagwarden.llm.packing import Piece, balance, fill_windows, pack_documents, pieces_of
 from bagwarden.llm.token_ids import TextEncoder, tokenizer_file
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
-from tests.support import executed_plan
+from tests.support import executed_plan, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,7 @@ def encoders(request) -> tuple[TextEncoder, Tokenizer]:
     return TextEncoder(tokenizer_file(request.param)), Tokenizer.from_file(tokenizer_file(request.param))
 
 
-_FRAGMENTS = st.sampled_from([" ", " ", "  ", "\n", "\t", " ", "\x85", "'s", "'", "a", "The", "12", "<|endoftext|>"])
+_FRAGMENTS = st.sampled_from([*"  \n\t\xa0\x85.,'a", "  ", "'s", "The", "12", "<|endoftext|>"])
 
 
 @settings(deadline=None, max_examples=300)
@@ -38,6 +38,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_forgetting_words_changes_no_id(path, monkeypatch):
+    texts, encoder = pa.array([prose(random.Random(0), 500)]), TextEncoder(path)
+    expected = encoder.encode(texts).values.tolist()
+    monkeypatch.setattr(token_ids, "_MAX_KNOWN_WORD_BYTES", 100)
+    assert encoder.encode(texts).values.tolist() == expected
+
+
 @pytest.mark.parametrize(("count", "loads"), [(2, [14, 16]), (3, [8, 11, 11])])
 def test_differencing_gives_the_textbook_partitions(count, loads):
     pieces = [Piece(length, length, 0) for length in (8, 7, 6, 5, 4)]
@@ -71,11 +78,14 @@ def test_odd_documents_come_back_whole_from_their_pieces(spark, path):
     assert found == Counter((doc_id, len(own), place, token) for doc_id, own in ids for place, token in enumerate(own))
 
 
-def test_the_order_of_a_partitions_rows_changes_nothing(spark, path):
+def test_the_order_and_batching_of_a_partitions_rows_change_nothing(spark, path, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_BYTES", 10_000)
     rng = random.Random(1)
     rows = [(number // 2, prose(rng, 20)) for number in range(60)]
-    forwards, backwards = (pack_documents(documents(spark, own, 1), path, 128).collect() for own in (rows, rows[::-1]))
-    assert forwards == backwards
+    forwards = pack_documents(documents(spark, rows, 1), path, 128).collect()
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert pack_documents(documents(spark, rows[::-1], 1), path, 128).collect() == forwards
+    assert sum(len(sequence.pieces) for sequence in forwards) == 60
 
 
 def test_no_rows_give_no_sequences(spark, path):
