@@ -24,6 +24,11 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
 
 
+def computed_once(value: Column) -> Column:
+    """The ``value`` as a column of a projection that no filter is pushed below, which would compute it again."""
+    return F.explode(F.array(value))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores before it as it takes to differ from all columns of ``rows``."""
     taken = {column.lower() for column in rows.columns}

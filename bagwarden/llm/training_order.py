@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from bagwarden.llm.arrays import scramble
-from bagwarden.llm.frames import work_tables
+from bagwarden.llm.frames import computed_once, work_tables
 from bagwarden.llm.packing import ID_BYTES, SEQUENCE_TOKENS
 from bagwarden.operators.skew import broadcast_if_small, running_total
 from bagwarden.schemas import LONG, schema_of
@@ -109,12 +109,9 @@ def write_training_set(
     with work_tables(spark) as store:
         ids = F.coalesce(F.col("ids").cast("binary"), F.lit(b"")).alias("ids")
         columns = F.col("sequence_id").cast("long"), F.col("doc_ids").cast("array<long>"), ids
-        rows = store(
-            sequences.select(*columns, F.monotonically_increasing_id().alias("place")).withColumns(
-                {"part": F.shiftright("place", _ROW_BITS), "row_hash": F.xxhash64("place", "sequence_id", "doc_ids", "ids")}
-            )
-        )
-        count, content = rows.agg(F.count("*"), F.bit_xor("row_hash")).first()
+        placed = sequences.select(*columns, F.monotonically_increasing_id().alias("place"))
+        rows = store(placed.withColumns({"part": F.shiftright("place", _ROW_BITS), "hash": F.xxhash64("*")}))
+        count, content = rows.agg(F.count("*"), F.bit_xor("hash")).first()
         layout = Layout(count, sequence_tokens, 2 if vocabulary_size <= 1 << 16 else 4, shard_sequences)
         job = hashlib.sha256(repr((layout, key, waves, content)).encode()).hexdigest()
         if root.remember("_job", job) != job:
@@ -176,7 +173,7 @@ def _with_slots(rows: DataFrame, offsets: DataFrame, count: int, key: str) -> Da
     def slots(positions: pa.Array) -> pa.Array:
         return pa.array(permute(positions.to_numpy(), count, key))
 
-    slot = F.arrow_udf(slots, "long")(F.col("offset") + F.col("place") % (1 << _ROW_BITS))
+    slot = computed_once(F.arrow_udf(slots, "long")(F.col("offset") + F.col("place") % (1 << _ROW_BITS)))
     return rows.join(broadcast_if_small(offsets), "part").select(slot.alias("slot"), "sequence_id", "doc_ids", "ids")
 
 
