@@ -32,6 +32,9 @@ def _join_last_up_to(
 ) -> DataFrame:
     offer = F.struct(*(column for column in matches.columns if column not in on))
     offers = matches.select(*on, match_position.alias("_at"), F.lit(False).alias("_is_row"), offer.alias("_offer"))
-    both = rows.withColumns({"_at": position, "_is_row": F.lit(True)}).unionByName(offers, allowMissingColumns=True)
-    matched = last_before(both, on, ["_at", "_is_row"], F.col("_offer"), "_match")
+    # Rows of one moment are spread by their content, which unlike a row number is the same in a retried task.
+    content = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+    probes = rows.withColumns({"_at": position, "_is_row": F.lit(True), "_content": content})
+    both = probes.unionByName(offers, allowMissingColumns=True)
+    matched = last_before(both, on, ["_at", "_is_row", "_content"], F.col("_offer"), "_match")
     return matched.where("_is_row").select(*rows.columns, "_match.*")

@@ -3,8 +3,11 @@
 Objects are first reduced to the directories they sit in; only those are expanded to their ancestors.
 """
 
+import hashlib
+from collections import defaultdict
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +19,12 @@ from bagwarden.operators.listing import distinct_objects
 from bagwarden.operators.skew import lookup_join
 from bagwarden.schemas import OBJECT
 from bagwarden.session import materialize, write_work_table
+from bagwarden.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DIRECTORY = ["bucket", "prefix"]
+UNUSUAL_DEPTH = 12
 
 
 def list_prefixes(listing: DataFrame) -> DataFrame:
@@ -59,6 +66,7 @@ def directory_digests(listing: DataFrame, max_lines: int = MAX_LINES_IN_MEMORY)
     """A checksum tree: each directory's digest covers its objects' MD5s and its subdirectories' digests.
 
     Levels are computed from the deepest up. Objects are stored by depth first, so each is read only once.
+    Each level is a step of its own, so subtrees at an unusual depth are instead digested whole, if all are small.
     """
     value = F.coalesce(to_hex("md5_hash"), F.lit("-"))
     object_lines = distinct_objects(listing, "md5_hash").select(
@@ -72,10 +80,19 @@ def directory_digests(listing: DataFrame, max_lines: int = MAX_LINES_IN_MEMORY)
     parent = names.parent_directory("prefix")
     line_in_parent = _entry_line(F.substr("prefix", F.length(parent) + 1), F.col("digest"))
     levels: list[DataFrame] = []
-    for depth, most_entries in _largest_directories(object_lines):
+    depths = _largest_directories(object_lines)
+    if depths[0][0] > UNUSUAL_DEPTH:
+        subtree = F.substring_index("prefix", "/", UNUSUAL_DEPTH)
+        subtrees = object_lines.where(F.col("depth") >= UNUSUAL_DEPTH).groupBy("bucket", subtree)
+        if subtrees.count().where(F.col("count") > max_lines).isEmpty():
+            schema = "bucket string, prefix string, entries long, digest string"
+            levels.append(materialize(subtrees.applyInArrow(_digest_subtree, schema)))
+            depths = depths[-UNUSUAL_DEPTH:]
+    for depth, most_entries in depths:
         lines = object_lines.where(f"depth = {depth}").drop("depth")
         if levels:
-            lines = lines.union(levels[-1].select("bucket", parent, line_in_parent))
+            children = levels[-1].where(names.depth_of("prefix") == depth + 1)
+            lines = lines.union(children.select("bucket", parent, line_in_parent))
         if most_entries <= max_lines:
             levels.append(materialize(digest_small_groups(lines, DIRECTORY, "line")))
         else:
@@ -87,6 +104,21 @@ def _entry_line(name: Column, value: Column) -> Column:
     return F.concat(name, F.lit("\t"), value, F.lit("\n"))
 
 
+def _digest_subtree(objects: pa.Table) -> pa.Table:
+    """The digests of one directory at the unusual depth and of all below it."""
+    by_depth = defaultdict(lambda: defaultdict(list))
+    for row in objects.to_pylist():
+        by_depth[row["depth"]][row["prefix"]].append(row["line"])
+    bucket, digested = objects["bucket"][0].as_py(), []
+    for depth in range(max(by_depth), UNUSUAL_DEPTH - 1, -1):
+        for prefix, lines in by_depth[depth].items():
+            digest = hashlib.md5("".join(sorted(lines)).encode(), usedforsecurity=False).hexdigest()
+            parent, _, name = prefix[:-1].rpartition("/")
+            by_depth[depth - 1][f"{parent}/"].append(f"{name}/\t{digest}\n")
+            digested.append({"bucket": bucket, "prefix": prefix, "entries": len(lines), "digest": digest})
+    return pa.Table.from_pylist(digested)
+
+
 def _largest_directories(object_lines: DataFrame) -> list[tuple[int, int]]:
     """Each depth, from the greatest down to 0, with the number of entries in its largest directory."""
     parents = list_prefixes(object_lines.selectExpr("bucket", "prefix AS name")).select("bucket", "parent")

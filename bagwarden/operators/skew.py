@@ -70,7 +70,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
 def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the column ``name``: the sum of ``value`` over the rows that come earlier in ``order`` within the group.
 
-    It is spread over ranges like :func:`number_rows`, even where many rows tie; those are taken in any order.
+    It is spread over ranges like :func:`number_rows`. Rows that tie share a range, and come in any order.
     Without ``group`` all rows form one, and nulls are keys like any other.
     """
     summed = _over_earlier_rows(rows, group, order, value, F.sum)
@@ -93,7 +93,7 @@ def _over_earlier_rows(
     keyed = rows.select(
         F.struct("*").alias("row"),
         F.struct(F.lit(0), *group).alias("group"),
-        F.struct(*order, F.monotonically_increasing_id()).alias("place"),
+        F.struct(*order).alias("place"),
         value.alias("value"),
     )
     ranged = materialize(keyed.repartitionByRange("group", "place").withColumn("range", F.spark_partition_id()))

@@ -186,6 +186,14 @@ def test_directories_too_large_for_memory_get_the_same_digests(spark, tmp_path,
     assert_same_rows(digests, run_sql(data_dir, definition("directory_digests")))
 
 
+@pytest.mark.parametrize(("depth", "max_lines"), [(100, 1000), (13, 1)])
+def test_unusually_deep_trees_get_the_same_digests_in_one_step_or_in_many(spark, tmp_path, depth, max_lines):
+    names = ["d/" * depth + "f", "d/" * 12 + "𝒜", "d/" * 12 + "￮//", "d/" * 11 + "e/g", "d/h"]
+    data_dir = write_tables(tmp_path, {"bucket_objects": [listed(name, name.encode()) for name in names]})
+    digests = directories.directory_digests(read_table(spark, data_dir, "bucket_objects"), max_lines)
+    assert_same_rows(digests, run_sql(data_dir, definition("directory_digests")))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_prefix_filtering_loses_no_similar_pair(spark, threshold):
     random = Random(0)
