@@ -83,7 +83,8 @@ def with_shard(documents: DataFrame, directory: Directory, name: str = "shard")
     # A page takes the rows that begin within half the limit. Rows above that size come first and fill one each.
     half, needs_pages = directory.limit_bytes // 2, is_overfull & (F.col(entry).n_rows > 1)
     size = unused_name(documents, f"size_for_{name}")
-    queue = placed.where(needs_pages).withColumn(size, F.struct(-document_bytes(), F.xxhash64("text")))
+    largest_first = F.struct(-document_bytes(), F.xxhash64("text"), F.monotonically_increasing_id())
+    queue = write_work_table(placed.where(needs_pages).withColumn(size, largest_first))
     queue = running_total(queue, [entry], [size], F.least(document_bytes(), F.lit(half)), before)
     paged = queue.withColumn(name, F.concat_ws("-", label, F.expr(f"`{before}` DIV {half}"))).drop(before, size)
     return placed.where(~needs_pages).withColumn(name, label).union(write_work_table(paged)).drop(entry)
