@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bagwarden.llm.arrays import Lists, hash_strings, scramble, slice_by_slice, split_words, text_slices
-from bagwarden.llm.frames import text_of, unused_name
+from bagwarden.llm.frames import prefer_small_batches, text_of, unused_name
 from bagwarden.operators.skew import BROADCAST_LIMIT_BYTES, lookup_join
 from bagwarden.session import releasing_shuffles, write_work_table
 from bagwarden.tasks import Batches
@@ -58,6 +58,7 @@ def build_lexicon(
                 yield pa.record_batch(list(counted), ["term", "n_rows"])
 
     spark, n_rows = documents.sparkSession, documents.count()
+    prefer_small_batches(spark)
     most, fewest = (n_rows / math.exp(idf) for idf in idf_band)
     counts = documents.select(text_of().alias("text")).mapInArrow(count_terms, "term long, n_rows long")
     totals = counts.groupBy("term").agg(F.sum("n_rows").alias("n_rows"))

@@ -13,6 +13,19 @@ from bagwarden.sources.paths import SharedPath
 
 Store = Callable[[DataFrame], DataFrame]
 
+ARROW_BATCH_BYTES = 8 << 20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on, hand texts to Python a few megabytes at a time, unless the session has a setting of its own.
+
+    A task holds several copies of a batch, on both sides. No result depends on the size.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def text_of(column: str = "text") -> Column:
     """The column as a text that is never null, with U+FFFD for bytes that aren't UTF-8."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bagwarden.llm.arrays import Lists
-from bagwarden.llm.frames import ids_and_texts
+from bagwarden.llm.frames import ids_and_texts, prefer_small_batches
 from bagwarden.llm.token_ids import TextEncoder
 from bagwarden.tasks import Batches
 
@@ -60,6 +60,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     encoder = TextEncoder(tokenizer_path)
+    prefer_small_batches(documents.sparkSession)
 
     def pack(batches: Batches) -> Batches:
         for pool in _pools(batches):

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bagwarden.llm.frames import ids_and_texts, text_of, unused_name
+from bagwarden.llm.frames import ids_and_texts, prefer_small_batches, text_of, unused_name
 from bagwarden.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from bagwarden.llm.text_statistics import STATISTICS, text_statistics
 
@@ -55,6 +55,7 @@ def with_quality_score(documents: DataFrame, model: RuleEnsemble, name: str = "s
 
     Every row is scored on its own and keeps its other columns, so equal texts tie. A null text scores as an empty one.
     """
+    prefer_small_batches(documents.sparkSession)
     statistics = unused_name(documents, f"statistics_for_{name}")
     measured = documents.withColumn(statistics, text_statistics(text_of()))
     return measured.withColumn(name, model.probability(F.col(statistics))).drop(statistics)

@@ -6,7 +6,7 @@ into one trie, each node gets its forward score once, and the node where a pre-t
 
 import math
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from bagwarden.llm.arrays import slice_by_slice, with_vocabulary
-from bagwarden.llm.frames import text_of
+from bagwarden.llm.frames import prefer_small_batches, text_of
 
 WORD_START = "▁"
 MAX_TRIE_NODES = 1 << 20
@@ -66,10 +66,12 @@ def with_token_count(
     no result.
     """
 
-    def token_counts(texts: pa.Array) -> pa.Array:
+    def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = PieceMatcher(model)
-        return slice_by_slice(lambda some: _count(some, PrefixTrie(matcher, max_nodes)), texts, _TRIE_TEXT_BYTES)
+        for texts in batches:
+            yield slice_by_slice(lambda some: _count(some, PrefixTrie(matcher, max_nodes)), texts, _TRIE_TEXT_BYTES)
 
+    prefer_small_batches(documents.sparkSession)
     return documents.withColumn(name, F.arrow_udf(token_counts, "long")(text_of()))
 
 
