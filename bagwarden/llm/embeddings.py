@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bagwarden.llm import linking
 from bagwarden.llm.arrays import Lists, ranges
-from bagwarden.llm.frames import Store, work_tables
-from bagwarden.llm.linking import DIGEST, LINKS, TILE, in_tiles, merge_copies, report_links, sides_of, with_classes
+from bagwarden.llm.frames import Store, computed_once, work_tables
+from bagwarden.llm.linking import DIGEST, LINKS, TILE
 from bagwarden.llm.quantisation import Quantiser, fit_quantiser, indexed_width, sufficient_probes
+from bagwarden.operators.skew import broadcast_if_small, lookup_join
 from bagwarden.session import write_work_table
 from bagwarden.tasks import Batches
 
@@ -27,6 +29,7 @@ SAMPLE_VECTORS = 32_768
 LIST_VECTORS = 128
 
 _ENCODED_AT_ONCE = 2048
+_ROUNDING_MARGIN = 1e-9
 
 
 def embedding_classes(
@@ -59,7 +62,7 @@ def embedding_classes(
     )
     spark = embeddings.sparkSession
     with work_tables(spark) as store:
-        nodes = store(merge_copies(rows.where(is_usable), "vector"))
+        nodes = store(linking.merge_copies(rows.where(is_usable), "vector"))
         links = spark.createDataFrame([], LINKS)
         if (n_nodes := nodes.count()) > 1:
             sample = _sample(nodes, n_nodes, sample_vectors, seed)
@@ -67,9 +70,9 @@ def embedding_classes(
             unseen, seen = np.split(sample, [math.ceil(len(sample) / 8)])
             quantiser = fit_quantiser(seen, n_nodes / list_vectors, seed)
             probes = sufficient_probes(quantiser, unseen, min_cosine, recall, seed)
-            shortlisted = store(_shortlist(nodes, quantiser, probes, min_cosine, store))
-            links = store(_rerank(shortlisted, min_cosine, store))
-        classes = with_classes(rows.drop("vector"), nodes, links)
+            index = store(_index(nodes, quantiser, probes, min_cosine))
+            links = store(_search(index, quantiser, min_cosine, store))
+        classes = linking.with_classes(rows.drop("vector"), nodes, links)
         result = classes.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
         return write_work_table(result)
 
@@ -83,26 +86,82 @@ def _sample(nodes: DataFrame, n_nodes: int, size: int, seed: int) -> np.ndarray:
     return _unit_rows(vectors, indexed_width(lengths[counts.argmax()])).astype(np.float32)
 
 
-def _unit_rows(vectors: Lists, width: int) -> np.ndarray:
-    """The vectors scaled to length 1, then padded or cut to ``width``; cutting can only bring two closer."""
+def _unit_values(vectors: Lists) -> np.ndarray:
+    """The values of the vectors scaled to length 1, in double precision and without overflow."""
     rows, values = vectors.rows, vectors.values.astype(np.float64)
     values /= np.maximum.reduceat(np.abs(values), vectors.bounds[:-1])[rows]
-    values /= np.sqrt(np.bincount(rows, values**2))[rows]
+    return values / np.sqrt(np.bincount(rows, values**2))[rows]
+
+
+def _unit_rows(vectors: Lists, width: int) -> np.ndarray:
+    """The unit vectors, padded or cut to ``width``; cutting can only bring two closer."""
     columns = ranges(0, vectors.sizes)
-    matrix = np.zeros((len(vectors.sizes), width))
-    matrix[rows[columns < width], columns[columns < width]] = values[columns < width]
+    kept, matrix = columns < width, np.zeros((len(vectors.sizes), width))
+    matrix[vectors.rows[kept], columns[kept]] = _unit_values(vectors)[kept]
     return matrix
 
 
-def _shortlist(nodes: DataFrame, quantiser: Quantiser, probes: int, min_cosine: float, store: Store) -> DataFrame:
-    """The nodes that have a candidate, with their ``home`` and the ``lists`` in which they have one."""
-    encode = partial(_encode, quantiser, probes, math.sqrt(2 - 2 * min_cosine))
+def _index(nodes: DataFrame, quantiser: Quantiser, probes: int, min_cosine: float) -> DataFrame:
     columns = nodes.select("node", "copies", "vector")
     schema = f"{columns.schema.toDDL()}, home long, probed array<long>, code binary, floor float"
-    index = store(columns.mapInArrow(encode, schema))
+    return columns.mapInArrow(partial(_encode, quantiser, probes, math.sqrt(2 - 2 * min_cosine)), schema)
+
+
+def _encode(quantiser: Quantiser, probes: int, radius: float, batches: Batches) -> Batches:
+    for batch in batches:
+        for start in range(0, len(batch), _ENCODED_AT_ONCE):
+            rows = batch.slice(start, _ENCODED_AT_ONCE)
+            vectors = _unit_rows(Lists.from_arrow(rows["vector"]), quantiser.width).astype(np.float32)
+            lists = quantiser.nearest_lists(vectors, probes)
+            codes, floors = quantiser.encode(vectors, lists[:, 0], radius)
+            probed = Lists.of_sizes(lists.ravel(), np.full(len(lists), probes)).to_arrow()
+            added = {"home": lists[:, 0], "probed": probed, "code": [code.tobytes() for code in codes], "floor": floors}
+            yield pa.record_batch({name: rows[name] for name in rows.schema.names} | added)
+
+
+def _search(index: DataFrame, quantiser: Quantiser, min_cosine: float, store: Store) -> DataFrame:
+    def compare(nodes: DataFrame) -> DataFrame:
+        return _rerank(store(_shortlist(nodes, quantiser, store)), min_cosine, store)
+
+    crowds = store(linking.crowds(index.withColumnRenamed("home", "clique")))
+    if crowds.isEmpty():
+        return compare(index.withColumn("clique", F.lit(None).cast("long")))
+    cliques = store(_near_their_centre(index, broadcast_if_small(crowds), min_cosine))
+    return compare(store(index.join(cliques.drop("copies"), "node", "left"))).union(linking.clique_links(cliques))
+
+
+def _near_their_centre(index: DataFrame, crowds: DataFrame, min_cosine: float) -> DataFrame:
+    """The nodes at most half a link's widest angle from the median of the most crowded list that they probe."""
+
+    def median(sample: pa.Table) -> pa.Table:
+        vectors = Lists.from_arrow(sample["vector"])
+        centre = np.median(_unit_rows(vectors, int(np.median(vectors.sizes))), axis=0)
+        return pa.table({"clique": sample["clique"][:1], "centre": [centre]}).filter([bool(centre.any())])
+
+    def cosines(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        one, other = Lists.from_arrow(vectors), Lists.from_arrow(centres)
+        return pa.array(np.bincount(one.rows, _unit_values(one) * _unit_values(other)))
+
+    residents = lookup_join(index.withColumnRenamed("home", "clique"), crowds, ["clique"])
+    samples = residents.where(linking.is_in_centre_sample()).groupBy("clique")
+    centres = samples.applyInArrow(median, "clique long, centre array<double>")
+    visits = lookup_join(index.select("node", F.explode("probed").alias("clique")), crowds, ["clique"])
+    chosen = visits.groupBy("node").agg(F.max(F.struct("count", "clique")).clique.alias("clique"))
+    return (
+        lookup_join(index.join(chosen, "node"), centres, ["clique"])
+        .where("size(vector) = size(centre)")
+        .withColumn("cosine", computed_once(F.arrow_udf(cosines, "double")("vector", "centre")))
+        .where(F.col("cosine") > math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN)
+        .select("node", "copies", "clique")
+    )
+
+
+def _shortlist(index: DataFrame, quantiser: Quantiser, store: Store) -> DataFrame:
+    """The nodes that have a candidate, with their ``home`` and the ``lists`` in which they have one."""
     visits = index.select("*", F.explode("probed").alias("group")).selectExpr(
         "group",
         "node",
+        "clique",
         "home",
         "code",
         "floor",
@@ -111,56 +170,50 @@ def _shortlist(nodes: DataFrame, quantiser: Quantiser, probes: int, min_cosine:
         "true AS left",
         "group = home AS right",
     )
-    tiles = in_tiles(visits, store).groupBy(*TILE)
+    tiles = linking.in_tiles(visits, store).drop("size").groupBy(*TILE)
     hits = tiles.applyInArrow(lambda tile: _scan(tile, quantiser), "node long, group long")
     lists = hits.groupBy("node").agg(F.collect_set("group").alias("lists"))
-    return index.select("node", "copies", "vector", "home").join(lists, "node")
-
-
-def _encode(quantiser: Quantiser, probes: int, radius: float, batches: Batches) -> Batches:
-    for batch in batches:
-        for start in range(0, len(batch), _ENCODED_AT_ONCE):
-            rows = batch.slice(start, _ENCODED_AT_ONCE)
-            vectors = _unit_rows(Lists.from_arrow(rows["vector"]), quantiser.width).astype(np.float32)
-            lists = quantiser.nearest_lists(vectors, probes)
-            codes, floors = quantiser.encode(vectors, lists[:, 0], radius)
-            probed = Lists.of_sizes(lists.ravel(), np.full(len(lists), probes)).to_arrow()
-            added = {"home": lists[:, 0], "probed": probed, "code": [code.tobytes() for code in codes], "floor": floors}
-            yield pa.record_batch({name: rows[name] for name in rows.schema.names} | added)
+    return index.select("node", "copies", "clique", "vector", "home").join(lists, "node")
 
 
 def _scan(tile: pa.Table, quantiser: Quantiser) -> pa.Table:
     """The visitors and residents of a list whose asymmetric distance leaves a link between them possible."""
-    left, right = sides_of(tile)
-    nodes, homes, floors = (tile[name].to_numpy() for name in ("node", "home", "floor"))
-    codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.uint8).reshape(len(nodes), -1)
-    queries = _unit_rows(Lists.from_arrow(tile["vector"]).take(right), quantiser.width).astype(np.float32)
-    is_close = quantiser.closeness(codes[left], homes[left], queries) >= floors[left, None]
-    is_close &= nodes[left, None] != nodes[right]
-    return tile.select(["node", "group"]).take(np.union1d(left[is_close.any(axis=1)], right[is_close.any(axis=0)]))
+    vectors, homes, floors = Lists.from_arrow(tile["vector"]), tile["home"].to_numpy(), tile["floor"].to_numpy()
+    codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.uint8).reshape(len(tile), -1)
+    has_candidate = np.zeros(len(tile), bool)
+    for left, right, is_open in linking.chunks_of(tile):
+        queries = _unit_rows(vectors.take(right), quantiser.width).astype(np.float32)
+        is_close = is_open & (quantiser.closeness(codes[left], homes[left], queries) >= floors[left, None])
+        has_candidate[left] |= is_close.any(axis=1)
+        has_candidate[right] |= is_close.any(axis=0)
+    return tile.select(["node", "group"]).filter(has_candidate)
 
 
 def _rerank(shortlisted: DataFrame, min_cosine: float, store: Store) -> DataFrame:
     members = shortlisted.select("*", F.explode("lists").alias("group")).selectExpr(
         "*", "size(vector) AS size", "true AS left", "group = home AS right"
     )
-    return in_tiles(members, store).groupBy(*TILE).applyInArrow(lambda tile: _link_exactly(tile, min_cosine), LINKS)
+    tiles = linking.in_tiles(members, store).groupBy(*TILE)
+    return tiles.applyInArrow(lambda tile: _link_exactly(tile, min_cosine), LINKS)
 
 
 def _link_exactly(tile: pa.Table, min_cosine: float) -> pa.Table:
     """A pair whose vectors visit each other's homes counts only where the lesser node is the visitor."""
-    left, right = sides_of(tile)
     nodes, homes = tile["node"].to_numpy(), tile["home"].to_numpy()
-    vectors, visited = Lists.from_arrow(tile["vector"]), Lists.from_arrow(tile["lists"]).take(right)
-    lists = np.union1d(homes, visited.values)
-    visits = np.zeros((len(lists), len(right)), bool)
-    visits[np.searchsorted(lists, visited.values), visited.rows] = True
-    is_due = (nodes[left, None] < nodes[right]) | ~visits[np.searchsorted(lists, homes[left])]
-
-    is_near = np.zeros_like(is_due)
-    for length in np.intersect1d(vectors.sizes[left], vectors.sizes[right]):
-        on_left, on_right = vectors.sizes[left] == length, vectors.sizes[right] == length
-        cosines = _unit_rows(vectors.take(left[on_left]), length) @ _unit_rows(vectors.take(right[on_right]), length).T
-        is_near[np.ix_(on_left, on_right)] = cosines >= min_cosine
-    from_left, from_right = np.nonzero(is_due & is_near)
-    return report_links(tile, left[from_left], right[from_right])
+    vectors, shortlists = Lists.from_arrow(tile["vector"]), Lists.from_arrow(tile["lists"])
+
+    def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        visited = shortlists.take(right)
+        lists = np.union1d(homes[left], visited.values)
+        visits = np.zeros((len(lists), len(right)), bool)
+        visits[np.searchsorted(lists, visited.values), visited.rows] = True
+        is_due = (nodes[left, None] < nodes[right]) | ~visits[np.searchsorted(lists, homes[left])]
+
+        is_near = np.zeros_like(is_due)
+        for length in np.intersect1d(vectors.sizes[left], vectors.sizes[right]):
+            on_left, on_right = vectors.sizes[left] == length, vectors.sizes[right] == length
+            one, other = (_unit_rows(vectors.take(rows), length) for rows in (left[on_left], right[on_right]))
+            is_near[np.ix_(on_left, on_right)] = one @ other.T >= min_cosine
+        return is_due & is_near
+
+    return linking.report_links(tile, are_linked)

@@ -5,8 +5,8 @@
    partner. This clears most of a corpus from the subsets alone.
 3. The remaining sets index their subsets and the one-deletion neighbourhoods of those. Each allots its steps to
    the segments whose inverted lists are shortest.
-4. The probed lists are verified exactly, all lists with the same least member together, so that a set travels a
-   few times instead of once per candidate.
+4. The probed lists are verified exactly. Lists that the same sets probe are verified together, so that a set
+   travels about once instead of once per candidate.
 
 Shingles are compared by 64-bit hashes. Texts are never shuffled while the ids of step 3 can be broadcast.
 """
@@ -23,11 +23,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bagwarden.llm import linking
 from bagwarden.llm.arrays import Lists, distinct_ngrams, hash_strings, ranges, split_words, text_slices
-from bagwarden.llm.frames import Store, having_id, ids_and_texts, work_tables
-from bagwarden.llm.linking import DIGEST, LINKS, TILE, in_tiles, merge_copies, report_links, sides_of, with_classes
+from bagwarden.llm.frames import Store, computed_once, having_id, ids_and_texts, prefer_small_batches, work_tables
+from bagwarden.llm.linking import DIGEST, LINKS, TILE
 from bagwarden.llm.segments import Segmentation, sign_segments
-from bagwarden.operators.skew import lookup_join
+from bagwarden.operators.skew import broadcast_if_small, lookup_join
 from bagwarden.session import write_work_table
 from bagwarden.tasks import Batches
 
@@ -59,16 +60,17 @@ def jaccard_classes(documents: DataFrame, width: int = SHINGLE_WORDS, similarity
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     screen = Segmentation(threshold, _SCREEN_SEGMENTS_PER_STEP)
     texts = ids_and_texts(documents)
+    prefer_small_batches(documents.sparkSession)
     with work_tables(documents.sparkSession) as store:
         described = "id long, digest_high long, digest_low long, size long, spare long, guest_spare long"
         rows = store(texts.mapInArrow(partial(_describe_sets, width, screen), described))
-        nodes = store(merge_copies(rows.where("size > 0"), "size", "spare", "guest_spare"))
+        nodes = store(linking.merge_copies(rows.where("size > 0"), "size", "spare", "guest_spare"))
         suspects = store(_sets_sharing_many_subsets(texts, nodes, width, screen))
         sets = store(_with_shingles(suspects, texts, width))
         matches = store(_matching_entries(sets, Segmentation(threshold, _INDEX_SEGMENTS_PER_STEP)))
         groups = store(_groups_to_verify(matches, store(_allocate_probes(matches))))
         links = store(_verify(groups, sets, threshold, store))
-        classes = with_classes(rows, nodes, links)
+        classes = linking.with_classes(rows, nodes, links)
         return write_work_table(classes.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links"))
 
 
@@ -111,8 +113,10 @@ def _sets_sharing_many_subsets(texts: DataFrame, nodes: DataFrame, width: int, s
     shingles, count = nodes.agg(F.sum("size"), F.count("*")).first()
     signatures = 2 * ((shingles or 0) * (1 / screen.threshold - 1) + count)
     n_buckets = max(math.ceil(signatures / _SIGNATURES_PER_BUCKET), 1)
+    # Sorted, the rows make the same blocks in a retried task, wherever they come from.
     shared = (
-        texts.mapInArrow(partial(_subset_blocks, width, screen, n_buckets), "bucket long, marks binary, owners binary")
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(partial(_subset_blocks, width, screen, n_buckets), "bucket long, marks binary, owners binary")
         .groupBy("bucket")
         .applyInArrow(_count_shared, "owner long, shared long")
         .groupBy(F.shiftright("owner", 1).alias("key"))
@@ -183,7 +187,7 @@ def _with_shingles(suspects: DataFrame, texts: DataFrame, width: int) -> DataFra
 
 
 def _matching_entries(sets: DataFrame, index: Segmentation) -> DataFrame:
-    """The index entries that match another, each with the length and least node of its signature's two lists.
+    """The index entries that match another, each with its signature's least node and the lengths of its two lists.
 
     One list holds the whole subsets, the other those less one element. Two entries of the second don't match.
     """
@@ -194,8 +198,7 @@ def _matching_entries(sets: DataFrame, index: Segmentation) -> DataFrame:
     lists = near_subsets.groupBy("signature").agg(
         F.expr("count_if(whole) AS wholes"),
         F.expr("count_if(NOT whole) AS deletions"),
-        F.expr("min(node) FILTER (WHERE whole) AS least_whole"),
-        F.expr("min(node) FILTER (WHERE NOT whole) AS least_deletion"),
+        F.expr("min(node) AS least_node"),
     )
     return lookup_join(entries, lists.where("wholes + deletions > 1"), ["signature"])
 
@@ -233,25 +236,21 @@ def _allocate_probes(matches: DataFrame) -> DataFrame:
 
     A segment's first step reads the list of equal subsets. Its second reads the lists of subsets with one element
     more or less, and never ranks as cheaper than the first. Steps that no entry matches cost nothing.
+    ``group`` is the least node that shares one of the node's probed signatures.
     """
-
-    def probe(step: Column, whole: bool, cost: str, group: str) -> Column:
-        fields = {"step": step, "whole": F.lit(whole), "cost": F.expr(cost), "group": F.col(group)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    of_wholes = probe(F.expr("if(whole, 1, 2)"), True, "wholes - int(whole)", "least_whole")
-    of_deletions = probe(F.lit(2), False, "deletions", "least_deletion")
+    of_wholes = F.expr("struct(if(whole, 1, 2) AS step, true AS whole, wholes - int(whole) AS cost)")
+    of_deletions = F.expr("struct(2 AS step, false AS whole, deletions AS cost)")
     options = F.when(F.col("whole"), F.array(of_wholes, of_deletions)).otherwise(F.array(of_wholes))
     segment = Window.partitionBy("node", "band", "segment")
     first, second = (F.sum(F.expr(f"if(step = {step}, cost, 0)")).over(segment) for step in (1, 2))
     dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("step_cost"), "segment", F.desc("step"))
     return (
         matches.repartition("node")
-        .select("node", "band", "spare", "segment", "signature", F.inline(options))
+        .select("node", "band", "spare", "segment", "signature", "least_node", F.inline(options))
         .withColumn("step_cost", F.when(F.col("step") == 1, first).otherwise(F.greatest(first, second)))
         .withColumn("rank", F.dense_rank().over(dearest_first))
         .where("rank > spare AND cost > 0")
-        .select("node", "signature", "whole", "group")
+        .select("node", "signature", "whole", F.min("least_node").over(Window.partitionBy("node")).alias("group"))
     )
 
 
@@ -261,34 +260,73 @@ def _groups_to_verify(matches: DataFrame, probes: DataFrame) -> DataFrame:
     Partners find each other from both ends, so a node that probes nothing has none, whatever lists it is on.
     """
     lists = ["signature", "whole"]
-    listed = lookup_join(matches.select("node", *lists), probes.select(*lists, "group").distinct(), lists)
-    probing = probes.groupBy("node").agg(F.collect_set("group").alias("probes"))
-    return probing.join(listed.groupBy("node").agg(F.collect_set("group").alias("listed")), "node")
+    probed = probes.groupBy(*lists).agg(F.min("group").alias("group"))
+
+    def groups_of(entries: DataFrame, name: str) -> DataFrame:
+        grouped = lookup_join(entries.select("node", *lists), probed, lists)
+        return grouped.groupBy("node").agg(F.collect_set("group").alias(name))
+
+    return groups_of(probes, "probes").join(groups_of(matches, "listed"), "node")
 
 
 def _verify(groups: DataFrame, sets: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
-    members = (
-        groups.join(sets.select("node", "copies", "size", "shingles"), "node")
-        .withColumn("group", F.explode(F.array_union("probes", "listed")))
-        .selectExpr("*", "array_contains(probes, group) AS left", "array_contains(listed, group) AS right")
+    nodes = groups.join(sets.select("node", "copies", "size", "shingles"), "node")
+    first_group = F.array_min("probes")
+    crowds = store(linking.crowds(groups.withColumn("clique", first_group)))
+    if crowds.isEmpty():
+        return _compare(nodes.withColumn("clique", F.lit(None).cast("long")), threshold, store)
+    crowded = lookup_join(nodes.withColumn("clique", first_group), broadcast_if_small(crowds), ["clique"])
+    cliques = store(_near_their_centre(crowded, threshold))
+    compared = _compare(nodes.join(cliques.drop("copies"), "node", "left"), threshold, store)
+    return compared.union(linking.clique_links(cliques))
+
+
+def _near_their_centre(crowded: DataFrame, threshold: Fraction) -> DataFrame:
+    """The nodes at most half the greatest Jaccard distance of a link from the shingles that most of their crowd has."""
+    centres = (
+        crowded.where(linking.is_in_centre_sample())
+        .select("clique", F.explode("shingles").alias("shingle"))
+        .groupBy("clique", "shingle")
+        .count()
+        .withColumn("most", F.max("count").over(Window.partitionBy("clique")))
+        .where("2 * count > most")
+        .groupBy("clique")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    halfway = (1 + threshold) / 2
+    return (
+        lookup_join(crowded, centres, ["clique"])
+        .withColumn("common", computed_once(F.size(F.array_intersect("shingles", "centre")).cast("long")))
+        .where(f"{halfway.denominator} * common >= {halfway.numerator} * (size + size(centre) - common)")
+        .select("node", "copies", "clique")
     )
-    return in_tiles(members, store).groupBy(*TILE).applyInArrow(lambda tile: _verify_tile(tile, threshold), LINKS)
+
+
+def _compare(nodes: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    members = nodes.withColumn("group", F.explode(F.array_union("probes", "listed"))).selectExpr(
+        "*", "array_contains(probes, group) AS left", "array_contains(listed, group) AS right"
+    )
+    tiles = linking.in_tiles(members, store).groupBy(*TILE)
+    return tiles.applyInArrow(lambda tile: _verify_tile(tile, threshold), LINKS)
 
 
 def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Link a tile's sets. A pair counts where its greater node probes, and only in the least such group."""
-    left, right = sides_of(tile)
     nodes, group = tile["node"].to_numpy(), tile["group"][0].as_py()
     sets, probes, listed = (Lists.from_arrow(tile[name]) for name in ("shingles", "probes", "listed"))
     earlier_probes, earlier_lists = probes.where(probes.values < group), listed.where(listed.values < group)
-    is_due = (nodes[left, None] > nodes[right]) & (_overlaps(earlier_probes.take(left), earlier_lists.take(right)) == 0)
-    has_left, has_right = is_due.any(axis=1), is_due.any(axis=0)
-    left, right, is_due = left[has_left], right[has_right], is_due[has_left][:, has_right]
-
     over, under = threshold.numerator, threshold.denominator
-    least_overlap = -((sets.sizes[left, None] + sets.sizes[right]) * -over // (over + under))
-    from_left, from_right = np.nonzero(is_due & (_overlaps(sets.take(left), sets.take(right)) >= least_overlap))
-    return report_links(tile, left[from_left], right[from_right])
+
+    def are_linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        is_due = nodes[left, None] > nodes[right]
+        is_due &= _overlaps(earlier_probes.take(left), earlier_lists.take(right)) == 0
+        if not is_due.any():
+            return is_due
+        surplus = np.multiply(_overlaps(sets.take(left), sets.take(right)), over + under, dtype=np.int64)
+        surplus -= over * sets.sizes[left, None]
+        return is_due & (surplus >= over * sets.sizes[right])
+
+    return linking.report_links(tile, are_linked)
 
 
 def _overlaps(left: Lists, right: Lists) -> np.ndarray:

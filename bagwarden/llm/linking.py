@@ -2,10 +2,17 @@
 
 Equal rows become one *node*, known by a 128-bit digest in two columns. Nodes are compared inside tasks, and no
 pair ever leaves one: a tile reports for each node how many rows it links to and the least node that it reaches.
+
+A crowd of near copies would still be quadratic work. But nodes within half the threshold's distance of one centre
+all link with each other, by the triangle inequality. They form a *clique*, whose links are counted, not compared.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +28,13 @@ LINKS = "node long, links long, root long"
 # as memory demands, since each further block is another copy of the other side.
 SMALL_BLOCK_ROWS = 256
 FEW_BLOCKS = 8
-MAX_BLOCK_ROWS = 2048
+MAX_BLOCK_ROWS = 8192
 MAX_BLOCK_VALUES = 1 << 20
+COMPARED_AT_ONCE = 1536
+CROWD_NODES = 2048
+
+_CENTRE_SAMPLE = 64
+_SIDES = ("left", "right")
 
 
 def merge_copies(rows: DataFrame, *same: str) -> DataFrame:
@@ -34,54 +46,110 @@ def merge_copies(rows: DataFrame, *same: str) -> DataFrame:
     return merged.withColumn("node", F.monotonically_increasing_id())
 
 
+def crowds(nodes: DataFrame) -> DataFrame:
+    """The values of ``clique`` that so many ``nodes`` have that finding a centre pays, with their ``count``."""
+    return nodes.groupBy("clique").count().where(F.col("count") > CROWD_NODES)
+
+
+def is_in_centre_sample() -> Column:
+    """Whether a node is one of the few dozen of its crowd that place the centre. Any centre gives exact results."""
+    return F.pmod(F.xxhash64("node"), F.col("count")) < _CENTRE_SAMPLE
+
+
+def clique_links(nodes: DataFrame) -> DataFrame:
+    """The ``LINKS`` within each ``clique`` of ``nodes``."""
+    members = nodes.where("clique IS NOT NULL").select("clique", "node", "copies")
+    totals = members.groupBy("clique").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    links = lookup_join(members, totals, ["clique"]).selectExpr("node", "total - copies AS links", "root")
+    return links.where("links > 0")
+
+
 def in_tiles(members: DataFrame, store: Store) -> DataFrame:
-    """Deal out groups so that each left member meets each right member in exactly one ``TILE`` of bounded size.
+    """Deal out groups so that a left and a right member meet in one ``TILE`` of bounded size, or share a clique.
 
-    ``members`` has one row per ``group`` and ``node``, with the flags ``left`` and ``right`` and the number of
-    values in ``size``. In the result, the flags say what the row is in that tile.
+    ``members`` has one row per ``group`` and ``node``, with its ``clique`` or null, the flags ``left`` and ``right``
+    and the number of values in ``size``. In the result, the flags say what the row is in that tile. On each side,
+    the group's main clique fills the *inner* blocks, which come after the *outer* ones and never meet each other.
     """
+    large = store(_blocks_of_large_groups(members))
+    sized = lookup_join(members, broadcast_if_small(large), ["group"], "left")
+    is_inner = F.coalesce(F.col("clique") == F.col("main_clique"), F.lit(False))
+    outer = {side: F.coalesce(f"{side}_outer", F.lit(1)) for side in _SIDES}
+    inner = {side: F.coalesce(f"{side}_inner", F.lit(0)) for side in _SIDES}
 
-    def blocks(side: str) -> Column:
-        rows, values = F.count_if(side), F.sum(F.when(F.col(side), F.col("size")))
-        spread = F.least(F.ceil(rows / SMALL_BLOCK_ROWS), F.lit(FEW_BLOCKS))
-        needed = F.greatest(F.lit(1), spread, F.ceil(rows / MAX_BLOCK_ROWS), F.ceil(values / MAX_BLOCK_VALUES))
-        return needed.cast("int").alias(f"{side}_blocks")
-
-    large = store(members.groupBy("group").agg(blocks("left"), blocks("right")).where("left_blocks + right_blocks > 2"))
-    sized = lookup_join(members, broadcast_if_small(large), ["group"], "left").fillna(1, large.columns[1:])
-    own = {side: F.pmod(F.xxhash64("node"), F.col(f"{side}_blocks")).cast("int") for side in ("left", "right")}
+    def own(side: str) -> Column:
+        choices = F.when(is_inner, F.greatest(inner[side], F.lit(1))).otherwise(outer[side])
+        return F.when(is_inner, outer[side]).otherwise(0) + F.pmod(F.hash("node"), choices)
 
     def tile(left_block: Column, right_block: Column) -> Column:
         return F.struct(left_block.alias("left_block"), right_block.alias("right_block"))
 
     def across(side: str, other: str) -> Column:
-        return F.when(F.col(side), F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).otherwise(F.array())
+        count = outer[other] + F.when(is_inner, 0).otherwise(inner[other])
+        return F.when(F.col(side), F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
     tiles = F.array_union(
-        F.transform(across("left", "right"), lambda block: tile(own["left"], block)),
-        F.transform(across("right", "left"), lambda block: tile(block, own["right"])),
+        F.transform(across("left", "right"), lambda block: tile(F.col("own_left"), block)),
+        F.transform(across("right", "left"), lambda block: tile(block, F.col("own_right"))),
     )
     return (
-        sized.select("*", F.inline(tiles))
-        .withColumns({side: F.col(side) & (block == F.col(f"{side}_block")) for side, block in own.items()})
-        .drop("left_blocks", "right_blocks")
+        sized.withColumns({f"own_{side}": own(side) for side in _SIDES})
+        .select("*", F.inline(tiles))
+        .withColumns({side: F.col(side) & (F.col(f"own_{side}") == F.col(f"{side}_block")) for side in _SIDES})
+        .select(*members.columns, "left_block", "right_block")
     )
 
 
-def sides_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of a tile's left rows, and of its right rows."""
-    return np.flatnonzero(tile["left"].to_numpy()), np.flatnonzero(tile["right"].to_numpy())
-
-
-def report_links(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Sum up the links between the rows at ``left[i]`` and ``right[i]`` as one row of ``LINKS`` per linked node."""
+def _blocks_of_large_groups(members: DataFrame) -> DataFrame:
+    def blocks(rows: Column, values: Column, at_least: int) -> Column:
+        spread = F.least(F.ceil(rows / SMALL_BLOCK_ROWS), F.lit(FEW_BLOCKS))
+        by_memory = F.ceil(rows / MAX_BLOCK_ROWS), F.ceil(values / MAX_BLOCK_VALUES)
+        return F.greatest(F.lit(at_least), spread, *by_memory).cast("int")
+
+    amounts = {f"{side}_rows": F.col(side).cast("long") for side in _SIDES}
+    amounts |= {f"{side}_values": F.col(side).cast("long") * F.col("size") for side in _SIDES}
+    pairs = F.when(F.isnotnull("clique"), F.col("left_rows").cast("double") * F.col("right_rows"))
+    groups = (
+        members.groupBy("group", "clique")
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .groupBy("group")
+        .agg(F.max_by(F.struct("clique", *amounts), pairs).alias("main"), *(F.sum(n).alias(n) for n in amounts))
+    )
+    counts = {}
+    for side in _SIDES:
+        inside = {name: F.zeroifnull(f"main.{name}") for name in (f"{side}_rows", f"{side}_values")}
+        counts[f"{side}_outer"] = blocks(*(F.col(name) - amount for name, amount in inside.items()), at_least=1)
+        counts[f"{side}_inner"] = blocks(*inside.values(), at_least=0)
+    sized = groups.withColumns(counts).select("group", F.col("main.clique").alias("main_clique"), *counts)
+    return sized.where(sum(map(F.col, counts)) > len(_SIDES))
+
+
+def chunks_of(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The positions of some left and some right rows at a time, and which of their pairs need comparing."""
+    # Cliques are numbered from 0 like nodes, so a node without one stands in as a negative number.
+    cliques = pc.coalesce(tile["clique"], pc.bit_wise_not(tile["node"])).to_numpy()
+    positions = (np.flatnonzero(tile[side].to_numpy()) for side in _SIDES)
+    chunks = ([own[at : at + COMPARED_AT_ONCE] for at in range(0, len(own), COMPARED_AT_ONCE)] for own in positions)
+    for left, right in product(*chunks):
+        yield left, right, cliques[left, None] != cliques[right]
+
+
+def report_links(tile: pa.Table, are_linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """One row of ``LINKS`` per linked node. ``are_linked`` gives the matrix of links between left and right rows."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    root = least_reachable(len(nodes), np.stack([left, right], dtype=np.int32))
+    links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right, is_open in chunks_of(tile):
+        linked = is_open & are_linked(left, right)
+        links[left] += np.einsum("ij,j->i", linked, copies[right])
+        links[right] += np.einsum("ij,i->j", linked, copies[left])
+        # Each pass joins every row's tree with one that it links to, which at least halves the trees left to join.
+        while (linked := linked & (root[left, None] != root[right])).any():
+            from_left = np.stack([left, right[linked.argmax(axis=1)]])[:, linked.any(axis=1)]
+            from_right = np.stack([right, left[linked.argmax(axis=0)]])[:, linked.any(axis=0)]
+            root = least_reachable(len(nodes), root[np.hstack([from_left, from_right])])[root]
     least = nodes.copy()
     np.minimum.at(least, root, nodes)
-    linked = links > 0
-    return pa.table({"node": nodes[linked], "links": links[linked].astype(np.int64), "root": least[root][linked]})
+    return pa.table({"node": nodes, "links": links, "root": least[root]}).filter(links > 0)
 
 
 def with_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:

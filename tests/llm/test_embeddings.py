@@ -43,8 +43,10 @@ def test_recall_near_the_threshold_and_no_link_below_it(spark):
     assert links.sum() >= 0.97 * expected.sum() > 1000
 
 
-def test_a_large_cluster_is_counted_exactly_across_tiles(spark, many_tasks, monkeypatch):
-    monkeypatch.setattr(linking, "MAX_BLOCK_ROWS", 50)
+@pytest.mark.parametrize("crowd_nodes", [20, 10_000])
+def test_a_large_cluster_is_counted_exactly_across_tiles_and_cliques(spark, many_tasks, monkeypatch, crowd_nodes):
+    for name, value in {"MAX_BLOCK_ROWS": 50, "COMPARED_AT_ONCE": 32, "CROWD_NODES": crowd_nodes}.items():
+        monkeypatch.setattr(linking, name, value)
     random = np.random.default_rng(1)
     centre = np.repeat(unit(random.normal(size=(1, 30))), 400, axis=0)
     cluster = turned(random, centre, random.uniform(0.93, 1, 400))
@@ -53,6 +55,12 @@ def test_a_large_cluster_is_counted_exactly_across_tiles(spark, many_tasks, monk
     assert found.orderBy("vec_id").select("component_id", "n_links").collect() == brute_force(vectors)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    vector = "transform(sequence(1, 32), i -> float(sin(i) * int(id % 3 = 0) + hash(id, i) / 4e10)) AS embedding"
+    found = embedding_classes(spark.range(150_000).selectExpr("id AS vec_id", vector)).where("n_links > 0")
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 49_999, 50_000)]
+
+
 def test_table_lookups_lose_no_neighbour_and_reject_nearly_all_others():
     random = np.random.default_rng(2)
     vectors = unit(random.normal(size=(3000, 64))).astype(np.float32)

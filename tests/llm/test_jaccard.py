@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from bagwarden.llm import linking, queries
 from bagwarden.llm.definitions import JACCARD_CLASSES
@@ -52,14 +53,22 @@ def test_classes_and_links_equal_brute_force(spark, width, similarity):
     assert bag_of(found) == brute_force(rows, width, similarity)
 
 
-def test_a_large_group_of_near_copies_is_exact_across_tiles(spark, many_tasks, monkeypatch):
-    monkeypatch.setattr(linking, "MAX_BLOCK_ROWS", 40)
+@pytest.mark.parametrize("crowd_nodes", [20, 10_000])
+def test_a_large_group_of_near_copies_is_exact_across_tiles_and_cliques(spark, many_tasks, monkeypatch, crowd_nodes):
+    for name, value in {"MAX_BLOCK_ROWS": 40, "COMPARED_AT_ONCE": 16, "CROWD_NODES": crowd_nodes}.items():
+        monkeypatch.setattr(linking, name, value)
     rng = random.Random(1)
     base = prose(rng, 150)
     rows = list(enumerate([edited(rng, base, rng.randint(0, 6)) for _ in range(400)] + [base] * 200))
     assert bag_of(jaccard_classes(documents(spark, rows), 3, 0.9)) == brute_force(rows, 3, 0.9)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    text = F.format_string(prose(random.Random(1), 60) + " page%d", "id").alias("text")
+    found = jaccard_classes(spark.range(100_000).select(F.col("id").alias("doc_id"), text))
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 99_999, 100_000)]
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_one_below_does_not(spark):
     def text(name: str, n_words: int) -> str:
         return " ".join(f"{name}{number}" for number in range(n_words))
