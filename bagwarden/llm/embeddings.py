@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from bagwarden.llm import linking
 from bagwarden.llm.arrays import Lists, ranges
 from bagwarden.llm.frames import Store, computed_once, work_tables
-from bagwarden.llm.linking import DIGEST, LINKS, TILE
+from bagwarden.llm.linking import DIGEST, LINKS, TILE, chunks_of, report_links
 from bagwarden.llm.quantisation import Quantiser, fit_quantiser, indexed_width, sufficient_probes
 from bagwarden.operators.skew import broadcast_if_small, lookup_join
 from bagwarden.session import write_work_table
@@ -181,7 +181,7 @@ def _scan(tile: pa.Table, quantiser: Quantiser) -> pa.Table:
     vectors, homes, floors = Lists.from_arrow(tile["vector"]), tile["home"].to_numpy(), tile["floor"].to_numpy()
     codes = np.frombuffer(b"".join(tile["code"].to_numpy()), np.uint8).reshape(len(tile), -1)
     has_candidate = np.zeros(len(tile), bool)
-    for left, right, is_open in linking.chunks_of(tile):
+    for left, right, is_open in chunks_of(tile):
         queries = _unit_rows(vectors.take(right), quantiser.width).astype(np.float32)
         is_close = is_open & (quantiser.closeness(codes[left], homes[left], queries) >= floors[left, None])
         has_candidate[left] |= is_close.any(axis=1)
@@ -216,4 +216,4 @@ def _link_exactly(tile: pa.Table, min_cosine: float) -> pa.Table:
             is_near[np.ix_(on_left, on_right)] = one @ other.T >= min_cosine
         return is_due & is_near
 
-    return linking.report_links(tile, are_linked)
+    return report_links(tile, are_linked)

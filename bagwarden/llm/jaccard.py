@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from bagwarden.llm import linking
 from bagwarden.llm.arrays import Lists, distinct_ngrams, hash_strings, ranges, split_words, text_slices
 from bagwarden.llm.frames import Store, computed_once, having_id, ids_and_texts, prefer_small_batches, work_tables
-from bagwarden.llm.linking import DIGEST, LINKS, TILE
+from bagwarden.llm.linking import DIGEST, LINKS, TILE, report_links
 from bagwarden.llm.segments import Segmentation, sign_segments
 from bagwarden.operators.skew import broadcast_if_small, lookup_join
 from bagwarden.session import write_work_table
@@ -326,7 +326,7 @@ def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         surplus -= over * sets.sizes[left, None]
         return is_due & (surplus >= over * sets.sizes[right])
 
-    return linking.report_links(tile, are_linked)
+    return report_links(tile, are_linked)
 
 
 def _overlaps(left: Lists, right: Lists) -> np.ndarray:
