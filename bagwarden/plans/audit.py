@@ -129,7 +129,7 @@ def resume_cycle(
 def append_audit(records: DataFrame, history: AppendTable, run_time: datetime) -> DataFrame:
     """Append the records of those bags that the history lacks for this audit. Return all that it then has."""
     # Stored side by side, a run's records compress well and collapse to one run before any later shuffle.
-    clustered = records.hint("rebalance", *BAG).sortWithinPartitions(*FILE)
+    clustered = records if history.sort_by else records.hint("rebalance", *BAG).sortWithinPartitions(*FILE)
     history.extend_series(clustered, audit_name(run_time), BAG)
     return history.read_series(audit_name(run_time))
 

@@ -61,7 +61,7 @@ class StoredOperations:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.history = AppendTable(spark, table_path(root, "file_records"), RECORDS, sort_by=RUN)
+        self.history = AppendTable(spark, table_path(root, "file_records"), RECORDS, sort_by=[*RUN, "file_name"])
         self.runs = AppendTable(spark, f"{root}/runs", schema_of(RUN_LOG, delivery=LONG), sort_by=RUN)
         self.operations = KeyedTable(spark, f"{root}/operations", schema_of(OPERATIONS, delivery=LONG), RUN)
 

@@ -42,7 +42,7 @@ class Backfill:
     """The records that missed scheduled audits would have written, from the versions that the store still has."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.records = AppendTable(spark, table_path(root, "reconstructed_records"), RECONSTRUCTED_RECORDS, sort_by=RUN)
+        self.records = AppendTable(spark, table_path(root, "reconstructed_records"), RECONSTRUCTED_RECORDS)
 
     def run(
         self,

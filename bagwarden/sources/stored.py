@@ -55,8 +55,8 @@ class AppendTable:
         catalog_name: str | None = None,
         sort_by: Sequence[str] = (),
     ):
-        """With ``catalog_name``, that catalog table is refreshed after each append. With ``sort_by``, files are
-        sorted and finely indexed, so that a filter on those columns reads little more than it finds.
+        """With ``catalog_name``, that catalog table is refreshed after each append. With ``sort_by``, each batch is
+        sorted across its files and finely indexed, so that a filter on those columns reads little more than it finds.
         """
         self.spark = spark
         self.folder = SharedPath(spark, path)
@@ -87,7 +87,7 @@ class AppendTable:
             return False
         draft = self._drafts(batch) / uuid.uuid4().hex
         rows = rows.select(*self.schema.names).to(self.schema)
-        writer = rows.sortWithinPartitions(*self.sort_by).write.options(**_FINE_INDEX) if self.sort_by else rows.write
+        writer = rows.orderBy(*self.sort_by).write.options(**_FINE_INDEX) if self.sort_by else rows.write
         writer.options(**_NO_EARLY_MARKER).parquet(draft.uri)
         own = f"{draft.name} {sum(draft.file_sizes().values())}"
         is_chosen = self._drafts(batch).remember("chosen", own) == own
@@ -212,11 +212,7 @@ class KeyedTable:
         if clear is not None:
             rows = rows.unionByName(clear.selectExpr(*self.key, "true AS _cleared"), allowMissingColumns=True)
         merge_no = changes.count_batches() + changes.count_batches(_CHANGES)
-        return self._write(changes, rows, merge_no, batch)
-
-    def _write(self, generation: AppendTable, rows: DataFrame, merge_no: int, batch: str) -> bool:
-        """Rows that agree in the first two key columns, such as those of a bag, share a file unless they are many."""
-        return generation.append(rows.hint("rebalance", *self.key[:2]).withColumn("_merge_no", F.lit(merge_no)), batch)
+        return changes.append(rows.withColumn("_merge_no", F.lit(merge_no)), batch)
 
     def _fold(self, generation_no: int) -> AppendTable:
         """Start the next generation, with a new snapshot or with the net changes since the last one."""
@@ -225,9 +221,10 @@ class KeyedTable:
         snapshot_bytes = (self._generation(snapshot_no).folder / f"batch-{_SNAPSHOT}").total_bytes()
         changed_bytes = changes.folder.total_bytes() - (snapshot_bytes if snapshot_no == generation_no else 0)
         if 4 * changed_bytes >= snapshot_bytes:
-            self._write(following, self.read().withColumn("_cleared", F.lit(False)), 0, _SNAPSHOT)
+            following.append(self.read().selectExpr("*", "0L AS _merge_no", "false AS _cleared"), _SNAPSHOT)
         else:
-            self._write(following, self._without_outdated(changes.read().where("_merge_no > 0")), 1, _CHANGES)
+            net_changes = self._without_outdated(changes.read().where("_merge_no > 0"))
+            following.append(net_changes.withColumn("_merge_no", F.lit(1)), _CHANGES)
         return following
 
     def _without_outdated(self, rows: DataFrame) -> DataFrame:
@@ -244,4 +241,6 @@ class KeyedTable:
 
     def _generation(self, number: int) -> AppendTable:
         schema = schema_of(self.schema, _merge_no=LONG, _cleared=FLAG)
-        return AppendTable(self.spark, f"{self.folder.uri}/generation-{number}", schema, sort_by=self.key)
+        # Sorting by one column more lets a key with very many rows span several files.
+        order = [*self.key, *(name for name in self.schema.names if name not in self.key)][: len(self.key) + 1]
+        return AppendTable(self.spark, f"{self.folder.uri}/generation-{number}", schema, sort_by=order)

@@ -36,7 +36,7 @@ class Baselines(StreamJob):
         return records.select("bucket", "file_name", "fixity_date", "file_md5sum").toDF(*BASELINES.names).dropna()
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.table.append(rows.distinct().repartitionByRange(*OBJECT, "recorded_at"), batch)
+        self.table.append(rows.distinct(), batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -102,11 +102,8 @@ class UnauditedChanges(StreamJob):
         audited = new_runs.groupBy(*BAG).agg(F.min("fixity_date").alias("first"), F.max("fixity_date").alias("last"))
         known_runs = self.runs.read(changed, fixity_date=(first, last))
         waiting = self.flagged.read(audited, event_time=(add_span(first, -self.patience), last))
-        self.flagged.merge(
-            self._with_cover(new_changes.distinct(), known_runs).where("NOT covered"),
-            batch,
-            clear=self._with_cover(waiting, new_runs).where("covered"),
-        )
+        uncovered = materialize(self._with_cover(new_changes.distinct(), known_runs).where("NOT covered"))
+        self.flagged.merge(uncovered, batch, clear=materialize(self._with_cover(waiting, new_runs).where("covered")))
 
     def result(self) -> DataFrame:
         return self.flagged.read()

@@ -12,7 +12,10 @@ _BATCH_CHARACTERS = 1 << 20
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Have a module's functions travel inside the tasks that use them, so executors needn't import it."""
+    """Have a module's functions travel inside the tasks that use them, so executors needn't import it.
+
+    They must use helpers that were imported by name: a reference to a module takes along all that it imports.
+    """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, Python workers can't import the library, just like those of a cluster that lacks it.
+    with chdir(tmp_path_factory.mktemp("elsewhere")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,6 @@
 """A small batch reads a small share of what is stored, counted by Spark's own task metrics."""
 
+import uuid
 from collections.abc import Callable
 from datetime import timedelta
 from random import Random
@@ -12,6 +13,7 @@ from bagwarden.operators import pruning
 from bagwarden.plans import audit, publishing
 from bagwarden.plans.maintenance import StoredOperations
 from bagwarden.schemas import EVENTS, LONG, RECORDS, RUN, RUN_LOG, TEXT, schema_of
+from bagwarden.session import materialize
 from bagwarden.sources.tables import read_table, stream_table
 from bagwarden.streaming.alerts import OverwriteAlerts, UnauditedChanges
 from bagwarden.streaming.traffic import UploadBursts
@@ -24,7 +26,7 @@ BAGS = 2000
 def rows_scanned(spark, work: Callable[[], object]) -> int:
     """The rows that tasks read from files, checkpoints included, while ``work`` runs."""
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
-    context.setJobGroup(group := f"measured-{id(work)}-{Random().random()}", "")
+    context.setJobGroup(group := uuid.uuid4().hex, "")
     try:
         work()
     finally:
@@ -81,24 +83,24 @@ def test_a_micro_batch_of_overwrite_alerts(spark, tmp_path, history, new_events)
     history.write.parquet(f"{tmp_path}/file_records.parquet")
     job = OverwriteAlerts(spark, f"{tmp_path}/job", stream_table(spark, str(tmp_path), "file_records"))
     job.baselines.catch_up(job.history)
-    assert rows_scanned(spark, lambda: job.apply(job.prepare(new_events), "new")) < STORED / 5
+    assert rows_scanned(spark, lambda: job.apply(job.prepare(new_events), "new")) < STORED / 10
     assert job.baselines.table.count_batches() == 1
     assert rows_of(job.result().groupBy("recorded_at").count()) == [(day(10), 1000)]
 
 
 def test_a_micro_batch_of_upload_bursts(spark, tmp_path, history, new_events):
     job = UploadBursts(spark, str(tmp_path))
-    job.apply(job.prepare(events_like(history)), "old")
-    assert rows_scanned(spark, lambda: job.apply(job.prepare(new_events), "new")) < STORED / 5
+    job.apply(materialize(job.prepare(events_like(history))), "old")
+    assert rows_scanned(spark, lambda: job.apply(job.prepare(new_events), "new")) < STORED / 10
     assert rows_of(job.result().groupBy("events").count()) == [(1, STORED - 40), (26, 40)]
     assert spark.read.parquet(f"{tmp_path}/bursts/generation-0/batch-new").count() == 2 * 40
 
 
 def test_a_micro_batch_of_unaudited_changes(spark, tmp_path, history, new_events):
     job = UnauditedChanges(spark, str(tmp_path))
-    job.apply(job.prepare(events_like(history), history.select(*RUN)), "old")
+    job.apply(materialize(job.prepare(events_like(history), history.select(*RUN).distinct())), "old")
     runs = frame(spark, RUN_LOG, [("B", f"bag{bag:04}", day(10) + timedelta(hours=10)) for bag in range(0, BAGS, 50)])
-    assert rows_scanned(spark, lambda: job.apply(job.prepare(new_events, runs), "new")) < STORED / 5
+    assert rows_scanned(spark, lambda: job.apply(job.prepare(new_events, runs), "new")) < STORED / 10
     assert job.result().where("event_id NOT BETWEEN 0 AND 999").count() == STORED - 40 * 4
 
 
