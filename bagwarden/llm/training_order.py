@@ -157,7 +157,8 @@ def read_training_set(spark: SparkSession, folder: str, first_slot: int = 0) ->
                 yield pa.record_batch({"slot": slot + np.arange(len(records)), "ids": unpadded})
 
     shards = spark.range(first_slot // layout.shard_sequences, layout.n_shards, numPartitions=max(layout.n_shards, 1))
-    return shards.mapInArrow(read, "slot long, ids binary")
+    # Spark would judge the size by the few shard numbers, and broadcast the whole set to a join.
+    return shards.mapInArrow(read, "slot long, ids binary").hint("merge")
 
 
 def _index_table(spark: SparkSession, folder: str) -> AppendTable:
