@@ -16,16 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from bagwarden.llm.arrays import slice_by_slice, with_vocabulary
+from bagwarden.llm.arrays import Lists, slice_by_slice, with_vocabulary
 from bagwarden.llm.frames import prefer_small_batches, text_of
 
 WORD_START = "▁"
-MAX_TRIE_NODES = 1 << 20
+TRIE_DEPTH = 64
 
 _TRIE_TEXT_BYTES = 8 << 20
 _UNKNOWN_PENALTY = 10
 _SCORE_UNITS = 1 << 20
-_CHARACTER_BITS = 21
+_CHARACTERS = 1 << 21
+_MAX_REMEMBERED_STEPS = 1 << 17
+
+# In the trie, a segmentation's value is its score times this, less its tokens, so the greatest value is the best.
+_TOKENS_RANGE = 1 << 16
+_IMPOSSIBLE = -(1 << 61)
 
 Matches = tuple[tuple[int, int, int], ...]
 
@@ -56,28 +61,39 @@ def load_unigram_model(path: str) -> UnigramModel:
 
 
 def with_token_count(
-    documents: DataFrame, model: UnigramModel, name: str = "n_tokens", max_nodes: int = MAX_TRIE_NODES
+    documents: DataFrame, model: UnigramModel, name: str = "n_tokens", trie_depth: int = TRIE_DEPTH
 ) -> DataFrame:
     """Add or replace the column ``name``: the number of tokens in the likeliest segmentation of the whole text.
 
     A pre-token begins at the start of the text and at each space, with ``▁`` in front; the text isn't normalised.
     Of equally likely segmentations the shortest counts. A null or empty text has no tokens. Every row is counted
-    on its own, without any shuffle, and keeps its other columns. ``max_nodes`` bounds a task's memory and changes
-    no result.
+    on its own, without any shuffle, and keeps its other columns. A pre-token of more than ``trie_depth``
+    characters shares little with others, and is scored outside the trie with the same result.
     """
+    if not 0 <= trie_depth <= 1000:
+        raise ValueError("the trie's depth must be from 0 to 1000")
 
     def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = PieceMatcher(model)
         for texts in batches:
-            yield slice_by_slice(lambda some: _count(some, PrefixTrie(matcher, max_nodes)), texts, _TRIE_TEXT_BYTES)
+            yield slice_by_slice(lambda some: _count(some, matcher, trie_depth), texts, _TRIE_TEXT_BYTES)
 
     prefer_small_batches(documents.sparkSession)
     return documents.withColumn(name, F.arrow_udf(token_counts, "long")(text_of()))
 
 
-def _count(texts: pa.Array, trie: "PrefixTrie") -> pa.Array:
+def count_pre_tokens(pre_tokens: list[str], matcher: "PieceMatcher", trie_depth: int = TRIE_DEPTH) -> np.ndarray:
+    """The number of tokens in each pre-token."""
+    counts = PrefixTrie([word if len(word) <= trie_depth else "" for word in pre_tokens], matcher).terminal_counts
+    for position, word in enumerate(pre_tokens):
+        if len(word) > trie_depth:
+            counts[position] = _count_alone(word, matcher)
+    return counts
+
+
+def _count(texts: pa.Array, matcher: "PieceMatcher", trie_depth: int) -> pa.Array:
     words, vocabulary = with_vocabulary(pc.split_pattern(texts, " "))
-    counts = np.fromiter((trie.insert(WORD_START + word) for word in vocabulary.to_numpy(False)), np.int64)
+    counts = count_pre_tokens([WORD_START + word for word in vocabulary.to_numpy(False)], matcher, trie_depth)
     return pa.array(np.where(pc.binary_length(texts).to_numpy() > 0, words.total(counts[words.values]), 0))
 
 
@@ -101,54 +117,57 @@ class PieceMatcher(dict[str, tuple[str, Matches]]):
         matches = [(len(suffix), self._scores[suffix], 1) for suffix in suffixes if suffix in self._scores]
         if ending[-1] not in self._scores:
             matches.append((1, self._unknown_score, len(ending[-1].encode()) if self._byte_fallback else 1))
-        if len(self) >= MAX_TRIE_NODES // 8:
+        if len(self) >= _MAX_REMEMBERED_STEPS:
             self.clear()
         self[ending] = next((suffix for suffix in suffixes if suffix in self._prefixes), ""), tuple(matches)
         return self[ending]
 
 
 class PrefixTrie:
-    """A trie whose nodes hold the score and the token count of their prefix's best segmentation."""
+    """The trie of some pre-tokens, built and scored one level at a time.
+
+    A node is a distinct pair of a parent and a character. It keeps the forward values of as many ancestors as a
+    piece can reach back to. ``terminal_counts`` has, for each pre-token, the token count at the node where it ends.
+    """
 
-    def __init__(self, matcher: PieceMatcher, max_nodes: int = MAX_TRIE_NODES) -> None:
+    def __init__(self, pre_tokens: list[str], matcher: PieceMatcher) -> None:
+        lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
+        spelled = Lists.of_sizes(np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4"), lengths)
+        self.n_nodes = 0
+        self.terminal_counts = np.zeros(len(pre_tokens), np.int64)
         self._matcher = matcher
-        self._max_nodes = max_nodes
-        self._children: dict[int, int] = {}
-        self._scores, self._counts, self._endings = [0], [0], [""]
-
-    def __len__(self) -> int:
-        """The number of prefixes stored, the empty one aside."""
-        return len(self._children)
-
-    def insert(self, pre_token: str) -> int:
-        """Score the prefixes that the trie lacks, store them while it has room, and return the token count."""
-        children, matcher = self._children, self._matcher
-        node, path = 0, [0]
-        for character in pre_token:
-            node = children.get(node << _CHARACTER_BITS | ord(character))
-            if node is None:
-                break
-            path.append(node)
-        else:
-            return self._counts[node]
-
-        node, recent = path[-1], path[-matcher.longest_piece :]
-        scores = deque(map(self._scores.__getitem__, recent), matcher.longest_piece)
-        counts = deque(map(self._counts.__getitem__, recent), matcher.longest_piece)
-        ending = self._endings[node]
-        for character in pre_token[len(path) - 1 :]:
-            ending, matches = matcher[ending + character]
-            best, fewest = -math.inf, 0
+        self._endings, self._ending_of_node, self._values = [""], np.zeros(1, np.int64), np.zeros((1, 1), np.int64)
+
+        unfinished = np.flatnonzero(lengths)
+        node = np.zeros(len(unfinished), np.int64)
+        for depth in range(lengths.max(initial=0)):
+            characters = spelled.values[spelled.bounds[unfinished] + depth]
+            edges, node = np.unique(node * _CHARACTERS + characters, return_inverse=True)
+            self._add_level(*np.divmod(edges, _CHARACTERS))
+            ends_here = lengths[unfinished] == depth + 1
+            self.terminal_counts[unfinished[ends_here]] = -self._values[0, node[ends_here]] % _TOKENS_RANGE
+            unfinished, node = unfinished[~ends_here], node[~ends_here]
+
+    def _add_level(self, parents: np.ndarray, characters: np.ndarray) -> None:
+        steps, step = np.unique(self._ending_of_node[parents] * _CHARACTERS + characters, return_inverse=True)
+        gains = np.full((len(self._values), len(steps)), _IMPOSSIBLE)
+        endings, ending_of_step = {}, []
+        for number, code in enumerate(steps.tolist()):
+            ending, matches = self._matcher[self._endings[code // _CHARACTERS] + chr(code % _CHARACTERS)]
+            ending_of_step.append(endings.setdefault(ending, len(endings)))
             for length, score, tokens in matches:
-                score += scores[-length]
-                if score > best or (score == best and counts[-length] + tokens < fewest):
-                    best, fewest = score, counts[-length] + tokens
-            scores.append(best)
-            counts.append(fewest)
-            if len(children) < self._max_nodes:
-                children[node << _CHARACTER_BITS | ord(character)] = len(self._scores)
-                node = len(self._scores)
-                self._scores.append(best)
-                self._counts.append(fewest)
-                self._endings.append(ending)
-        return counts[-1]
+                gains[length - 1, number] = score * _TOKENS_RANGE - tokens
+        inherited = self._values.take(parents, axis=1)
+        best = (inherited + gains.take(step, axis=1)).max(axis=0)
+        self._values = np.vstack([best, inherited[: self._matcher.longest_piece - 1]])
+        self._endings, self._ending_of_node = list(endings), np.array(ending_of_step)[step]
+        self.n_nodes += len(parents)
+
+
+def _count_alone(pre_token: str, matcher: PieceMatcher) -> int:
+    """The same recurrence along a single path, in constant memory."""
+    ending, recent = "", deque([(0, 0)], matcher.longest_piece)
+    for character in pre_token:
+        ending, matches = matcher[ending + character]
+        recent.append(min((recent[-back][0] - score, recent[-back][1] + tokens) for back, score, tokens in matches))
+    return recent[-1][1]

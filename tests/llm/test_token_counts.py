@@ -8,7 +8,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
 from bagwarden.llm import queries
-from bagwarden.llm.token_counts import PieceMatcher, PrefixTrie, UnigramModel, load_unigram_model, with_token_count
+from bagwarden.llm.token_counts import (
+    PieceMatcher,
+    PrefixTrie,
+    UnigramModel,
+    count_pre_tokens,
+    load_unigram_model,
+    with_token_count,
+)
 from bagwarden.llm.token_ids import tokenizer_file
 from tests.llm import corpus
 from tests.llm.corpus import bag_of, documents
@@ -43,19 +50,19 @@ def segmentations(word: str, scores: dict[str, int]) -> Iterator[tuple[int, int]
     st.lists(st.text("abé😀", max_size=9), max_size=12),
     st.sampled_from([0, 5, 1000]),
 )
-def test_counts_equal_a_search_of_all_segmentations(scores, words, max_nodes):
-    trie = PrefixTrie(PieceMatcher(UnigramModel(scores, byte_fallback=True)), max_nodes)
-    assert [trie.insert(word) for word in words] == [min(segmentations(word, scores))[1] for word in words]
-    assert len(trie) == min(len({word[:end] for word in words for end in range(1, len(word) + 1)}), max_nodes)
+def test_counts_equal_a_search_of_all_segmentations_with_one_node_per_prefix(scores, words, depth):
+    matcher = PieceMatcher(UnigramModel(scores, byte_fallback=True))
+    assert count_pre_tokens(words, matcher, depth).tolist() == [min(segmentations(word, scores))[1] for word in words]
+    assert PrefixTrie(words, matcher).n_nodes == len({word[:end] for word in words for end in range(1, len(word) + 1)})
 
 
 def test_without_byte_fallback_an_unknown_character_is_one_token():
-    assert PrefixTrie(PieceMatcher(UnigramModel({"a": -1}, byte_fallback=False))).insert("a😀a") == 3
+    assert count_pre_tokens(["a😀a"], PieceMatcher(UnigramModel({"a": -1}, byte_fallback=False))).tolist() == [3]
 
 
 def test_odd_rows_count_as_a_unigram_tokenizer_counts_them(spark, model, count_by_library):
     rows = corpus.odd_rows()
-    counted = with_token_count(corpus.with_clashing_columns(documents(spark, rows)), model, max_nodes=2000)
+    counted = with_token_count(corpus.with_clashing_columns(documents(spark, rows)), model)
     assert bag_of(counted, "doc_id", "n_tokens") == Counter((doc_id, count_by_library(text)) for doc_id, text in rows)
     assert corpus.keeps_clashing_columns(counted)
 
