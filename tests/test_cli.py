@@ -57,6 +57,13 @@ def test_manifests_go_where_they_are_told_to(run, tmp_path):
     assert (tmp_path / "out/B/a/manifest-md5sum.txt").read_text() == f"a/data/100%\t{md5_hex(b'x')}\n"
 
 
+def test_a_standard_export_stores_the_bags_that_it_skipped(run, tmp_path):
+    data = write_tables(tmp_path / "data", {"bucket_objects": [listed("a/data/f", md5_hash=None)]})
+    run(f"publish --data {data} --manifests {tmp_path}/out --rfc8493")
+    [report] = (tmp_path / "out/_reports").iterdir()
+    assert rows_of(pq.read_table(report)) == [("B", "a", 1, "a/data/f")]
+
+
 def test_an_audit_can_be_limited_to_buckets_and_subtrees(run, tmp_path):
     names = ["a/data/f", "a/data/inner/data/g", "rawdata/hidden/data/h"]
     data = write_tables(tmp_path / "data", {"bucket_objects": [listed(n, bucket=b) for n in names for b in "BC"]})
