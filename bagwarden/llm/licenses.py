@@ -1,8 +1,11 @@
 """Licence scans by the Dice coefficient over word bigrams, as one expression of built-in functions per row.
 
 A notice is a small part of its document, so each sentence, line and paragraph is compared as well as the whole
-text. Two exact bounds prune the work. A passage can reach the threshold only with templates of about its size; and
-only if it has one of a template's *anchors*, the words that are part of too many of its bigrams to do without.
+text. So is each unbroken *stretch* of them that is worded like the templates, which puts a wrapped notice or a
+licence of several paragraphs together again.
+
+Two exact bounds prune the work. A passage can reach the threshold only with templates of about its size; and only
+if it has one of a template's *anchors*, the words that are part of too many of its bigrams to do without.
 """
 
 import json
@@ -25,6 +28,11 @@ _LINE_BREAK = r"\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])[ \t]"
 # A line without words, be it blank or only a comment sign, ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+# The same breaks as cuts that remove nothing, so that neighbouring pieces join into the text as it was written.
+_CUTS = (f"(?={_PARAGRAPH_BREAK})", r"(?<=\n|[.!?][ \t])")
+# A Unicode noncharacter, which stands in for the pieces between two stretches.
+_GAP = "\uffff"
+_MATCHES_TYPE = "array<struct<rank double, license string, passage string, common array<string>>>"
 _PREPARED_TYPE = "array<struct<license string, bigrams array<string>, fewest long, most long>>"
 
 
@@ -45,7 +53,8 @@ def with_licenses(
     Text is normalised to its runs of letters and digits in lower case, with "licence" spelled "license". A passage
     stands for the one template that it is most like, if their sets of bigrams have a Dice coefficient of at least
     ``min_dice``. Each licence is listed once with its best passage, the best first. Ties go to the licence, and
-    then the passage, that sorts first.
+    then the passage, that sorts first. A match is passed over if an earlier one has all its matching bigrams too,
+    so half a notice doesn't name another version of its licence.
 
     A null or empty text has an empty list. Rows are scanned on their own without any shuffle, and keep their other
     columns. The templates become part of the plan, so they should number hundreds rather than millions.
@@ -60,30 +69,51 @@ def with_licenses(
         for license, bigrams in _bigrams_of_templates(documents.sparkSession, templates)
     ]
     anchors = _anchors(prepared)
+    wording = sorted({term for template in prepared for pair in template.bigrams for term in (pair, *pair.split())})
     known = F.from_json(F.lit(json.dumps([template._asdict() for template in prepared])), _PREPARED_TYPE)
 
     def has_anchor(text: Column) -> Column:
         return F.exists(_words(text), lambda word: word.isin(anchors))
 
+    def is_worded(terms: Column) -> Column:
+        # A piece with a smaller share of known bigrams would lower the coefficient of any match that it joined.
+        return 2 * F.size(F.filter(terms, lambda term: term.isin(wording))) >= min_dice * F.size(terms)
+
+    def stretches(text: Column) -> Column:
+        return F.filter(_stretches(text, lambda piece: _let(_bigrams_or_word(piece), is_worded)), has_anchor)
+
     def best_match(passage: Column, bigrams: Column) -> Column:
         def match(template: Column) -> Column:
-            common = F.size(F.array_intersect(bigrams, template.bigrams))
-            dice = 2 * common / (F.size(bigrams) + F.size(template.bigrams))
-            return F.struct((-dice).alias("rank"), template.license.alias("license"), passage.alias("passage"))
+            def ranked(common: Column) -> Column:
+                dice = 2 * F.size(common) / (F.size(bigrams) + F.size(template.bigrams))
+                return _struct(rank=-dice, license=template.license, passage=passage, common=common)
+
+            return _let(F.array_intersect(bigrams, template.bigrams), ranked)
 
         return F.array_min(F.transform(F.filter(known, lambda t: F.size(bigrams).between(t.fewest, t.most)), match))
 
     def add_if_new(found: Column, match: Column) -> Column:
-        is_new = (-match.rank >= min_dice) & ~F.exists(found, lambda other: other.license == match.license)
-        entry = F.struct(match.license.alias("license"), (-match.rank).alias("dice"), match.passage.alias("passage"))
-        return F.when(is_new, F.array_append(found, entry)).otherwise(found)
+        def accounts_for_it(other: Column) -> Column:
+            return (other.license == match.license) | (F.size(F.array_except(match.common, other.common)) == 0)
 
-    passages = F.filter(F.array(text_of()), has_anchor)
-    for separator in (_PARAGRAPH_BREAK, _LINE_BREAK, _SENTENCE_BREAK):
-        passages = _with_parts(passages, separator, has_anchor)
+        is_new = (-match.rank >= min_dice) & ~F.exists(found, accounts_for_it)
+        return F.when(is_new, F.array_append(found, match)).otherwise(found)
+
+    def passages_of(text: Column) -> Column:
+        parts = F.array(text)
+        for separator in (_PARAGRAPH_BREAK, _LINE_BREAK, _SENTENCE_BREAK):
+            parts = _with_parts(parts, separator, has_anchor)
+        return F.array_union(parts, stretches(text))
+
+    passages = F.flatten(F.transform(F.filter(F.array(text_of()), has_anchor), passages_of))
     matches = F.transform(passages, lambda text: _let(_bigrams(text), lambda bigrams: best_match(text, bigrams)))
-    none_yet = F.array().cast("array<struct<license string, dice double, passage string>>")
-    return documents.withColumn(name, F.aggregate(F.sort_array(matches), none_yet, add_if_new))
+    found = F.aggregate(F.sort_array(matches), F.array().cast(_MATCHES_TYPE), add_if_new)
+    listed = F.transform(found, lambda match: _struct(license=match.license, dice=-match.rank, passage=match.passage))
+    return documents.withColumn(name, listed)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -104,6 +134,22 @@ def _bigrams(text: Column) -> Column:
     return F.array_distinct(_let(F.array_remove(_words(text), ""), pairs))
 
 
+def _bigrams_or_word(text: Column) -> Column:
+    """The bigrams of a text, or the word that is all it has."""
+    words = F.array_remove(_words(text), "")
+    return _let(_bigrams(text), lambda bigrams: F.when(F.size(bigrams) > 0, bigrams).otherwise(words))
+
+
+def _stretches(text: Column, belongs: Callable[[Column], Column]) -> Column:
+    """The longest runs of paragraphs that all ``belong``, and likewise those of lines and sentences."""
+
+    def runs(pieces: Column) -> Column:
+        marked = F.array_join(F.transform(pieces, lambda piece: F.when(belongs(piece), piece).otherwise(_GAP)), "")
+        return F.transform(F.split(marked, f"{_GAP}+"), lambda run: F.btrim(run, F.lit(" \t\r\n")))
+
+    return F.flatten(F.transform(F.array(*(F.split(text, cut) for cut in _CUTS)), runs))
+
+
 def _with_parts(passages: Column, separator: str, keep: Callable[[Column], Column]) -> Column:
     """The distinct ``passages``, and those of their parts between separators that are worth keeping."""
 

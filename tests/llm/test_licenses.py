@@ -1,6 +1,7 @@
 import random
+import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 import regex
@@ -13,11 +14,26 @@ from tests.llm.corpus import documents, prose
 from tests.support import executed_plan
 
 
+def words(text: str) -> list[str]:
+    return regex.findall(r"[\p{L}\p{N}]+", text.lower().replace("licenc", "licens"))
+
+
 def bigrams(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(regex.findall(r"[\p{L}\p{N}]+", text.lower().replace("licenc", "licens"))))
+    return set(pairwise(words(text)))
 
 
 _TEMPLATE_BIGRAMS = [(license, bigrams(text)) for license, text in TEMPLATES]
+_WORDING = {term for _, text in TEMPLATES for term in (*words(text), *bigrams(text))}
+
+
+def stretches(text: str, min_dice: float) -> set[str]:
+    def is_worded(piece: str) -> bool:
+        terms = bigrams(piece) or set(words(piece))
+        return 2 * len(terms & _WORDING) >= min_dice * len(terms)
+
+    cuts = r"(?=\n[^\p{L}\p{N}\n]*\n)", r"(?<=\n|[.!?][ \t])"
+    runs = (run for cut in cuts for worded, run in groupby(regex.split(cut, text), is_worded) if worded)
+    return {"".join(run).strip(" \t\r\n") for run in runs}
 
 
 def brute_force(text: str | None, min_dice: float) -> list[tuple]:
@@ -26,14 +42,16 @@ def brute_force(text: str | None, min_dice: float) -> list[tuple]:
     for separator in (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|(?<=[.!?])[ \t]"):
         passages |= {part for passage in passages for part in regex.split(separator, passage)}
     matches = []
-    for passage in passages:
+    for passage in passages | stretches(text or "", min_dice):
         own = bigrams(passage)
-        matches.append(min((-2 * len(own & t) / (len(own) + len(t)), name, passage) for name, t in _TEMPLATE_BIGRAMS))
-    found = {}
-    for rank, name, passage in sorted(matches):
-        if -rank >= min_dice:
-            found.setdefault(name, (name, -rank, passage))
-    return list(found.values())
+        scored = ((-2 * len(own & t) / (len(own) + len(t)), name, passage, own & t) for name, t in _TEMPLATE_BIGRAMS)
+        matches.append(min(scored))
+    found, evidence = [], {}
+    for rank, name, passage, common in sorted(matches):
+        if -rank >= min_dice and name not in evidence and not any(common <= other for other in evidence.values()):
+            found.append((name, -rank, passage))
+            evidence[name] = common
+    return found
 
 
 def licenses_of(spark, texts: list[str], **options) -> list[list[str]]:
@@ -73,6 +91,41 @@ def test_notices_as_they_are_written(spark):
     assert licenses_of(spark, list(texts)) == list(texts.values())
 
 
+def test_a_notice_is_found_wherever_its_lines_break(spark):
+    # Made-up prose around real licence notices.
+    rng = random.Random(2)
+    notices = {
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "Distributed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": (
+            "CC-BY-SA-4.0"
+        ),
+    }
+    texts = {
+        textwrap.fill(f"{prose(rng, 60)}. {notice} {prose(rng, 60)}", width, subsequent_indent="# "): [license]
+        for notice, license in notices.items()
+        for width in range(30, 90, 3)
+    }
+    assert licenses_of(spark, list(texts)) == list(texts.values())
+
+
+def test_the_first_line_of_a_notice_names_no_licence_of_its_own(spark):
+    wrapped = "Licensed under the GNU General Public License,\nversion 3."
+    both = f"{wrapped}\n\nOlder parts:\n\n{wrapped.replace('3', '2')}"
+    assert licenses_of(spark, [wrapped, both]) == [["GPL-3.0"], ["GPL-2.0", "GPL-3.0"]]
+
+
+def test_a_licence_of_several_paragraphs_is_found_within_a_long_text(spark):
+    # A made-up document and owner around real licence texts.
+    body, texts = prose(random.Random(3), 3000), {}
+    for license in ("BSD-2-Clause", "BSD-3-Clause"):
+        whole = max((" ".join(text.split()) for name, text in TEMPLATES if name == license), key=len)
+        owned = whole.replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "N. O. BODY, LTD.")
+        paragraphs = regex.split(r" (?=\d\. |THIS SOFTWARE IS)", owned)
+        texts["\n\n".join([body, *map(textwrap.fill, paragraphs), body])] = [license]
+    assert licenses_of(spark, list(texts)) == list(texts.values())
+
+
 def test_the_threshold_is_inclusive_and_ties_go_to_the_first_licence(spark):
     templates = [Template("Z", "a b c d e f"), Template("Y", "a b c d e g"), Template("X", "word")]
     texts = ["a b c d e h", "a b c d h i", "a b c d e f", "word"]
