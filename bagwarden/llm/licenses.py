@@ -4,8 +4,9 @@ A notice is a small part of its document, so each sentence, line and paragraph i
 text. So is each unbroken *stretch* of them that is worded like the templates, which puts a wrapped notice or a
 licence of several paragraphs together again.
 
-Two exact bounds prune the work. A passage can reach the threshold only with templates of about its size; and only
-if it has one of a template's *anchors*, the words that are part of too many of its bigrams to do without.
+Three exact bounds prune the work. A passage can reach the threshold only with templates of about its size; only if
+it has one of a template's *anchors*, the words that are part of too many of its bigrams to do without; and only if
+its whole document has enough of that template's bigrams. Few documents are therefore ever cut into passages.
 """
 
 import json
@@ -72,12 +73,25 @@ def with_licenses(
     wording = sorted({term for template in prepared for pair in template.bigrams for term in (pair, *pair.split())})
     known = F.from_json(F.lit(json.dumps([template._asdict() for template in prepared])), _PREPARED_TYPE)
 
+    def is_anchor(word: Column) -> Column:
+        return word.isin(anchors)
+
     def has_anchor(text: Column) -> Column:
-        return F.exists(_words(text), lambda word: word.isin(anchors))
+        return F.exists(_words(text), is_anchor)
+
+    def in_wording(terms: Column) -> Column:
+        return F.filter(terms, lambda term: term.isin(wording))
+
+    def is_promising(words: Column) -> Column:
+        def suffice(own: Column) -> Column:
+            within_reach = F.filter(known, lambda t: t.fewest <= F.size(own))
+            return F.exists(within_reach, lambda t: F.size(F.array_intersect(own, t.bigrams)) >= t.fewest)
+
+        return F.exists(words, is_anchor) & _let(F.array_distinct(in_wording(_neighbours(words))), suffice)
 
     def is_worded(terms: Column) -> Column:
         # A piece with a smaller share of known bigrams would lower the coefficient of any match that it joined.
-        return 2 * F.size(F.filter(terms, lambda term: term.isin(wording))) >= min_dice * F.size(terms)
+        return 2 * F.size(in_wording(terms)) >= min_dice * F.size(terms)
 
     def stretches(text: Column) -> Column:
         return F.filter(_stretches(text, lambda piece: _let(_bigrams_or_word(piece), is_worded)), has_anchor)
@@ -105,7 +119,8 @@ def with_licenses(
             parts = _with_parts(parts, separator, has_anchor)
         return F.array_union(parts, stretches(text))
 
-    passages = F.flatten(F.transform(F.filter(F.array(text_of()), has_anchor), passages_of))
+    promising = F.filter(F.array(text_of()), lambda text: _let(_words(text), is_promising))
+    passages = F.flatten(F.transform(promising, passages_of))
     matches = F.transform(passages, lambda text: _let(_bigrams(text), lambda bigrams: best_match(text, bigrams)))
     found = F.aggregate(F.sort_array(matches), F.array().cast(_MATCHES_TYPE), add_if_new)
     listed = F.transform(found, lambda match: _struct(license=match.license, dice=-match.rank, passage=match.passage))
@@ -126,12 +141,18 @@ def _words(text: Column) -> Column:
     return F.split(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _NOT_A_WORD)
 
 
-def _bigrams(text: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+def _neighbours(words: Column) -> Column:
+    """Each word joined with the next, repeats included."""
 
-    return F.array_distinct(_let(F.array_remove(_words(text), ""), pairs))
+    def pairs(own: Column) -> Column:
+        count = F.greatest(F.size(own) - 1, F.lit(0))
+        return F.zip_with(F.slice(own, 1, count), F.slice(own, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+
+    return _let(F.array_remove(words, ""), pairs)
+
+
+def _bigrams(text: Column) -> Column:
+    return F.array_distinct(_neighbours(_words(text)))
 
 
 def _bigrams_or_word(text: Column) -> Column:
