@@ -6,7 +6,7 @@ shuffled. Each pool wastes only a few windows.
 
 import heapq
 from bisect import insort
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -44,14 +44,19 @@ class Filling(NamedTuple):
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0
+    documents: DataFrame,
+    tokenizer_path: str,
+    capacity: int = SEQUENCE_TOKENS,
+    end_id: int = 0,
+    tolerated_padding: float = 1.0,
 ) -> DataFrame:
     """Pack each document's ids, followed by ``end_id``, into sequences of at most ``capacity`` tokens.
 
     One row per sequence: ``sequence_id`` (unique, not consecutive), ``n_tokens``, ``ids`` (little-endian unsigned
     32-bit, without padding) and its ``pieces`` in order. A piece has ``doc_id``, ``start`` in its document,
     ``length``, ``doc_tokens`` and ``offset`` in the sequence. Each id lies in exactly one piece, and a document
-    that fits a sequence is never cut.
+    that fits a sequence is cut only if its pool would otherwise be more than the share ``tolerated_padding`` of
+    padding, which by default is never.
 
     A null or empty text is just ``end_id``. Every row is packed, also a repeated one or one with a null id. Equal
     lengths are taken in order of id and text, so the same input partitions give the same sequences, on a retry
@@ -66,7 +71,7 @@ def pack_documents(
         for pool in _pools(batches):
             ids = encoder.encode(pool["text"])
             ended = Lists.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
-            yield _sequences(pool["doc_id"], ended, fill_windows(ended.sizes.tolist(), capacity))
+            yield _sequences(pool["doc_id"], ended, fill_windows(ended.sizes.tolist(), capacity, tolerated_padding))
 
     piece_type = ", ".join(f"{name} long" for name in _PIECE_FIELDS)
     return (
@@ -88,26 +93,26 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", F.inline(with_ids))
 
 
-def fill_windows(lengths: Sequence[int], capacity: int) -> list[Filling]:
+def fill_windows(lengths: Sequence[int], capacity: int, tolerated_padding: float = 1.0) -> list[Filling]:
     """Distribute documents of the given lengths over few windows.
 
     Long documents fill whole windows first. What is left is balanced over the fewest windows that could hold it,
     and the count rises for as long as one overflows. Before each new attempt, an overflowing window cuts its excess
     off a document that is too long for one window anyway: such short pieces let the differencing level the rest.
+
+    Some lengths pack badly, such as many copies of just over half a window. If padding exceeds the share
+    ``tolerated_padding``, the windows are filled again with any document open to cuts, and the fewer are kept.
     """
     full, pieces = [], []
     for document, length in enumerate(lengths):
         rest = length % capacity
         full += [Filling(capacity, (Piece(capacity, document, start),)) for start in range(0, length - rest, capacity)]
         pieces += [Piece(rest, document, length - rest)] if rest else []
-    fewest = count = -(-sum(piece.length for piece in pieces) // capacity)
-    while pieces:
-        windows = balance(pieces, count)
-        if windows[-1].load <= capacity:
-            return full + windows
-        count += 1 + (count - fewest) // 4
-        pieces = [piece for window in windows for piece in _cut_excess(window, lengths, capacity)]
-    return full
+    too_long = {document for document, length in enumerate(lengths) if length > capacity}
+    windows = _balance_until_fitting(pieces, capacity, too_long)
+    if sum(lengths) < (1 - tolerated_padding) * capacity * (len(full) + len(windows)):
+        windows = min(windows, _balance_until_fitting(pieces, capacity, range(len(lengths))), key=len)
+    return full + windows
 
 
 def balance(pieces: Sequence[Piece], count: int) -> list[Filling]:
@@ -148,10 +153,21 @@ def _pools(batches: Batches) -> Batches:
         yield pa.concat_batches(pending)
 
 
-def _cut_excess(window: Filling, lengths: Sequence[int], capacity: int) -> Sequence[Piece]:
+def _balance_until_fitting(pieces: Sequence[Piece], capacity: int, cuttable: Container[int]) -> list[Filling]:
+    fewest = count = -(-sum(piece.length for piece in pieces) // capacity)
+    while pieces:
+        windows = balance(pieces, count)
+        if windows[-1].load <= capacity:
+            return windows
+        count += 1 + (count - fewest) // 4
+        pieces = [piece for window in windows for piece in _cut_excess(window, capacity, cuttable)]
+    return []
+
+
+def _cut_excess(window: Filling, capacity: int, cuttable: Container[int]) -> Sequence[Piece]:
     excess = window.load - capacity
     for piece in window.pieces:
-        if 0 < excess < piece.length and lengths[piece.document] > capacity:
+        if 0 < excess < piece.length and piece.document in cuttable:
             head = piece._replace(length=piece.length - excess)
             tail = Piece(excess, piece.document, piece.start + head.length)
             return [head, tail, *(other for other in window.pieces if other is not piece)]

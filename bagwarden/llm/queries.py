@@ -21,6 +21,7 @@ from bagwarden.session import new_work_folder
 from bagwarden.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOLERATED_PADDING = 0.02
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
@@ -56,7 +57,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    pieces = pieces_of(pack_documents(documents, tokenizer_path or tokenizer_file(BYTE_PAIR_TOKENIZER)))
+    path = tokenizer_path or tokenizer_file(BYTE_PAIR_TOKENIZER)
+    pieces = pieces_of(pack_documents(documents, path, tolerated_padding=TOLERATED_PADDING))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 

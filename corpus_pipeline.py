@@ -10,7 +10,13 @@ from bagwarden.llm.jaccard import drop_near_duplicates
 from bagwarden.llm.mixing import apply_mix, cyclic_weights, plan_mix, word_sizes
 from bagwarden.llm.packing import pack_documents, pieces_of
 from bagwarden.llm.quality import fit_quality_model, keep_good_documents
-from bagwarden.llm.queries import BYTE_PAIR_TOKENIZER, SOURCE_WEIGHTS, read_corpus_table, training_labels
+from bagwarden.llm.queries import (
+    BYTE_PAIR_TOKENIZER,
+    SOURCE_WEIGHTS,
+    TOLERATED_PADDING,
+    read_corpus_table,
+    training_labels,
+)
 from bagwarden.llm.token_ids import tokenizer_file
 from bagwarden.session import write_work_table
 
@@ -44,9 +50,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repetitions included, into sequences of 1,024 tokens. One row per piece, with its ids.
 
-    A null or empty text is only its end mark.
+    A null or empty text is only its end mark. Short documents stay whole unless that pads more than 2%.
     """
-    return pieces_of(pack_documents(docs, tokenizer_file(BYTE_PAIR_TOKENIZER)))
+    return pieces_of(pack_documents(docs, tokenizer_file(BYTE_PAIR_TOKENIZER), tolerated_padding=TOLERATED_PADDING))
 
 
 STAGES = [

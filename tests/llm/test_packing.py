@@ -65,6 +65,25 @@ def test_windows_hold_each_token_once_and_never_cut_a_document_that_fits(lengths
     assert all(p.length == lengths[p.document] for p in pieces if lengths[p.document] <= capacity)
 
 
+@given(st.lists(st.integers(1, 50), max_size=60), st.integers(1, 20), st.sampled_from([0, 0.02, 0.2]))
+def test_documents_that_fit_are_cut_only_to_save_windows(lengths, capacity, tolerated_padding):
+    whole, windows = fill_windows(lengths, capacity), fill_windows(lengths, capacity, tolerated_padding)
+    assert windows == whole or len(windows) < len(whole)
+    assert all(0 < window.load == sum(p.length for p in window.pieces) <= capacity for window in windows)
+    tokens = sorted((p.document, p.start + step) for w in windows for p in w.pieces for step in range(p.length))
+    assert tokens == [(document, step) for document, length in enumerate(lengths) for step in range(length)]
+
+
+@pytest.mark.parametrize("length", [350, 513, 600, 900])
+def test_copies_of_a_length_that_packs_badly_need_little_padding(length):
+    lengths = [length] * 2000
+    assert sum(lengths) > 0.97 * 1024 * len(fill_windows(lengths, 1024, tolerated_padding=0.02))
+
+
+def test_padding_within_the_tolerance_cuts_nothing():
+    assert [window.load for window in fill_windows([6] * 40, 8, tolerated_padding=0.25)] == [6] * 40
+
+
 def test_odd_documents_come_back_whole_from_their_pieces(spark, path):
     rng, tokenizer = random.Random(0), Tokenizer.from_file(path)
     rows = [*enumerate(prose(rng, rng.randint(1, 100)) for _ in range(200)), *corpus.odd_rows()]
