@@ -79,18 +79,23 @@ def _merge_neighbours(boxes: list[_Box], bounds: Sequence[_Bound]) -> list[_Box]
     return [_hull(boxes[start:end], bounds) for start, end in pairwise([0, *cuts, len(boxes)]) if start < end]
 
 
-def _search_tree(boxes: list[_Box], bounds: Sequence[_Bound], times: set[str], known: _Box | None = None) -> str:
-    """A condition that halves the boxes again and again, so that a row is compared with only a few of them."""
+def _search_tree(boxes: list[_Box], bounds: Sequence[_Bound], times: set[str], known: _Box | None = None) -> Column:
+    """A condition that halves the boxes again and again, so that a row is compared with only a few of them.
+
+    The levels are joined as columns, since the SQL parser takes seconds over deeply nested parentheses.
+    """
     hull = _hull(boxes, bounds)
     tests = [
         _comparison(name, comparison, value, name in times)
         for place, ((name, comparison), value) in enumerate(zip(bounds, hull, strict=True))
         if known is None or value != known[place]
     ]
-    if len(boxes) > 1:
-        halves = boxes[: len(boxes) // 2], boxes[len(boxes) // 2 :]
-        tests.append("(" + " OR ".join(_search_tree(half, bounds, times, hull) for half in halves) + ")")
-    return "(" + (" AND ".join(tests) or "true") + ")"
+    is_in_hull = F.expr(" AND ".join(tests) or "true")
+    if len(boxes) == 1:
+        return is_in_hull
+    middle = len(boxes) // 2
+    lower, upper = (_search_tree(half, bounds, times, hull) for half in (boxes[:middle], boxes[middle:]))
+    return is_in_hull & (lower | upper)
 
 
 def _comparison(name: str, sign: str, value: bytes | int, is_time: bool) -> str:
