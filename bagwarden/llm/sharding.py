@@ -97,7 +97,7 @@ def write_shards(documents: DataFrame, folder: str, limit_bytes: int = SHARD_BYT
     """
     directory = build_directory(documents, limit_bytes)
     sharded = with_shard(documents, directory)
-    sharded.repartition("shard").write.parquet(f"{folder}/documents", partitionBy="shard", compression="zstd")
+    _task_per_shard(sharded, directory).write.parquet(f"{folder}/documents", partitionBy="shard", compression="zstd")
     directory.buckets.write.parquet(f"{folder}/directory")
     return documents.sparkSession.read.schema(sharded.schema).parquet(f"{folder}/documents")
 
@@ -110,6 +110,20 @@ def shard_of(spark: SparkSession, folder: str, doc_id: int | None) -> str:
     return "b" + f"{bucket:b}"[1:]
 
 
+def _task_per_shard(sharded: DataFrame, directory: Directory) -> DataFrame:
+    """Deal the rows to tasks by the first bits of their bucket, and a bucket's pages to the tasks that follow.
+
+    A task then holds about one shard, however large the corpus is and whatever the session's shuffle partitions.
+    """
+    is_overfull = F.col("bytes") > directory.limit_bytes
+    most_pages = F.least("n_rows", F.ceil(F.col("bytes") / (directory.limit_bytes // 2)))
+    most_shards = directory.buckets.agg(F.sum(F.when(is_overfull, most_pages).otherwise(1))).first()[0]
+    n_bits = max((most_shards - 1).bit_length(), 1)
+    bits, page = (F.regexp_extract("shard", r"b([01]*)-?(\d*)", group) for group in (1, 2))
+    task = F.conv(F.rpad(bits, n_bits, "0"), 2, 10).cast("int") + F.zeroifnull(page.try_cast("int"))
+    return sharded.repartitionById(1 << n_bits, task)
+
+
 def _address() -> Column:
     """The bucket that would hold the row after every possible split."""
     return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long")), 64 - _ADDRESS_BITS) + (1 << _ADDRESS_BITS)

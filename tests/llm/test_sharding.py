@@ -73,6 +73,14 @@ def test_written_shards_hold_every_odd_row_within_the_limit(spark, tmp_path, man
     assert all(homes[doc_id] == {shard_of(spark, str(tmp_path), doc_id)} for doc_id in (0, 7, 199, None))
 
 
+@pytest.mark.parametrize("ids", [range(4000), [7] * 2000], ids=["distinct", "repeated"])
+def test_writing_tasks_grow_in_number_with_the_shards_and_not_in_size(spark, tmp_path, ids):
+    write_shards(documents(spark, [(doc_id, "twelve bytes") for doc_id in ids]), str(tmp_path), 2600)
+    shards_by_task = Counter(path.name.split("-")[1] for path in tmp_path.glob("documents/shard=*/*.parquet"))
+    assert len(shards_by_task) > 30
+    assert set(shards_by_task.values()) == {1}
+
+
 def test_no_rows_give_no_shard(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path)).count() == 0
 
