@@ -67,7 +67,7 @@ def jaccard_classes(documents: DataFrame, width: int = SHINGLE_WORDS, similarity
         nodes = store(linking.merge_copies(rows.where("size > 0"), "size", "spare", "guest_spare"))
         suspects = store(_sets_sharing_many_subsets(texts, nodes, width, screen))
         sets = store(_with_shingles(suspects, texts, width))
-        matches = store(_matching_entries(sets, Segmentation(threshold, _INDEX_SEGMENTS_PER_STEP)))
+        matches = store(_matching_entries(sets, Segmentation(threshold, _INDEX_SEGMENTS_PER_STEP), store))
         groups = store(_groups_to_verify(matches, store(_allocate_probes(matches))))
         links = store(_verify(groups, sets, threshold, store))
         classes = linking.with_classes(rows, nodes, links)
@@ -186,21 +186,22 @@ def _with_shingles(suspects: DataFrame, texts: DataFrame, width: int) -> DataFra
     return sets.dropDuplicates(DIGEST).join(suspects, DIGEST).drop(*DIGEST, "doc_id")
 
 
-def _matching_entries(sets: DataFrame, index: Segmentation) -> DataFrame:
+def _matching_entries(sets: DataFrame, index: Segmentation, store: Store) -> DataFrame:
     """The index entries that match another, each with its signature's least node and the lengths of its two lists.
 
-    One list holds the whole subsets, the other those less one element. Two entries of the second don't match.
+    One list holds the whole subsets, the other those less one element. Two entries of the second don't match,
+    and most of them equal no whole subset, so they are shuffled only once, to be weeded out.
     """
     schema = "node long, band int, spare int, segment int, whole boolean, signature long"
     subsets = sets.mapInArrow(partial(_index_entries, index, False), schema)
     entries = sets.mapInArrow(partial(_index_entries, index, True), schema)
-    near_subsets = lookup_join(entries, subsets.select("signature").distinct(), ["signature"], "left_semi")
+    near_subsets = store(lookup_join(entries, subsets.select("signature").distinct(), ["signature"], "left_semi"))
     lists = near_subsets.groupBy("signature").agg(
         F.expr("count_if(whole) AS wholes"),
         F.expr("count_if(NOT whole) AS deletions"),
         F.expr("min(node) AS least_node"),
     )
-    return lookup_join(entries, lists.where("wholes + deletions > 1"), ["signature"])
+    return lookup_join(near_subsets, lists.where("wholes + deletions > 1"), ["signature"])
 
 
 def _index_entries(index: Segmentation, with_deletions: bool, batches: Batches) -> Batches:
