@@ -27,6 +27,7 @@ from bagwarden.llm import linking
 from bagwarden.llm.arrays import Lists, distinct_ngrams, hash_strings, ranges, split_words, text_slices
 from bagwarden.llm.frames import Store, computed_once, having_id, ids_and_texts, prefer_small_batches, work_tables
 from bagwarden.llm.linking import DIGEST, LINKS, TILE, report_links
+from bagwarden.llm.memory import release_freed_memory
 from bagwarden.llm.segments import Segmentation, sign_segments
 from bagwarden.operators.skew import broadcast_if_small, lookup_join
 from bagwarden.session import write_work_table
@@ -41,6 +42,7 @@ _INDEX_SEGMENTS_PER_STEP = 0.75
 _SIGNATURES_AT_ONCE = 1 << 20
 _SIGNATURES_PER_BUCKET = 1 << 17
 _COLUMNS_AT_ONCE = 2048
+_LARGE_TILE_BYTES = 1 << 20
 _KNOWN_SHARED = 0
 
 
@@ -97,6 +99,7 @@ def _shingled(width: int, batches: Batches) -> Iterator[tuple[pa.Array, Lists, n
             sets = distinct_ngrams(Lists(hash_strings(vocabulary)[words.values], words.bounds), width)
             digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets.each())), "<i8")
             yield batch["doc_id"][rows], sets, digests.reshape(-1, 2).T
+        release_freed_memory()
 
 
 def _describe_sets(width: int, screen: Segmentation, batches: Batches) -> Batches:
@@ -229,6 +232,7 @@ def _index_entries(index: Segmentation, with_deletions: bool, batches: Batches)
                     "signature": signatures.view(np.int64),
                 }
             )
+        release_freed_memory()
 
 
 def _allocate_probes(matches: DataFrame) -> DataFrame:
@@ -326,7 +330,10 @@ def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         surplus -= over * sets.sizes[left, None]
         return is_due & (surplus >= over * sets.sizes[right])
 
-    return report_links(tile, are_linked)
+    links = report_links(tile, are_linked)
+    if tile.nbytes > _LARGE_TILE_BYTES:
+        release_freed_memory()
+    return links
 
 
 def _overlaps(left: Lists, right: Lists) -> np.ndarray:

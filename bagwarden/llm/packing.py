@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bagwarden.llm.arrays import Lists
 from bagwarden.llm.frames import ids_and_texts, prefer_small_batches
+from bagwarden.llm.memory import release_freed_memory
 from bagwarden.llm.token_ids import TextEncoder
 from bagwarden.tasks import Batches
 
@@ -67,11 +68,15 @@ def pack_documents(
     encoder = TextEncoder(tokenizer_path)
     prefer_small_batches(documents.sparkSession)
 
+    def pack_pool(pool: pa.RecordBatch) -> pa.RecordBatch:
+        ids = encoder.encode(pool["text"])
+        ids = Lists.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
+        release_freed_memory()
+        return _sequences(pool["doc_id"], ids, fill_windows(ids.sizes.tolist(), capacity, tolerated_padding))
+
     def pack(batches: Batches) -> Batches:
-        for pool in _pools(batches):
-            ids = encoder.encode(pool["text"])
-            ended = Lists.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
-            yield _sequences(pool["doc_id"], ended, fill_windows(ended.sizes.tolist(), capacity, tolerated_padding))
+        yield from map(pack_pool, _pools(batches))
+        release_freed_memory()
 
     piece_type = ", ".join(f"{name} long" for name in _PIECE_FIELDS)
     return (
@@ -147,8 +152,8 @@ def _pools(batches: Batches) -> Batches:
             pending.append(batch[:count])
             batch, room = batch[count:], room - filled[count - 1]
             if room <= 0:
-                yield pa.concat_batches(pending)
-                pending, room = [], POOL_BYTES
+                pool, pending, room = pa.concat_batches(pending), [], POOL_BYTES
+                yield pool
     if pending:
         yield pa.concat_batches(pending)
 
