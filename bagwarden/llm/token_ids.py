@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from bagwarden.llm.arrays import Lists, text_slices, with_vocabulary
-from bagwarden.llm.memory import release_freed_memory
 
 _ENCODED_AT_ONCE_BYTES = 16 << 10
 _MAX_KNOWN_WORD_BYTES = 8 << 20
@@ -47,7 +46,6 @@ class TextEncoder:
     def _encode_by_words(self, texts: pa.Array) -> Lists:
         if self._words.nbytes > _MAX_KNOWN_WORD_BYTES:
             self._forget_words()
-        release_freed_memory()
         words, vocabulary = with_vocabulary(_cut_into_words(texts))
         places = pc.index_in(self._words, vocabulary)
         numbers = np.full(len(vocabulary), -1)
