@@ -49,6 +49,9 @@ def build_lexicon(
     A term is a word in lower case, less everything but its letters, marks and digits. All rows count, repeated
     ones and those with a null text too. The band bounds the lexicon at ``exp(upper end)`` times the distinct terms
     of an average document, whatever the size of the corpus; beyond ``broadcast_bytes`` it is joined instead.
+
+    A large group of copies or near copies makes all its terms common, which would leave none to sign it by. So the
+    lexicon also has the terms that are too common only because of such groups, whatever their share of the rows.
     """
 
     def count_terms(batches: Batches) -> Batches:
@@ -63,10 +66,12 @@ def build_lexicon(
     counts = documents.select(text_of().alias("text")).mapInArrow(count_terms, "term long, n_rows long")
     totals = counts.groupBy("term").agg(F.sum("n_rows").alias("n_rows"))
     with releasing_shuffles(spark):
-        terms = write_work_table(totals.where(F.col("n_rows").between(max(fewest, 2), most)).select("term"))
+        shared = write_work_table(totals.where(F.col("n_rows") >= max(fewest, 2)))
+    copied = _common_only_in_copies(documents, shared.where(F.col("n_rows") > most), idf_band[0])
+    terms = shared.where(F.col("n_rows") <= most).select("term").union(copied)
     if terms.count() * 8 > broadcast_bytes:
         return Lexicon(terms, None)
-    return Lexicon(terms, spark.sparkContext.broadcast(np.sort(terms.toArrow()["term"].to_numpy())))
+    return Lexicon(terms, _ship(terms))
 
 
 def with_fingerprint(
@@ -84,9 +89,8 @@ def with_fingerprint(
     shipped = lexicon.shipped
 
     def sign_slice(texts: pa.Array) -> pa.Array:
-        terms, known = _distinct_terms(texts), shipped.value
-        nearest = known.take(np.searchsorted(known, terms.values), mode="clip") if len(known) else ~terms.values
-        is_known = nearest == terms.values
+        terms = _distinct_terms(texts)
+        is_known = _is_among(terms.values, shipped.value)
         return _sign(terms.where(is_known | (terms.total(is_known) < MIN_TERMS)[terms.rows]), seed)
 
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -104,6 +108,42 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(one == other, 1.0).otherwise(1 - F.pow(SUBSET_DECAY, F.array_size(F.filter(agreeing, lambda x: x))))
 
 
+def _common_only_in_copies(documents: DataFrame, common: DataFrame, min_idf: float) -> DataFrame:
+    """The ``common`` terms that reach ``min_idf`` once the rows that mostly consist of common terms are set aside.
+
+    Those rows include every group of copies that is large enough to make its own terms common. The common terms
+    number at most ``exp(min_idf)`` times those of an average document, so every task can have them.
+    """
+    shipped = _ship(common)
+
+    def count_in_other_rows(batches: Batches) -> Batches:
+        known = shipped.value
+        counts, n_others = np.zeros(len(known), np.int64), 0
+        for batch in batches:
+            for rows in text_slices(batch["text"]):
+                terms = _distinct_terms(batch["text"][rows])
+                own = terms.where(_is_among(terms.values, known))
+                is_other = 2 * own.sizes <= terms.sizes
+                counts += np.bincount(np.searchsorted(known, own.values[is_other[own.rows]]), minlength=len(known))
+                n_others += int(is_other.sum())
+        yield pa.record_batch([known, counts, np.full_like(counts, n_others)], ["term", "n_rows", "n_others"])
+
+    texts = documents.select(text_of().alias("text"))
+    counts = texts.mapInArrow(count_in_other_rows, "term long, n_rows long, n_others long")
+    totals = counts.groupBy("term").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_others").alias("n_others"))
+    return write_work_table(totals.where(F.col("n_rows") <= F.col("n_others") / math.exp(min_idf)).select("term"))
+
+
+def _ship(terms: DataFrame) -> Broadcast:
+    return terms.sparkSession.sparkContext.broadcast(np.sort(terms.select("term").toArrow()["term"].to_numpy()))
+
+
+def _is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """For each of the ``values``, whether the sorted ``known`` has it."""
+    nearest = known.take(np.searchsorted(known, values), mode="clip") if len(known) else ~values
+    return nearest == values
+
+
 def _with_joined_fingerprint(rows: DataFrame, known: DataFrame, text: str, name: str, seed: int) -> DataFrame:
     def terms_of(texts: pa.Array) -> pa.Array:
         return slice_by_slice(lambda some: _distinct_terms(some).to_arrow(), texts)

@@ -72,6 +72,18 @@ def test_likeness_falls_with_the_amount_of_change(spark, rows, lexicon):
     assert mean_likeness(spark, lexicon, neighbours) < 0.06
 
 
+@pytest.mark.parametrize(("copies", "edits"), [(150, 0), (150, 6), (1200, 0)])
+def test_near_copies_of_a_group_with_a_third_of_the_rows_or_more_stay_alike(spark, rows, copies, edits):
+    rng, others = random.Random(2), [text for _, text in rows[:300]]
+    text = prose(rng, 600)
+    group = [corpus.edited(rng, text, edits) for _ in range(copies)]
+    lexicon = build_lexicon(documents(spark, enumerate(others + group)))
+    assert mean_likeness(spark, lexicon, [(text, f"{text} {prose(rng, 40)}") for _ in range(50)]) > 0.85
+    halves = [(text, f"{text[: len(text) // 2]} {prose(rng, 300)}") for _ in range(50)]
+    assert 0.15 < mean_likeness(spark, lexicon, halves) < 0.55
+    assert mean_likeness(spark, lexicon, [(text, other) for other in others]) < 0.06
+
+
 def test_no_rows_give_an_empty_lexicon_that_still_signs_texts(spark):
     lexicon = build_lexicon(documents(spark, []))
     assert with_fingerprint(documents(spark, []), lexicon).count() == 0
