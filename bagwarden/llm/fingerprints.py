@@ -2,8 +2,8 @@
 
 A text is reduced to its distinct terms that are neither very common nor very rare. Those are sorted and hashed,
 once for the whole lexicon and once for each of its random subsets. An edit changes only the signatures of the
-subsets that hold an edited term. The subsets shrink by a constant factor, so that some of them suit any length of
-text and any amount of change.
+subsets that hold an edited term. The subsets shrink by a constant factor until they are unlikely to hold any term of
+the text, so that some of them suit any length of text and any amount of change.
 """
 
 import math
@@ -26,8 +26,9 @@ from bagwarden.tasks import Batches
 
 # In natural logarithms: terms that are in at most one document of 7 and in at least one of 8,103.
 IDF_BAND = (2.0, 9.0)
-SUBSETS = 64
 SUBSET_DECAY = 0.89
+# A text's last subset is expected to hold this many of its terms. All smaller ones would add under 0.01 to a likeness.
+LAST_SUBSET_TERMS = 0.01
 MIN_TERMS = 5
 
 _SEPARATOR = ":"
@@ -80,9 +81,10 @@ def with_fingerprint(
     """Add or replace the column ``name``: the signatures of the whole ``text``, joined by colons.
 
     The first has 128 bits and covers the whole lexicon, so it can serve as a key for grouping copies. That of a
-    subset without any of the text's terms is empty. A text with fewer than ``MIN_TERMS`` terms in the lexicon is
-    signed by all its terms, lest unrelated short texts agree. Equal texts have equal fingerprints; null, empty and
-    termless texts share one. Every row comes back once, with its other columns.
+    subset without any of the text's terms is empty. Their number grows with the logarithm of the terms: 81 for a
+    hundred, 160 for a million. A text with fewer than ``MIN_TERMS`` terms in the lexicon is signed by all its terms,
+    lest unrelated short texts agree. Equal texts have equal fingerprints; null, empty and termless texts share one.
+    Every row comes back once, with its other columns.
     """
     if lexicon.shipped is None:
         return _with_joined_fingerprint(rows, lexicon.terms, text, name, seed)
@@ -173,11 +175,14 @@ def _distinct_terms(texts: pa.Array) -> Lists:
 
 def _sign(terms: Lists, seed: int) -> pa.Array:
     """Hash each row's sorted terms per subset. A term is in subset ``k`` with probability ``SUBSET_DECAY ** k``."""
-    factors = scramble(scramble(np.array([seed])) + np.arange(SUBSETS, dtype=np.uint64)) | 1
+    last = np.log(LAST_SUBSET_TERMS / np.maximum(terms.sizes, 1)) / math.log(SUBSET_DECAY)
+    n_subsets = np.ceil(last).astype(np.int64) + 1
+    factors = scramble(scramble(np.array([seed])) + np.arange(n_subsets.max(initial=1), dtype=np.uint64)) | 1
     signatures = []
     for number, factor in enumerate(factors):
         members = terms.where(terms.values.view(np.uint64) * factor <= int(SUBSET_DECAY**number * 2**64) - 1)
         raw = members.values.astype("<i8").tobytes()
         digest = xxhash.xxh32_hexdigest if number else xxhash.xxh128_hexdigest
         signatures.append([digest(raw[a:b]) if a < b else "" for a, b in pairwise((8 * members.bounds).tolist())])
-    return pa.array(map(_SEPARATOR.join, zip(*signatures, strict=True)), pa.string())
+    by_row = zip(zip(*signatures, strict=True), n_subsets.tolist(), strict=True)
+    return pa.array((_SEPARATOR.join(own[:count]) for own, count in by_row), pa.string())

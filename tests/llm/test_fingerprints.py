@@ -1,13 +1,22 @@
 import math
 import random
 from collections import Counter
+from itertools import count
 
 import pytest
 import regex
 import xxhash
 from pyspark.sql import functions as F
 
-from bagwarden.llm.fingerprints import IDF_BAND, MIN_TERMS, SUBSETS, build_lexicon, likeness, with_fingerprint
+from bagwarden.llm.fingerprints import (
+    IDF_BAND,
+    LAST_SUBSET_TERMS,
+    MIN_TERMS,
+    SUBSET_DECAY,
+    build_lexicon,
+    likeness,
+    with_fingerprint,
+)
 from tests.llm import corpus
 from tests.llm.corpus import bag_of, documents, prose
 
@@ -41,7 +50,8 @@ def test_lexicon_and_first_signature_equal_brute_force(spark, rows, lexicon):
         signed = sorted(terms & band if len(terms & band) >= MIN_TERMS else terms)
         raw = b"".join(term.to_bytes(8, "little", signed=True) for term in signed)
         assert row.fingerprint.split(":")[0] == (xxhash.xxh128_hexdigest(raw) if raw else "")
-        assert row.fingerprint.count(":") == SUBSETS - 1
+        last = next(k for k in count() if max(len(signed), 1) * SUBSET_DECAY**k <= LAST_SUBSET_TERMS)
+        assert row.fingerprint.count(":") == last
 
 
 def test_a_joined_lexicon_gives_the_same_fingerprints(spark, rows, lexicon):
@@ -84,6 +94,15 @@ def test_near_copies_of_a_group_with_a_third_of_the_rows_or_more_stay_alike(spar
     assert mean_likeness(spark, lexicon, [(text, other) for other in others]) < 0.06
 
 
+@pytest.mark.parametrize("n_terms", [200, 60_000])
+def test_likeness_estimates_the_jaccard_similarity_at_any_length(spark, lexicon, n_terms):
+    def text(pair: int, first: int) -> str:
+        return " ".join(f"p{pair}t{term}" for term in range(first, first + n_terms))
+
+    pairs = [(text(pair, 0), text(pair, n_terms // 4)) for pair in range(20)]
+    assert mean_likeness(spark, lexicon, pairs) == pytest.approx(0.6, abs=0.1)
+
+
 def test_no_rows_give_an_empty_lexicon_that_still_signs_texts(spark):
     lexicon = build_lexicon(documents(spark, []))
     assert with_fingerprint(documents(spark, []), lexicon).count() == 0
