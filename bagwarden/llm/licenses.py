@@ -2,7 +2,8 @@
 
 A notice is a small part of its document, so each sentence, line and paragraph is compared as well as the whole
 text. So is each unbroken *stretch* of them that is worded like the templates, which puts a wrapped notice or a
-licence of several paragraphs together again.
+licence of several paragraphs together again. A notice within a longer sentence is found by its *window*: each template
+is also compared with every run of as many words as it has itself.
 
 Three exact bounds prune the work. A passage can reach the threshold only with templates of about its size; only if
 it has one of a template's *anchors*, the words that are part of too many of its bigrams to do without; and only if
@@ -25,6 +26,8 @@ from bagwarden.llm.license_templates import TEMPLATES, Template
 MIN_DICE = 0.8
 
 _NOT_A_WORD = r"[^\p{L}\p{N}]+"
+# A word as it is written, with what follows it. A dotted capital I ends a word, as its lower case ends in a mark.
+_WRITTEN_WORD = r"(?:[\p{L}\p{N}]*?\u0130|[\p{L}\p{N}]+)[^\p{L}\p{N}]*"
 _LINE_BREAK = r"\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])[ \t]"
 # A line without words, be it blank or only a comment sign, ends a paragraph.
@@ -33,15 +36,16 @@ _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _CUTS = (f"(?={_PARAGRAPH_BREAK})", r"(?<=\n|[.!?][ \t])")
 # A Unicode noncharacter, which stands in for the pieces between two stretches.
 _GAP = "\uffff"
-_MATCHES_TYPE = "array<struct<rank double, license string, passage string, common array<string>>>"
-_PREPARED_TYPE = "array<struct<license string, bigrams array<string>, fewest long, most long>>"
+_MATCHES_TYPE = "array<struct<rank double, license string, start int, words int, passage string, common array<string>>>"
+_PREPARED_TYPE = "array<struct<license string, bigrams array<string>, words int, fewest long, most long>>"
 
 
 class _Prepared(NamedTuple):
-    """A template's bigrams, and the ``fewest`` and ``most`` that a matching passage can have."""
+    """A template's bigrams and length in ``words``, and the ``fewest`` and ``most`` bigrams that a match can have."""
 
     license: str
     bigrams: list[str]
+    words: int
     fewest: int
     most: int
 
@@ -53,9 +57,10 @@ def with_licenses(
 
     Text is normalised to its runs of letters and digits in lower case, with "licence" spelled "license". A passage
     stands for the one template that it is most like, if their sets of bigrams have a Dice coefficient of at least
-    ``min_dice``. Each licence is listed once with its best passage, the best first. Ties go to the licence, and
-    then the passage, that sorts first. A match is passed over if an earlier one has all its matching bigrams too,
-    so half a notice doesn't name another version of its licence.
+    ``min_dice``; so does a window, among the templates of its length. Each licence is listed once with its best
+    passage or window, the best first. Ties go to the licence, and then the passage, that sorts first; windows come
+    after passages, in the order of the text. A match is passed over if an earlier one has all its matching bigrams
+    too, so half a notice doesn't name another version of its licence.
 
     A null or empty text has an empty list. Rows are scanned on their own without any shuffle, and keep their other
     columns. The templates become part of the plan, so they should number hundreds rather than millions.
@@ -66,8 +71,8 @@ def with_licenses(
     # The smaller of two sets that are alike enough has at least this share of the other's size, and as much in common.
     least_share = threshold / (2 - threshold)
     prepared = [
-        _Prepared(license, bigrams, math.ceil(len(bigrams) * least_share), math.floor(len(bigrams) / least_share))
-        for license, bigrams in _bigrams_of_templates(documents.sparkSession, templates)
+        _Prepared(license, pairs, words, math.ceil(len(pairs) * least_share), math.floor(len(pairs) / least_share))
+        for license, pairs, words in _bigrams_of_templates(documents.sparkSession, templates)
     ]
     anchors = _anchors(prepared)
     wording = sorted({term for template in prepared for pair in template.bigrams for term in (pair, *pair.split())})
@@ -97,21 +102,36 @@ def with_licenses(
         return F.filter(_stretches(text, lambda piece: _let(_bigrams_or_word(piece), is_worded)), has_anchor)
 
     def best_match(passage: Column, bigrams: Column) -> Column:
-        def match(template: Column) -> Column:
-            def ranked(common: Column) -> Column:
-                dice = 2 * F.size(common) / (F.size(bigrams) + F.size(template.bigrams))
-                return _struct(rank=-dice, license=template.license, passage=passage, common=common)
+        of_its_size = F.filter(known, lambda t: F.size(bigrams).between(t.fewest, t.most))
+        return F.array_min(F.transform(of_its_size, lambda t: _match(t, bigrams, F.lit(0), passage)))
 
-            return _let(F.array_intersect(bigrams, template.bigrams), ranked)
+    def window_matches(words: Column) -> Column:
+        def matches_in(text: Column) -> Column:
+            def is_within_reach(t: Column) -> Column:
+                return (t.words <= F.size(words)) & (F.size(F.array_intersect(text.worded, t.bigrams)) >= t.fewest)
 
-        return F.array_min(F.transform(F.filter(known, lambda t: F.size(bigrams).between(t.fewest, t.most)), match))
+            def matches_of(t: Column) -> Column:
+                def starts_around(place: Column) -> Column:
+                    last = F.size(words) - t.words + 1
+                    return F.sequence(F.greatest(place - t.words + 1, F.lit(1)), F.least(place, last))
 
-    def add_if_new(found: Column, match: Column) -> Column:
-        def accounts_for_it(other: Column) -> Column:
-            return (other.license == match.license) | (F.size(F.array_except(match.common, other.common)) == 0)
+                def match_at(start: Column) -> Column:
+                    bigrams = F.array_distinct(F.slice(text.pairs, start, t.words - 1))
+                    return _let(bigrams, lambda own: _match(t, own, start, F.lit("")))
 
-        is_new = (-match.rank >= min_dice) & ~F.exists(found, accounts_for_it)
-        return F.when(is_new, F.array_append(found, match)).otherwise(found)
+                starts = F.array_distinct(F.flatten(F.transform(text.anchored, starts_around)))
+                return F.filter(F.transform(starts, match_at), is_close)
+
+            return F.flatten(F.transform(F.filter(known, is_within_reach), matches_of))
+
+        def indexed(pairs: Column) -> Column:
+            anchored = F.array_compact(F.transform(words, lambda word, index: F.when(is_anchor(word), index + 1)))
+            return _struct(pairs=pairs, worded=F.array_distinct(in_wording(pairs)), anchored=anchored)
+
+        return _let(_let(_neighbours(words), indexed), matches_in)
+
+    def is_close(match: Column) -> Column:
+        return -match.rank >= min_dice
 
     def passages_of(text: Column) -> Column:
         parts = F.array(text)
@@ -119,12 +139,45 @@ def with_licenses(
             parts = _with_parts(parts, separator, has_anchor)
         return F.array_union(parts, stretches(text))
 
+    def licenses_in(text: Column) -> Column:
+        def listed(match: Column) -> Column:
+            passage = F.when(match.start > 0, _as_written(text, match.start, match.words)).otherwise(match.passage)
+            return _struct(license=match.license, dice=-match.rank, passage=passage)
+
+        whole = F.transform(passages_of(text), lambda part: _let(_bigrams(part), lambda own: best_match(part, own)))
+        windows = _let(F.array_remove(_words(text), ""), window_matches)
+        matches = F.sort_array(F.concat(F.filter(whole, is_close), windows))
+        telling = _without_repeats(matches, lambda one, other: F.size(F.array_except(one.common, other.common)) == 0)
+        return F.transform(_without_repeats(telling, lambda one, other: one.license == other.license), listed)
+
     promising = F.filter(F.array(text_of()), lambda text: _let(_words(text), is_promising))
-    passages = F.flatten(F.transform(promising, passages_of))
-    matches = F.transform(passages, lambda text: _let(_bigrams(text), lambda bigrams: best_match(text, bigrams)))
-    found = F.aggregate(F.sort_array(matches), F.array().cast(_MATCHES_TYPE), add_if_new)
-    listed = F.transform(found, lambda match: _struct(license=match.license, dice=-match.rank, passage=match.passage))
-    return documents.withColumn(name, listed)
+    return documents.withColumn(name, F.flatten(F.transform(promising, licenses_in)))
+
+
+def _match(template: Column, bigrams: Column, start: Column, passage: Column) -> Column:
+    """Compare the template with a whole ``passage``, whose ``start`` is 0, or with the window from that word on."""
+
+    def ranked(common: Column) -> Column:
+        dice = 2 * F.size(common) / (F.size(bigrams) + F.size(template.bigrams))
+        words = F.when(start > 0, template.words).otherwise(0)
+        return _struct(rank=-dice, license=template.license, start=start, words=words, passage=passage, common=common)
+
+    return _let(F.array_intersect(bigrams, template.bigrams), ranked)
+
+
+def _without_repeats(matches: Column, repeats: Callable[[Column, Column], Column]) -> Column:
+    """The ``matches`` in their order, less each that ``repeats`` one kept before it."""
+
+    def add_if_new(kept: Column, match: Column) -> Column:
+        return F.when(F.exists(kept, lambda other: repeats(match, other)), kept).otherwise(F.array_append(kept, match))
+
+    return F.aggregate(matches, F.array().cast(_MATCHES_TYPE), add_if_new)
+
+
+def _as_written(text: Column, start: Column, words: Column) -> Column:
+    """So many ``words`` of the text from the one numbered ``start``, with what stands between them."""
+    written = F.slice(F.regexp_extract_all(text, F.lit(_WRITTEN_WORD), 0), start, words)
+    return F.regexp_extract(F.array_join(written, ""), r"(?s)^.*[\p{L}\p{N}]", 0)
 
 
 def _struct(**fields: Column) -> Column:
@@ -181,11 +234,12 @@ def _with_parts(passages: Column, separator: str, keep: Callable[[Column], Colum
     return F.array_distinct(F.flatten(F.transform(passages, and_parts)))
 
 
-def _bigrams_of_templates(spark: SparkSession, templates: Sequence[Template]) -> list[tuple[str, list[str]]]:
-    """Normalise the templates by the same expression as the documents. One without any bigram can't match."""
+def _bigrams_of_templates(spark: SparkSession, templates: Sequence[Template]) -> list[tuple[str, list[str], int]]:
+    """Each template's licence, bigrams and number of words, normalised like documents. One word alone can't match."""
     texts = F.from_json(F.lit(json.dumps([text for _, text in templates])), "array<string>")
-    bigrams = spark.range(1).select(F.transform(texts, _bigrams)).first()[0]
-    return [(license, own) for (license, _), own in zip(templates, bigrams, strict=True) if own]
+    pairs = spark.range(1).select(F.transform(texts, lambda text: _neighbours(_words(text)))).first()[0]
+    named = zip(templates, pairs, strict=True)
+    return [(license, list(dict.fromkeys(own)), len(own) + 1) for (license, _), own in named if own]
 
 
 def _anchors(templates: Sequence[_Prepared]) -> list[str]:
@@ -194,7 +248,7 @@ def _anchors(templates: Sequence[_Prepared]) -> list[str]:
     They are picked greedily, preferring long words, which are rare, and words that are in many bigrams.
     """
     anchors: set[str] = set()
-    for _, bigrams, fewest, _ in sorted(templates, key=lambda template: template.fewest):
+    for _, bigrams, _, fewest, _ in sorted(templates, key=lambda template: template.fewest):
         while len(free := [pair for pair in map(str.split, bigrams) if anchors.isdisjoint(pair)]) >= fewest:
             uses = Counter(word for pair in free for word in pair)
             anchors.add(max((count * len(word) ** 2, word) for word, count in uses.items())[1])

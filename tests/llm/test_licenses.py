@@ -1,6 +1,7 @@
 import random
 import textwrap
 from collections import Counter
+from collections.abc import Iterator
 from itertools import groupby, pairwise
 
 import pytest
@@ -36,8 +37,20 @@ def stretches(text: str, min_dice: float) -> set[str]:
     return {"".join(run).strip(" \t\r\n") for run in runs}
 
 
+def window_matches(text: str, min_dice: float) -> Iterator[tuple]:
+    pairs, spans = list(pairwise(words(text))), [word.span() for word in regex.finditer(r"[\p{L}\p{N}]+", text)]
+    if _WORDING.isdisjoint(pairs):
+        return
+    for name, template in TEMPLATES:
+        length, t = len(words(template)), bigrams(template)
+        for first in range(len(spans) - length + 1):
+            own = set(pairs[first : first + length - 1])
+            if (dice := 2 * len(own & t) / (len(own) + len(t))) >= min_dice:
+                yield -dice, name, first + 1, length, text[spans[first][0] : spans[first + length - 1][1]], own & t
+
+
 def brute_force(text: str | None, min_dice: float) -> list[tuple]:
-    """Every passage against every template, without any pruning."""
+    """Every passage and window against every template, without any pruning."""
     passages = {text or ""}
     for separator in (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|(?<=[.!?])[ \t]"):
         passages |= {part for passage in passages for part in regex.split(separator, passage)}
@@ -45,13 +58,14 @@ def brute_force(text: str | None, min_dice: float) -> list[tuple]:
     for passage in passages | stretches(text or "", min_dice):
         own = bigrams(passage)
         scored = ((-2 * len(own & t) / (len(own) + len(t)), name, passage, own & t) for name, t in _TEMPLATE_BIGRAMS)
-        matches.append(min(scored))
-    found, evidence = [], {}
-    for rank, name, passage, common in sorted(matches):
-        if -rank >= min_dice and name not in evidence and not any(common <= other for other in evidence.values()):
-            found.append((name, -rank, passage))
-            evidence[name] = common
-    return found
+        rank, name, _, common = min(scored)
+        matches.append((rank, name, 0, 0, passage, common))
+    found, evidence = {}, []
+    for rank, name, _, _, passage, common in sorted([*matches, *window_matches(text or "", min_dice)]):
+        if -rank >= min_dice and not any(common <= other for other in evidence):
+            found.setdefault(name, (name, -rank, passage))
+            evidence.append(common)
+    return list(found.values())
 
 
 def licenses_of(spark, texts: list[str], **options) -> list[list[str]]:
@@ -109,6 +123,28 @@ def test_a_notice_is_found_wherever_its_lines_break(spark):
     assert licenses_of(spark, list(texts)) == list(texts.values())
 
 
+def test_a_notice_is_found_within_a_longer_sentence(spark):
+    # Made-up sentences and owners around real licence notices.
+    notices = [
+        ("This project is {}.", "licensed under the MIT License", "MIT"),
+        ("Copyright 2020 Acme, {}.", "all rights reserved", "LicenseRef-All-Rights-Reserved"),
+        ("(İzmir 𝒳𝒳 maps) are {} 😀 as they come", "Released under\n# the ISC licence", "ISC"),
+    ]
+    texts = [sentence.format(notice) for sentence, notice, _ in notices]
+    found = with_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == [[(license, 1.0, notice)] for _, notice, license in notices]
+
+
+def test_a_template_within_a_sentence_names_only_its_own_licence(spark):
+    # Made-up words around real licence notices.
+    texts = [f"As we said before, the atlas is {text.rstrip('.')} for all to see and keep" for _, text in TEMPLATES]
+    assert licenses_of(spark, texts) == [[license] for license, _ in TEMPLATES]
+
+
+def test_a_window_does_not_run_past_the_end_of_the_text(spark):
+    assert licenses_of(spark, ["(As we said before, this work is licensed under the)"]) == [[]]
+
+
 def test_the_first_line_of_a_notice_names_no_licence_of_its_own(spark):
     wrapped = "Licensed under the GNU General Public License,\nversion 3."
     both = f"{wrapped}\n\nOlder parts:\n\n{wrapped.replace('3', '2')}"
