@@ -1,5 +1,7 @@
 """What happened to each file from one run of its bag to the next. Buckets and bags are kept apart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +43,10 @@ def operation_label() -> Column:
     return F.expr(OPERATION_SQL)
 
 
-def operations_in_runs(records: DataFrame, runs: DataFrame, own_date: str = "fixity_date") -> DataFrame:
-    """The operations that follow from the records of the given sequenced runs.
+def operations_in_runs(
+    records: DataFrame, runs: DataFrame, own_date: str = "fixity_date", gather: Callable[..., DataFrame] = timelines
+) -> DataFrame:
+    """The operations that follow from the records of the given sequenced runs. ``gather`` makes their timelines.
 
     A file's MD5s in each run are paired with those in the run before, and dated by the run's column
     ``own_date``. If the next run lacks the file, they also yield its deletion, dated by ``next_date``. Where
@@ -53,7 +57,7 @@ def operations_in_runs(records: DataFrame, runs: DataFrame, own_date: str = "fix
         struct(if({SEEN_NEXT_SQL}, NULL, run.next_date) AS fixity_date, md5s AS olds, NULL AS news)))
     """)
     return (
-        timelines(records, runs, "file_md5sum")
+        gather(records, runs, "file_md5sum")
         .selectExpr("*", f"{RUN_STARTS_SQL} AS starts")
         .selectExpr("*", "posexplode(starts) AS (n, start)")
         .selectExpr("*", "get(sightings, start) AS run", f"{MD5S_SQL} AS md5s")

@@ -3,20 +3,22 @@
 The history is a log of snapshots: a file is absent from a run when that run has no record of it. Knowing
 each run's successor is enough to see absences, so no grid of all files and all runs is ever built.
 
-Windows over a bag see only its distinct runs, never its files. Work on records is partitioned by file, so
-a bag that holds much of the archive spreads over all tasks.
+Windows over a bag see only its distinct runs, never its files. Work on a large bag's records is partitioned by
+file, so a bag that holds much of the archive spreads over all tasks.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bagwarden.functions.times import floor_time
-from bagwarden.operators.skew import lookup_join
+from bagwarden.operators.skew import broadcast_if_small, lookup_join
 from bagwarden.schemas import BAG, FILE, RUN
 from bagwarden.session import materialize
 
+LARGE_BAG_RECORDS = 100_000
+
 
 def in_bag_order() -> WindowSpec:
     """A bag's rows by date. For tables with one row per run only."""
@@ -96,8 +98,41 @@ def timelines(records: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
     one entry per run of the bag, plus any contradictions, so it doesn't grow with the archive.
     """
     named = records.where("file_name IS NOT NULL").select(*FILE, "fixity_date", *columns)
+    return lookup_join(named, runs, RUN).groupBy(*FILE).agg(_sightings(runs, *columns))
+
+
+def timelines_by_bag(records: DataFrame, runs: DataFrame, *columns: str) -> DataFrame:
+    """The :func:`timelines` from one shuffle of the records. Both inputs must be cheap to read several times.
+
+    A join with runs too many to broadcast shuffles the records by run and then again by file, which also parts the
+    equal names and checksums that compress well. Here a bag's records and runs go to one task, which does both
+    steps. Only large bags, which are few, are joined with their runs and spread by file.
+    """
+    named = placed_records(records).where("file_name IS NOT NULL").select(*FILE, "fixity_date", *columns)
+    large = materialize(named.groupBy(*BAG).count().where(F.col("count") > LARGE_BAG_RECORDS).drop("count"))
+    run = F.struct(*(name for name in runs.columns if name not in RUN))
+    both = named.unionByName(runs.select(*RUN, run.alias("_run")), allowMissingColumns=True)
+    # Sorting compares a leading number much faster than names that begin alike.
+    of_small_bags = (
+        both.join(F.broadcast(large), BAG, "left_anti")
+        .withColumn("_bag_hash", F.xxhash64(*BAG))
+        .repartition("_bag_hash")
+        .withColumn("_run", F.first("_run", ignorenulls=True).over(Window.partitionBy("_bag_hash", *RUN)))
+        .where("file_name IS NOT NULL AND _run IS NOT NULL")
+        .select("*", "_run.*")
+        .groupBy("_bag_hash", *FILE)
+        .agg(_sightings(runs, *columns))
+        .drop("_bag_hash")
+    )
+    if large.isEmpty():
+        return of_small_bags
+    their_records, their_runs = (rows.join(F.broadcast(large), BAG, "left_semi") for rows in (named, runs))
+    return of_small_bags.unionByName(timelines(their_records, broadcast_if_small(their_runs), *columns))
+
+
+def _sightings(runs: DataFrame, *columns: str) -> Column:
     sighting = F.struct("fixity_date", *(name for name in runs.columns if name not in RUN), *columns)
-    return lookup_join(named, runs, RUN).groupBy(*FILE).agg(F.sort_array(F.collect_set(sighting)).alias("sightings"))
+    return F.sort_array(F.collect_set(sighting)).alias("sightings")
 
 
 def file_states(records: DataFrame, run_log: DataFrame | None = None, *columns: str) -> DataFrame:

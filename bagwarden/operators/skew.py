@@ -10,6 +10,8 @@ from bagwarden.session import materialize
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 64
+_FILTER_WORDS = 1 << 20
+_FILTER_BITS_PER_KEY = 4
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,19 +30,44 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return left.join(right, [*on, "_key_hash"], how).drop("_key_hash")
 
 
+def is_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Measure whether ``lookup`` is within the limit for a broadcast."""
+    row_bytes = F.octet_length(F.concat_ws("", *lookup.columns)) + _ROW_OVERHEAD_BYTES
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+
+
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Measure ``lookup``, which must be cheap to compute twice, and mark it for broadcast if within the limit.
 
     Adaptive execution would find that out too, but only after it has shuffled the large side.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *lookup.columns)) + _ROW_OVERHEAD_BYTES
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(lookup) if size <= limit_bytes else lookup
+    return F.broadcast(lookup) if is_small(lookup, limit_bytes) else lookup
+
+
+def split_candidates(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match one of the ``keys``, and those that surely don't. No row is shuffled.
+
+    They are told apart by a Bloom filter of at most a fixed number of words, which is broadcast however many keys
+    there are. The key columns need the same types on both sides.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned("_hash", 32) % _FILTER_WORDS
+    bits = F.expr(" | ".join(f"(1L << int((_hash >> {6 * n}) & 63))" for n in range(_FILTER_BITS_PER_KEY)))
+    bloom_filter = keys.select(key_hash.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tried = rows.withColumn("_hash", key_hash).join(F.broadcast(bloom_filter), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tried.where(passes).select(*rows.columns), tried.where(~passes).select(*rows.columns)
 
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match one of the distinct ``keys`` in all its columns. Few keys cost only a scan."""
-    return lookup_join(rows, broadcast_if_small(keys), keys.columns, "left_semi")
+    """The rows that match one of the distinct ``keys`` in all its columns.
+
+    Few keys cost only a scan. With many, little more than the matching rows is shuffled.
+    """
+    if is_small(keys):
+        return lookup_join(rows, F.broadcast(keys), keys.columns, "left_semi")
+    candidates, _ = split_candidates(rows, keys)
+    return lookup_join(candidates, keys, keys.columns, "left_semi")
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

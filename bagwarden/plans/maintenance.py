@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bagwarden.functions.columns import set_fingerprint
@@ -10,7 +10,7 @@ from bagwarden.operators.history_checks import RECORDED_VALUES
 from bagwarden.operators.holdings import current_checksums
 from bagwarden.operators.operations import OPERATIONS, operations_in_runs
 from bagwarden.operators.pruning import prefilter
-from bagwarden.operators.runs import distinct_runs, in_bag_order, in_sequence, run_mentions
+from bagwarden.operators.runs import distinct_runs, in_bag_order, in_sequence, run_mentions, timelines_by_bag
 from bagwarden.operators.skew import broadcast_if_small, lookup_join, restrict_to
 from bagwarden.schemas import BAG, FILE, LONG, RECORDS, RUN, RUN_LOG, TEXT, TIME, schema_of
 from bagwarden.session import materialize
@@ -83,15 +83,28 @@ class StoredOperations:
         runs = materialize(self._runs_around(self.runs.read(batch).select(*BAG).distinct(), number))
         affected = runs.where("affected_date IS NOT NULL").select(*RUN)
         nearby = prefilter(self.history.read(), runs, *RUN)
-        fresh = operations_in_runs(nearby, broadcast_if_small(runs), own_date="affected_date")
+        fresh = operations_in_runs(nearby, runs, own_date="affected_date", gather=timelines_by_bag)
+        fresh = fresh.withColumn("delivery", delivery)
 
-        # Only late or split runs have rows in the table already, so this side is usually tiny.
-        earlier = materialize(self.operations.read(affected)).alias("earlier")
-        same_row = [F.expr(f"fresh.{name} <=> earlier.{name}") for name in OPERATIONS.names]
-        since = F.coalesce("earlier.delivery", delivery).alias("delivery")
-        merged = fresh.alias("fresh").join(broadcast_if_small(earlier), same_row, "left").select("fresh.*", since)
+        # Only late or split runs have rows in the table already.
+        earlier = materialize(self.operations.read(affected))
+        merged = fresh if earlier.isEmpty() else self._with_earlier_delivery(fresh, earlier)
         self.operations.merge(merged, batch, clear=earlier.select(*RUN).distinct())
 
+    @staticmethod
+    def _with_earlier_delivery(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The ``fresh`` operations. Those that are among the ``earlier`` ones keep the ``delivery`` they have there.
+
+        Unlike the hashes of a join, ranges keep a bag's rows together, so that they compress well in the shuffle.
+        """
+        both = fresh.unionByName(earlier.withColumnRenamed("delivery", "since"), allowMissingColumns=True)
+        return (
+            both.repartitionByRange(*RUN, "file_name")
+            .withColumn("since", F.min("since").over(Window.partitionBy(*OPERATIONS.names)))
+            .where("delivery IS NOT NULL")
+            .select(*OPERATIONS.names, F.coalesce("since", "delivery").alias("delivery"))
+        )
+
     def _runs_around(self, bags: DataFrame, number: int) -> DataFrame:
         """The sequenced runs that a delivery affects, and those before them. Only the former keep their dates."""
         order = in_bag_order()

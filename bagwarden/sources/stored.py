@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bagwarden.operators.pruning import Span, prefilter
-from bagwarden.operators.skew import broadcast_if_small, lookup_join, restrict_to
+from bagwarden.operators.skew import is_small, lookup_join, restrict_to, split_candidates
 from bagwarden.schemas import FLAG, LONG, schema_of
 from bagwarden.session import materialize, no_rows
 from bagwarden.sources.paths import SharedPath
@@ -231,8 +231,15 @@ class KeyedTable:
         # The first batch holds most of the table. If later merges win, it outdates nothing and is only scanned.
         challengers = rows.where("_merge_no > 0") if self.newest_by == "_merge_no" else rows
         newest = materialize(challengers.groupBy(*self.key).agg(F.max(self.newest_by).alias("_newest")))
-        ranked = lookup_join(rows, broadcast_if_small(newest), self.key, "left")
-        return ranked.where(f"_newest IS NULL OR {self.newest_by} = _newest")
+        is_newest = f"_newest IS NULL OR {self.newest_by} = _newest"
+        if is_small(newest):
+            return lookup_join(rows, F.broadcast(newest), self.key, "left").where(is_newest)
+
+        # A key with a single version has nothing outdated, so its rows need no shuffle.
+        versions = lookup_join(rows.select(*self.key, self.newest_by).distinct(), newest, self.key)
+        replaced = materialize(versions.where(f"NOT {self.newest_by} <=> _newest").select(*newest.columns).distinct())
+        candidates, others = split_candidates(rows, replaced.select(*self.key))
+        return lookup_join(candidates, replaced, self.key, "left").where(is_newest).drop("_newest").unionByName(others)
 
     def _latest_with(self, *first_batches: str) -> int:
         """The number of the last generation that begins with one of these batches, or 0."""

@@ -1,7 +1,8 @@
 """A small batch reads a small share of what is stored, counted by Spark's own task metrics."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from random import Random
 
@@ -9,22 +10,23 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bagwarden.operators import pruning
+from bagwarden.operators import pruning, skew
 from bagwarden.plans import audit, publishing
 from bagwarden.plans.maintenance import StoredOperations
 from bagwarden.schemas import EVENTS, LONG, RECORDS, RUN, RUN_LOG, TEXT, schema_of
 from bagwarden.session import materialize
+from bagwarden.sources.stored import KeyedTable
 from bagwarden.sources.tables import read_table, stream_table
 from bagwarden.streaming.alerts import OverwriteAlerts, UnauditedChanges
 from bagwarden.streaming.traffic import UploadBursts
-from tests.support import day, event, frame, record, rows_of
+from tests.support import assert_same_rows, day, event, frame, record, rows_of, session_settings
 
 STORED = 600_000
 BAGS = 2000
 
 
-def rows_scanned(spark, work: Callable[[], object]) -> int:
-    """The rows that tasks read from files, checkpoints included, while ``work`` runs."""
+def stages_of(spark, work: Callable[[], object]) -> list:
+    """The metrics of the stages that ``work`` runs."""
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     context.setJobGroup(group := uuid.uuid4().hex, "")
     try:
@@ -34,7 +36,24 @@ def rows_scanned(spark, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     finished = (stage for stage in stages if tracker.getStageInfo(stage))
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in finished)
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in finished]
+
+
+def rows_scanned(spark, work: Callable[[], object]) -> int:
+    """The rows that tasks read from files, checkpoints included, while ``work`` runs."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
+def bytes_shuffled(spark, work: Callable[[], object]) -> int:
+    """The bytes that tasks write to shuffles while ``work`` runs."""
+    return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, work))
+
+
+@contextmanager
+def too_many_keys_to_broadcast(spark) -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(skew, "_ROW_OVERHEAD_BYTES", skew.BROADCAST_LIMIT_BYTES + 1)
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +98,29 @@ def test_a_delivery_of_one_row(spark, tmp_path, history):
     assert stored.operations.read().where("delivery = 2").count() == 60
 
 
+def test_a_delivery_shuffles_no_more_once_its_runs_are_too_many_to_broadcast(spark, tmp_path, history):
+    records = history.where("bag < 'bag0100'").withColumn("file_md5sum", F.md5("file_name"))
+    few, many = (StoredOperations(spark, f"{tmp_path}/{name}") for name in ("few", "many"))
+    with_broadcasts = bytes_shuffled(spark, lambda: few.apply(records, 1))
+    with too_many_keys_to_broadcast(spark):
+        assert bytes_shuffled(spark, lambda: many.apply(records, 1)) < 1.1 * with_broadcasts
+    assert_same_rows(many.operations.read(), few.operations.read())
+
+
+def test_reading_a_keyed_table_shuffles_only_the_rows_of_wanted_or_replaced_keys(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("nullif(id DIV 100, 399) AS key", "md5(string(id)) AS value")
+    table = KeyedTable(spark, str(tmp_path), schema_of(key=LONG, value=TEXT), ["key"])
+    replacements = spark.range(5).selectExpr("id AS key", "'new' AS value")
+    whole = bytes_shuffled(spark, lambda: table.merge(rows, "first"))
+    table.merge(replacements, "second", clear=spark.range(10).toDF("key"))
+    live, wanted = rows.where("key >= 10 OR key IS NULL").union(replacements), spark.range(0, 399, 2).toDF("key")
+    with too_many_keys_to_broadcast(spark):
+        assert bytes_shuffled(spark, lambda: table.read().toArrow()) < 0.15 * whole
+        assert bytes_shuffled(spark, lambda: skew.restrict_to(rows, wanted.where("key < 20")).toArrow()) < 0.15 * whole
+        assert_same_rows(table.read(), live)
+        assert_same_rows(table.read(wanted), live.where("key % 2 = 0"))
+
+
 def test_a_micro_batch_of_overwrite_alerts(spark, tmp_path, history, new_events):
     history.write.parquet(f"{tmp_path}/file_records.parquet")
     job = OverwriteAlerts(spark, f"{tmp_path}/job", stream_table(spark, str(tmp_path), "file_records"))

@@ -12,6 +12,7 @@ from bagwarden.operators.bags import discover_bags, with_given_bags
 from bagwarden.operators.components import connected_components
 from bagwarden.operators.kinship import similar_bags
 from bagwarden.operators.routing import bags_for_routing, possible_bags, triage_events
+from bagwarden.operators.runs import LARGE_BAG_RECORDS, distinct_runs, in_sequence, timelines, timelines_by_bag
 from bagwarden.operators.skew import broadcast_if_small, lookup_join, number_rows, running_total
 from bagwarden.queries.definitions import definition
 from bagwarden.schemas import EVENTS, LISTING, LONG, TEXT, TIME, schema_of
@@ -161,6 +162,15 @@ def test_an_as_of_join_of_one_busy_hour_is_spread_over_all_tasks(spark, many_tas
     assert max(per_task) < 100_000
 
 
+@pytest.mark.parametrize("large_bag_records", [0, 20, LARGE_BAG_RECORDS])
+def test_timelines_are_the_same_whichever_bags_count_as_large(spark, odd_dir, monkeypatch, large_bag_records):
+    monkeypatch.setattr("bagwarden.operators.runs.LARGE_BAG_RECORDS", large_bag_records)
+    records = read_table(spark, odd_dir, "file_records")
+    some = in_sequence(distinct_runs(records)).where("run_no != 2")
+    both = (gather(records, some, "file_md5sum") for gather in (timelines_by_bag, timelines))
+    assert_same_rows(*(files.selectExpr("* EXCEPT (sightings)", "to_json(sightings) AS sightings") for files in both))
+
+
 def test_running_totals_cross_ranges_and_treat_null_as_a_group(spark, many_tasks):
     rows = [(group, n) for group, size in [(None, 40), ("hot", 300), ("z", 1)] for n in range(size)]
     shuffled = frame(spark, schema_of(g=TEXT, v=LONG), Random(0).sample(rows, len(rows)))
