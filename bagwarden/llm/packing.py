@@ -121,20 +121,23 @@ def balance(pieces: Sequence[Piece], count: int) -> list[Filling]:
     Each piece starts as a partial partition of its own. The two partitions with the greatest imbalance are merged
     again and again, the fullest windows of one with the emptiest of the other. Empty windows are left implicit.
     """
-    partitions = [(-piece.length, age, [Filling(piece.length, (piece,))]) for age, piece in enumerate(pieces)]
+    # Windows are plain tuples until the end, since making named ones would take much of the loop's time.
+    partitions = [(-piece.length, age, [(piece.length, (piece,))]) for age, piece in enumerate(pieces)]
     heapq.heapify(partitions)
-    while len(partitions) > 1:
-        (_, age, one), (_, _, other) = heapq.heappop(partitions), heapq.heappop(partitions)
+    _, age, one = heapq.heappop(partitions)
+    while partitions:
+        _, _, other = heapq.heappop(partitions)
         fewer, merged = (one, other) if len(one) < len(other) else (other, one)
-        n_joined = max(len(fewer) + len(merged) - count, 0)
-        opposed = zip(merged[:n_joined], reversed(fewer[:n_joined]), strict=True)
-        joined = [Filling(a.load + b.load, a.pieces + b.pieces) for a, b in opposed]
-        del merged[:n_joined]
-        for window in joined + fewer[n_joined:]:
+        n_joined = len(fewer) + len(merged) - count
+        while n_joined > 0:
+            n_joined -= 1
+            (load, held), (added_load, added) = merged.pop(0), fewer[n_joined]
+            fewer[n_joined] = load + added_load, held + added
+        for window in fewer:
             insort(merged, window)
-        imbalance = merged[-1].load - (merged[0].load if len(merged) == count else 0)
-        heapq.heappush(partitions, (-imbalance, age, merged))
-    return partitions[0][2]
+        imbalance = merged[-1][0] - (merged[0][0] if len(merged) == count else 0)
+        _, age, one = heapq.heappushpop(partitions, (-imbalance, age, merged))
+    return list(map(Filling._make, one))
 
 
 def _pools(batches: Batches) -> Batches:

@@ -1,6 +1,8 @@
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,35 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_words_of_letters_are_encoded_once_and_not_split_again(path, monkeypatch):
+    encoder, split, words = TextEncoder(path), [], [" café", " groß", " está", " слово", " λόγος", " plain"]
+    text, ids = "".join(first + second for first in words for second in words), encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda run: split.extend(run) or ids(run))
+    assert encoder.encode(pa.array([text])).values.tolist() == Tokenizer.from_file(path).encode(text).ids
+    assert sorted(encoder._words.to_pylist()) == sorted(words)
+    assert split == []
+
+
+def test_every_character_of_two_bytes_is_encoded_as_in_the_whole_text(encoders):
+    encoder, tokenizer = encoders
+    texts = [f"{c} a{c}b {c}{c}  {c}., {c},\n{c}\n\n {c}'s {c} " for c in map(chr, range(0x800))]
+    found = [ids.tolist() for ids in encoder.encode(pa.array(texts)).each()]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@pytest.mark.parametrize("oddity", ["merge across words", "whole word", "added word"])
+def test_tokenizers_that_do_more_than_merge_within_words_keep_their_ids(path, tmp_path, oddity):
+    definition, text = json.loads(Path(path).read_text(encoding="utf-8")), " iraq qzqz and aqzqzb"
+    model = definition["model"]
+    model["vocab"] |= {"<|endoftext|>": 50256, "qĠ": 50257, "Ġqzqz": 50258}
+    model["ignore_merges"] = oddity == "whole word"
+    model["merges"][:0] = [["q", "Ġ"]] if oddity == "merge across words" else []
+    tokenizer = Tokenizer.from_str(json.dumps(definition))
+    tokenizer.add_tokens(["qzqz"] if oddity == "added word" else [])
+    tokenizer.save(odd := str(tmp_path / "odd.json"))
+    assert TextEncoder(odd).encode(pa.array([text])).values.tolist() == tokenizer.encode(text).ids
+
+
 def test_forgetting_words_changes_no_id(path, monkeypatch):
     texts, encoder = pa.array([prose(random.Random(0), 500)]), TextEncoder(path)
     expected = encoder.encode(texts).values.tolist()
