@@ -135,4 +135,5 @@ def _over_earlier_rows(
         .where("following IS NULL")
         .select(*piece, up_to(Window.partitionBy("group").orderBy("range"), -1).alias("in_earlier_ranges"))
     )
-    return ranged.withColumn("in_own_range", up_to(in_piece, -1)).join(handed_on, piece)
+    # On a low size estimate Spark would broadcast the rows, which leaves each group in a single task.
+    return ranged.withColumn("in_own_range", up_to(in_piece, -1)).join(handed_on.hint("merge"), piece)

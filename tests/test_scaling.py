@@ -157,6 +157,7 @@ def test_an_as_of_join_of_one_busy_hour_is_spread_over_all_tasks(spark, many_tas
     rows = moments.selectExpr("key", "timestamp_micros(micros - 7) AS at")
     joined = join_next(rows, moments.selectExpr("key", "timestamp_micros(micros) AS found"), ["key"], "at", "found")
     right = joined.selectExpr("*", "spark_partition_id() AS task").where("unix_micros(found) - unix_micros(at) = 7")
+    assert "BroadcastHashJoin" not in right._jdf.queryExecution().executedPlan().toString()
     per_task = [count for _, count in rows_of(right.groupBy("task").count())]
     assert sum(per_task) == 200_000
     assert max(per_task) < 100_000
