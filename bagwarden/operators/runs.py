incremental_file_operations: compute each delivery step once

Symptom: Applying three deliveries read 18 rows for every record of the history.
Evidence: Sorted writes ran each delivery and its operations again to sample them, the history was scanned up to three times per delivery, and stored operations were searched for runs that could not be there yet.
Fix: Checkpoint the delivery, its bags and its operations, fetch the adjoining records of earlier deliveries in one scan, look up stored operations only for runs seen before, and let the pass over large bags skip the other bags.
Effect: at 1 GB of input CPU 2100 -> 1427 s, shuffle 3.99 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 5.58 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 10017 -> 6348 s, shuffle 25.31 -> 22.16 GB, spill 5.43 -> 3.29 GB, read 55.36 -> 33.62 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 872 -> 839 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bagwarden.functions.times import floor_time
+from bagwarden.operators.pruning import prefilter
 from bagwarden.operators.skew import broadcast_if_small, lookup_join
 from bagwarden.schemas import BAG, FILE, RUN
 from bagwarden.session import materialize
@@ -126,7 +127,8 @@ def timelines_by_bag(records: DataFrame, runs: DataFrame, *columns: str) -> Data
     )
     if large.isEmpty():
         return of_small_bags
-    their_records, their_runs = (rows.join(F.broadcast(large), BAG, "left_semi") for rows in (named, runs))
+    near_large = prefilter(named, large, *BAG)
+    their_records, their_runs = (rows.join(F.broadcast(large), BAG, "left_semi") for rows in (near_large, runs))
     return of_small_bags.unionByName(timelines(their_records, broadcast_if_small(their_runs), *columns))
 
 

@@ -11,7 +11,7 @@ from bagwarden.operators.holdings import current_checksums
 from bagwarden.operators.operations import OPERATIONS, operations_in_runs
 from bagwarden.operators.pruning import prefilter
 from bagwarden.operators.runs import distinct_runs, in_bag_order, in_sequence, run_mentions, timelines_by_bag
-from bagwarden.operators.skew import broadcast_if_small, lookup_join, restrict_to
+from bagwarden.operators.skew import lookup_join, restrict_to, split_candidates
 from bagwarden.schemas import BAG, FILE, LONG, RECORDS, RUN, RUN_LOG, TEXT, TIME, schema_of
 from bagwarden.session import materialize
 from bagwarden.sources.stored import AppendTable, KeyedTable
@@ -77,20 +77,33 @@ class StoredOperations:
         if self.operations.has(batch):
             return
         delivery = F.lit(number).cast("long")
-        self.history.append(records, batch)
-        self.runs.append(distinct_runs(self.history.read(batch)).withColumn("delivery", delivery), batch)
-
-        runs = materialize(self._runs_around(self.runs.read(batch).select(*BAG).distinct(), number))
-        affected = runs.where("affected_date IS NOT NULL").select(*RUN)
-        nearby = prefilter(self.history.read(), runs, *RUN)
-        fresh = operations_in_runs(nearby, runs, own_date="affected_date", gather=timelines_by_bag)
-        fresh = fresh.withColumn("delivery", delivery)
-
-        # Only late or split runs have rows in the table already.
-        earlier = materialize(self.operations.read(affected))
+        # After a stop this may hold the delivery already. Timelines ignore repeated records.
+        before = self.history.read()
+        # Sorted tables evaluate their input once more to sample it, so records and operations are computed first.
+        if not self.history.finish(batch):
+            self.history.append(materialize(records.select(*RECORDS.names)), batch)
+        delivered = self.history.read(batch)
+        self.runs.append(distinct_runs(delivered).withColumn("delivery", delivery), batch)
+
+        bags = materialize(self.runs.read(batch).select(*BAG).distinct())
+        runs = materialize(self._runs_around(bags, number))
+        known = runs.where("known")
+        adjoining = materialize(self._checksums_in(before, known.select(*RUN)))
+        nearby = delivered.select(*adjoining.columns).union(adjoining)
+        fresh = operations_in_runs(nearby, runs.drop("known"), own_date="affected_date", gather=timelines_by_bag)
+        fresh = materialize(fresh).withColumn("delivery", delivery)
+
+        # Only runs that an earlier delivery brought have rows in the table already.
+        earlier = materialize(self.operations.read(known.where("affected_date IS NOT NULL").select(*RUN)))
         merged = fresh if earlier.isEmpty() else self._with_earlier_delivery(fresh, earlier)
         self.operations.merge(merged, batch, clear=earlier.select(*RUN).distinct())
 
+    @staticmethod
+    def _checksums_in(records: DataFrame, runs: DataFrame) -> DataFrame:
+        """The files and MD5s of the ``runs``, and perhaps of a few others. No record is shuffled."""
+        candidates, _ = split_candidates(prefilter(records, runs, *RUN), runs)
+        return candidates.select(*FILE, "fixity_date", "file_md5sum")
+
     @staticmethod
     def _with_earlier_delivery(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
         """The ``fresh`` operations. Those that are among the ``earlier`` ones keep the ``delivery`` they have there.
@@ -106,19 +119,25 @@ class StoredOperations:
         )
 
     def _runs_around(self, bags: DataFrame, number: int) -> DataFrame:
-        """The sequenced runs that a delivery affects, and those before them. Only the former keep their dates."""
+        """The sequenced runs that a delivery affects, and those before them. Only the former keep their dates.
+
+        A run is ``known`` if an earlier delivery brought records of it.
+        """
         order = in_bag_order()
 
         def delivered_between(first: int, last: int) -> Column:
             return F.bool_or("delivered").over(order.rowsBetween(first, last))
 
         mentions = restrict_to(prefilter(self.runs.read(), bags, *BAG), bags)
-        runs = mentions.groupBy(*RUN).agg((F.max("delivery") == number).alias("delivered"))
+        runs = mentions.groupBy(*RUN).agg(
+            (F.max("delivery") == number).alias("delivered"), F.bool_or(F.col("delivery") != number).alias("known")
+        )
         return (
             in_sequence(runs)
             .select(
                 *RUN,
                 "run_no",
+                "known",
                 F.when(delivered_between(-1, 0), F.col("fixity_date")).alias("affected_date"),
                 F.when(delivered_between(0, 1), F.col("next_date")).alias("next_date"),
             )

@@ -98,6 +98,28 @@ def test_a_delivery_of_one_row(spark, tmp_path, history):
     assert stored.operations.read().where("delivery = 2").count() == 60
 
 
+def test_a_delivery_is_evaluated_once(spark, tmp_path):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    records = frame(spark, RECORDS, [record("f", "a", run) for run in range(1, 6)])
+    StoredOperations(spark, str(tmp_path)).apply(records.mapInArrow(counting, RECORDS), 1)
+    assert evaluated.value == 5
+
+
+def test_a_new_run_of_every_bag_scans_the_history_once_and_no_stored_operations(spark, tmp_path, history):
+    records, is_new = history.where("bag < 'bag0100'"), F.col("fixity_date") == day(10)
+    stored = StoredOperations(spark, str(tmp_path))
+    stored.apply(records.where(~is_new), 1)
+    delivery = materialize(records.where(is_new))
+    assert rows_scanned(spark, lambda: stored.apply(delivery, 2)) < 1.5 * records.count()
+    assert rows_of(stored.operations.read().groupBy("delivery").count()) == [(1, 27_000), (2, 3000)]
+
+
 def test_a_delivery_shuffles_no_more_once_its_runs_are_too_many_to_broadcast(spark, tmp_path, history):
     records = history.where("bag < 'bag0100'").withColumn("file_md5sum", F.md5("file_name"))
     few, many = (StoredOperations(spark, f"{tmp_path}/{name}") for name in ("few", "many"))

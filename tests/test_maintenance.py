@@ -58,6 +58,23 @@ def test_stored_operations_are_right_after_every_delivery_of_split_runs(spark, t
         assert_same_rows(stored.operations.read().drop("delivery"), file_operations(stored.history.read()))
 
 
+def test_nulls_repeats_and_empty_deliveries_in_a_large_bag(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bagwarden.operators.runs.LARGE_BAG_RECORDS", 2)
+    unplaced = [record("f", "z", None), record("f", "z", 2, bag=None), record("f", "z", 2, bucket=None)]
+    first = [record("f", "a", 1), record("f", "a", 1), record("f", "a", 3), record("", "e", 1, bag=""), *unplaced]
+    late = [record(None, "n", 2), record("f", "a", 1), record("g", None, 3), record("", None, 2, bag=""), *unplaced]
+    stored = StoredOperations(spark, str(tmp_path))
+    operations = stored.apply_all(frame(spark, RECORDS, rows) for rows in (first, [], late))
+    assert rows_of(operations, "bag", "file_name", "fixity_date", "old_md5sum", "new_md5sum", "delivery") == [
+        ("", "", day(1), None, "e", 1),
+        ("", "", day(2), "e", None, 3),
+        ("x", "f", day(1), None, "a", 1),
+        ("x", "f", day(2), "a", None, 3),
+        ("x", "f", day(3), None, "a", 3),
+    ]
+    assert_same_rows(stored.history.read(), frame(spark, RECORDS, first + late))
+
+
 def test_compaction_loses_nothing_and_is_stable(spark, sample_dir, tmp_path):
     records = read_table(spark, sample_dir, "file_records")
     keyed = records.dropna(subset=[*FILE, "fixity_date"])
