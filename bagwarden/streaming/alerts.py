stream_overwrite_alerts: stop shuffling records repeatedly

Symptom: The job wrote 383 MB of shuffle for 0.08 GB of input.
Evidence: The whole history was shuffled once to drop repeats and again to sort it, and 429,759 records and uploads went through three shuffles of the as-of join for 10,301 alerts.
Fix: Drop repeats within the sort of the baseline table, and give the as-of join only the records that precede an upload of their name, and the uploads of those names (83,252 rows).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 512 s, shuffle 4.51 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.72 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2704 -> 1947 s, shuffle 28.10 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.27 GB, longest task 34 -> 43 s, peak JVM execution memory of a task 621 -> 369 MB; with hot keys, at 1 GB of input CPU 671 -> 606 s, shuffle 4.27 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.79 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bagwarden.functions import messages
@@ -25,22 +25,30 @@ UNAUDITED_CHANGES = schema_of(event_id=LONG, bucket=TEXT, bag=TEXT, event_time=T
 
 
 class Baselines(StreamJob):
-    """The recorded MD5s sorted by name, so that looking up some names doesn't mean reading the history."""
+    """The recorded MD5s sorted by name, so that looking up some names doesn't mean reading the history.
+
+    A repeated record is stored once per input partition, its ``_part``, so that its copies needn't meet in one task.
+    """
 
     name = "baselines"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = AppendTable(spark, f"{folder}/baselines", BASELINES, sort_by=OBJECT)
+        schema = schema_of(BASELINES, _part=LONG)
+        self.table = AppendTable(spark, f"{folder}/baselines", schema, sort_by=schema.names)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select("bucket", "file_name", "fixity_date", "file_md5sum").toDF(*BASELINES.names).dropna()
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.table.append(rows.distinct(), batch)
+        # Repeats are dropped in the table's own order, so that one shuffle and one sort serve for both.
+        order = self.table.sort_by
+        ranged = rows.withColumn("_part", F.spark_partition_id().cast("long")).repartitionByRange(*order)
+        numbered = ranged.withColumn("copy_no", F.row_number().over(Window.partitionBy(*order).orderBy(F.lit(0))))
+        self.table.append(numbered.where("copy_no = 1"), batch)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("_part")
 
 
 class OverwriteAlerts(StreamJob):
@@ -63,10 +71,16 @@ class OverwriteAlerts(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        uploaded = rows.select(*OBJECT).distinct()
+        last_uploads = materialize(rows.groupBy(*OBJECT).agg(F.max("event_time").alias("last_upload")))
+        uploaded = last_uploads.select(*OBJECT)
         recorded = restrict_to(prefilter(self.baselines.catch_up(self.history), uploaded, *OBJECT), uploaded)
-        baselines = recorded.groupBy(*OBJECT, "recorded_at").agg(F.max("recorded_md5").alias("recorded_md5"))
-        compared = join_previous(rows.distinct(), baselines, OBJECT, "event_time", "recorded_at")
+
+        # The as-of join shuffles several times, so it gets only records that precede an upload, and their uploads.
+        earlier = lookup_join(recorded, last_uploads, OBJECT).where("recorded_at < last_upload")
+        greatest_md5 = F.max("recorded_md5").alias("recorded_md5")
+        baselines = materialize(earlier.groupBy(*OBJECT, "recorded_at").agg(greatest_md5))
+        uploads = restrict_to(rows, materialize(baselines.select(*OBJECT).distinct()))
+        compared = join_previous(uploads.distinct(), baselines, OBJECT, "event_time", "recorded_at")
         self.alerts.merge(compared.where("uploaded_md5 != recorded_md5"), batch)
 
     def result(self) -> DataFrame:

@@ -17,7 +17,7 @@ from bagwarden.schemas import EVENTS, LONG, RECORDS, RUN, RUN_LOG, TEXT, schema_
 from bagwarden.session import materialize
 from bagwarden.sources.stored import KeyedTable
 from bagwarden.sources.tables import read_table, stream_table
-from bagwarden.streaming.alerts import OverwriteAlerts, UnauditedChanges
+from bagwarden.streaming.alerts import Baselines, OverwriteAlerts, UnauditedChanges
 from bagwarden.streaming.traffic import UploadBursts
 from tests.support import assert_same_rows, day, event, frame, record, rows_of, session_settings
 
@@ -49,6 +49,11 @@ def bytes_shuffled(spark, work: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in stages_of(spark, work))
 
 
+def rows_shuffled(spark, work: Callable[[], object]) -> int:
+    """The rows that tasks write to shuffles while ``work`` runs."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, work))
+
+
 @contextmanager
 def too_many_keys_to_broadcast(spark) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -152,6 +157,37 @@ def test_a_micro_batch_of_overwrite_alerts(spark, tmp_path, history, new_events)
     assert rows_of(job.result().groupBy("recorded_at").count()) == [(day(10), 1000)]
 
 
+def test_baselines_are_sorted_and_rid_of_repeats_in_one_shuffle(spark, tmp_path, history):
+    job = Baselines(spark, str(tmp_path))
+    rows = materialize(job.prepare(history.where("bag < 'bag0010'")))
+    twice = rows.withColumn("copy", F.explode(F.lit([1, 2]))).drop("copy")
+    assert rows_shuffled(spark, lambda: job.apply(rows, "once")) == 3000
+    job.apply(twice, "twice")
+    assert_same_rows(job.result(), twice)
+
+
+@pytest.mark.parametrize("recorded_at", ["id", "0"])
+def test_the_baselines_of_one_name_or_one_record_are_spread_over_tasks(spark, tmp_path, many_tasks, recorded_at):
+    rows = spark.range(8000, numPartitions=8).selectExpr(
+        "'B' AS bucket", "'f' AS name", f"timestamp_seconds({recorded_at}) AS recorded_at", "'a' AS recorded_md5"
+    )
+    job = Baselines(spark, str(tmp_path))
+    job.apply(materialize(rows), "hot")
+    assert job.table.read().select(F.input_file_name()).distinct().count() >= 4
+
+
+def test_records_and_uploads_that_cannot_meet_stay_out_of_the_as_of_join(spark, tmp_path, history):
+    records = history.where("bag < 'bag0010'")
+    records.write.parquet(f"{tmp_path}/file_records.parquet")
+    job = OverwriteAlerts(spark, f"{tmp_path}/job", stream_table(spark, str(tmp_path), "file_records"))
+    job.baselines.catch_up(job.history)
+    names = [f"bag{bag:04}/data/{file}" for bag in range(10) for file in range(30)]
+    events = [event(n, name, day(0 if n else 11), attributes={"md5Hash": "AAAA"}) for n, name in enumerate(names)]
+    uploads = materialize(job.prepare(frame(spark, EVENTS, events)))
+    assert rows_shuffled(spark, lambda: job.apply(uploads, "new")) < 1.5 * records.count()
+    assert rows_of(job.result(), "event_id", "recorded_at") == [(0, day(10))]
+
+
 def test_a_micro_batch_of_upload_bursts(spark, tmp_path, history, new_events):
     job = UploadBursts(spark, str(tmp_path))
     job.apply(materialize(job.prepare(events_like(history))), "old")

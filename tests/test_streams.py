@@ -14,7 +14,7 @@ from bagwarden.schemas import BAG, EVENTS, RUN
 from bagwarden.sources.tables import stream_table
 from bagwarden.streaming.state import ObjectStates
 from bagwarden.streaming.traffic import UploadBursts
-from tests.support import Stopped, arrow_table, assert_same_rows, day, event, rows_of, run_sql
+from tests.support import Stopped, arrow_table, assert_same_rows, day, event, record, rows_of, run_sql, write_tables
 
 DELIVERIES = 3
 
@@ -105,6 +105,21 @@ def test_a_late_event_joins_two_bursts_of_a_running_stream(spark, tmp_path):
     assert rows_of(job.result(), "burst_start", "burst_end", "events") == [(at(0), at(10), 3)]
 
 
+def test_overwrite_alerts_with_nulls_repeats_and_ties(spark, tmp_path):
+    def upload(event_id, name, time):
+        return event(event_id, name, time, attributes={"md5Hash": "AAAA"})
+
+    # The checksums are made up for this test; "AAAA" decodes to 000000.
+    records = [record("f", "a", 1), record("f", "b", 1), record("f", None, 2), record("f", "000000", 3)]
+    records += [record("f", "z", None), record(None, "z", 1), record("g", "z", 1, bucket=None), record("h", "z", 5)]
+    records += [record("", "e", 1, bag=None)]
+    events = [upload(1, "f", day(1)), upload(2, "f", day(3)), upload(3, "f", day(4)), upload(4, "f", None)]
+    events += [upload(5, "g", day(2)), upload(6, "h", day(5)), upload(7, "", day(2))]
+    data_dir = write_tables(tmp_path, {"file_records": records * 2, "object_events": events * 2})
+    alerts = streams.stream_overwrite_alerts(spark, data_dir)
+    assert rows_of(alerts, "event_id", "recorded_md5", "recorded_at") == [(2, "b", day(1)), (7, "e", day(1))]
+
+
 def test_events_without_a_generation_are_set_aside_once(spark, tmp_path):
     events = [event(1, "f", day(1)), event(2, "f", day(2), attributes={"generation": "new"})]
     deliver(tmp_path, "object_events", 0, arrow_table(EVENTS, events * 2))
