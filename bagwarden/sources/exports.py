import_history_files: parse a plain record once, not three times

Symptom: Most of the import's CPU time went into reading the JSON lines.
Evidence: Every line was rewritten by a regular expression and parsed twice to rule out trailing text before its real parse; that stage took 34 CPU seconds for 1.66 million lines.
Fix: A line that opens an object and ends with its only closing brace can have no trailing text, so it goes straight to the real parse. All other lines are validated as before.
Effect: at 1 GB of input CPU 813 -> 651 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.57 -> 7.57 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4148 -> 2834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 45.30 -> 45.30 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 842 -> 650 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.56 -> 7.56 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -58,9 +58,12 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
 
 def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
     """Each ``line`` with its ``value``, which is null unless the line is exactly one JSON object that fits."""
+    # An object whose only closing brace ends the line has nothing after it, so the parse below is check enough.
+    ends_with_line = F.col("line").startswith("{") & (F.instr("line", "}") == F.length("line"))
+    is_one_value = ends_with_line | is_json("line")
     # At the top level, the parser would accept an array of objects too.
     envelope = F.from_json(
-        F.when(F.is_valid_utf8("line") & is_json("line"), F.concat(F.lit('{"value":'), "line", F.lit("}"))),
+        F.when(F.is_valid_utf8("line") & is_one_value, F.concat(F.lit('{"value":'), "line", F.lit("}"))),
         schema_of(value=schema, error=TEXT),
         {**STRICT_JSON, "timeZone": "UTC", "columnNameOfCorruptRecord": "error"},
     )

@@ -6,8 +6,10 @@ import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from bagwarden.functions.crc32c import Crc32c
+from bagwarden.functions.messages import is_json
 from bagwarden.plans.imports import (
     BAD_EVENT_LINES,
     CHECKED_LISTING,
@@ -134,6 +136,35 @@ def test_a_history_survives_export_and_is_imported_once(spark, odd_dir, tmp_path
     assert rows_of(unreadable, "line", "bucket") == sorted((line, None) for line in broken)
 
 
+def test_plain_records_are_parsed_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bagwarden.sources.exports.is_json", lambda line: F.raise_error(F.col(line)).cast("boolean"))
+    lines = ['{"bucket":"𝒜","file_size":1}', '{"bucket":""}', '{"bucket":""}', '{"bucket":null}', "{}"]
+    (tmp_path / "lines.json").write_text("\n".join(lines), encoding="utf-8")
+    assert rows_of(read_history_lines(spark, str(tmp_path)), "bucket", "readable") == [
+        (bucket, True) for bucket in (None, None, "", "", "𝒜")
+    ]
+
+
+def test_a_damaged_record_is_readable_only_if_it_is_still_json(spark, tmp_path):
+    # These lines are made up for the test, and damaged on purpose.
+    random, sound = Random(0), '{"bucket":"b","bag":["x"],"file_size":12,"more":[1.5,null,"\\u00e9"],"file_name":"f"}'
+    pieces = [*"{}[],:'0-e𝒜\\ \t\0", '"', "", "NaN", "/**/", '"error":null,', '{"a":']
+
+    def damaged(line):
+        for _ in range(random.randint(1, 3)):
+            at = random.randint(0, len(line))
+            line = line[:at] + random.choice(pieces) + line[at + random.randint(0, 3) :]
+        return line
+
+    lines = [damaged(sound) for _ in range(5000)]
+    # A trailing space changes no JSON value, but makes every line take the full check.
+    for name, end in [("plain", "\n"), ("spaced", " \n")]:
+        (tmp_path / name).write_text("".join(line + end for line in lines), encoding="utf-8")
+    plain, spaced = (read_history_lines(spark, f"{tmp_path}/{name}") for name in ("plain", "spaced"))
+    assert_same_rows(plain.withColumn("line", F.concat("line", F.lit(" "))), spaced)
+    assert rows_of(plain.where("readable").select(is_json("line").alias("is_json")).distinct()) == [(True,)]
+
+
 def test_any_name_survives_a_csv_inventory(spark, tmp_path):
     random = Random(0)
     names = {"".join(random.choices('a,"\\\n\r\t #\0﻿𝒜0', k=random.randint(0, 5))) for _ in range(3000)}
