stream_overwrite_alerts: join and group records in separate tasks

Symptom: With a fifth of the records under one name, a task needed 118 MB.
Evidence: One task held the sorts of the join with the uploads and the sort for picking each run's greatest MD5.
Fix: Checkpoint the joined records before grouping them instead of after.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 512 s, shuffle 4.51 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.72 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2704 -> 1947 s, shuffle 28.10 -> 9.11 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.27 GB, longest task 34 -> 43 s, peak JVM execution memory of a task 621 -> 369 MB; with hot keys, at 1 GB of input CPU 671 -> 606 s, shuffle 4.27 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.79 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -76,10 +76,11 @@ class OverwriteAlerts(StreamJob):
         recorded = restrict_to(prefilter(self.baselines.catch_up(self.history), uploaded, *OBJECT), uploaded)
 
         # The as-of join shuffles several times, so it gets only records that precede an upload, and their uploads.
+        # They are stored before they are grouped, so that no task holds the sorts for both the join and the groups.
         earlier = lookup_join(recorded, last_uploads, OBJECT).where("recorded_at < last_upload")
-        greatest_md5 = F.max("recorded_md5").alias("recorded_md5")
-        baselines = materialize(earlier.groupBy(*OBJECT, "recorded_at").agg(greatest_md5))
-        uploads = restrict_to(rows, materialize(baselines.select(*OBJECT).distinct()))
+        earlier = materialize(earlier.drop("last_upload"))
+        baselines = earlier.groupBy(*OBJECT, "recorded_at").agg(F.max("recorded_md5").alias("recorded_md5"))
+        uploads = restrict_to(rows, materialize(earlier.select(*OBJECT).distinct()))
         compared = join_previous(uploads.distinct(), baselines, OBJECT, "event_time", "recorded_at")
         self.alerts.merge(compared.where("uploaded_md5 != recorded_md5"), batch)
 

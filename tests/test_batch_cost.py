@@ -188,6 +188,21 @@ def test_records_and_uploads_that_cannot_meet_stay_out_of_the_as_of_join(spark,
     assert rows_of(job.result(), "event_id", "recorded_at") == [(0, day(10))]
 
 
+def test_overwrite_alerts_join_and_group_their_records_in_separate_steps(spark, tmp_path, new_events, monkeypatch):
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr("bagwarden.streaming.alerts.materialize", noting_plan)
+    frame(spark, RECORDS, [record("f", "a", 1)]).write.parquet(f"{tmp_path}/file_records.parquet")
+    job = OverwriteAlerts(spark, f"{tmp_path}/job", stream_table(spark, str(tmp_path), "file_records"))
+    job.apply(job.prepare(new_events), "new")
+    [joining] = (plan for plan in plans if "Join" in plan)
+    assert "SortAggregate" not in joining
+
+
 def test_a_micro_batch_of_upload_bursts(spark, tmp_path, history, new_events):
     job = UploadBursts(spark, str(tmp_path))
     job.apply(materialize(job.prepare(events_like(history))), "old")
